@@ -1,0 +1,35 @@
+"""Arithmetic on baskets, done inside tasks. A basket lists the numbers of the items a customer has bought."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast, cloudpickle
+
+# These functions travel with their tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def count_shared_buyers(items: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One task's part of the square matrix that counts the buyers any two items have in common."""
+    shared = np.zeros((items, items))
+    for batch in batches:
+        for basket in batch["basket"]:
+            shared[np.ix_(basket, basket)] += 1
+    yield pd.DataFrame({"number": np.arange(items), "shared": list(shared)})
+
+
+def best_new_items(weights: Broadcast, size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each customer's ``size`` unbought items with the highest mean weight; ties go to the lower number."""
+    for batch in batches:
+        numbers, scores = [], []
+        for basket in batch["basket"]:
+            score = np.maximum(weights.value[basket].sum(axis=0), 0) / max(len(basket), 1)
+            score[basket] = -1
+            best = np.argsort(-score, kind="stable")[: min(size, len(score) - len(basket))]
+            numbers.append(best)
+            scores.append(score[best])
+        yield pd.DataFrame({"customer_id": batch["customer_id"], "number": numbers, "score": scores})
