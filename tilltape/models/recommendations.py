@@ -1,113 +1,126 @@
-"""Recommending items from what customers with overlapping baskets have bought.
+"""Recommending items from what similar customers have bought.
 
-Items are numbered by popularity. The model is a square matrix of weights between the most popular
-ones, so its size is fixed however many customers and items there are. Rarer items rank after those,
-by popularity, for the customers who have bought nearly everything else.
+Implicit-feedback ALS gives each customer a taste vector, and k-means gathers the vectors into a few
+tastes. Every taste has a chart of all items, and a customer is offered the highest entries of theirs
+that they have not bought. No customer is ever compared with every item, or with another customer.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
-from functools import partial
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilltape.models.baskets import best_new_items, count_shared_buyers
 from tilltape.models.training import TrainingRuns
+from tilltape.operators.history import History, running_sum
 from tilltape.operators.joins import Lookup
 from tilltape.operators.purchases import attributable
-from tilltape.operators.ranking import BOARD_SIZE, rank_all, top_n
+from tilltape.operators.ranking import BOARD_SIZE
 from tilltape.periods import CUTOFF
+from tilltape.settings import shuffle_partitions
 from tilltape.sources.stores import publish
-from tilltape.sources.tables import read_table
-from tilltape.workspace import materialize, new_folder
+from tilltape.sources.tables import no_rows, read_table
+from tilltape.workspace import materialize, new_folder, write_and_reload
 
-# The weights between this many items take 32 MB.
-MODELLED_ITEMS = 2_048
+# The taste that all customers share. Its chart is plain popularity: the baseline to beat.
+_EVERYONE = -1
 
-# How much of the overlap that popularity alone explains is taken off a weight.
-_POPULARITY_DISCOUNT = 0.5
+# How much an item's overall popularity counts, against its popularity within a taste of average size.
+_POPULARITY_WEIGHT = 0.2
 
-_CHOICE = ["customer_id", "number"]
+_ROWS_PER_BLOCK = 50_000
 
 
 def recommend_items(
-    purchases: DataFrame,
-    table: str,
-    cutoff: datetime = CUTOFF,
-    size: int = BOARD_SIZE,
-    modelled_items: int = MODELLED_ITEMS,
+    purchases: DataFrame, table: str, cutoff: datetime = CUTOFF, size: int = BOARD_SIZE, tastes: int = 12
 ) -> DataFrame:
     """Recommend to each customer known at ``cutoff`` the best items they have not bought yet.
 
-    Writes ``recommendations`` under ``table``, and under ``runs`` how many customers went on to buy one
-    of theirs, beside the same figure for simply recommending the most popular items.
+    The score estimates the share of like-minded customers who bought the item. Writes
+    ``recommendations`` under ``table``, and under ``runs`` how many customers went on to buy one of
+    theirs, beside the same figure for simply recommending the most popular items.
     """
     sales = attributable(purchases).withColumnRenamed("item_purchased", "item").where(F.col("item").isNotNull())
     is_history = F.col("purchase_date") < cutoff
-    history = materialize(sales.where(is_history).select("customer_id", "item").distinct())
-    catalogue = _number_by_popularity(history)
-    numbers = Lookup(catalogue, ["item"])
-    owned, items = numbers.attach(history).drop("item"), numbers.table.count()
-
-    popular = materialize(_most_popular(owned, items, size))
-    learned = _best_by_weight(owned, min(items, modelled_items), size)
-    rare = popular.where(F.col("number") >= modelled_items).withColumn("score", F.lit(0.0))
-    best = top_n(learned.unionByName(rare), ["customer_id"], [F.desc("score"), "number"], size)
-    named = Lookup(numbers.table, ["number"]).attach(best).select("customer_id", "place", "item", "score")
-    recommended = publish(named, f"{table}/recommendations")
-
-    later = numbers.attach(sales.where(~is_history), "inner")
-    report = _count_hits(later, hits=numbers.attach(recommended), baseline_hits=popular)
-    TrainingRuns(purchases.sparkSession, f"{table}/runs").save(None, report)
+    history = write_and_reload(sales.where(is_history).select("customer_id", "item").distinct())
+    owned, members = _assign_tastes(history, tastes)
+    charts = Lookup(_draw_up_charts(owned, members), ["taste", "item"])
+
+    on_both_charts = charts.attach(owned.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE)))))
+    unowned = first_free_ranks(on_both_charts, ["customer_id", "taste"], charts.size // (tastes + 1), size)
+    picks = charts.keyed_by(["taste", "rank"]).attach(write_and_reload(unowned))
+    learned = picks.where(F.col("taste") != _EVERYONE).select("customer_id", "place", "item", "score")
+    recommended = publish(learned, f"{table}/recommendations")
+    TrainingRuns(purchases.sparkSession, f"{table}/runs").save(None, _count_hits(picks, sales.where(~is_history)))
     return recommended
 
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new items for every customer known at the default cutoff."""
     return recommend_items(read_table(spark, data_dir, "purchases"), new_folder(spark, "recommender"))
 
 
-def _number_by_popularity(history: DataFrame) -> DataFrame:
-    """Each ``item`` with its ``number`` from 0: most distinct buyers first, ties by name."""
-    buyers = materialize(history.groupBy("item").agg((-F.count("*")).alias("fewer_buyers")))
-    return rank_all(buyers, ["fewer_buyers", "item"]).select("item", (F.col("place") - 1).alias("number"))
+def first_free_ranks(taken: DataFrame, keys: list[str], last_rank: int, size: int) -> DataFrame:
+    """Per key, the ``size`` lowest ranks up to ``last_rank`` that are not ``taken``, with their ``place``.
 
-
-def _most_popular(owned: DataFrame, items: int, size: int) -> DataFrame:
-    """Each customer's most popular unbought items. With n bought, these are among the first n + ``size``."""
-    reach = F.least(F.count("*") + size, F.lit(items))
-    first = owned.groupBy("customer_id").agg(F.explode(F.sequence(F.lit(0), reach - 1)).alias("number"))
-    return top_n(first.join(owned, _CHOICE, "left_anti"), ["customer_id"], ["number"], size).select(_CHOICE)
-
-
-def _best_by_weight(owned: DataFrame, items: int, size: int) -> DataFrame:
-    """Learn the weights between the first ``items`` items, and score every customer with them."""
-    modelled = F.when(F.col("number") < items, F.col("number"))
-    baskets = materialize(owned.groupBy("customer_id").agg(F.sort_array(F.collect_list(modelled)).alias("basket")))
-    weights = owned.sparkSession.sparkContext.broadcast(_learn_weights(baskets, items))
-    schema = "customer_id string, number array<bigint>, score array<double>"
-    best = baskets.mapInPandas(partial(best_new_items, weights, size), schema)
-    return best.select("customer_id", F.inline(F.arrays_zip("number", "score")))
-
-
-def _learn_weights(baskets: DataFrame, items: int) -> np.ndarray:
-    """Row i, column j: the share of i's buyers who also bought j, less part of what chance would give."""
-    parts = baskets.mapInPandas(partial(count_shared_buyers, items), "number bigint, shared array<double>")
-    shared = np.zeros((items, items))
-    for number, row in parts.groupBy("number").agg(Summarizer.sum(array_to_vector(F.col("shared")))).collect():
-        shared[number] = row.toArray()
-    buyers = shared.diagonal().copy()
-    np.fill_diagonal(shared, 0)
-    by_chance = np.outer(shared.sum(axis=1), shared.sum(axis=0)) / max(shared.sum(), 1)
-    return (shared - _POPULARITY_DISCOUNT * by_chance) / buyers[:, None]
-
-
-def _count_hits(later: DataFrame, **recommenders: DataFrame) -> dict[str, int]:
-    """Per recommender, the customers who later bought an item that it gave them."""
-    one, other = (rows.select(*_CHOICE, F.lit(name).alias("by")) for name, rows in recommenders.items())
-    hit = one.union(other).join(later.select(_CHOICE).distinct(), _CHOICE).select("by", "customer_id").distinct()
-    return hit.agg(*(F.count_if(F.col("by") == name).alias(name) for name in recommenders)).first().asDict()
+    They are read off the gaps between the taken ranks, so the work does not grow with ``last_rank``.
+    """
+    in_order = Window.partitionBy(keys).orderBy("rank")
+    nth = F.row_number().over(in_order)
+    gaps = taken.select(
+        *keys,
+        nth.alias("nth"),
+        (F.col("rank") - nth).alias("free_before"),
+        (F.lead("rank", default=last_rank + 1).over(in_order) - nth - 1).alias("free_before_next"),
+    )
+    first = F.when(F.col("nth") == 1, 1).otherwise(F.col("free_before") + 1)
+    last = F.least("free_before_next", F.lit(size))
+    places = gaps.where(first <= last).withColumn("place", F.explode(F.sequence(first, last)))
+    passed = F.when(F.col("place") > F.col("free_before"), F.col("nth")).otherwise(0)
+    return places.select(*keys, (F.col("place") + passed).alias("rank"), F.col("place").cast("int"))
+
+
+def _assign_tastes(history: DataFrame, tastes: int) -> tuple[DataFrame, list[int]]:
+    """The history with each customer's ``taste``, and the number of customers of each taste."""
+    spark = history.sparkSession
+    # ALS wants 32-bit ids. Customers whose ids collide merely learn their taste together.
+    numbered = history.withColumns({"id": F.hash("customer_id"), "item_id": F.hash("item"), "rating": F.lit(1)})
+    blocks = min(math.ceil(history.count() / _ROWS_PER_BLOCK), shuffle_partitions(spark))
+    if not blocks:
+        return no_rows(spark, "customer_id string, item string, taste int"), [0] * tastes
+    learner = ALS(rank=16, maxIter=5, regParam=0.8, implicitPrefs=True, userCol="id", itemCol="item_id", seed=1)
+    factors = learner.setNumBlocks(blocks).fit(numbered).userFactors
+    vectors = factors.select("id", array_to_vector(F.col("features")).alias("factors"))
+    directions = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
+    groups = KMeans(k=tastes, predictionCol="taste", maxIter=10, seed=1).fit(directions)
+    assigned = Lookup(groups.transform(directions).select("id", "taste"), ["id"])
+    members = dict(assigned.table.groupBy("taste").count().collect())
+    owned = assigned.attach(numbered).select("customer_id", "item", "taste")
+    return owned, [members.get(taste, 0) for taste in range(tastes)]
+
+
+def _draw_up_charts(owned: DataFrame, members: list[int]) -> DataFrame:
+    """Every ``item`` with its ``score`` and ``rank`` for each ``taste``; ties go by name."""
+    by_taste = [F.count_if(F.col("taste") == taste) for taste in range(len(members))]
+    counts = owned.groupBy("item").agg(F.array(F.count("*"), *by_taste).alias("counts"))
+    entries = counts.select("item", F.col("counts")[0].alias("all"), F.posexplode("counts").alias("index", "buyers"))
+    weight = _POPULARITY_WEIGHT / len(members)
+    customers = F.lit([sum(members), *members])[F.col("index")]
+    score = (F.col("buyers") + weight * F.col("all")) / (customers + weight * sum(members))
+    scored = materialize(entries.select((F.col("index") - 1).alias("taste"), "item", (-score).alias("negated")))
+    ranked = History.of(scored, ["taste"], ["negated", "item"]).add(rank=running_sum(F.lit(1))).rows
+    return ranked.select("taste", "item", "rank", (-F.col("negated")).alias("score"))
+
+
+def _count_hits(picks: DataFrame, later: DataFrame) -> dict[str, int]:
+    """The customers who later bought one of the items picked for them, by their taste and by popularity."""
+    bought = picks.join(later.select("customer_id", "item").distinct(), ["customer_id", "item"])
+    hit = bought.select("customer_id", (F.col("taste") == _EVERYONE).alias("is_baseline")).distinct()
+    counts = F.count_if(~F.col("is_baseline")).alias("hits"), F.count_if("is_baseline").alias("baseline_hits")
+    return hit.agg(*counts).first().asDict()

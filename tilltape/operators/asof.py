@@ -49,9 +49,10 @@ def totals_before(
 
     The total over any range is the difference between two probes, however many events it holds.
     """
-    counted = events.dropna(subset=[*keys, time]).select(*keys, time, *measures)
+    # Hashes break the ties, so that any number of rows at one moment can still be cut into slices.
+    counted = _placed(events.dropna(subset=[*keys, time]), F.unix_micros(time), 1, F.xxhash64(*events.columns))
     merged = _placed(probes, F.unix_micros(time), 0, F.xxhash64(*probes.columns)).unionByName(
-        _placed(counted, F.unix_micros(time), 1, F.xxhash64(*measures)), allowMissingColumns=True
+        counted.select(*keys, *_TIMELINE, *measures), allowMissingColumns=True
     )
     totals = {measure: running_sum(measure) for measure in measures}
     answered = History.of(merged, keys, _TIMELINE).add(**totals).rows

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
-    """Each key's whole row of greatest ``order``, nulls included, on a table or a stream."""
-    row = F.struct(*(column for column in log.columns if column not in keys))
-    latest = log.groupBy(*keys).agg(F.max_by(row, order).alias("_latest"))
-    return latest.select(*(column if column in keys else f"_latest.{column}" for column in log.columns))
+    """Each key's whole row of greatest ``order``, nulls included, on a table or a stream.
+
+    Rows of a key that tie in ``order`` must be equal.
+    """
+    values = [F.max_by(column, order).alias(column) for column in log.columns if column not in keys]
+    return log.groupBy(*keys).agg(*values).select(log.columns)
 
 
 def mark_latest(log: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

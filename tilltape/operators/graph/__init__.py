@@ -1,8 +1,6 @@
 """Graph algorithms over an edge table with the columns ``src`` and ``dst``.
 
-They iterate with joins and cut lineage with written tables. Once a counted part of the graph has at
-most ``TASK_EDGES`` edges, it is finished inside a task, which saves the many nearly empty shuffles
-that long chains would otherwise cost.
+They iterate with shuffles and cut lineage with tables written to the shared folder.
 """
 
 from __future__ import annotations

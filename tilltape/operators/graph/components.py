@@ -1,7 +1,9 @@
-"""Connected components by random contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by repeated contraction (after Lulli et al., TPDS 2017)."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,38 +14,31 @@ from tilltape.workspace import write_and_reload
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each node with an edge to another; one member names a component.
+    """``node`` and ``component`` for each end of an edge; one of its members names a component.
 
-    In each pass every node merges into its neighbour of least hash. That removes a fixed share of
-    the nodes even on a long chain, so the number of passes is logarithmic in the size of the graph.
+    In each pass, every task shrinks what its own share of the edges connects to one root. Roots that
+    have a node in common are the edges of the next pass. Roots are chosen by hash, which removes a
+    fixed share of the nodes even on a long chain, so the number of passes is logarithmic.
     """
-    limit = TASK_EDGES.of(edges.sparkSession)
-    merges: list[DataFrame] = []
-    edges = write_and_reload(edges.where(F.col("src") != F.col("dst")))
-    while edges.count() > limit:
-        merges.append(write_and_reload(_choose_leaders(edges, seed=len(merges))))
-        edges = write_and_reload(_contract(edges, merges[-1]))
-
-    schema = edges.toDF("node", "component").schema
-    labels = edges.groupBy().applyInPandas(in_task.label_components, schema)
-    for leaders in reversed(merges):
+    leader = F.col("roots")[0]
+    passes: list[DataFrame] = []
+    while not passes or not edges.isEmpty():
+        rooted = write_and_reload(_roots_by_node(edges, seed=len(passes)))
+        passes.append(rooted.select("node", leader.alias("leader")))
+        edges = rooted.select(leader.alias("src"), F.explode("roots").alias("dst")).where("src != dst")
+
+    labels = passes.pop().toDF("node", "component")
+    for leaders in reversed(passes):
         labelled = many_to_few_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = write_and_reload(labelled.select("node", F.coalesce("component", "leader").alias("component")))
+        labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, neighbour = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("src", "dst")
-    )
-    leader = F.min(F.least(own, neighbour))["node"]
-    return both_ways(edges).groupBy("src").agg(leader).toDF("node", "leader")
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Move both ends of every edge to their leaders, and drop the loops and repeats this makes."""
-    for end in ("src", "dst"):
-        joined = many_to_few_join(edges, leaders.withColumnRenamed("node", end), [end])
-        edges = joined.drop(end).withColumnRenamed("leader", end)
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
+def _roots_by_node(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``roots``: at most one for every share of the edges, however many edges it has."""
+    # Rebalancing splits the edges of a hub, and sorting lets a retried task cut its shares alike.
+    arcs = both_ways(edges).hint("rebalance", "src").sortWithinPartitions("src", "dst")
+    hashed = arcs.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
+    find_roots = partial(in_task.find_roots, TASK_EDGES.of(edges.sparkSession))
+    local = hashed.mapInPandas(find_roots, arcs.toDF("node", "root").schema)
+    return local.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))

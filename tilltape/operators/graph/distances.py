@@ -10,56 +10,50 @@ from pyspark.sql import functions as F
 
 from tilltape.operators.graph import both_ways, in_task
 from tilltape.operators.graph.components import connected_components
-from tilltape.operators.joins import many_to_few_join
-from tilltape.settings import TASK_EDGES
+from tilltape.operators.joins import Lookup, many_to_few_join
+from tilltape.operators.routing import bucket_of
+from tilltape.settings import TASK_EDGES, shuffle_partitions
 from tilltape.workspace import write_and_reload
 
-# After this many steps, the parts of the unreached graph that have come loose are finished apart.
 _STEPS_BETWEEN_SPLITS = 6
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and nearest ``source`` for every node connected to one of ``sources``.
 
-    Edges are undirected, and ties go to the least source. The frontier advances by joins, and the
-    arcs into reached nodes are dropped as it goes, so the graph shrinks and falls into small parts.
+    Edges are undirected, and ties go to the least source. Small components are spread over tasks and
+    searched there, so a long chain costs no shuffle per link. In large ones the frontier advances by
+    joins, and they fall into small ones as the arcs into reached nodes are dropped.
     """
-    limit = TASK_EDGES.of(edges.sparkSession)
     frontier = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     arcs = both_ways(edges)
     found = []
     for hops in itertools.count():
         frontier = write_and_reload(frontier)
         found.append(frontier)
+        if hops % _STEPS_BETWEEN_SPLITS == 0:
+            small, arcs = _split_by_component_size(arcs)
+            found.append(_search_in_tasks(small, frontier, hops))
+        if arcs.isEmpty() or frontier.isEmpty():
+            return reduce(DataFrame.unionByName, found)
         reached = frontier.select(F.col("node").alias("dst"))
         arcs = write_and_reload(many_to_few_join(arcs, reached, ["dst"], "left_anti"))
-        remaining = arcs.count()
-        if remaining <= limit:
-            found.append(_finish(arcs.withColumn("part", F.lit(0)), frontier, hops))
-            break
-        if frontier.isEmpty():
-            break
-        if hops and hops % _STEPS_BETWEEN_SPLITS == 0:
-            loose, arcs = _split_off_small_parts(arcs, limit, parts=remaining // limit + 1)
-            found.append(_finish(loose, frontier, hops))
         offers = many_to_few_join(arcs, frontier.withColumnRenamed("node", "src"), ["src"])
         frontier = offers.groupBy("dst").agg(F.lit(hops + 1), F.min("source")).toDF(*frontier.columns)
-    return reduce(DataFrame.unionByName, found)
 
 
-def _split_off_small_parts(arcs: DataFrame, limit: int, parts: int) -> tuple[DataFrame, DataFrame]:
-    """The arcs of components within ``limit``, packed into numbered parts, and all other arcs."""
-    components = connected_components(arcs.select("src", "dst")).withColumnRenamed("node", "src")
+def _split_by_component_size(arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arcs of the components that fit a task, dealt into numbered parts, and all other arcs."""
+    limit = TASK_EDGES.of(arcs.sparkSession)
+    components = connected_components(arcs).withColumnRenamed("node", "src")
     labelled = write_and_reload(many_to_few_join(arcs, components, ["src"]))
-    large = labelled.groupBy("component").count().where(F.col("count") > limit)
-    small = many_to_few_join(labelled, large, ["component"], "left_anti")
-    return (
-        small.select("src", "dst", F.pmod(F.xxhash64("component"), F.lit(parts)).alias("part")),
-        many_to_few_join(labelled, large, ["component"], "left_semi").drop("component"),
-    )
+    large = Lookup(labelled.groupBy("component").count().where(F.col("count") > limit), ["component"])
+    part = bucket_of("component", max(shuffle_partitions(arcs.sparkSession), labelled.count() // limit))
+    small = large.attach(labelled, "left_anti").select("src", "dst", part.alias("part"))
+    return small, large.attach(labelled, "left_semi").drop("component")
 
 
-def _finish(arcs: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
+def _search_in_tasks(arcs: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
     """Search each ``part`` to its end, starting from a frontier that is ``hops`` out."""
     starts = frontier.select(F.col("node").alias("src"), "source")
     marked = many_to_few_join(arcs, starts, ["src"], "left").withColumns(

@@ -1,9 +1,10 @@
-"""The last step of each graph algorithm, for a part whose size has been checked."""
+"""What a task does with its own share of a graph, which is bounded by ``TASK_EDGES``."""
 
 from __future__ import annotations
 
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -13,20 +14,31 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Union-find with path halving. A component is named after its least node."""
-    parent = {node: node for node in (*edges["src"], *edges["dst"])}
-
-    def root(node):
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for one, other in zip(edges["src"], edges["dst"]):
-        least, greatest = sorted((root(one), root(other)))
-        parent[greatest] = least
-    return pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
+def find_roots(share_size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each share of the arcs, every ``node`` with the ``root`` of least hash that it connects to."""
+    share: list[pd.DataFrame] = []
+    for batch in batches:
+        share.append(batch)
+        if sum(map(len, share)) >= share_size:
+            yield _roots(pd.concat(share))
+            share = []
+    if share:
+        yield _roots(pd.concat(share))
+
+
+def _roots(arcs: pd.DataFrame) -> pd.DataFrame:
+    """Hook trees onto their least neighbours and flatten them, until no arc joins two trees."""
+    by_hash = np.argsort(np.concatenate([arcs["src_hash"], arcs["dst_hash"]]), kind="stable")
+    ends = np.empty_like(by_hash)
+    ends[by_hash], nodes = pd.factorize(np.concatenate([arcs["src"], arcs["dst"]])[by_hash])
+    trees, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while trees.size:
+        np.minimum.at(root, trees.max(axis=0), trees.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        trees = root[trees]
+        trees = trees[:, trees[0] != trees[1]]
+    return pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
 def search_outward(arcs: pd.DataFrame) -> pd.DataFrame:
@@ -36,27 +48,14 @@ def search_outward(arcs: pd.DataFrame) -> pd.DataFrame:
         successors[node].append(successor)
     starts = arcs[arcs["is_start"]]
     frontier = dict(zip(starts["src"], starts["source"]))
-    reached, hops = {}, 0
+    reached, found, hops = set(), [], 0
     while frontier:
-        hops += 1
+        reached.update(frontier)
         offers = {}
         for node, source in frontier.items():
             for successor in successors[node]:
                 if successor not in reached:
                     offers[successor] = min(source, offers.get(successor, source))
-        reached.update((node, (node, hops, source)) for node, source in offers.items())
-        frontier = offers
-    return pd.DataFrame(list(reached.values()), columns=["node", "hops", "source"])
-
-
-def iterate_ranks(links: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    """Power iteration. Every node must occur as a ``src``; ``share`` is the chance to take a link."""
-    number = {node: index for index, node in enumerate(sorted(set(links["src"])))}
-    src, dst = (np.array([number[node] for node in links[end]]) for end in ("src", "dst"))
-    share = links["share"].to_numpy()
-    score, change = np.full(len(number), 1 / len(number)), np.inf
-    while change > tolerance:
-        followed = damping * np.bincount(dst, score[src] * share, len(number))
-        updated = followed + (1 - followed.sum()) / len(number)
-        score, change = updated, np.abs(updated - score).sum()
-    return pd.DataFrame({"node": list(number), "score": score})
+        frontier, hops = offers, hops + 1
+        found += [(node, hops, source) for node, source in frontier.items()]
+    return pd.DataFrame(found, columns=["node", "hops", "source"])

@@ -2,52 +2,64 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltape.functions.numbers import or_zero
-from tilltape.operators.graph import in_task
-from tilltape.operators.joins import many_to_few_join
-from tilltape.settings import TASK_EDGES
+from tilltape.operators.joins import many_to_few_join, salted_join
+from tilltape.operators.skew import HotKeys
 from tilltape.workspace import write_and_reload
 
 DAMPING = 0.85
 
+# Steps taken in one Spark query, before the scores are written and checked.
+_STEPS_PER_STRIDE = 6
+
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-12) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9) -> DataFrame:
     """``node`` and ``score``, adding up to 1. Edges are followed in proportion to their ``weight``.
 
     Random jumps, and nodes without an outgoing edge, lead evenly to all nodes. Iteration stops when
-    the scores together move by no more than ``tolerance``.
+    the scores, all together, are within ``tolerance`` of the limit that their moves are shrinking toward.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = many_to_few_join(edges, totals, ["src"]).select("src", "dst", F.col("weight") / F.col("total"))
+    chance = damping * F.col("weight") / F.col("total")
+    followed = many_to_few_join(edges, totals, ["src"]).select("src", "dst", chance.alias("chance"))
     # A loop that is never taken keeps every node in the table, with or without edges.
-    links = write_and_reload(shares.union(nodes.select("node", "node", F.lit(0.0))).toDF("src", "dst", "share"))
-    if links.count() > TASK_EDGES.of(links.sparkSession):
-        return _iterate_with_joins(nodes, links, damping, tolerance)
-    iterate = in_task.iterate_ranks
-    schema = links.select(F.col("src").alias("node"), F.col("share").alias("score")).schema
-    return links.groupBy().applyInPandas(lambda part: iterate(part, damping, tolerance), schema)
+    links = write_and_reload(followed.union(nodes.select("node", "node", F.lit(0.0))))
+    hubs = HotKeys.find(links, ["src"])
 
-
-def _iterate_with_joins(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     node_count = nodes.count()
-    scores = nodes.select(F.col("node").alias("src"), F.lit(1 / node_count).alias("score"))
-    change = math.inf
-    while change > tolerance:
-        step = write_and_reload(
-            many_to_few_join(links, scores, ["src"])
-            .groupBy("dst")
-            .agg(
-                (damping * F.sum(F.col("score") * F.col("share"))).alias("followed"),
-                F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("old_score"),
-            )
-        )
-        jump = (1 - step.agg(F.sum("followed")).first()[0]) / node_count
-        updated = F.col("followed") + jump
-        change = step.agg(F.sum(F.abs(updated - or_zero("old_score")))).first()[0]
-        scores = step.select(F.col("dst").alias("src"), updated.alias("score"))
-    return scores.withColumnRenamed("src", "node")
+    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
+    last_move = 0.0
+    while node_count:
+        scores = _stride(scores, links, hubs)
+        move = scores.agg(F.sum(F.abs(F.col("score") - F.col("old_score")))).first()[0]
+        # Moves that go on shrinking at this rate add up to move**2 / (last_move - move).
+        if move <= tolerance or move**2 <= tolerance * (last_move - move):
+            break
+        last_move = move
+    return scores.drop("old_score")
+
+
+def _stride(scores: DataFrame, links: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Take several steps without a global sum between them.
+
+    ``walked`` is the score that followed an edge at every step. What it lacks of 1 has jumped at some
+    step instead, and is shared out by ``landed``: where even jumps at every step have led by the end.
+    """
+    columns = ("src", "old_score", "walked", "landed")
+    state = scores.select("node", "score", "score", F.lit(0.0)).toDF(*columns)
+    received = [
+        F.max(F.when(F.col("src") == F.col("dst"), F.col("old_score"))),
+        F.sum(F.col("walked") * F.col("chance")),
+        F.sum(F.col("landed") * F.col("chance")) + 1,
+    ]
+    for _ in range(_STEPS_PER_STRIDE):
+        # Joining by hash keeps the partitioning of the step before, so a step costs one shuffle.
+        state = salted_join(links, state.hint("shuffle_hash"), hubs).groupBy("dst").agg(*received).toDF(*columns)
+    state = write_and_reload(state)
+    walked, landed = state.agg(F.sum("walked"), F.sum("landed")).first()
+    score = F.col("walked") + F.col("landed") * ((1 - walked) / landed)
+    return state.select(F.col("src").alias("node"), score.alias("score"), "old_score")

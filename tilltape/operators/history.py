@@ -17,13 +17,9 @@ from pyspark.sql import functions as F
 from tilltape.functions import as_column
 from tilltape.functions.numbers import or_zero
 from tilltape.operators.skew import HotKeys
-from tilltape.settings import KEY_ROWS
 
 _SLICE = "_slice"
 
-# A history without keys is one hot key by definition, so it is sliced even when it is short.
-_KEYLESS_SLICE_ROWS = 256
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -137,8 +133,7 @@ class History:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> History:
         """Look for hot keys and slice them. ``rows`` is read more than once, so it should be cheap."""
-        limit = KEY_ROWS.of(rows.sparkSession)
-        hot = HotKeys.find(rows, keys, limit if keys else min(limit, _KEYLESS_SLICE_ROWS))
+        hot = HotKeys.find(rows, keys)
         return cls(hot.slice(rows, order, _SLICE) if hot else rows, keys, order)
 
     @property

@@ -150,8 +150,7 @@ def count_partners(rows: DataFrame, others: DataFrame, near: Nearness, by: Seque
     joined = count_up_to(joined, "_moments", start - 1, _RUN_LENGTH, "_too_early")
     joined = count_up_to(joined, "_moments", end, _RUN_LENGTH, "_not_too_late")
     partners = F.get("_totals", F.col("_not_too_late")) - F.get("_totals", F.col("_too_early"))
-    # A filter on ``partners`` would be pushed through the search and repeat each of its steps.
-    return joined.select(*rows.columns, *by, F.explode(F.when(partners > 0, F.array(partners))).alias("partners"))
+    return joined.select(*rows.columns, *by, partners.alias("partners")).where(F.col("partners") > 0)
 
 
 def _sorted_runs(others: DataFrame, near: Nearness, by: Sequence[str]) -> DataFrame:

@@ -3,31 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilltape.functions.numbers import or_zero
 from tilltape.operators.skew import HotKeys
-from tilltape.settings import BROADCAST_BYTES, JOIN_KEY_ROWS, KEY_ROWS
+from tilltape.settings import BROADCAST_BYTES, JOIN_KEY_ROWS, shuffle_partitions
 from tilltape.workspace import materialize
 
 
 def many_to_few_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join with a side that has few rows per key. ``how`` is ``inner`` or a left kind.
+    """Shuffle join with a side that has few rows per key. ``how`` is ``inner`` or a left kind."""
+    return salted_join(many, few, HotKeys.find(many, keys), how)
 
-    The rows of a hot key are dealt over several salts, and its few partners go to each of them.
-    """
-    hot = HotKeys.find(many, keys, KEY_ROWS.of(many.sparkSession))
+
+def salted_join(many: DataFrame, few: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Deal the rows of each hot key over several salts, and send its few partners to each of them."""
     if not hot:
-        return many.join(few, list(keys), how)
-    return hot.deal(many, "_salt").join(hot.repeat(few, "_salt"), [*keys, "_salt"], how).drop("_salt")
+        return many.join(few, list(hot.keys), how)
+    return hot.deal(many, "_salt").join(hot.repeat(few, "_salt"), [*hot.keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which the matches of a crowded key are cut into tiles along both sides."""
     spark = left.sparkSession
     limit = JOIN_KEY_ROWS.of(spark)
-    hot_left, hot_right = HotKeys.find(left, keys, limit), HotKeys.find(right, keys, limit)
+    hot_left, hot_right = (HotKeys.larger_than(side, keys, limit) for side in (left, right))
     salts = []
     if hot_left:
         left, right = hot_left.deal(left, "_row"), hot_left.repeat(right, "_row")
@@ -37,16 +40,14 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         salts.append("_column")
     if salts:
         # Tiles are small going in and large coming out. A stated count keeps Spark from merging them.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        left = left.repartition(partitions, *keys, *salts).hint("merge")
+        left = left.repartition(shuffle_partitions(spark), *keys, *salts).hint("merge")
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """Uncompressed size of a frame with flat columns."""
+def _row_bytes(rows: DataFrame) -> Column:
+    """Uncompressed size of a row with flat columns."""
     fixed = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
-    lengths = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return rows.agg(F.sum(sum((F.coalesce(length, F.lit(0)) for length in lengths), fixed))).first()[0] or 0
+    return sum((or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")), fixed)
 
 
 class Lookup:
@@ -58,7 +59,14 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = materialize(table)
-        self.is_small = measured_bytes(self.table) <= BROADCAST_BYTES.of(table.sparkSession)
+        self.size, size_in_bytes = self.table.agg(F.count("*"), or_zero(F.sum(_row_bytes(table)))).first()
+        self.is_small = size_in_bytes <= BROADCAST_BYTES.of(table.sparkSession)
+
+    def keyed_by(self, keys: Sequence[str]) -> Lookup:
+        """The same table under another unique key."""
+        other = copy(self)
+        other.keys = list(keys)
+        return other
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``. A null key matches nothing."""

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 
 def count_up_to(rows: DataFrame, array: str, value: Column, max_length: int, output: str) -> DataFrame:
-    """Add ``output``: how many elements of the ascending ``array`` are at most ``value``.
+    """Add ``output``: how many elements of the ascending ``array`` are at most ``value``; null without one.
 
-    Each halving is a projection of its own, which keeps the search inside generated code.
-    ``filter`` on the array would be interpreted and would look at every element.
+    Each halving is a projection of its own, which keeps the search inside generated code. Functions
+    over arrays, such as ``filter`` and ``aggregate``, are interpreted and many times slower.
     """
-    found = F.lit(0)
+    found = F.when(F.col(array).isNotNull(), 0)
     for power in reversed(range(max_length.bit_length())):
         further = found + 2**power
         rows = rows.withColumn(output, F.when(F.get(array, further - 1) <= value, further).otherwise(found))
         found = F.col(output)
-    return rows
+    # A generator stops filters on the result. Pushed through the halvings, they would triple at each one.
+    return rows.withColumn(output, F.explode_outer(F.array(found)))

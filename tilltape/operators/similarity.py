@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltape.operators.joins import many_to_few_join, many_to_many_join
-from tilltape.workspace import materialize
+from tilltape.workspace import materialize, write_and_reload
 
 # The chance of missing a pair that is exactly at the threshold. Closer pairs are missed far less.
 MISS_RATE = 0.005
@@ -16,6 +18,8 @@ MISS_RATE = 0.005
 # About how often two unrelated sets share one MinHash value.
 _CHANCE_AGREEMENT = 0.125
 
+_SEED = 11
+
 
 def band_shape(sets: int, threshold: float, miss_rate: float = MISS_RATE) -> tuple[int, int]:
     """Number of bands and hashes per band. Bands lengthen with the input to keep chance matches rare."""
@@ -46,19 +50,21 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _buckets(members: Column, bands: int, hashes: int) -> Column:
+    """One number per band, which two sets share if they agree on all of the band's MinHash values."""
+    multipliers = np.random.default_rng(_SEED).integers(2**63, size=(bands, hashes)) | 1
+
+    @F.pandas_udf("array<bigint>")
+    def of_codes(sets: pd.Series) -> pd.Series:
+        return sets.map(lambda codes: np.multiply.outer(codes, multipliers).min(axis=0).sum(axis=1))
+
+    return of_codes(F.transform(members, lambda member: F.xxhash64(member)))
+
+
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different sets that agree on a whole band and whose sizes allow the threshold."""
-    bands, hashes = band_shape(sets.count(), threshold)
-    minima = [
-        F.array_min(F.transform("codes", lambda code: F.xxhash64(code, F.col("band") * hashes + index)))
-        for index in range(hashes)
-    ]
-    banded = sets.select("set_id", F.transform("members", lambda member: F.xxhash64(member)).alias("codes"))
-    buckets = materialize(
-        banded.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))).select(
-            F.xxhash64("band", *minima).alias("bucket"), "set_id", F.size("codes").alias("size")
-        )
-    )
+    bucket = F.explode(_buckets(F.col("members"), *band_shape(sets.count(), threshold))).alias("bucket")
+    buckets = write_and_reload(sets.select(bucket, "set_id", F.size("members").alias("size")))
     met = many_to_many_join(
         buckets.toDF("bucket", "set_a", "size_a"), buckets.toDF("bucket", "set_b", "size_b"), ["bucket"]
     )

@@ -1,8 +1,8 @@
 """Finding hot keys and cutting them into pieces that different tasks can take.
 
 A sample only decides where to cut. Every row is processed whatever the sample shows, and keys of
-ordinary size are left alone. At most ``MAX_PIECES`` cuts are made, so what is collected and
-broadcast here has a fixed bound however large the input is.
+ordinary size are left alone. A piece holds at least one part in ``MAX_PIECES`` of all rows, so what is
+collected and broadcast here has a fixed bound however large the input is.
 """
 
 from __future__ import annotations
@@ -17,8 +17,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltape.operators.search import count_up_to
+from tilltape.settings import KEY_ROWS, shuffle_partitions
 
 MAX_PIECES = 16_384
+
+# Pieces are dealt to partitions by hash, which evens out only if each partition gets several.
+_PIECES_PER_PARTITION = 16
+
+# A key no larger than this many of the smallest pieces is not worth cutting.
+_FEWEST_PIECES = 4
+
+# Rows without any key are one hot key by definition, so they are cut even when they are few.
+_KEYLESS_ROWS = 256
+
 _SAMPLES_PER_PIECE = 32
 _SEED = 7
 
@@ -34,29 +45,38 @@ def _samples_per_piece(piece_rows: int) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that exceed ``piece_rows``, by hash, with the number of pieces each one needs."""
+    """The keys to cut, by hash, each with the number of pieces of ``piece_rows`` rows that it makes."""
 
     keys: Sequence[str]
     piece_rows: int
     pieces: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys:
-        """Estimate key sizes in one pass over the key columns."""
-        rate = _samples_per_piece(piece_rows) / piece_rows
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The keys that would unbalance a shuffle: large in themselves, and large beside a partition."""
+        spark = rows.sparkSession
+        most_pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+        size = KEY_ROWS.of(spark) if keys else min(KEY_ROWS.of(spark), _KEYLESS_ROWS)
+        return cls.larger_than(rows, keys, size, most_pieces)
+
+    @classmethod
+    def larger_than(cls, rows: DataFrame, keys: Sequence[str], size: int, most_pieces: int = MAX_PIECES) -> HotKeys:
+        """The keys with more than ``size`` rows, estimated in one pass over the key columns."""
+        rate = _samples_per_piece(size) / size
         sample = rows.select(_key_hash(keys).alias("_hash")).sample(rate, _SEED)
-        sizes = sample.groupBy("_hash").agg((F.count("*") / rate).alias("rows"))
-        largest = sizes.where(F.col("rows") > piece_rows).orderBy(F.desc("rows")).take(MAX_PIECES)
-        piece_rows = max(piece_rows, math.ceil(sum(size for _, size in largest) / MAX_PIECES))
-        pieces = {key: math.ceil(size / piece_rows) for key, size in largest if size > piece_rows}
-        return cls(keys, piece_rows, pieces)
+        estimates = sample.rollup("_hash").agg((F.count("*") / rate).alias("rows"))
+        sizes = dict(estimates.where(F.col("rows") > size).orderBy(F.desc("rows")).take(most_pieces + 1))
+        least_piece = math.ceil(sizes.pop(None, 0) / most_pieces)
+        piece_rows = max(size, least_piece)
+        hot = {key: count for key, count in sizes.items() if count > _FEWEST_PIECES * least_piece}
+        return cls(keys, piece_rows, {key: math.ceil(count / piece_rows) for key, count in hot.items()})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
     def deal(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts. The row's content decides, so a retry agrees."""
-        dealt = F.pmod(F.xxhash64(*rows.columns), F.col("_pieces"))
+        dealt = F.when(F.col("_pieces") > 1, F.pmod(F.xxhash64(*rows.columns), F.col("_pieces"))).otherwise(0)
         return self._with_pieces(rows).select(*rows.columns, dealt.alias(salt))
 
     def repeat(self, rows: DataFrame, salt: str) -> DataFrame:
@@ -68,9 +88,10 @@ class HotKeys:
         """Number consecutive runs of each hot key's rows along ``order``; null for other keys."""
         position = F.struct(*order)
         step = _samples_per_piece(self.piece_rows)
-        sample = rows.select(_key_hash(self.keys).alias("_hash"), position.alias("_cut"))
+        hot = rows.select(_key_hash(self.keys).alias("_hash"), position.alias("_cut"))
         cuts = (
-            sample.sample(step / self.piece_rows, _SEED)
+            hot.where(F.col("_hash").isin(list(self.pieces)))
+            .sample(step / self.piece_rows, _SEED)
             .withColumn("_nth", F.row_number().over(Window.partitionBy("_hash").orderBy("_cut")))
             .where(F.col("_nth") % step == 0)
             .groupBy("_hash")
@@ -78,10 +99,9 @@ class HotKeys:
         )
         # Collecting fixes the cuts, so that every later pass and every retry sees the same slices.
         fixed = cuts.toArrow()
-        longest = pc.max(pc.list_value_length(fixed["_cuts"])).as_py() or 1
+        longest = pc.max(pc.list_value_length(fixed["_cuts"])).as_py() or 0
         with_cuts = self._attach(rows, rows.sparkSession.createDataFrame(fixed, cuts.schema))
-        searched = count_up_to(with_cuts, "_cuts", position, longest, output)
-        return searched.select(*rows.columns, F.when(F.col("_cuts").isNotNull(), F.col(output)).alias(output))
+        return count_up_to(with_cuts, "_cuts", position, longest, output).select(*rows.columns, output)
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:
         table = pa.table({"_hash": list(self.pieces), "_pieces": list(self.pieces.values())})

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tilltape.functions.times import MINUTE, shifted
 from tilltape.operators.asof import totals_before
 from tilltape.operators.changelog import latest_per_key
-from tilltape.operators.market import share_volume
 from tilltape.sources.stores import Log
 from tilltape.sources.tables import read_table
-from tilltape.workspace import materialize, new_folder
+from tilltape.workspace import new_folder
 
 
 def listed_industries(companies: DataFrame) -> DataFrame:
@@ -48,8 +47,7 @@ def measure_news_reaction(
     Running totals are read at the three edges of the two windows, so the work for a headline does not
     depend on how many trades lie near it.
     """
-    by_moment = trades.groupBy("industry", "traded_at")
-    activity = materialize(by_moment.agg(F.count("*").alias("trades"), share_volume().alias("shares")))
+    activity = trades.select("seq", "industry", "traded_at", "shares", F.lit(1).alias("trades"))
     edges = F.array(*(shifted("arrived_at", step * window) for step in (-1, 0, 1)))
     probes = industry_news.where(F.col("industry").isNotNull()).select(
         "seq", "industry", F.posexplode(edges).alias("edge", "traded_at")

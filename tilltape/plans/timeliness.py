@@ -15,7 +15,7 @@ from tilltape.operators.asof import totals_before
 from tilltape.operators.history import History, running_max
 from tilltape.operators.quantiles import distribution, percentile
 from tilltape.sources.tables import read_table
-from tilltape.workspace import materialize
+from tilltape.workspace import write_and_reload
 
 GRACE_MINUTES = (0, 5, 20, 40, 120, 1440)
 
@@ -84,10 +84,11 @@ def _count_by_delay(purchases: DataFrame, graces: dict[str, int]) -> DataFrame:
     if_pairable = [
         F.when(F.col("side").isNotNull(), F.col(name)).alias(name) for name in ("customer_id", "purchase_date")
     ]
-    return timed.groupBy("side", *if_pairable).agg(
+    counts = timed.groupBy("side", *if_pairable).agg(
         F.count("*").alias("all"),
         *(F.count_if(delay <= micros(minutes * MINUTE)).alias(name) for name, minutes in graces.items()),
-    ).transform(materialize)
+    )
+    return write_and_reload(counts)
 
 
 def _count_pairs(counts: DataFrame, measures: Sequence[str], window: timedelta) -> DataFrame:

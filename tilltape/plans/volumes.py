@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tilltape.functions.numbers import or_zero
 from tilltape.operators.history import History, first_row, running_sum
+from tilltape.operators.joins import Lookup
 from tilltape.operators.market import by_volume, listings, share_volume, symbol_volumes, with_symbol
 from tilltape.operators.ranking import BOARD_SIZE, top_n
 from tilltape.sources.tables import read_table
@@ -26,7 +27,8 @@ def fold_trades(trades: DataFrame) -> DataFrame:
     )
     # Joining on the unique position has no skew, and spares the aggregate from sorting whole rows.
     details = trades.drop("arrived_at", "symbol", "shares").withColumnRenamed("seq", "first_seq")
-    return totals.join(details, "first_seq").select(*totals.columns, *details.drop("first_seq").columns)
+    folded = Lookup(totals, ["first_seq"]).attach(details, "inner")
+    return folded.select(*totals.columns, *details.drop("first_seq").columns)
 
 
 def reduce_trades_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

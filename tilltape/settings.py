@@ -18,7 +18,7 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A key with more rows than this is split over several tasks.
+# A key with at most this many rows is never split over several tasks.
 KEY_ROWS = Limit("spark.tilltape.keyRows", 25_000)
 
 # The same for either side of a many-to-many join, whose work is the product of the two sides.
@@ -27,5 +27,9 @@ JOIN_KEY_ROWS = Limit("spark.tilltape.joinKeyRows", 4_000)
 # A lookup table is broadcast only if its measured size is within this.
 BROADCAST_BYTES = Limit("spark.tilltape.broadcastBytes", 32 * 1024 * 1024)
 
-# A graph, or a part of one, with at most this many edges is solved inside one task.
+# About the most edges of a graph that one task holds in memory at a time.
 TASK_EDGES = Limit("spark.tilltape.taskEdges", 1_000_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

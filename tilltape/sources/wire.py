@@ -122,17 +122,20 @@ def _any(conditions: Sequence[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def _is_braced(text: Column) -> Column:
+    return text.startswith("{") & text.endswith("}")
+
+
 def _parse(log: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``_empty`` and ``_texts``, the fields as text or null if the payload is no JSON object."""
-    body = F.btrim("payload", F.lit(_WHITE_SPACE))
+    payload, body = F.col("payload"), F.col("_body")
+    # Trimming is slow, and few payloads need it.
+    trimmed = F.when(_is_braced(payload), payload).otherwise(F.btrim(payload, F.lit(_WHITE_SPACE)))
     schema = "array<struct<{}>>".format(", ".join(f"{field.name}: string" for field in fields))
     # The parser stops after one value. Inside brackets it also has to read whatever trails it.
     objects = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema, _STRICT_JSON)
-    parsed = log.withColumns(
-        {
-            "_empty": F.coalesce(body, F.lit("")).isin("", "null"),
-            "_objects": F.when(body.startswith("{") & body.endswith("}"), objects),
-        }
+    parsed = log.withColumn("_body", trimmed).withColumns(
+        {"_empty": F.coalesce(body, F.lit("")).isin("", "null"), "_objects": F.when(_is_braced(body), objects)}
     )
     # Filters cannot pass a generator, so they never make Spark parse a payload a second time.
     return parsed.withColumn("_texts", F.explode_outer(F.when(F.size("_objects") == 1, F.col("_objects"))))

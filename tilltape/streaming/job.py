@@ -171,6 +171,8 @@ class StreamJob:
         last_seqs = BatchFolder(self.spark, f"{self.checkpoint}/{flow.name}-last-seq")
 
         def handle(rows: DataFrame, batch: int) -> None:
+            # A stream has a session of its own. Compressing its short-lived cache costs more than it saves.
+            rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
             with cached(rows):
                 # Either branch fills the cache, before the writers would all compute the batch at once.
                 size = _check_order(rows, batch, last_seqs) if flow.ordered else rows.count()
