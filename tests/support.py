@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tilltape.sources.stores import BatchFolder
 from tilltape.sources.tables import SCHEMAS, table_path
+from tilltape.streaming.job import StreamJob
 
 NOON = datetime(2024, 3, 4, 12, tzinfo=UTC)
 
@@ -60,6 +65,27 @@ def append_file(log: str, table: str, rows: Iterable[dict]) -> None:
     Path(log, f"_{name}").rename(Path(log, name))
 
 
+@contextmanager
+def failing_after(job: StreamJob, writes: int) -> Iterator[list[str]]:
+    """Let the job commit so many outputs and then fail, as if it were killed. Yields where it failed."""
+    commit, attempts, failures = BatchFolder.commit, itertools.count(1), []
+
+    def doomed(folder: BatchFolder, batch: int, write: Callable[[str], object]) -> None:
+        attempt = next(attempts) if folder.path.startswith(job.output) else 0
+        if attempt <= writes:
+            commit(folder, batch, write)
+        if attempt >= writes:
+            failures.append(folder.path)
+            raise OSError("the test pulled the plug")
+
+    with mock.patch.object(BatchFolder, "commit", doomed):
+        yield failures
+
+
+def name_of(function: Callable) -> str:
+    return function.__name__
+
+
 def records(rows: DataFrame) -> list[dict]:
     """Rows as dictionaries, with timestamps that know their zone."""
     return rows.toArrow().to_pylist()

@@ -73,6 +73,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job of the catalogue."""
     parser = argparse.ArgumentParser(prog="tilltape", description="Spark jobs for retail and brokerage logs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for function in (*STREAM_JOBS, *BATCH_JOBS):
@@ -106,6 +107,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line and run its job in a new session."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tilltape").setLevel(logging.INFO)

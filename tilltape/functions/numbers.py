@@ -16,14 +16,17 @@ def is_finite(number: Column | str) -> Column:
 
 
 def finite_or_null(number: Column | str) -> Column:
+    """The number, with NaN and the infinities read as missing."""
     return F.when(is_finite(number), as_column(number))
 
 
 def finite_or_zero(number: Column | str) -> Column:
+    """The number, with null, NaN and the infinities read as 0."""
     return finite_or_null(number).otherwise(0.0)
 
 
 def or_zero(number: Column | str) -> Column:
+    """The number, with null read as 0."""
     return F.coalesce(number, F.lit(0))
 
 

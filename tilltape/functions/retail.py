@@ -77,6 +77,7 @@ def route(departments: Sequence[str] = ROUTED_DEPARTMENTS) -> Column:
 
 
 def in_department(name: str) -> Column:
+    """Whether the whole, untrimmed department is ``name`` in any case."""
     return equals_ignoring_case("department", name)
 
 

@@ -19,6 +19,7 @@ LATENESS = timedelta(minutes=40)
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
     return duration // timedelta(microseconds=1)
 
 
@@ -38,6 +39,7 @@ def within(one: Column | str, other: Column | str, distance: timedelta) -> Colum
 
 
 def shifted(time: Column | str, duration: timedelta) -> Column:
+    """The instant ``duration`` later; earlier if that is negative."""
     return F.timestamp_micros(F.unix_micros(time) + micros(duration))
 
 
@@ -57,6 +59,7 @@ def period_end(time: Column | str, length: timedelta) -> Column:
 
 
 def utc_day(time: Column | str) -> Column:
+    """The UTC date of an instant."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 

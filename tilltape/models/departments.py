@@ -87,4 +87,5 @@ def predict_departments(purchases: DataFrame, runs: str) -> DataFrame:
 
 
 def department_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A department for every purchase that is unlabelled, undated or dated from the default cutoff on."""
     return train_department_rules(read_table(spark, data_dir, "purchases"), new_folder(spark, "department-model"))

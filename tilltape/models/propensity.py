@@ -99,4 +99,5 @@ def score_cross_sell(
 
 
 def cross_sell_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each coffee from the default cutoff on converts, beside whether it did."""
     return train_cross_sell(read_table(spark, data_dir, "purchases"), new_folder(spark, "cross-sell-model"))

@@ -73,4 +73,5 @@ def score_returns(
 
 
 def customer_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of buying in the two weeks from the default cutoff, beside whether they did."""
     return train_return_model(read_table(spark, data_dir, "purchases"), new_folder(spark, "return-model"))

@@ -63,4 +63,5 @@ def segment_customers(purchases: DataFrame, runs: str, segments: int = 6) -> Dat
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's profile, and which of six segments it falls in."""
     return segment_customers(read_table(spark, data_dir, "purchases"), new_folder(spark, "segments"))

@@ -47,6 +47,7 @@ def rank_employee_days(purchases: DataFrame, store_staff: DataFrame) -> DataFram
 
 
 def unusual_employee_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All employees' days, ranked for audit."""
     return rank_employee_days(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "store_staff"))
 
 

@@ -49,6 +49,7 @@ class TrainingRuns(BatchFolder):
 
 
 def feature_vector(features: Sequence[Column]) -> Column:
+    """Numbers and flags as the vector that Spark's learners take."""
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 

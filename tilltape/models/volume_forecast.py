@@ -53,6 +53,7 @@ def forecast_volumes(trades: DataFrame, runs: str, first_day: date = CUTOFF.date
 
 
 def symbol_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual daily volume per symbol for the two weeks from the default cutoff."""
     return forecast_volumes(read_table(spark, data_dir, "trades"), new_folder(spark, "volume-model"))
 
 

@@ -9,37 +9,39 @@ from pyspark.sql import functions as F
 
 from tilltape.operators.history import History, last_known, running_sum
 
+_TIMELINE = ("_moment", "_turn", "_tiebreak")
+
 
-def _placed(rows: DataFrame, moment: Column, turn: int, tiebreak: Column) -> DataFrame:
+def _placed(rows: DataFrame, moment: Column, turn: Column | int, tiebreak: Column) -> DataFrame:
     """Place rows on the merged timeline. At the same moment, the lower ``turn`` comes first."""
     return rows.withColumns({"_moment": moment, "_turn": F.lit(turn), "_tiebreak": tiebreak})
 
 
-_TIMELINE = ("_moment", "_turn", "_tiebreak")
+def with_nearest_event(
+    timeline: DataFrame, keys: Sequence[str], time: str, event: str, forward: bool = False
+) -> DataFrame:
+    """The rows whose ``event`` is null, with it filled in from their key's latest event that is not after them.
+
+    Ties go to the event of highest ``seq``. With ``forward`` it is the earliest event that is not before
+    the row. ``event`` stays null if there is none. The events must have keys and a time.
+    """
+    moment = -F.unix_micros(time) if forward else F.unix_micros(time)
+    placed = _placed(timeline, moment, F.col(event).isNull().cast("int"), F.col("seq"))
+    filled = History.of(placed, keys, _TIMELINE).add(**{event: last_known(event)}).rows
+    return filled.where(F.col("_turn") == 1).select(timeline.columns)
 
 
 def as_of_join(
-    rows: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    row_time: str,
-    event_time: str,
-    output: str,
-    forward: bool = False,
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], row_time: str, event_time: str, output: str
 ) -> DataFrame:
     """Add to each row, as the struct ``output``, its key's latest event that is not after it.
 
-    Ties go to the event of highest ``seq``. With ``forward`` it is the earliest event that is not
-    before the row. ``output`` is null if there is none, or if the row's key or time is null.
+    Ties go to the event of highest ``seq``. ``output`` is null if there is none, or if the row's key or
+    time is null.
     """
-    direction = -1 if forward else 1
-    event = F.struct(*(column for column in events.columns if column not in keys))
-    usable = events.dropna(subset=[*keys, event_time]).withColumn("_event", event)
-    offered = _placed(usable, F.unix_micros(event_time) * direction, 0, F.col("seq"))
-    asking = _placed(rows, F.unix_micros(row_time) * direction, 1, F.col("seq"))
-    merged = asking.unionByName(offered.select(*keys, *_TIMELINE, "_event"), allowMissingColumns=True)
-    answered = History.of(merged, keys, _TIMELINE).add(**{output: last_known("_event")}).rows
-    return answered.where(F.col("_turn") == 1).select(*rows.columns, output)
+    event = F.struct(*events.drop(*keys, event_time).columns).alias(output)
+    offered = events.dropna(subset=[*keys, event_time]).select("seq", *keys, F.col(event_time).alias(row_time), event)
+    return with_nearest_event(rows.unionByName(offered, allowMissingColumns=True), keys, row_time, output)
 
 
 def totals_before(

@@ -29,13 +29,8 @@ class BalanceTable(KeyedTable):
             F.count("*").alias("purchase_count"),
             F.max("seq").alias("last_seq"),
         )
-        self.accumulate(
-            partials,
-            batch,
-            total_points=F.sum("total_points"),
-            purchase_count=F.sum("purchase_count"),
-            last_seq=F.max("last_seq"),
-        )
+        merges = {"total_points": F.sum, "purchase_count": F.sum, "last_seq": F.max}
+        self.accumulate(partials, batch, {name: merge(name) for name, merge in merges.items()})
 
     def continue_totals(self, earned: DataFrame, batch: int) -> DataFrame:
         """Running totals for a batch of later purchases, starting from the balances before it."""

@@ -12,7 +12,7 @@ from tilltape.functions import retail
 from tilltape.functions.numbers import finite_or_zero, or_zero
 from tilltape.functions.text import lower
 from tilltape.functions.times import SECOND, micros, micros_between
-from tilltape.operators.asof import as_of_join
+from tilltape.operators.asof import with_nearest_event
 from tilltape.operators.intervals import Nearness, interval_join
 from tilltape.operators.quantiles import distribution, percentile
 from tilltape.operators.routing import branches
@@ -101,6 +101,7 @@ def attributable(purchases: DataFrame) -> DataFrame:
 
 
 def same_customer_within(window: timedelta) -> Nearness:
+    """Two purchases are partners if one customer made them within ``window``."""
     return Nearness(["customer_id"], "purchase_date", window)
 
 
@@ -140,8 +141,10 @@ def correlate_purchases(
 
 def wait_for_electronics(purchases: DataFrame, window: timedelta, *columns: str) -> DataFrame:
     """Each coffee, with ``wait_seconds`` until its customer next buys electronics; null beyond ``window``."""
-    coffee, electronics = pair_sides(purchases, *columns)
-    time = "purchase_date"
-    followed = as_of_join(coffee, electronics.drop(*columns), ["customer_id"], time, time, "next", forward=True)
-    wait = micros_between(time, f"next.{time}")
-    return followed.withColumn("wait_seconds", F.when(wait <= micros(window), wait / micros(SECOND))).drop("next")
+    sides = attributable(purchases).where(retail.route() != retail.OTHER_ROUTE)
+    bought_at = F.when(retail.in_department(retail.ELECTRONICS), F.col("purchase_date")).alias("electronics_at")
+    timeline = sides.select("seq", "customer_id", "purchase_date", *columns, bought_at)
+    coffee = with_nearest_event(timeline, ["customer_id"], "purchase_date", "electronics_at", forward=True)
+    wait = micros_between("purchase_date", "electronics_at")
+    waited = coffee.withColumn("wait_seconds", F.when(wait <= micros(window), wait / micros(SECOND)))
+    return waited.drop("electronics_at")

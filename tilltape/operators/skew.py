@@ -1,8 +1,8 @@
 """Finding hot keys and cutting them into pieces that different tasks can take.
 
 A sample only decides where to cut. Every row is processed whatever the sample shows, and keys of
-ordinary size are left alone. A piece holds at least one part in ``MAX_PIECES`` of all rows, so what is
-collected and broadcast here has a fixed bound however large the input is.
+ordinary size are left alone. About ``MAX_PIECES`` cuts are made at most, so what is collected and
+broadcast here has a fixed bound however large the input is.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from tilltape.settings import KEY_ROWS, shuffle_partitions
 
 MAX_PIECES = 16_384
 
-# Pieces are dealt to partitions by hash, which evens out only if each partition gets several.
-_PIECES_PER_PARTITION = 16
+# A key is hot from this share of an average partition on.
+_HOT_SHARE = 1 / 4
 
-# A key no larger than this many of the smallest pieces is not worth cutting.
-_FEWEST_PIECES = 4
+# Pieces are dealt to partitions by hash, which evens out only if each partition gets many.
+_PIECE_SHARE = 1 / 16
 
 # Rows without any key are one hot key by definition, so they are cut even when they are few.
 _KEYLESS_ROWS = 256
@@ -43,6 +43,15 @@ def _samples_per_piece(piece_rows: int) -> int:
     return min(_SAMPLES_PER_PIECE, piece_rows)
 
 
+def _estimate_sizes(rows: DataFrame, keys: Sequence[str], least: int) -> tuple[float, dict[int, float]]:
+    """The number of rows, and that of the largest keys above ``least``, from one pass over the key columns."""
+    rate = _samples_per_piece(least) / least
+    sample = rows.select(_key_hash(keys).alias("_hash")).sample(rate, _SEED)
+    estimates = sample.rollup("_hash").agg((F.count("*") / rate).alias("rows"))
+    sizes = dict(estimates.where(F.col("rows") > least).orderBy(F.desc("rows")).take(MAX_PIECES))
+    return sizes.pop(None, 0), sizes
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys to cut, by hash, each with the number of pieces of ``piece_rows`` rows that it makes."""
@@ -55,21 +64,23 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """The keys that would unbalance a shuffle: large in themselves, and large beside a partition."""
         spark = rows.sparkSession
-        most_pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
-        size = KEY_ROWS.of(spark) if keys else min(KEY_ROWS.of(spark), _KEYLESS_ROWS)
-        return cls.larger_than(rows, keys, size, most_pieces)
+        least = KEY_ROWS.of(spark) if keys else min(KEY_ROWS.of(spark), _KEYLESS_ROWS)
+        total, sizes = _estimate_sizes(rows, keys, least)
+        partition_rows = total / shuffle_partitions(spark)
+        hot = {key: size for key, size in sizes.items() if size > _HOT_SHARE * partition_rows}
+        return cls._cut(keys, hot, max(least, math.ceil(_PIECE_SHARE * partition_rows)))
+
+    @classmethod
+    def larger_than(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys:
+        """The keys with more than ``piece_rows`` rows, however small they are beside the whole input."""
+        _, sizes = _estimate_sizes(rows, keys, piece_rows)
+        return cls._cut(keys, sizes, piece_rows)
 
     @classmethod
-    def larger_than(cls, rows: DataFrame, keys: Sequence[str], size: int, most_pieces: int = MAX_PIECES) -> HotKeys:
-        """The keys with more than ``size`` rows, estimated in one pass over the key columns."""
-        rate = _samples_per_piece(size) / size
-        sample = rows.select(_key_hash(keys).alias("_hash")).sample(rate, _SEED)
-        estimates = sample.rollup("_hash").agg((F.count("*") / rate).alias("rows"))
-        sizes = dict(estimates.where(F.col("rows") > size).orderBy(F.desc("rows")).take(most_pieces + 1))
-        least_piece = math.ceil(sizes.pop(None, 0) / most_pieces)
-        piece_rows = max(size, least_piece)
-        hot = {key: count for key, count in sizes.items() if count > _FEWEST_PIECES * least_piece}
-        return cls(keys, piece_rows, {key: math.ceil(count / piece_rows) for key, count in hot.items()})
+    def _cut(cls, keys: Sequence[str], sizes: dict[int, float], piece_rows: int) -> HotKeys:
+        piece_rows = max(piece_rows, math.ceil(sum(sizes.values()) / MAX_PIECES))
+        pieces = {key: math.ceil(size / piece_rows) for key, size in sizes.items() if size > piece_rows}
+        return cls(keys, piece_rows, pieces)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

@@ -31,6 +31,7 @@ def find_card_leaks(purchases: DataFrame) -> DataFrame:
 
 
 def card_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that masking does not make safe to share."""
     return find_card_leaks(read_table(spark, data_dir, "purchases"))
 
 
@@ -54,4 +55,5 @@ def find_discounters(purchases: DataFrame, fraction: float = retail.UNDERPRICED_
 
 
 def employee_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each employee sells at under half the usual price, to choose whom to watch."""
     return find_discounters(read_table(spark, data_dir, "purchases"))

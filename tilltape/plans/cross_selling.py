@@ -41,6 +41,7 @@ def correlate_with_leftovers(purchases: DataFrame, window: timedelta = PAIR_WIND
 
 
 def purchase_pairs_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All coffee and electronics pairs, together with the purchases that found no partner."""
     return correlate_with_leftovers(read_table(spark, data_dir, "purchases"))
 
 
@@ -60,6 +61,7 @@ def measure_conversion(purchases: DataFrame, window: timedelta = PAIR_WINDOW) ->
 
 
 def cross_sell_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly conversion from coffee to electronics at each store."""
     return measure_conversion(read_table(spark, data_dir, "purchases"))
 
 
@@ -92,6 +94,7 @@ def measure_item_affinity(purchases: DataFrame, window: timedelta = PAIR_WINDOW)
 
 
 def cross_sell_item_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drinks and electronics items that go together, and by how much more than chance."""
     return measure_item_affinity(read_table(spark, data_dir, "purchases"))
 
 
@@ -111,4 +114,5 @@ def relate_departments(purchases: DataFrame, window: timedelta = PAIR_WINDOW) ->
 
 
 def department_pair_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each department is visited with each other one, to find combinations worth an offer."""
     return relate_departments(read_table(spark, data_dir, "purchases"))

@@ -51,6 +51,7 @@ def group_households(purchases: DataFrame) -> DataFrame:
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's household, which is a sounder key for rewards than the name."""
     return group_households(read_table(spark, data_dir, "purchases"))
 
 
@@ -67,4 +68,5 @@ def trace_exposure(purchases: DataFrame, employee_id: str = retail.AUDITED_EMPLO
 
 
 def audit_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers within reach of the audited employee, to scope an investigation."""
     return trace_exposure(read_table(spark, data_dir, "purchases"))

@@ -34,6 +34,7 @@ def bucket_by_customer(purchases: DataFrame, table: str, buckets: int = 16) -> D
 
 
 def partition_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all purchases in 16 buckets under the shared folder, and show each customer's bucket."""
     return bucket_by_customer(read_table(spark, data_dir, "purchases"), new_folder(spark, "buckets"))
 
 
@@ -52,12 +53,13 @@ def archive_purchases(purchases: DataFrame, table: str, day: date | None = None)
     placed = mask_cards(chosen).withColumns({"purchase_day": utc_day("purchase_date"), "route": retail.route()})
     has_card = F.col("credit_card_number").isNotNull()
     cardless = placed.where(~has_card).select("seq", F.lit("missing_card").alias("reason"), "purchase_day")
-    quarantine.replace_partitions(cardless, ["purchase_day"])
-    archive.replace_partitions(placed.where(has_card), ["purchase_day", "route"])
+    quarantine.replace_partitions(cardless, ["purchase_day"], only=day)
+    archive.replace_partitions(placed.where(has_card), ["purchase_day", "route"], only=day)
     return archive.read().select("seq", "purchase_day", "route", *_CONTENT)
 
 
 def masked_purchase_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a new archive under the shared folder, and return its rows."""
     return archive_purchases(read_table(spark, data_dir, "purchases"), new_folder(spark, "archive"))
 
 
@@ -79,4 +81,5 @@ def remove_resends(purchases: DataFrame, table: str) -> DataFrame:
 
 
 def resent_purchase_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the purchases without resends under the shared folder, and show each one's copies."""
     return remove_resends(read_table(spark, data_dir, "purchases"), new_folder(spark, "kept-purchases"))

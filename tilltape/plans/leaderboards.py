@@ -30,6 +30,7 @@ def rank_symbols(trades: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
 
 
 def top_symbols_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most traded symbols of each industry."""
     return rank_symbols(read_table(spark, data_dir, "trades"))
 
 
@@ -79,6 +80,7 @@ def track_daily_places(trades: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
 
 
 def daily_leaderboard_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's top five per industry, and where each symbol stood the day before."""
     return track_daily_places(read_table(spark, data_dir, "trades"))
 
 
@@ -104,6 +106,7 @@ def replay_board_changes(
 
 
 def leaderboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of each industry's top five, as flushes every 10 seconds would have shown it."""
     return replay_board_changes(read_table(spark, data_dir, "trades"))
 
 

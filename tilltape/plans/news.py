@@ -21,6 +21,7 @@ def listed_industries(companies: DataFrame) -> DataFrame:
 
 
 def distinct_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the news feed."""
     return listed_industries(read_table(spark, data_dir, "companies"))
 
 
@@ -35,6 +36,7 @@ def publish_headlines(companies: DataFrame, industry_news: DataFrame, table: str
 
 
 def industry_news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one headline per listed industry to a new log under the shared folder, and return it."""
     companies, news = (read_table(spark, data_dir, table) for table in ("companies", "industry_news"))
     return publish_headlines(companies, news, new_folder(spark, "headlines"))
 
@@ -67,5 +69,6 @@ def measure_news_reaction(
 
 
 def news_volume_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading in the 20 minutes on either side of each headline."""
     news, trades = (read_table(spark, data_dir, table) for table in ("industry_news", "trades"))
     return measure_news_reaction(news, trades)

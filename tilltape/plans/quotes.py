@@ -33,6 +33,7 @@ def describe_tick_changes(ticks: DataFrame) -> DataFrame:
 
 
 def tick_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, updates and deletes from which a reader can rebuild the latest-price table."""
     return describe_tick_changes(read_table(spark, data_dir, "ticks"))
 
 
@@ -52,6 +53,7 @@ def coalesce_ticks(ticks: DataFrame, flush_interval: timedelta = 15 * SECOND) ->
 
 
 def tick_coalesced_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price changelog, thinned to one update per symbol every 15 seconds."""
     return coalesce_ticks(read_table(spark, data_dir, "ticks"))
 
 
@@ -114,6 +116,7 @@ def reconcile_feeds(tick_log: DataFrame) -> DataFrame:
 
 
 def tick_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the table feed and the stream feed received the same quotes, key by key."""
     return reconcile_feeds(read_table(spark, data_dir, "tick_log"))
 
 
@@ -141,4 +144,5 @@ def measure_volatility(ticks: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def symbol_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's realised and stated volatility, and its worst fall."""
     return measure_volatility(read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "companies"))

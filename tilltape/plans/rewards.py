@@ -26,6 +26,7 @@ def replay_reward_totals(purchases: DataFrame) -> DataFrame:
 
 
 def running_reward_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loyalty job's running totals, recomputed over all typed purchases."""
     return replay_reward_totals(read_table(spark, data_dir, "purchases"))
 
 
@@ -73,6 +74,7 @@ def find_name_collisions(purchases: DataFrame) -> DataFrame:
 
 
 def reward_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who share a balance with a namesake."""
     return find_name_collisions(read_table(spark, data_dir, "purchases"))
 
 
@@ -87,6 +89,7 @@ def rank_members(purchases: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
 
 
 def top_members_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five members with the most points at each store."""
     return rank_members(read_table(spark, data_dir, "purchases"))
 
 
@@ -106,6 +109,7 @@ def measure_purchase_gaps(purchases: DataFrame) -> DataFrame:
 
 
 def days_between_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real day count for each reward record, which the loyalty job leaves at 0."""
     return measure_purchase_gaps(read_table(spark, data_dir, "purchases"))
 
 
@@ -129,4 +133,5 @@ def follow_cohorts(purchases: DataFrame) -> DataFrame:
 
 
 def loyalty_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention and points by customers' starting week."""
     return follow_cohorts(read_table(spark, data_dir, "purchases"))

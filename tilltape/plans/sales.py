@@ -31,6 +31,7 @@ def rank_items(purchases: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
 
 
 def top_items_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zip code's five best-selling items of every week."""
     return rank_items(read_table(spark, data_dir, "purchases"))
 
 
@@ -50,6 +51,7 @@ def roll_up_sales(purchases: DataFrame) -> DataFrame:
 
 
 def department_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales report over all purchases, from single days up to the grand total."""
     return roll_up_sales(read_table(spark, data_dir, "purchases"))
 
 
@@ -75,4 +77,5 @@ def rank_item_flow(purchases: DataFrame, window: timedelta = PAIR_WINDOW) -> Dat
 
 
 def item_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's pull on shoppers, to choose cross-sell targets."""
     return rank_item_flow(read_table(spark, data_dir, "purchases"))

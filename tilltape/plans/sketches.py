@@ -57,6 +57,7 @@ def estimate_store_reach(purchases: DataFrame, table: str) -> DataFrame:
 
 
 def approx_store_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's daily and weekly customers, from summaries stored under the shared folder."""
     return estimate_store_reach(read_table(spark, data_dir, "purchases"), new_folder(spark, "store-days"))
 
 
@@ -78,6 +79,7 @@ def estimate_trade_sizes(trades: DataFrame) -> DataFrame:
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median, 90th and 99th percentile of each symbol's trade sizes."""
     return estimate_trade_sizes(read_table(spark, data_dir, "trades"))
 
 
@@ -102,4 +104,5 @@ def find_hot_keys(purchases: DataFrame, trades: DataFrame, share: float = 0.01)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that hold 1% or more of a feed."""
     return find_hot_keys(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "trades"))

@@ -39,6 +39,7 @@ def profile_lateness(purchases: DataFrame, late_after: timedelta = LATENESS) ->
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival lag per store, to find tills that report late or have fast clocks."""
     return profile_lateness(read_table(spark, data_dir, "purchases"))
 
 
@@ -71,6 +72,7 @@ def weigh_grace_periods(
 
 
 def grace_period_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What six choices of allowed lateness, from none to a day, would put at risk."""
     return weigh_grace_periods(read_table(spark, data_dir, "purchases"))
 
 

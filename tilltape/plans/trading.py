@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tilltape.functions.numbers import finite_or_null, floor_div, is_finite, or_zero
 from tilltape.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, period_start
-from tilltape.operators.asof import as_of_join
+from tilltape.operators.asof import as_of_join, with_nearest_event
 from tilltape.operators.joins import Lookup
 from tilltape.operators.market import last_ticks
 from tilltape.operators.similarity import similar_sets
@@ -37,6 +37,7 @@ def compare_with_quotes(trades: DataFrame, ticks: DataFrame) -> DataFrame:
 
 
 def trades_at_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade beside the quote that was current for it."""
     return compare_with_quotes(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "ticks"))
 
 
@@ -55,6 +56,7 @@ def value_positions(trades: DataFrame, ticks: DataFrame) -> DataFrame:
 
 
 def customer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All open and closed positions with their market value."""
     return value_positions(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "ticks"))
 
 
@@ -80,6 +82,7 @@ def build_price_bars(trades: DataFrame) -> DataFrame:
 
 
 def hourly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price bar for every symbol and hour with a trade."""
     return build_price_bars(read_table(spark, data_dir, "trades"))
 
 
@@ -87,13 +90,11 @@ def find_quick_resales(trades: DataFrame, window: timedelta = 20 * MINUTE) -> Da
     """Sells that follow the same customer's latest buy of the same symbol within ``window``."""
     holding = ["customer_id", "symbol"]
     real = trades.dropna(subset=[*holding, "traded_at"]).where(F.col("shares") > 0)
-    buys, sells = (
-        real.where(side).select("seq", *holding, "traded_at", "shares", "share_price")
-        for side in (_is_buy(), ~_is_buy())
-    )
+    details = ["seq", "traded_at", "shares", "share_price"]
+    timeline = real.select(*holding, *details, F.when(_is_buy(), F.struct(*details)).alias("buy"))
     held = micros_between("buy.traded_at", "traded_at")
     return (
-        as_of_join(sells, buys, holding, "traded_at", "traded_at", "buy")
+        with_nearest_event(timeline, holding, "traded_at", "buy")
         .where(held <= micros(window))
         .select(
             F.col("seq").alias("sell_seq"),
@@ -108,6 +109,7 @@ def find_quick_resales(trades: DataFrame, window: timedelta = 20 * MINUTE) -> Da
 
 
 def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sells made within 20 minutes of a buy."""
     return find_quick_resales(read_table(spark, data_dir, "trades"))
 
 
@@ -123,4 +125,5 @@ def find_similar_traders(trades: DataFrame, threshold: float = 0.6, min_symbols:
 
 
 def similar_traders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates for coordinated trading: customers whose symbols overlap by 60% or more."""
     return find_similar_traders(read_table(spark, data_dir, "trades"))

@@ -32,6 +32,7 @@ def fold_trades(trades: DataFrame) -> DataFrame:
 
 
 def reduce_trades_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trades, folded to one per symbol."""
     return fold_trades(read_table(spark, data_dir, "trades"))
 
 
@@ -44,6 +45,7 @@ def replay_volume_changes(trades: DataFrame) -> DataFrame:
 
 
 def share_volume_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog of the per-symbol volume table over all trades."""
     return replay_volume_changes(read_table(spark, data_dir, "trades"))
 
 
@@ -67,6 +69,7 @@ def find_industry_conflicts(trades: DataFrame, companies: DataFrame) -> DataFram
 
 
 def symbol_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades whose volume the leaderboard credits to another industry than they name."""
     return find_industry_conflicts(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "companies"))
 
 
@@ -96,4 +99,5 @@ def roll_up_volumes(trades: DataFrame) -> DataFrame:
 
 
 def sector_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume table, regrouped by industry and by sector."""
     return roll_up_volumes(read_table(spark, data_dir, "trades"))

@@ -14,6 +14,9 @@ SESSION_SETTINGS = {
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch builds its plans anew. These keep that cheap, and the compiled code at hand.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Keeps the state of streaming aggregates and joins off the heap. Meant for clusters.

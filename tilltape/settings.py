@@ -27,9 +27,13 @@ JOIN_KEY_ROWS = Limit("spark.tilltape.joinKeyRows", 4_000)
 # A lookup table is broadcast only if its measured size is within this.
 BROADCAST_BYTES = Limit("spark.tilltape.broadcastBytes", 32 * 1024 * 1024)
 
+# The most input that one micro-batch takes, in a job that can take the files of its log in any order.
+BATCH_BYTES = Limit("spark.tilltape.batchBytes", 256 * 1024**3)
+
 # About the most edges of a graph that one task holds in memory at a time.
 TASK_EDGES = Limit("spark.tilltape.taskEdges", 1_000_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

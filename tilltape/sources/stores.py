@@ -8,7 +8,8 @@ folder must have one writer, on a file system that renames folders atomically.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +51,13 @@ class BatchFolder:
         if final.exists():
             return
         draft = Location(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
-        write(draft.path)
-        if final.exists():
-            raise FileExistsError(f"another writer has committed {final.path} in the meantime")
+        try:
+            write(draft.path)
+            if final.exists():
+                raise FileExistsError(f"another writer has committed {final.path} in the meantime")
+        except Exception:
+            draft.remove()
+            raise
         draft.rename_to(final)
         self._made_here[batch] = final
 
@@ -129,10 +134,16 @@ class PartitionedTable(BatchFolder):
         super().__init__(spark, path)
         self.schema = schema
 
-    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        # Rebalancing gathers a small folder into one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-        self.commit(self.next_batch(), writer.parquet)
+    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str], only: date | None = None) -> None:
+        """Write ``rows``. If they are those of ``only`` one day, it is replaced even when there are none."""
+
+        def write(folder: str) -> None:
+            # Rebalancing gathers a small folder into one file and splits a large one over many tasks.
+            rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+            if only is not None:
+                Location(self.spark, f"{folder}/{partition_by[0]}={only}").make_folder()
+
+        self.commit(self.next_batch(), write)
 
     def read(self) -> DataFrame:
         """Every top-level folder as its latest write left it."""
@@ -195,10 +206,16 @@ class KeyedTable(BatchFolder):
         if folded:
             self.discard_own_except([*earlier, *self._unfolded(None)])
 
-    def accumulate(self, partials: DataFrame, batch: int, **merges: Column) -> None:
-        """Merge one partial aggregate per key with the key's stored row, and store the outcome."""
+    def accumulate(
+        self, partials: DataFrame, batch: int, merges: Mapping[str, Column], among: Column | None = None
+    ) -> None:
+        """Merge one partial aggregate per key with the key's stored row, and store the outcome.
+
+        ``among`` is a condition that all these keys meet. It lets the scan skip the files of others.
+        """
         if self.batches(batch):
-            both = partials.unionByName(self.read(batch, keys_of=partials))
+            stored = self.read(batch, keys_of=partials)
+            both = partials.unionByName(stored if among is None else stored.where(among))
             partials = both.groupBy(self.keys).agg(*(merge.alias(name) for name, merge in merges.items()))
         self.upsert(partials, batch)
 

@@ -47,6 +47,7 @@ def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one table of a data folder."""
     return read_path(spark, table_path(data_dir, table), table)
 
 

@@ -168,6 +168,7 @@ def decode(log: DataFrame, fields: Sequence[Field], required: Sequence[str] = ()
 
 
 def accepted(records: DataFrame) -> DataFrame:
+    """The decoded records that are ``ok``."""
     return records.where(F.col("status") == OK).drop("status")
 
 

@@ -22,7 +22,7 @@ from tilltape.operators.purchases import (
 from tilltape.sources import wire
 from tilltape.sources.stores import LineLog, SnapshotTable
 from tilltape.streaming.ingest import decode_purchases
-from tilltape.streaming.job import Flow, StreamJob
+from tilltape.streaming.job import Flow, Order, StreamJob
 from tilltape.streaming.retail_routing import common_outputs
 
 _WAITING = """seq bigint, customer_id string, department string, item_purchased string, price double,
@@ -82,7 +82,7 @@ def pair_purchases(
             lambda: keep_recent(arrived.union(known), batch),
         )
 
-    return job.run("purchase_log", Flow("cross_sell", prepare, handle))
+    return job.run("purchase_log", Flow("cross_sell", prepare, handle, order=Order.ROUGH))
 
 
 def cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def pair_typed_purchases(
         near = same_customer_within(window)
         return describe_pairs(stream_interval_join(coffee, electronics, near, lateness, PAIR_PREFIXES))
 
-    return job.run("purchases", Flow("pairs", prepare, job.log("pairs").append))
+    return job.run("purchases", Flow("pairs", prepare, job.log("pairs").append, order=Order.ROUGH))
 
 
 def bounded_lateness_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tilltape.operators.history import History, previous_row
 from tilltape.sources import wire
 from tilltape.sources.stores import KeyedTable
 from tilltape.sources.tables import SCHEMAS
-from tilltape.streaming.job import Flow, StreamJob
+from tilltape.streaming.job import Flow, Order, StreamJob
 
 _CONTENT = [field.column for field in wire.TRADE]
 
@@ -45,7 +45,7 @@ def drop_resent_trades(job: StreamJob, horizon: timedelta = HOUR) -> list[Stream
     def handle(trades: DataFrame, batch: int) -> None:
         job.together(lambda: write_kept(trades, batch), lambda: seen.upsert(trades, batch))
 
-    return job.run("trades", Flow("dedup", lambda trades: trades, handle, ordered=True))
+    return job.run("trades", Flow("dedup", lambda trades: trades, handle, order=Order.STRICT))
 
 
 def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ def decode_purchases(log: DataFrame, required: Sequence[str] = ROUTABLE) -> Data
 
 
 def decode_trades(log: DataFrame) -> DataFrame:
+    """Decode the trade log. A trade needs no particular field."""
     return wire.decode(log, wire.TRADE)
 
 

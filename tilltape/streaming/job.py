@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
+from enum import Enum, auto
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilltape.functions.times import interval_text
+from tilltape.settings import BATCH_BYTES
 from tilltape.sources.files import Location
 from tilltape.sources.stores import BatchFolder, Log
 from tilltape.sources.tables import SCHEMAS, table_path
@@ -32,6 +34,17 @@ class OutOfOrderBatch(RuntimeError):
     """A job whose result depends on arrival order was given records behind ones it has processed."""
 
 
+class Order(Enum):
+    """What a flow needs of the order in which its micro-batches take the log's files."""
+
+    # Nothing. A large backlog is worked off in batches of bounded size.
+    ANY = auto()
+    # Records that come far behind newer ones count as late. A backlog is taken as one batch.
+    ROUGH = auto()
+    # Likewise, and the job fails if a batch does not lie wholly after the one before it in ``seq``.
+    STRICT = auto()
+
+
 @dataclass(frozen=True)
 class Flow:
     """One streaming query of a job."""
@@ -44,8 +57,7 @@ class Flow:
     output_mode: str = "append"
     # Whether ``handle`` reads its batch more than once. The batch is then cached.
     shared: bool = True
-    # Whether every batch must lie wholly after the one before it in ``seq``.
-    ordered: bool = False
+    order: Order = Order.ANY
 
 
 @dataclass(frozen=True)
@@ -106,12 +118,14 @@ class StreamJob:
         """A flow that prepares each batch once and appends to several logs from it."""
         return Flow(name, prepare, lambda rows, batch: self.append(batch, outputs(rows)))
 
-    def open(self, schema: str, **options: object) -> DataFrame:
+    def open(self, schema: str, in_any_order: bool = False, **options: object) -> DataFrame:
         """The source as a stream."""
         # By default Spark silently skips a new file that was written a week before the newest one.
         reader = self.spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        elif in_any_order:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark))
         if not Location(self.spark, self.source).is_file():
             return reader.parquet(self.source)
         # A stream takes only folders and patterns, so a lone file is spelled as a pattern.
@@ -126,7 +140,8 @@ class StreamJob:
         Returns when the log is drained, or at once with the running queries if ``follow`` is set.
         """
         self._refuse_foreign_output()
-        source = self.open(SCHEMAS[table], recursiveFileLookup=True)
+        in_any_order = all(flow.order is Order.ANY for flow in flows)
+        source = self.open(SCHEMAS[table], in_any_order, recursiveFileLookup=True)
         positioned = Location(self.spark, f"{self.checkpoint}/positioned")
         if not positioned.exists():
             if (self.start or start) == LATEST:
@@ -161,7 +176,7 @@ class StreamJob:
             flow.prepare(stream)
             .writeStream.outputMode(flow.output_mode)
             .option("checkpointLocation", f"{self.checkpoint}/{flow.name}")
-            .foreachBatch(self._sharing(flow) if flow.shared or flow.ordered else flow.handle)
+            .foreachBatch(self._sharing(flow) if flow.shared or flow.order is Order.STRICT else flow.handle)
         )
         if interval is None:
             return writer.trigger(availableNow=True).start()
@@ -175,7 +190,7 @@ class StreamJob:
             rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
             with cached(rows):
                 # Either branch fills the cache, before the writers would all compute the batch at once.
-                size = _check_order(rows, batch, last_seqs) if flow.ordered else rows.count()
+                size = _check_order(rows, batch, last_seqs) if flow.order is Order.STRICT else rows.count()
                 # The first batch is handled even when empty, which creates the outputs.
                 if size or batch == 0:
                     flow.handle(rows, batch)

@@ -43,7 +43,7 @@ def publish_leaderboards(job: StreamJob, size: int = BOARD_SIZE) -> list[Streami
         return decode_trades(log).select("seq", "status", "symbol", "industry", "shares")
 
     def update_boards(trades: DataFrame, batch: int) -> None:
-        volumes.accumulate(symbol_volumes(trades), batch, **volume_merges())
+        volumes.accumulate(symbol_volumes(trades), batch, volume_merges())
         old, new = (board_texts(rank_within_industry(volumes.read(before), size)) for before in (batch, batch + 1))
         job.append(batch, {"boards": new.join(old, new.columns, "left_anti")})
 
@@ -67,6 +67,7 @@ def industry_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_boards(job: StreamJob) -> KeyedTable:
+    """The table in which a sliding-board job keeps its boards."""
     schema = "window_start timestamp, industry string, place int, symbol string, volume bigint"
     return KeyedTable(job.spark, job.path("boards"), schema, ["window_start", "industry", "place"])
 
@@ -98,10 +99,10 @@ def keep_sliding_boards(
         window = F.window("traded_at", interval_text(length), interval_text(slide))
         windowed = trades.withColumn("window_start", window["start"])
         with cached(windowed.groupBy(volumes.keys).agg(share_volume().alias("volume"))) as added:
-            volumes.accumulate(added, batch, volume=F.sum("volume"))
-            # The bound lets the scan skip the files of older windows.
-            earliest = F.timestamp_micros(F.lit(added.agg(F.min(F.unix_micros("window_start"))).first()[0]))
-            recent = volumes.read(before=batch + 1).where(F.col("window_start") >= earliest)
+            earliest = added.agg(F.min(F.unix_micros("window_start"))).first()[0]
+            is_recent = F.col("window_start") >= F.timestamp_micros(F.lit(earliest))
+            volumes.accumulate(added, batch, {"volume": F.sum("volume")}, among=is_recent)
+            recent = volumes.read(before=batch + 1).where(is_recent)
             boards.upsert(top_n(with_keys_of(recent, added, board_keys), board_keys, by_volume(), size), batch)
 
     def handle(trades: DataFrame, batch: int) -> None:

@@ -13,7 +13,7 @@ from tilltape.operators.joins import Lookup
 from tilltape.operators.market import current_listings, listings
 from tilltape.sources.stores import KeyedTable
 from tilltape.sources.tables import read_table
-from tilltape.streaming.job import Flow, StreamJob
+from tilltape.streaming.job import Flow, Order, StreamJob
 
 
 def client_names(account_holders: DataFrame) -> DataFrame:
@@ -56,6 +56,7 @@ def company_lookup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_history(job: StreamJob) -> KeyedTable:
+    """The table in which a name-history job keeps its versions."""
     schema = """customer_id string, version int, display_name string, first_seq bigint, valid_from timestamp,
         valid_to timestamp"""
     return KeyedTable(job.spark, job.path("name_history"), schema, ["customer_id", "version"])
@@ -83,7 +84,7 @@ def track_name_history(job: StreamJob) -> list[StreamingQuery]:
         )
         versions.upsert(runs.select(stored.columns), batch)
 
-    return job.run("account_holders", Flow("name_history", client_names, handle, ordered=True))
+    return job.run("account_holders", Flow("name_history", client_names, handle, order=Order.STRICT))
 
 
 def client_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tilltape.operators.balances import BalanceTable
 from tilltape.operators.purchases import to_earned_points, to_patterns
 from tilltape.sources import wire
 from tilltape.streaming.ingest import decode_purchases
-from tilltape.streaming.job import Flow, StreamJob
+from tilltape.streaming.job import Flow, Order, StreamJob
 
 
 def track_rewards(job: StreamJob) -> list[StreamingQuery]:
@@ -36,7 +36,7 @@ def track_rewards(job: StreamJob) -> list[StreamingQuery]:
         }
         job.append(batch, outputs, lambda: balances.credit(earned, batch))
 
-    return job.run("purchase_log", Flow("loyalty", prepare, handle, ordered=True))
+    return job.run("purchase_log", Flow("loyalty", prepare, handle, order=Order.STRICT))
 
 
 def loyalty_rewards(spark: SparkSession, data_dir: str) -> DataFrame:

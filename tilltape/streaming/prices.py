@@ -17,11 +17,12 @@ from tilltape.operators.market import current_listings, last_ticks, with_symbol
 from tilltape.operators.smoothing import decayed_sum
 from tilltape.sources.stores import KeyedTable
 from tilltape.sources.tables import read_table
-from tilltape.streaming.job import Flow, StreamJob
+from tilltape.streaming.job import Flow, Order, StreamJob
 from tilltape.workspace import cached
 
 
 def industry_figures(job: StreamJob) -> KeyedTable:
+    """The table in which an industry-price job keeps its figures."""
     schema = """industry string, live_symbols bigint, mean_price double, low_price double, high_price double,
         top_symbol string, deleted boolean"""
     return KeyedTable(job.spark, job.path("industries"), schema, ["industry"])
@@ -69,6 +70,7 @@ def stream_industry_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_alerts(job: StreamJob) -> KeyedTable:
+    """The table in which a stale-quote job keeps its alerts."""
     schema = """seq bigint, symbol string, price double, stale_from timestamp, stale_until timestamp,
         deleted boolean"""
     return KeyedTable(job.spark, job.path("alerts"), schema, ["seq"])
@@ -112,7 +114,7 @@ def alert_on_stale_quotes(job: StreamJob, patience: timedelta = HOUR) -> list[St
             lambda: last.upsert(latest, batch),
         )
 
-    return job.run("ticks", Flow("stale_quotes", with_symbol, handle, ordered=True))
+    return job.run("ticks", Flow("stale_quotes", with_symbol, handle, order=Order.STRICT))
 
 
 def stream_stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +164,7 @@ def smooth_prices(job: StreamJob, weight: float = 0.2) -> list[StreamingQuery]:
         outcomes = smoothed.read_batch(batch).drop("price").unionByName(deletes, allowMissingColumns=True)
         memory.upsert(latest_per_key(outcomes, ["symbol"]), batch)
 
-    return job.run("ticks", Flow("smoothing", prepare, handle, ordered=True))
+    return job.run("ticks", Flow("smoothing", prepare, handle, order=Order.STRICT))
 
 
 def stream_smoothed_price(spark: SparkSession, data_dir: str) -> DataFrame:

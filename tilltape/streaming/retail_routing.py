@@ -102,6 +102,7 @@ def route_counts(price_limit: float, employee_id: str) -> list[Column]:
 
 
 def hourly_counts(job: StreamJob) -> KeyedTable:
+    """The table in which a route-watching job keeps its counts."""
     schema = """hour_start timestamp, records bigint, rejected bigint, coffee bigint, electronics bigint,
         unrouted bigint, above_price bigint, audited bigint"""
     return KeyedTable(job.spark, job.path("hourly_counts"), schema, ["hour_start"])

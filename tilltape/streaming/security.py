@@ -17,7 +17,7 @@ from tilltape.operators.joins import Lookup
 from tilltape.operators.purchases import roster, to_audit_records
 from tilltape.sources.stores import KeyedTable
 from tilltape.sources.tables import read_table
-from tilltape.streaming.job import Flow, StreamJob
+from tilltape.streaming.job import Flow, Order, StreamJob
 
 
 def audit_employee(job: StreamJob, employee_id: str = retail.AUDITED_EMPLOYEE) -> list[StreamingQuery]:
@@ -98,7 +98,7 @@ def alert_on_card_travel(job: StreamJob, window: timedelta = 20 * MINUTE) -> lis
         latest = latest_per_key(uses.drop("card", "customer_id"), last_use.keys)
         job.together(lambda: write_alerts(uses, batch), lambda: last_use.upsert(latest, batch))
 
-    return job.run("purchases", Flow("card_alerts", prepare, handle, ordered=True))
+    return job.run("purchases", Flow("card_alerts", prepare, handle, order=Order.STRICT))
 
 
 def stream_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tilltape.functions.times import DAY, LATENESS, MINUTE, interval_text, micro
 from tilltape.operators.intervals import Nearness, mark_partnered
 from tilltape.operators.purchases import attributable, sales_totals
 from tilltape.sources.stores import KeyedTable
-from tilltape.streaming.job import Flow, StreamJob
+from tilltape.streaming.job import Flow, Order, StreamJob
 from tilltape.streaming.lateness import Settlement, counted, set_aside, timing_fault
 
 VISIT_GAP = 20 * MINUTE
@@ -28,6 +28,7 @@ def _judged(purchases: DataFrame, tolerance: timedelta) -> DataFrame:
 
 
 def hourly_sales(job: StreamJob) -> KeyedTable:
+    """The table in which an hourly-sales job keeps its totals."""
     schema = """store_id string, route string, hour_start timestamp, purchase_count bigint, units bigint,
         amount double"""
     return KeyedTable(job.spark, job.path("hourly_sales"), schema, ["store_id", "route", "hour_start"])
@@ -55,7 +56,7 @@ def keep_hourly_sales(
 
     return job.run(
         "purchases",
-        Flow("hourly_sales", per_hour, hourly_sales(job).upsert, "update"),
+        Flow("hourly_sales", per_hour, hourly_sales(job).upsert, "update", order=Order.ROUGH),
         job.copying("set_aside", lambda purchases: set_aside(_judged(purchases, tolerance))),
     )
 
@@ -68,6 +69,7 @@ def stream_department_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_settlement(job: StreamJob, gap: timedelta = VISIT_GAP, tolerance: timedelta = LATENESS) -> Settlement:
+    """The pending and settled visits of a visit job."""
     schema = """customer_id string, store_id string, visit_start timestamp, visit_end timestamp,
         purchase_count bigint, amount double, has_coffee boolean, has_electronics boolean"""
     return Settlement(job, schema, ["customer_id", "store_id"], ("visit_start", "visit_end"), gap, tolerance)
@@ -124,7 +126,7 @@ def track_visits(job: StreamJob, gap: timedelta = VISIT_GAP, tolerance: timedelt
             lambda: settlement.advance(arrived, batch, lambda visits: merge_visits(visits, gap)),
         )
 
-    return job.run("purchases", Flow("visits", prepare, handle))
+    return job.run("purchases", Flow("visits", prepare, handle, order=Order.ROUGH))
 
 
 def all_visits(job: StreamJob) -> DataFrame:
@@ -144,6 +146,7 @@ def stream_shopping_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_settlement(
     job: StreamJob, window: timedelta = retail.PAIR_WINDOW, tolerance: timedelta = LATENESS
 ) -> Settlement:
+    """The pending and settled purchases of a job that looks for unmatched ones."""
     schema = """seq bigint, side string, customer_id string, item_purchased string, purchase_date timestamp,
         matched boolean"""
     return Settlement(job, schema, ["customer_id"], ("purchase_date", "purchase_date"), window, tolerance)
@@ -183,7 +186,7 @@ def find_unmatched(
     def handle(purchases: DataFrame, batch: int) -> None:
         job.append(batch, {"set_aside": set_aside(purchases)}, lambda: settle(counted(purchases), batch))
 
-    return job.run("purchases", Flow("unmatched", prepare, handle))
+    return job.run("purchases", Flow("unmatched", prepare, handle, order=Order.ROUGH))
 
 
 def all_unmatched(job: StreamJob) -> DataFrame:

@@ -48,6 +48,7 @@ def quote_lines(quotes: DataFrame, label: str) -> DataFrame:
 
 
 def latest_quotes(job: StreamJob) -> KeyedTable:
+    """The table in which a ticker job keeps each key's latest quote or delete."""
     return KeyedTable(job.spark, job.path("prices"), _QUOTE, ["msg_key"], newest_by="seq")
 
 
