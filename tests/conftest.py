@@ -12,24 +12,32 @@ from tests.odd_tables import write_odd_tables
 from tilltape import settings
 from tilltape.session import build_session
 from tilltape.streaming.job import StreamJob
+from tilltape.workspace import SHARED_FOLDER_SETTING
 
 # With these, a few hundred rows already have hot keys, oversized lookups and graphs in many shares.
-TINY_LIMITS = {settings.KEY_ROWS: 7, settings.JOIN_KEY_ROWS: 3, settings.BROADCAST_BYTES: 0, settings.TASK_EDGES: 60}
+TINY_LIMITS = {
+    settings.KEY_ROWS.setting: 7,
+    settings.JOIN_KEY_ROWS.setting: 3,
+    settings.BROADCAST_BYTES.setting: 0,
+    settings.TASK_EDGES.setting: 60,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 20,
+}
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     overrides = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
         # No result may depend on the session's zone, or on a locale in which "i" is not the lower "I".
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
     }
     with build_session("local[4]", overrides) as session:
         session.sparkContext.setLogLevel("OFF")
+        if not session.conf.get(SHARED_FOLDER_SETTING, None):
+            session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
         yield session
 
 
@@ -54,11 +62,11 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
     """Make every operator take the path that it takes on very large or skewed input."""
-    for limit, value in TINY_LIMITS.items():
-        spark.conf.set(limit.setting, value)
+    for setting, value in TINY_LIMITS.items():
+        spark.conf.set(setting, value)
     yield
-    for limit in TINY_LIMITS:
-        spark.conf.unset(limit.setting)
+    for setting in TINY_LIMITS:
+        spark.conf.unset(setting)
 
 
 @pytest.fixture(params=["default_limits", "tiny_limits"])

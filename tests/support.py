@@ -14,7 +14,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tilltape.sources.stores import BatchFolder
 from tilltape.sources.tables import SCHEMAS, table_path
@@ -93,8 +93,14 @@ def records(rows: DataFrame) -> list[dict]:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The values of some or all columns, in a fixed order."""
-    chosen = records(rows.select(*columns) if columns else rows)
-    return sorted((tuple(row.values()) for row in chosen), key=_sort_key)
+    chosen = (rows.select(*columns) if columns else rows).toArrow()
+    return sorted(zip(*(column.to_pylist() for column in chosen.columns)), key=_sort_key)
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, inputs: Iterable) -> list:
+    """The expression's value for each input, which is a tuple if the schema has several columns."""
+    rows = spark.createDataFrame([row if isinstance(row, tuple) else (row,) for row in inputs], schema)
+    return [row["value"] for row in records(rows.select(expression.alias("value")))]
 
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:

@@ -17,7 +17,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilltape.models.training import TrainingRuns
+from tilltape.models.training import TrainingRuns, cluster
 from tilltape.operators.history import History, running_sum
 from tilltape.operators.joins import Lookup
 from tilltape.operators.purchases import attributable
@@ -98,8 +98,8 @@ def _assign_tastes(history: DataFrame, tastes: int) -> tuple[DataFrame, list[int
     factors = learner.setNumBlocks(blocks).fit(numbered).userFactors
     vectors = factors.select("id", array_to_vector(F.col("features")).alias("factors"))
     directions = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
-    groups = KMeans(k=tastes, predictionCol="taste", maxIter=10, seed=1).fit(directions)
-    assigned = Lookup(groups.transform(directions).select("id", "taste"), ["id"])
+    grouped, _ = cluster(directions, KMeans(k=tastes, predictionCol="taste", maxIter=10, seed=1))
+    assigned = Lookup(grouped.select("id", "taste"), ["id"])
     members = dict(assigned.table.groupBy("taste").count().collect())
     owned = assigned.attach(numbered).select("customer_id", "item", "taste")
     return owned, [members.get(taste, 0) for taste in range(tastes)]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltape.functions import retail
-from tilltape.models.training import TrainingRuns, feature_vector
+from tilltape.models.training import TrainingRuns, cluster, feature_vector
 from tilltape.sources.tables import read_table
 from tilltape.workspace import materialize, new_folder
 
@@ -52,14 +52,10 @@ def segment_customers(purchases: DataFrame, runs: str, segments: int = 6) -> Dat
         for coordinate, (mean, deviation) in zip(coordinates.values(), scaling)
     ]
     points = profiles.withColumn("features", feature_vector(standardised))
-    model = KMeans(k=segments, predictionCol="segment", seed=1, tol=0.01, maxIter=50).fit(points)
-    report = {
-        "scaling": {name: scale.asDict() for name, scale in zip(coordinates, scaling)},
-        "centres": [centre.tolist() for centre in model.clusterCenters()],
-        "mean_squared_distance": model.summary.trainingCost / customers,
-    }
+    segmented, centres = cluster(points, KMeans(k=segments, predictionCol="segment", seed=1, tol=0.01, maxIter=50))
+    report = {"scaling": {name: scale.asDict() for name, scale in zip(coordinates, scaling)}, "centres": centres}
     TrainingRuns(purchases.sparkSession, runs).save(None, report)
-    return model.transform(points).drop("features")
+    return segmented
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

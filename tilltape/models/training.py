@@ -1,4 +1,4 @@
-"""What the learning jobs share: a place for their results, and a calibrated yes-or-no model."""
+"""What the learning jobs share: a place for their results, clustering, and a calibrated yes-or-no model."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
@@ -53,6 +54,17 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
+def cluster(points: DataFrame, learner: KMeans) -> tuple[DataFrame, list[list[float]]]:
+    """The points with the number of their cluster in place of their ``features``, and the centres."""
+    coordinates = vector_to_array(F.col("features"))
+    least, greatest = points.agg(F.min(coordinates), F.max(coordinates)).first()
+    if least == greatest:
+        # Spark's k-means fails without two different points.
+        return points.withColumn(learner.getPredictionCol(), F.lit(0)).drop("features"), [least]
+    model = learner.fit(points)
+    return model.transform(points).drop("features"), [centre.tolist() for centre in model.clusterCenters()]
+
+
 def fit_chance(examples: DataFrame, features: Sequence[Column], outcome: Column) -> LogisticRegressionModel:
     """Fit a logistic regression.
 

@@ -38,6 +38,16 @@ def partition_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_by_customer(read_table(spark, data_dir, "purchases"), new_folder(spark, "buckets"))
 
 
+def archive_table(spark: SparkSession, table: str) -> PartitionedTable:
+    """The purchases of the archive at ``table``."""
+    return PartitionedTable(spark, f"{table}/purchases", f"{SCHEMAS['purchases']}, purchase_day date, route string")
+
+
+def archive_quarantine(spark: SparkSession, table: str) -> PartitionedTable:
+    """The purchases that the archive at ``table`` has refused."""
+    return PartitionedTable(spark, f"{table}/quarantine", "seq bigint, reason string, purchase_day date")
+
+
 def archive_purchases(purchases: DataFrame, table: str, day: date | None = None) -> DataFrame:
     """Archive masked purchases in folders by purchase day and route, and return what the archive holds.
 
@@ -45,10 +55,7 @@ def archive_purchases(purchases: DataFrame, table: str, day: date | None = None)
     go by position and reason to ``quarantine``, which is kept by day in the same way.
     """
     spark = purchases.sparkSession
-    by_day = "purchase_day date"
-    archive = PartitionedTable(spark, f"{table}/purchases", f"{SCHEMAS['purchases']}, {by_day}, route string")
-    quarantine = PartitionedTable(spark, f"{table}/quarantine", f"seq bigint, reason string, {by_day}")
-
+    archive, quarantine = archive_table(spark, table), archive_quarantine(spark, table)
     chosen = purchases if day is None else purchases.where(on_utc_day("purchase_date", day))
     placed = mask_cards(chosen).withColumns({"purchase_day": utc_day("purchase_date"), "route": retail.route()})
     has_card = F.col("credit_card_number").isNotNull()

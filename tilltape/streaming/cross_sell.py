@@ -20,13 +20,17 @@ from tilltape.operators.purchases import (
     same_customer_within,
 )
 from tilltape.sources import wire
-from tilltape.sources.stores import LineLog, SnapshotTable
+from tilltape.sources.stores import SnapshotTable
 from tilltape.streaming.ingest import decode_purchases
 from tilltape.streaming.job import Flow, Order, StreamJob
 from tilltape.streaming.retail_routing import common_outputs
 
-_WAITING = """seq bigint, customer_id string, department string, item_purchased string, price double,
-    purchase_date timestamp"""
+
+def waiting_purchases(job: StreamJob) -> SnapshotTable:
+    """The table in which a pairing job keeps the purchases that can still find a partner."""
+    schema = """seq bigint, customer_id string, department string, item_purchased string, price double,
+        purchase_date timestamp"""
+    return SnapshotTable(job.spark, job.path("waiting"), schema)
 
 
 def pair_lines(pairs: DataFrame, label: str) -> DataFrame:
@@ -50,8 +54,7 @@ def pair_purchases(
     pairs of a customer who is suddenly busy are spread over as many tasks as they need.
     """
     near = same_customer_within(window)
-    waiting = SnapshotTable(job.spark, job.path("waiting"), _WAITING)
-    pairs, lines = job.log("pairs"), LineLog(job.spark, job.path("pair_lines"))
+    waiting, pairs, lines = waiting_purchases(job), job.log("pairs"), job.lines("pair_lines")
 
     def prepare(log: DataFrame) -> DataFrame:
         return decode_purchases(log, required=["credit_card_number", "department", "purchase_date"])

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tilltape.functions.times import interval_text
 from tilltape.settings import BATCH_BYTES
 from tilltape.sources.files import Location
-from tilltape.sources.stores import BatchFolder, Log
+from tilltape.sources.stores import BatchFolder, LineLog, Log
 from tilltape.sources.tables import SCHEMAS, table_path
 from tilltape.workspace import cached, new_folder
 
@@ -88,11 +88,15 @@ class StreamJob:
         return cls(spark, table_path(data_dir, table), f"{folder}/output", f"{folder}/checkpoint", EARLIEST)
 
     def path(self, name: str) -> str:
+        """Where the output of that name lies."""
         return f"{self.output}/{name}"
 
     def log(self, name: str) -> Log:
         return Log(self.spark, self.path(name))
 
+    def lines(self, name: str) -> LineLog:
+        return LineLog(self.spark, self.path(name))
+
     def append(self, batch: int, outputs: Mapping[str, DataFrame], *other_writes: Callable[[], None]) -> None:
         """Append each frame to the log of its name and do any other writes, all side by side."""
         appends = [partial(self._append, name, rows, batch) for name, rows in outputs.items()]

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tilltape.functions.text import labelled_line
 from tilltape.operators.changelog import latest_per_key
 from tilltape.sources import wire
-from tilltape.sources.stores import KeyedTable, LineLog
+from tilltape.sources.stores import KeyedTable
 from tilltape.sources.tables import QUOTE_FEEDS, STREAM_FEED, TABLE_FEED, read_table
 from tilltape.streaming.job import LATEST, Flow, StreamJob
 
@@ -59,7 +59,7 @@ def show_ticker(job: StreamJob) -> list[StreamingQuery]:
     ``quarantine``, and keeps the table ``prices``. Flushes every 15 seconds unless told otherwise.
     """
     prices = latest_quotes(job)
-    stream_lines, table_lines = (LineLog(job.spark, job.path(name)) for name in ("stream_lines", "table_lines"))
+    stream_lines, table_lines = job.lines("stream_lines"), job.lines("table_lines")
 
     def handle(records: DataFrame, batch: int) -> None:
         ticks, changes = stream_ticks(records), table_changes(records)
