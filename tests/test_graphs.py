@@ -55,6 +55,11 @@ def test_components_cover_chains_hubs_and_loops(spark, either_limits):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_nodes_that_differ_only_after_a_zero_byte_stay_apart(spark):
+    edges = spark.createDataFrame([("a", "b"), ("a\0", "c")], "src string, dst string")
+    assert len(set(tuples(connected_components(edges), "component"))) == 2
+
+
 def test_a_search_follows_a_long_chain_to_its_end(spark):
     reached = nearest_sources(spark.createDataFrame(CHAIN, EDGES), spark.createDataFrame([(0,)], "node bigint"))
     assert tuples(reached) == [(node, node, 0) for node in range(300)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 import math
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -116,7 +117,8 @@ def test_all_rows_are_ranked_without_a_single_partition(spark, rows, tiny_limits
 
     in_order = sorted((value or 0, seq) for _, seq, value in rows)
     assert tuples(ranked, "place", "value", "seq") == [(place, *row) for place, row in enumerate(in_order, 1)]
-    assert "hashpartitioning(_slice" in physical_plan(ranked)
+    assert re.search(r"hashpartitioning\(\S+ _slice", physical_plan(ranked))
+    assert "NestedLoop" not in physical_plan(ranked)
 
 
 def test_percentiles_are_exact(spark, rows, either_limits):

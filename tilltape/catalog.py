@@ -13,6 +13,7 @@ from tilltape.operators import purchases
 from tilltape.plans import (
     audits,
     cross_selling,
+    feed_health,
     households,
     layouts,
     leaderboards,
@@ -97,13 +98,16 @@ BATCH_JOBS = (
     cross_selling.measure_conversion,
     cross_selling.measure_item_affinity,
     cross_selling.relate_departments,
+    feed_health.count_rejects,
     sales.rank_items,
     sales.roll_up_sales,
     sales.rank_item_flow,
+    timeliness.assign_event_times,
     timeliness.profile_lateness,
     timeliness.weigh_grace_periods,
     audits.find_card_leaks,
     audits.find_discounters,
+    audits.trace_returns,
     households.group_households,
     households.trace_exposure,
     volumes.fold_trades,
@@ -116,6 +120,7 @@ BATCH_JOBS = (
     quotes.describe_tick_changes,
     quotes.coalesce_ticks,
     quotes.merge_price_load,
+    quotes.compact_quote_log,
     quotes.reconcile_feeds,
     quotes.measure_volatility,
     trading.compare_with_quotes,
@@ -126,6 +131,7 @@ BATCH_JOBS = (
     news.publish_headlines,
     news.measure_news_reaction,
     sketches.estimate_store_reach,
+    sketches.estimate_period_reach,
     sketches.estimate_trade_sizes,
     sketches.find_hot_keys,
     propensity.train_cross_sell,

@@ -44,11 +44,13 @@ _PARSERS = {timedelta: duration, datetime: instant, date: date.fromisoformat, Da
 
 def _parameter_types(function: Callable) -> dict[str, Any]:
     hints = typing.get_type_hints(function)
-    return {name: hints[name] for name in inspect.signature(function).parameters if hints[name] is not StreamJob}
+    return {name: hints[name] for name in inspect.signature(function).parameters}
 
 
 def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, kind in _parameter_types(function).items():
+        if kind in (StreamJob, SparkSession):
+            continue
         default = inspect.signature(function).parameters[name].default
         if default is inspect.Parameter.empty:
             options = {"required": True}
@@ -92,18 +94,22 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the parsed command in a session."""
     function, values = arguments.function, vars(arguments)
-    parameters = {
-        name: read_path(spark, values[name], name) if kind is DataFrame else values[name]
-        for name, kind in _parameter_types(function).items()
-    }
+
+    def argument(name: str, kind: Any) -> Any:
+        if kind is StreamJob:
+            return StreamJob(spark, **{option: values[option] for option in _STREAM_OPTIONS})
+        if kind is DataFrame:
+            return read_path(spark, values[name], name)
+        return spark if kind is SparkSession else values[name]
+
+    result = function(**{name: argument(name, kind) for name, kind in _parameter_types(function).items()})
     if function in STREAM_JOBS:
-        function(StreamJob(spark, **{name: values[name] for name in _STREAM_OPTIONS}), **parameters)
         if arguments.follow:
             spark.streams.awaitAnyTermination()
     elif arguments.output:
-        publish(function(**parameters), arguments.output)
+        publish(result, arguments.output)
     else:
-        function(**parameters).show()
+        result.show()
 
 
 def main(argv: Sequence[str] | None = None) -> None:

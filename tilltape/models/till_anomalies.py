@@ -12,6 +12,7 @@ from tilltape.functions.times import utc_day, utc_hour
 from tilltape.operators.joins import Lookup
 from tilltape.operators.purchases import roster, usual_prices
 from tilltape.operators.ranking import rank_all
+from tilltape.operators.routing import first_match
 from tilltape.sources.tables import read_table
 from tilltape.workspace import materialize
 
@@ -38,11 +39,11 @@ def rank_employee_days(purchases: DataFrame, store_staff: DataFrame) -> DataFram
     )
 
     normal = days.agg(*((F.sum(name) + 1) / (F.sum("sale_count") + 2) for name in signals)).first()
-    surprises = {name: _surprise(name, F.lit(rate)) for name, rate in zip(signals, normal)}
-    strongest = F.greatest(*(F.struct(s.alias("size"), F.lit(name).alias("name")) for name, s in surprises.items()))
-    scored = days.withColumn("score", sum(surprises.values())).withColumns(
-        {"main_reason": F.when(F.col("score") > 0, strongest["name"]), "negated": -F.col("score")}
-    )
+    surprises = {f"_{name}": _surprise(name, F.lit(rate)) for name, rate in zip(signals, normal)}
+    score, strongest = sum(map(F.col, surprises)), F.greatest(*surprises)
+    reason = first_match({name: (F.col(f"_{name}") == strongest) & (strongest > 0) for name in signals})
+    verdict = {"score": score, "main_reason": reason, "negated": -score}
+    scored = days.withColumns(surprises).withColumns(verdict).drop(*surprises)
     return rank_all(scored, ["negated", "employee_id", "sales_day"]).drop("negated")
 
 

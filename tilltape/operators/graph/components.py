@@ -40,5 +40,5 @@ def _roots_by_node(edges: DataFrame, seed: int) -> DataFrame:
     arcs = both_ways(edges).hint("rebalance", "src").sortWithinPartitions("src", "dst")
     hashed = arcs.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
     find_roots = partial(in_task.find_roots, TASK_EDGES.of(edges.sparkSession))
-    local = hashed.mapInPandas(find_roots, arcs.toDF("node", "root").schema)
+    local = hashed.mapInArrow(find_roots, arcs.toDF("node", "root").schema)
     return local.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))

@@ -8,29 +8,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def find_roots(share_size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def find_roots(share_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each share of the arcs, every ``node`` with the ``root`` of least hash that it connects to."""
-    share: list[pd.DataFrame] = []
+    share: list[pa.RecordBatch] = []
     for batch in batches:
         share.append(batch)
         if sum(map(len, share)) >= share_size:
-            yield _roots(pd.concat(share))
+            yield _roots(pa.concat_batches(share))
             share = []
     if share:
-        yield _roots(pd.concat(share))
+        yield _roots(pa.concat_batches(share))
 
 
-def _roots(arcs: pd.DataFrame) -> pd.DataFrame:
+def _roots(arcs: pa.RecordBatch) -> pa.RecordBatch:
     """Hook trees onto their least neighbours and flatten them, until no arc joins two trees."""
     by_hash = np.argsort(np.concatenate([arcs["src_hash"], arcs["dst_hash"]]), kind="stable")
-    ends = np.empty_like(by_hash)
-    ends[by_hash], nodes = pd.factorize(np.concatenate([arcs["src"], arcs["dst"]])[by_hash])
+    numbered = pa.concat_arrays([arcs["src"], arcs["dst"]]).take(by_hash).dictionary_encode()
+    nodes, ends = numbered.dictionary, np.empty_like(by_hash)
+    ends[by_hash] = numbered.indices
     trees, root = ends.reshape(2, -1), np.arange(len(nodes))
     while trees.size:
         np.minimum.at(root, trees.max(axis=0), trees.min(axis=0))
@@ -38,7 +40,7 @@ def _roots(arcs: pd.DataFrame) -> pd.DataFrame:
             root = root[root]
         trees = root[trees]
         trees = trees[:, trees[0] != trees[1]]
-    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
 
 def search_outward(arcs: pd.DataFrame) -> pd.DataFrame:

@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 
 from tilltape.functions import as_column
 from tilltape.functions.numbers import or_zero
+from tilltape.operators.routing import bucket_of
 from tilltape.operators.skew import HotKeys
+from tilltape.settings import KEY_ROWS
 
 _SLICE = "_slice"
+_ONLY_KEY = "_only_key"
+
+# A history of all rows is one hot key by definition, so it is sliced even when it is short.
+_LEAST_SLICE_OF_ALL = 256
 
 
 @dataclass(frozen=True)
@@ -136,9 +142,17 @@ class History:
         hot = HotKeys.find(rows, keys)
         return cls(hot.slice(rows, order, _SLICE) if hot else rows, keys, order)
 
+    @classmethod
+    def of_all(cls, rows: DataFrame, order: Sequence[str] = ("seq",)) -> History:
+        """All rows as one history."""
+        # The optimizer would remove a literal key, and with it the condition of the joins on it.
+        keyed, keys = rows.withColumn(_ONLY_KEY, bucket_of(order[0], 1)), [_ONLY_KEY]
+        hot = HotKeys.find(keyed, keys, min(KEY_ROWS.of(rows.sparkSession), _LEAST_SLICE_OF_ALL))
+        return cls(hot.slice(keyed, order, _SLICE) if hot else keyed, keys, order)
+
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _ONLY_KEY)
 
     def where(self, condition: Column) -> History:
         """Leave rows out of the result and of later folds, without another shuffle."""

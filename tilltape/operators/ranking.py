@@ -32,4 +32,4 @@ def joined_by_place(entry: Column, separator: str) -> Column:
 
 def rank_all(rows: DataFrame, order: Sequence[str], output: str = "place") -> DataFrame:
     """Number all rows from 1 in ascending ``order``, without bringing them into one task."""
-    return History.of(rows, [], order).add(**{output: running_sum(F.lit(1))}).rows
+    return History.of_all(rows, order).add(**{output: running_sum(F.lit(1))}).rows

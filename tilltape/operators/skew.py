@@ -27,16 +27,13 @@ _HOT_SHARE = 1 / 4
 # Pieces are dealt to partitions by hash, which evens out only if each partition gets many.
 _PIECE_SHARE = 1 / 16
 
-# Rows without any key are one hot key by definition, so they are cut even when they are few.
-_KEYLESS_ROWS = 256
-
 _SAMPLES_PER_PIECE = 32
 _SEED = 7
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     """Keys with the same hash are merely cut alike; they are never mixed up."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.xxhash64(*keys)
 
 
 def _samples_per_piece(piece_rows: int) -> int:
@@ -61,10 +58,10 @@ class HotKeys:
     pieces: dict[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """The keys that would unbalance a shuffle: large in themselves, and large beside a partition."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], least: int | None = None) -> HotKeys:
+        """The keys that would unbalance a shuffle: above ``least`` rows, and large beside a partition."""
         spark = rows.sparkSession
-        least = KEY_ROWS.of(spark) if keys else min(KEY_ROWS.of(spark), _KEYLESS_ROWS)
+        least = least or KEY_ROWS.of(spark)
         total, sizes = _estimate_sizes(rows, keys, least)
         partition_rows = total / shuffle_partitions(spark)
         hot = {key: size for key, size in sizes.items() if size > _HOT_SHARE * partition_rows}
@@ -86,8 +83,10 @@ class HotKeys:
         return bool(self.pieces)
 
     def deal(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Give each row one of its key's salts. The row's content decides, so a retry agrees."""
-        dealt = F.when(F.col("_pieces") > 1, F.pmod(F.xxhash64(*rows.columns), F.col("_pieces"))).otherwise(0)
+        """Give each row one of its key's salts. Its position or else its content decides, so a retry agrees."""
+        # A double may be a sum, whose last digits can differ when it is computed again.
+        identity = ["seq"] if "seq" in rows.columns else [name for name, kind in rows.dtypes if kind != "double"]
+        dealt = F.when(F.col("_pieces") > 1, F.pmod(F.xxhash64(*identity), F.col("_pieces"))).otherwise(0)
         return self._with_pieces(rows).select(*rows.columns, dealt.alias(salt))
 
     def repeat(self, rows: DataFrame, salt: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltape.functions import retail
-from tilltape.functions.numbers import is_finite, or_zero
+from tilltape.functions.numbers import finite_or_null, is_finite, or_zero
 from tilltape.functions.text import lower
+from tilltape.operators.asof import with_nearest_event
 from tilltape.operators.joins import Lookup
 from tilltape.operators.purchases import usual_prices
 from tilltape.sources.tables import read_table
@@ -57,3 +58,33 @@ def find_discounters(purchases: DataFrame, fraction: float = retail.UNDERPRICED_
 def employee_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each employee sells at under half the usual price, to choose whom to watch."""
     return find_discounters(read_table(spark, data_dir, "purchases"))
+
+
+def trace_returns(purchases: DataFrame) -> DataFrame:
+    """Match each return with its customer's latest purchase of that item, and say what is wrong with it.
+
+    The ``finding`` is the first that applies: ``untraceable`` (no customer, item or date), ``never_bought``,
+    ``more_units`` or ``higher_price`` than that purchase, else null.
+    """
+    keys = ["customer_id", "item_purchased"]
+    is_traceable = F.col("customer_id").isNotNull() & F.col("item_purchased").isNotNull()
+    is_traceable &= F.col("purchase_date").isNotNull()
+    is_sale, is_return = is_traceable & (F.col("quantity") > 0), F.col("quantity") < 0
+    terms = ["seq", "quantity", finite_or_null("price").alias("price")]
+    timeline = purchases.where(is_sale | is_return).select(
+        *keys, *terms, "purchase_date", "employee_id", F.when(is_sale, F.struct(*terms)).alias("sale")
+    )
+    finding = (
+        F.when(~is_traceable, "untraceable")
+        .when(F.col("sale").isNull(), "never_bought")
+        .when(F.col("quantity") + F.col("sale.quantity") < 0, "more_units")
+        .when(F.col("price") > F.col("sale.price"), "higher_price")
+    )
+    return with_nearest_event(timeline, keys, "purchase_date", "sale").select(
+        "seq", F.col("sale.seq").alias("sale_seq"), "customer_id", "employee_id", finding.alias("finding")
+    )
+
+
+def return_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return with the sale that it undoes, to find refunds that nothing backs."""
+    return trace_returns(read_table(spark, data_dir, "purchases"))

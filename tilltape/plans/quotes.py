@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tilltape.functions.numbers import is_finite
 from tilltape.functions.times import SECOND, period_end, utc_day
+from tilltape.operators.changelog import latest_per_key
 from tilltape.operators.history import History, previous_row, running_max
 from tilltape.operators.market import current_listings, last_ticks, with_symbol
 from tilltape.periods import CUTOFF
+from tilltape.sources import wire
 from tilltape.sources.stores import KeyedTable
-from tilltape.sources.tables import QUOTE_FEEDS, read_table
+from tilltape.sources.tables import QUOTE_FEEDS, TABLE_FEED, read_table
 from tilltape.workspace import new_folder
 
 
@@ -90,6 +92,23 @@ def latest_price_merge(spark: SparkSession, data_dir: str, cutoff: datetime = CU
     return merge_price_load(ticks.where(~is_history), table, load=1)
 
 
+def compact_quote_log(tick_log: DataFrame) -> DataFrame:
+    """Shrink the table feed to each key's last readable record, unchanged.
+
+    The result is again a quote log, from which the ticker restores the same table without reading the
+    history. Deletes are kept, so that it can also be applied on top of an older table.
+    """
+    keyed = tick_log.where((F.col("feed") == TABLE_FEED) & F.col("msg_key").isNotNull())
+    judged = wire.decode(keyed.withColumn("text", F.col("payload")), wire.QUOTE)
+    readable = judged.where(F.col("status").isin(wire.OK, wire.EMPTY)).withColumnRenamed("text", "payload")
+    return latest_per_key(readable.select(tick_log.columns), ["msg_key"])
+
+
+def compacted_quote_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of the table feed after compaction."""
+    return compact_quote_log(read_table(spark, data_dir, "tick_log"))
+
+
 def reconcile_feeds(tick_log: DataFrame) -> DataFrame:
     """Per key, how the payloads of the two quote feeds differ as text, and whether their last ones agree."""
     in_table, in_stream = (F.col("feed") == feed for feed in QUOTE_FEEDS)

@@ -14,12 +14,30 @@ from tilltape.functions.times import LATENESS, MINUTE, micros, micros_between, s
 from tilltape.operators.asof import totals_before
 from tilltape.operators.history import History, running_max
 from tilltape.operators.quantiles import distribution, percentile
+from tilltape.sources import wire
 from tilltape.sources.tables import read_table
 from tilltape.workspace import write_and_reload
 
 GRACE_MINUTES = (0, 5, 20, 40, 120, 1440)
 
 
+def assign_event_times(purchase_log: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """Time each readable, dated record of the purchase log by its payload, and show how far behind it came.
+
+    ``stream_time`` is the latest event time up to and including the record. One that is ``lateness`` or
+    more behind it ``is_late``: the live pairing job may miss its pairs.
+    """
+    dated = wire.accepted(wire.decode(purchase_log, wire.PURCHASE, required=["purchase_date"]))
+    events = write_and_reload(dated.select("seq", "arrived_at", F.col("purchase_date").alias("event_time")))
+    timed = History.of_all(events).add(stream_time=running_max("event_time")).rows
+    return timed.withColumn("is_late", micros_between("event_time", "stream_time") >= micros(lateness))
+
+
+def payload_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event time and stream time for the whole purchase log."""
+    return assign_event_times(read_table(spark, data_dir, "purchase_log"))
+
+
 def profile_lateness(purchases: DataFrame, late_after: timedelta = LATENESS) -> DataFrame:
     """Per store, how far arrival trails the till's clock, with exact percentiles in milliseconds."""
     lag = F.col("lag")
@@ -81,7 +99,7 @@ def _count_by_delay(purchases: DataFrame, graces: dict[str, int]) -> DataFrame:
     side = F.when(F.col("customer_id").isNotNull(), F.nullif(retail.route(), F.lit(retail.OTHER_ROUTE)))
     dated = purchases.where(F.col("purchase_date").isNotNull())
     arrivals = dated.select("seq", "purchase_date", "customer_id", side.alias("side"))
-    timed = History.of(arrivals, keys=[]).add(stream_time=running_max("purchase_date")).rows
+    timed = History.of_all(arrivals).add(stream_time=running_max("purchase_date")).rows
     delay = micros_between("purchase_date", "stream_time")
     if_pairable = [
         F.when(F.col("side").isNotNull(), F.col(name)).alias(name) for name in ("customer_id", "purchase_date")

@@ -12,15 +12,12 @@ from tilltape.operators.purchases import mask_cards
 from tilltape.sources import wire
 from tilltape.streaming.job import Flow, StreamJob
 
-# A purchase without one of these cannot be masked, routed, audited or keyed.
-ROUTABLE = ("credit_card_number", "department", "employee_id", "purchase_date")
-
 
 class RejectedRecords(ValueError):
     """A strict load met records that it cannot accept."""
 
 
-def decode_purchases(log: DataFrame, required: Sequence[str] = ROUTABLE) -> DataFrame:
+def decode_purchases(log: DataFrame, required: Sequence[str] = wire.ROUTABLE) -> DataFrame:
     """Decode the purchase log and mask the cards at once, so that no later step sees a number."""
     return mask_cards(wire.decode(log, wire.PURCHASE, required))
 

@@ -55,7 +55,8 @@ class Flow:
     # Given each micro-batch and its number. It runs again for a batch that was interrupted.
     handle: BatchHandler
     output_mode: str = "append"
-    # Whether ``handle`` reads its batch more than once. The batch is then cached.
+    # Whether the batch is computed into a cache first. That is needed if ``handle`` reads it more than
+    # once, and if ``prepare`` has state, which must advance even when ``handle`` finds its work done.
     shared: bool = True
     order: Order = Order.ANY
 

@@ -21,7 +21,7 @@ from tilltape.operators.purchases import (
 )
 from tilltape.sources import wire
 from tilltape.sources.stores import KeyedTable
-from tilltape.streaming.ingest import ROUTABLE, decode_purchases
+from tilltape.streaming.ingest import decode_purchases
 from tilltape.streaming.job import Flow, StreamJob
 
 _FIXED_OUTPUTS = {"purchases", "patterns", "rewards", "audit", "quarantine"}
@@ -86,7 +86,7 @@ def retail_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_counts(price_limit: float, employee_id: str) -> list[Column]:
     """Aggregates: how many typed purchases each route would receive."""
-    routable = reduce(operator.and_, [F.col(column).isNotNull() for column in ROUTABLE])
+    routable = reduce(operator.and_, [F.col(column).isNotNull() for column in wire.ROUTABLE])
     routes = {
         "coffee": retail.route() == retail.COFFEE,
         "electronics": retail.route() == retail.ELECTRONICS,
@@ -125,7 +125,7 @@ def watch_routes(
     return job.run(
         "purchases",
         job.copying("purchases", lambda purchases: purchases.observe("routes", *counts)),
-        Flow("hourly_counts", per_hour, hourly_counts(job).upsert, "update", shared=False),
+        Flow("hourly_counts", per_hour, hourly_counts(job).upsert, "update"),
     )
 
 
