@@ -11,10 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import append_file, tuples
-from tilltape.settings import BATCH_BYTES
+from tilltape.settings import BATCH_BYTES, overriding
 from tilltape.streaming.job import EARLIEST, LATEST, StreamJob
 from tilltape.streaming.prices import smooth_prices
 from tilltape.streaming.relay import consume_quotes, relay_uppercase
+from tilltape.streaming.retail_routing import watch_routes
 from tilltape.workspace import SHARED_FOLDER_SETTING, new_folder
 
 
@@ -52,11 +53,8 @@ def test_a_following_job_picks_up_new_files_and_reports_its_rows(job, caplog):
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, job):
     for seq in range(3):
         say(job, seq, "a")
-    spark.conf.set(BATCH_BYTES.setting, 1)
-    try:
+    with overriding(spark, {BATCH_BYTES.setting: 1}):
         relay_uppercase(job)
-    finally:
-        spark.conf.unset(BATCH_BYTES.setting)
 
     assert job.log("messages").batches() == [0, 1, 2]
     assert tuples(job.log("messages").read(), "seq") == [(0,), (1,), (2,)]
@@ -76,6 +74,16 @@ def test_a_job_that_needs_arrival_order_takes_a_backlog_in_any_order_but_no_olde
     assert tuples(job.log("smoothed").read(), "seq", "ticks_seen") == [(5, 1), (7, 2)]
 
 
+def test_state_partitions_are_the_jobs_own_and_the_session_stays_as_it_was(spark, job):
+    append_file(job.source, "purchases", [{}])
+    before = spark.conf.getAll
+
+    _, counting = watch_routes(replace(job, state_partitions=2))
+
+    assert counting.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.getAll == before
+
+
 def test_a_new_checkpoint_cannot_write_to_a_used_output(job, tmp_path):
     say(job, 1, "a")
     relay_uppercase(job)

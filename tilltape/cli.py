@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import re
@@ -21,7 +22,7 @@ from tilltape.sources.tables import read_path
 from tilltape.streaming.job import EARLIEST, LATEST, StreamJob
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
-_STREAM_OPTIONS = ("source", "output", "checkpoint", "start", "follow", "flush_interval", "max_files_per_batch")
+_STREAM_OPTIONS = [field.name for field in dataclasses.fields(StreamJob) if field.name != "spark"]
 
 
 def duration(text: str) -> timedelta:
@@ -72,6 +73,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--follow", action="store_true", help="keep running when the log is drained")
     command.add_argument("--flush-interval", type=duration, help="time between micro-batches while following")
     command.add_argument("--max-files-per-batch", type=int, help="a bound on the size of a micro-batch")
+    command.add_argument("--state-partitions", type=int, help="for Spark's state store; default: one per core")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -81,7 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
     for function in (*STREAM_JOBS, *BATCH_JOBS):
         about = inspect.getdoc(function).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=about)
+        name, as_written = function.__name__.replace("_", "-"), argparse.RawDescriptionHelpFormatter
+        command = commands.add_parser(name, help=summary, description=about, formatter_class=as_written)
         command.set_defaults(function=function)
         if function in STREAM_JOBS:
             _add_stream_options(command)

@@ -108,7 +108,7 @@ def pair_typed_purchases(
         near = same_customer_within(window)
         return describe_pairs(stream_interval_join(coffee, electronics, near, lateness, PAIR_PREFIXES))
 
-    return job.run("purchases", Flow("pairs", prepare, job.log("pairs").append, order=Order.ROUGH))
+    return job.run("purchases", Flow("pairs", prepare, job.log("pairs").append, "append", order=Order.ROUGH))
 
 
 def bounded_lateness_join(spark: SparkSession, data_dir: str) -> DataFrame:

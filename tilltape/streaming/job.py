@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilltape.functions.times import interval_text
-from tilltape.settings import BATCH_BYTES
+from tilltape.settings import BATCH_BYTES, overriding
 from tilltape.sources.files import Location
 from tilltape.sources.stores import BatchFolder, LineLog, Log
 from tilltape.sources.tables import SCHEMAS, table_path
@@ -29,6 +29,14 @@ LATEST = "latest"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_STREAM_SETTINGS = {
+    # Caches last for one batch: compressing them costs more than it saves, and small ones need few parts.
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+    # No flow emits rows when only its watermark has moved, so old state can wait for the next data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": False,
+}
+
 
 class OutOfOrderBatch(RuntimeError):
     """A job whose result depends on arrival order was given records behind ones it has processed."""
@@ -54,9 +62,10 @@ class Flow:
     prepare: Callable[[DataFrame], DataFrame]
     # Given each micro-batch and its number. It runs again for a batch that was interrupted.
     handle: BatchHandler
-    output_mode: str = "append"
+    # Set only if ``prepare`` keeps state in Spark's own store: "append", "update" or "complete".
+    state_output: str | None = None
     # Whether the batch is computed into a cache first. That is needed if ``handle`` reads it more than
-    # once, and if ``prepare`` has state, which must advance even when ``handle`` finds its work done.
+    # once, and if there is state, which must advance even when ``handle`` finds its work done.
     shared: bool = True
     order: Order = Order.ANY
 
@@ -77,6 +86,8 @@ class StreamJob:
     flush_interval: timedelta | None = None
     # Bounds a micro-batch. Files are taken in the order in which they were written.
     max_files_per_batch: int | None = None
+    # For Spark's own state store; the first run fixes it for good. Unset, there is one per core.
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if self.start not in (None, EARLIEST, LATEST):
@@ -177,22 +188,27 @@ class StreamJob:
             raise ValueError(f"{self.output} is in use, but {self.checkpoint} holds no position for it")
 
     def _start(self, flow: Flow, stream: DataFrame, interval: timedelta | None) -> StreamingQuery:
+        trigger = {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
         writer = (
             flow.prepare(stream)
-            .writeStream.outputMode(flow.output_mode)
+            .writeStream.outputMode(flow.state_output or "append")
             .option("checkpointLocation", f"{self.checkpoint}/{flow.name}")
             .foreachBatch(self._sharing(flow) if flow.shared or flow.order is Order.STRICT else flow.handle)
+            .trigger(**trigger)
         )
-        if interval is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=interval_text(interval)).start()
+        settings = dict(_STREAM_SETTINGS)
+        if flow.state_output:
+            # Spark never merges state partitions, and each costs a task and several files in every batch.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions or cores
+        # A query copies the session's settings as it starts.
+        with overriding(self.spark, settings):
+            return writer.start()
 
     def _sharing(self, flow: Flow) -> BatchHandler:
         last_seqs = BatchFolder(self.spark, f"{self.checkpoint}/{flow.name}-last-seq")
 
         def handle(rows: DataFrame, batch: int) -> None:
-            # A stream has a session of its own. Compressing its short-lived cache costs more than it saves.
-            rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
             with cached(rows):
                 # Either branch fills the cache, before the writers would all compute the batch at once.
                 size = _check_order(rows, batch, last_seqs) if flow.order is Order.STRICT else rows.count()
