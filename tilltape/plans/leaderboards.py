@@ -7,7 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilltape.functions.numbers import or_zero
 from tilltape.functions.times import SECOND, period_end, utc_day
+from tilltape.operators.joins import Lookup
 from tilltape.operators.market import (
     board_texts,
     by_volume,
@@ -16,7 +18,7 @@ from tilltape.operators.market import (
     symbol_volumes,
     with_symbol,
 )
-from tilltape.operators.ranking import BOARD_SIZE, joined_by_place, top_n
+from tilltape.operators.ranking import BOARD_SIZE
 from tilltape.sources.tables import read_table
 from tilltape.workspace import materialize
 
@@ -42,27 +44,34 @@ def leaderboard_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def _daily_standings(trades: DataFrame) -> DataFrame:
     """Each ranked symbol's ``volume`` at the end of every ``day`` with any trade, from its first day on.
 
-    ``opening`` is its volume at the start of the day, and null on its first.
+    ``opening`` is its volume at the start of the day, and null on its first. ``gained`` is what the
+    day's trades add before corrections.
     """
+    gained = F.sum(F.greatest("shares", F.lit(0))).alias("gained")
     by_day = trades.groupBy("symbol", "industry", "day")
-    traded = materialize(by_day.agg(share_volume().alias("shares"), F.min("seq").alias("seq")))
+    traded = materialize(by_day.agg(share_volume().alias("shares"), gained, F.min("seq").alias("seq")))
     # The calendar bounds this list, whatever the number of trades.
     days = F.lit(traded.agg(F.sort_array(F.collect_set(F.unix_date("day")))).first()[0]).cast("array<int>")
 
-    in_order = Window.partitionBy("symbol").orderBy("day")
+    in_order = Window.partitionBy("symbol").orderBy("traded_on")
     totals = (
         traded.withColumn("industry", F.min_by("industry", "seq").over(Window.partitionBy("symbol")))
         .where(F.col("industry").isNotNull())
-        .groupBy("symbol", "industry", F.unix_date("day").alias("day"))
-        .agg(F.sum("shares").alias("shares"))
-        .withColumns({"volume": F.sum("shares").over(in_order), "next_day": F.lead("day").over(in_order)})
+        .groupBy("symbol", "industry", F.unix_date("day").alias("traded_on"))
+        .agg(F.sum("shares").alias("shares"), F.sum("gained").alias("gained"))
+        .withColumns({"volume": F.sum("shares").over(in_order), "next_day": F.lead("traded_on").over(in_order)})
+        .withColumn("opening", F.lag("volume").over(in_order))
     )
     until = F.coalesce("next_day", F.lit(2**31 - 1))
-    valid_on = F.filter(days, lambda day: (day >= F.col("day")) & (day < until))
-    return (
-        totals.select("symbol", "industry", "volume", F.explode(valid_on).alias("day"))
-        .withColumn("opening", F.lag("volume").over(in_order))
-        .withColumn("day", F.date_from_unix_date("day"))
+    valid_on = F.filter(days, lambda day: (day >= F.col("traded_on")) & (day < until))
+    is_idle = F.col("day") > F.col("traded_on")
+    return totals.withColumn("day", F.explode(valid_on)).select(
+        "symbol",
+        "industry",
+        F.date_from_unix_date("day").alias("day"),
+        "volume",
+        F.when(is_idle, F.col("volume")).otherwise(F.col("opening")).alias("opening"),
+        F.when(is_idle, 0).otherwise(F.col("gained")).alias("gained"),
     )
 
 
@@ -89,14 +98,16 @@ def replay_board_changes(
 ) -> DataFrame:
     """Every flush at which the symbols on an industry's board, or their order, changed.
 
-    Trades are summed per symbol and flush first. Each industry's day is then replayed on its own from
-    the opening volumes, and only for the few symbols that can reach the board on that day.
+    Daily totals show on which days an industry's board can change at all, and which few symbols can
+    reach it. Only those are replayed flush by flush, each day on its own from its opening volumes.
     """
     stamped = with_symbol(trades).withColumn("flush_at", period_end("arrived_at", flush_interval))
-    by_flush = stamped.groupBy("symbol", "industry", "flush_at")
-    flushed = materialize(by_flush.agg(share_volume().alias("shares"), F.min("seq").alias("seq")))
-    levels = materialize(_volume_levels(flushed.withColumn("day", utc_day("flush_at"))))
-    boards = _boards_over_time(levels.join(_contenders(levels, size), _SYMBOL_DAY, "left_semi"), size)
+    stamped = stamped.withColumn("day", utc_day("flush_at"))
+    contenders = Lookup(_contenders(_daily_standings(stamped), size), ["symbol", "day"])
+    replayed = contenders.attach(stamped.drop("industry"), "inner").where("is_followed")
+    moves = replayed.groupBy(*_SYMBOL_DAY, "flush_at").agg(share_volume().alias("shares"))
+    openings = contenders.table.select(*_SYMBOL_DAY, F.col("opening").alias("shares")).dropna()
+    boards = _boards_over_time(moves.unionByName(openings, allowMissingColumns=True), size)
     previous = F.lag("board").over(Window.partitionBy(_BOARD_DAY).orderBy("moment"))
     return (
         boards.withColumn("previous_board", previous)
@@ -110,49 +121,48 @@ def leaderboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_board_changes(read_table(spark, data_dir, "trades"))
 
 
-def _volume_levels(flushed: DataFrame) -> DataFrame:
-    """Per symbol and day, its ``volume`` at the opening (``flush_at`` null) and after each of its flushes."""
-    openings = _daily_standings(flushed).select(*_SYMBOL_DAY, F.col("opening").alias("shares"))
-    changes = flushed.select("symbol", "day", "flush_at", "shares")
-    # The frame includes rows of the same flush, which exist where trades disagree about the industry.
-    so_far = Window.partitionBy("symbol", "day").orderBy("flush_at")
-    return (
-        openings.unionByName(changes, allowMissingColumns=True)
-        .withColumns({"industry": F.first("industry").over(so_far), "volume": F.sum("shares").over(so_far)})
-        .dropna(subset=["industry", "volume"])
-        .select(*_SYMBOL_DAY, "flush_at", "volume")
-        .distinct()
-    )
+def _contenders(standings: DataFrame, size: int) -> DataFrame:
+    """The symbols that can be on a board, with their ``opening``, for the days on which that board can change.
 
-
-def _contenders(levels: DataFrame, size: int) -> DataFrame:
-    """The symbols whose best level of a day beats the worst of all but ``size - 1`` all-day rivals."""
-    spans = levels.groupBy(_SYMBOL_DAY).agg(
-        F.min("volume").alias("volume"),
-        F.max("volume").alias("peak"),
-        F.bool_or(F.col("flush_at").isNull()).alias("all_day"),
+    All day, a volume stays between a ``low`` and a ``high``. A symbol whose range meets no other cannot
+    change places, so its trades are followed (``is_followed``) only if it leads.
+    """
+    is_new, low, high = F.col("opening").isNull(), F.col("low"), F.col("high")
+    ranges = standings.withColumns(
+        {"low": F.when(~is_new, F.col("volume") - F.col("gained")), "high": or_zero("opening") + F.col("gained")}
+    )
+    best_first = Window.partitionBy(_BOARD_DAY).orderBy(low.desc(), "symbol")
+    worst_first = Window.partitionBy(_BOARD_DAY).orderBy(low, F.desc("symbol"))
+    before = (Window.unboundedPreceding, -1)
+    bar = F.nth_value(low, size).over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    low_above, high_below = F.lag(low).over(best_first), F.max(high).over(worst_first.rowsBetween(*before))
+    return (
+        ranges.withColumn("is_outranked", F.coalesce(high < bar, F.lit(False)))
+        .where(~F.col("is_outranked"))
+        .withColumns({"can_move": is_new | (high >= low_above) | (low <= high_below), "leads": low_above.isNull()})
+        .withColumn("is_contested", F.bool_or("can_move").over(Window.partitionBy(_BOARD_DAY)))
+        .where("is_contested")
+        .select(*_SYMBOL_DAY, "opening", (F.col("can_move") | F.col("leads")).alias("is_followed"))
     )
-    last_safe = top_n(spans.where("all_day"), _BOARD_DAY, by_volume(), size).where(F.col("place") == size)
-    bars = last_safe.select(*_BOARD_DAY, F.col("volume").alias("bar"), F.col("symbol").alias("bar_symbol"))
-    ties_ahead = (F.col("peak") == F.col("bar")) & (F.col("symbol") <= F.col("bar_symbol"))
-    clears = F.col("bar").isNull() | (F.col("peak") > F.col("bar")) | ties_ahead
-    return spans.join(bars, _BOARD_DAY, "left").where(clears).select(_SYMBOL_DAY)
 
 
-def _boards_over_time(levels: DataFrame, size: int) -> DataFrame:
-    """The board at each ``moment`` of an industry's day: its opening, and each flush that moves a level."""
+def _boards_over_time(moves: DataFrame, size: int) -> DataFrame:
+    """The board at each ``moment`` of an industry's day: its opening (``flush_at`` null), and each flush."""
     day = Window.partitionBy(_BOARD_DAY)
-    numbered = levels.withColumn("since", F.dense_rank().over(day.orderBy("flush_at")))
-    replaced_at = F.lead("since").over(Window.partitionBy(_SYMBOL_DAY).orderBy("since"))
-    spans = numbered.withColumn("until", F.coalesce(replaced_at - 1, F.max("since").over(day)))
-    standing = spans.withColumn("moment", F.explode(F.sequence("since", "until")))
+    own_moves = Window.partitionBy(_SYMBOL_DAY).orderBy("since")
+    same_moment = Window.partitionBy(*_BOARD_DAY, "moment")
+    ranking = same_moment.orderBy(by_volume())
+    board = {
+        "place": F.row_number().over(ranking),
+        "board": F.concat_ws(",", "symbol", *(F.lead("symbol", ahead).over(ranking) for ahead in range(1, size))),
+        "flush_at": F.max("flush_at").over(ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
     return (
-        top_n(standing, [*_BOARD_DAY, "moment"], by_volume(), size)
-        .unionByName(numbered.select(*_BOARD_DAY, F.col("since").alias("moment"), "flush_at"), True)
-        .groupBy(*_BOARD_DAY, "moment")
-        .agg(
-            F.max("flush_at").alias("flush_at"),
-            joined_by_place(F.col("symbol"), ",").alias("board"),
-            F.max("volume").alias("leader_volume"),
-        )
+        moves.withColumn("since", F.dense_rank().over(day.orderBy("flush_at")))
+        .withColumn("last", F.max("since").over(day))
+        .withColumns({"volume": F.sum("shares").over(own_moves), "next": F.lead("since").over(own_moves)})
+        .withColumn("moment", F.explode(F.sequence("since", F.coalesce(F.col("next") - 1, "last"))))
+        .withColumns(board)
+        .where(F.col("place") == 1)
+        .withColumnRenamed("volume", "leader_volume")
     )
