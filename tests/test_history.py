@@ -140,6 +140,6 @@ def test_a_decayed_sum_carries_over_many_blocks(spark, decay):
     for position, term in enumerate(terms, 700):
         value = term + decay * value
         expected.append({"key": "k", "position": position, "term": term, "value": value})
-    rows = spark.createDataFrame([tuple(row.values())[:3] for row in expected], "key string, position long, term double")
+    rows = spark.createDataFrame(expected).drop("value")
 
     assert_same_rows(decayed_sum(rows, ["key"], "position", F.col("term"), decay, "value"), expected)

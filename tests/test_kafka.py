@@ -43,7 +43,8 @@ def test_a_time_key_is_sent_as_eight_bytes_and_a_record_under_its_wire_names(spa
 
 
 def test_one_task_sends_a_key_and_sends_it_in_order(spark):
-    log = frame(spark, "text_log", [{"seq": seq, "msg_key": "ab"[seq % 2], "body": str(seq)} for seq in range(9, 0, -1)])
+    backwards = [{"seq": seq, "msg_key": "ab"[seq % 2], "body": str(seq)} for seq in range(9, 0, -1)]
+    log = frame(spark, "text_log", backwards)
 
     sent = records(in_sending_order(to_messages(log, value_column="body")).withColumn("task", F.spark_partition_id()))
 

@@ -46,8 +46,8 @@ def has_wellformed_card() -> Column:
 
 
 def card_digest() -> Column:
-    """Tells cards apart in stored state without spelling out their digits."""
-    return F.sha2("credit_card_number", 256)
+    """128 bits that tell cards apart in stored state without spelling them out. It is no encryption."""
+    return F.left(F.sha2("credit_card_number", 256), F.lit(32))
 
 
 def member_name() -> Column:

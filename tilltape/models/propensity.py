@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -16,7 +17,7 @@ from tilltape.operators.joins import Lookup
 from tilltape.operators.purchases import attributable, wait_for_electronics
 from tilltape.periods import CUTOFF
 from tilltape.sources.tables import read_table
-from tilltape.workspace import materialize, new_folder
+from tilltape.workspace import materialize, new_folder, write_and_reload
 
 # The model learns on the coffees of this last stretch of history, from rates measured before it.
 _TRAINING_PERIOD = 14 * DAY
@@ -42,35 +43,39 @@ def _features() -> list[Column]:
     ]
 
 
-def _with_track_record(coffees: DataFrame, purchases: DataFrame, outcomes: DataFrame, as_of: datetime) -> DataFrame:
-    """Add what was known at ``as_of`` about each coffee's customer and item."""
-    past = attributable(purchases).where(F.col("purchase_date") < as_of)
-    settled = outcomes.where(F.col("decided_at") < as_of)
-    events = past.select("customer_id", retail.route().alias("route")).unionByName(
-        settled.select("customer_id", "converted"), allowMissingColumns=True
-    )
-    customers = events.groupBy("customer_id").agg(
+def _outcomes(purchases: DataFrame, window: timedelta) -> DataFrame:
+    """Every coffee with whether it ``converted``, which is known only once its window is ``decided_at``."""
+    coffees = wait_for_electronics(purchases, window, "item_purchased")
+    decided = {"converted": F.col("wait_seconds").isNotNull(), "decided_at": shifted("purchase_date", window)}
+    return write_and_reload(coffees.withColumns(decided).drop("wait_seconds"))
+
+
+def _describe_coffees(purchases: DataFrame, window: timedelta, moments: Sequence[datetime]) -> DataFrame:
+    """Each coffee from the first of ``moments`` on, with the track records as of the last one before it."""
+
+    def known_from(time: str) -> Column:
+        return F.explode(F.array(*(F.when(F.col(time) < moment, moment) for moment in moments))).alias("as_of")
+
+    outcomes = _outcomes(purchases, window)
+    past = attributable(purchases).select(known_from("purchase_date"), "customer_id", retail.route().alias("route"))
+    settled = outcomes.select(known_from("decided_at"), "customer_id", "item_purchased", "converted")
+    by_customer, by_item = ["customer_id", "as_of"], ["item_purchased", "as_of"]
+    events = past.unionByName(settled, allowMissingColumns=True).dropna(subset=by_customer)
+    customers = events.groupBy(by_customer).agg(
         F.count("route").alias("customer_purchases"),
         F.count_if(F.col("route") == retail.ELECTRONICS).alias("customer_electronics"),
         F.count("converted").alias("customer_coffees"),
         F.count_if("converted").alias("customer_converted"),
     )
-    items = settled.groupBy("item_purchased").agg(
-        F.count("*").alias("item_coffees"), F.count_if("converted").alias("item_converted")
-    )
-    return Lookup(items, ["item_purchased"]).attach(Lookup(customers, ["customer_id"]).attach(coffees))
+    drinks = settled.dropna(subset=by_item).groupBy(by_item)
+    items = drinks.agg(F.count("*").alias("item_coffees"), F.count_if("converted").alias("item_converted"))
+    as_of = F.array_max(F.array(*(F.when(F.col("purchase_date") >= moment, moment) for moment in moments)))
+    coffees = outcomes.withColumn("as_of", as_of).dropna(subset="as_of")
+    return materialize(Lookup(items, by_item).attach(Lookup(customers, by_customer).attach(coffees)))
 
 
-def _outcomes(purchases: DataFrame, window: timedelta) -> DataFrame:
-    """Every coffee with whether it ``converted``, which is known only once its window is ``decided_at``."""
-    coffees = wait_for_electronics(purchases, window, "item_purchased")
-    decided = {"converted": F.col("wait_seconds").isNotNull(), "decided_at": shifted("purchase_date", window)}
-    return materialize(coffees.withColumns(decided).drop("wait_seconds"))
-
-
-def _score(purchases: DataFrame, outcomes: DataFrame, model: LogisticRegressionModel, cutoff: datetime) -> DataFrame:
-    described = _with_track_record(outcomes.where(F.col("purchase_date") >= cutoff), purchases, outcomes, cutoff)
-    return with_chance(described, _features(), model).select("seq", "customer_id", "converted", "score")
+def _score(coffees: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    return with_chance(coffees, _features(), model).select("seq", "customer_id", "converted", "score")
 
 
 def train_cross_sell(
@@ -81,11 +86,9 @@ def train_cross_sell(
     A score rests on the customer's and the drink's track record and on the time of day. The model and
     its quality on the scored coffees are saved under ``runs``.
     """
-    outcomes = _outcomes(purchases, window)
-    start = cutoff - _TRAINING_PERIOD
-    recent = outcomes.where((F.col("purchase_date") >= start) & (F.col("decided_at") < cutoff))
-    model = fit_chance(_with_track_record(recent, purchases, outcomes, start), _features(), F.col("converted"))
-    scored = _score(purchases, outcomes, model, cutoff)
+    coffees = _describe_coffees(purchases, window, [cutoff - _TRAINING_PERIOD, cutoff])
+    model = fit_chance(coffees.where(F.col("decided_at") < cutoff), _features(), F.col("converted"))
+    scored = _score(coffees.where(F.col("purchase_date") >= cutoff), model)
     TrainingRuns(purchases.sparkSession, runs).save(model, ranking_quality(scored, "converted"))
     return scored
 
@@ -95,7 +98,7 @@ def score_cross_sell(
 ) -> DataFrame:
     """Score the coffees from ``cutoff`` on with the model last saved under ``runs``."""
     model = LogisticRegressionModel.load(TrainingRuns(purchases.sparkSession, runs).model_path())
-    return _score(purchases, _outcomes(purchases, window), model, cutoff)
+    return _score(_describe_coffees(purchases, window, [cutoff]), model)
 
 
 def cross_sell_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tilltape.operators.changelog import latest_per_key, with_keys_of
 from tilltape.sources.files import Location
 from tilltape.sources.tables import no_rows
+from tilltape.workspace import cached
 
 _PREFIX = "batch="
 
@@ -213,11 +214,13 @@ class KeyedTable(BatchFolder):
 
         ``among`` is a condition that all these keys meet. It lets the scan skip the files of others.
         """
-        if self.batches(batch):
+        if not self.batches(batch):
+            self.upsert(partials, batch)
+            return
+        with cached(partials):
             stored = self.read(batch, keys_of=partials)
             both = partials.unionByName(stored if among is None else stored.where(among))
-            partials = both.groupBy(self.keys).agg(*(merge.alias(name) for name, merge in merges.items()))
-        self.upsert(partials, batch)
+            self.upsert(both.groupBy(self.keys).agg(*(merge.alias(name) for name, merge in merges.items())), batch)
 
     def is_new_load(self, load: int) -> bool:
         """For loads numbered 0, 1, 2 and so on: whether this one is due, rather than already applied."""

@@ -15,7 +15,8 @@ from tilltape.sources.stores import KeyedTable
 from tilltape.sources.tables import SCHEMAS
 from tilltape.streaming.job import Flow, Order, StreamJob
 
-_CONTENT = [field.column for field in wire.TRADE]
+# The time comes first: it tells most trades apart, and a sort compares its first column fastest.
+_CONTENT = ["traded_at", *(field.column for field in wire.TRADE if field.column != "traded_at")]
 
 
 def drop_resent_trades(job: StreamJob, horizon: timedelta = HOUR) -> list[StreamingQuery]:

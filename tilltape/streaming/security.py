@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tilltape.functions import retail
 from tilltape.functions.text import lower
 from tilltape.functions.times import MINUTE, within
-from tilltape.operators.changelog import latest_per_key
-from tilltape.operators.history import History, previous_row
+from tilltape.operators.history import History, next_row, previous_row
 from tilltape.operators.joins import Lookup
 from tilltape.operators.purchases import roster, to_audit_records
 from tilltape.sources.stores import KeyedTable
 from tilltape.sources.tables import read_table
 from tilltape.streaming.job import Flow, Order, StreamJob
+from tilltape.workspace import cached
 
 
 def audit_employee(job: StreamJob, employee_id: str = retail.AUDITED_EMPLOYEE) -> list[StreamingQuery]:
@@ -79,24 +79,22 @@ def alert_on_card_travel(job: StreamJob, window: timedelta = 20 * MINUTE) -> lis
         card = retail.card_digest().alias("card_digest"), retail.masked_card().alias("card")
         return purchases.where(traceable).select("seq", "zip_code", "purchase_date", "customer_id", *card)
 
-    def write_alerts(uses: DataFrame, batch: int) -> None:
-        # A stored use is its card's first row here, so it can raise no alert of its own.
-        known = uses.unionByName(last_use.read(before=batch, keys_of=uses), allowMissingColumns=True)
-        history = History.of(known, ["card_digest"]).add(last=previous_row("seq", "zip_code", "purchase_date"))
-        moved = F.col("zip_code") != F.col("last.zip_code")
-        alerts = history.rows.where(moved & within("purchase_date", "last.purchase_date", window)).select(
-            "seq",
-            F.col("last.seq").alias("previous_seq"),
-            "card",
-            "customer_id",
-            "zip_code",
-            F.col("last.zip_code").alias("previous_zip_code"),
-        )
-        job.append(batch, {"alerts": alerts})
+    is_alert = (F.col("zip_code") != F.col("last.zip_code")) & within("purchase_date", "last.purchase_date", window)
+    is_latest = F.col("next").isNull()
+    previous_seq, previous_zip_code = (F.col(f"last.{name}").alias(f"previous_{name}") for name in ("seq", "zip_code"))
 
     def handle(uses: DataFrame, batch: int) -> None:
-        latest = latest_per_key(uses.drop("card", "customer_id"), last_use.keys)
-        job.together(lambda: write_alerts(uses, batch), lambda: last_use.upsert(latest, batch))
+        # A stored use comes first and has a new one after it, so it is neither an alert nor the latest.
+        stored = last_use.read(before=batch, keys_of=uses)
+        history = History.of(uses.unionByName(stored, allowMissingColumns=True), last_use.keys)
+        linked = history.add(last=previous_row("seq", "zip_code", "purchase_date"), next=next_row("seq")).rows
+        with cached(linked.where(is_alert | is_latest)) as notable:
+            alerts = notable.where(is_alert)
+            job.append(
+                batch,
+                {"alerts": alerts.select("seq", previous_seq, "card", "customer_id", "zip_code", previous_zip_code)},
+                lambda: last_use.upsert(notable.where(is_latest).select(stored.columns), batch),
+            )
 
     return job.run("purchases", Flow("card_alerts", prepare, handle, order=Order.STRICT))
 

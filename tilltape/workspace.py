@@ -57,8 +57,10 @@ def write_and_reload(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache during a block. Lost parts are recomputed."""
-    rows.persist()
-    try:
+    if rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
