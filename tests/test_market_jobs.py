@@ -112,3 +112,15 @@ def test_a_dropped_copy_suppresses_the_next_and_a_pause_ends_that(job):
         dedup.drop_resent_trades(job)
 
     assert tuples(job.log("kept").read(), "seq") == [(0,), (3,)]
+
+
+def test_old_trades_are_forgotten_but_found_again_when_the_clock_jumps_back(job):
+    def remembered_after(seq: int, symbol: str, minutes: float) -> list[tuple]:
+        append_file(job.source, "trades", [{"seq": seq, "arrived_at": at(minutes), "symbol": symbol}])
+        dedup.drop_resent_trades(job)
+        return tuples(dedup.recent_trades(job).read(), "seq")
+
+    assert remembered_after(1, "A", 0) == [(1,)]
+    assert remembered_after(2, "B", 500) == [(2,)]
+    assert remembered_after(3, "A", 30) == [(2,), (3,)]
+    assert tuples(job.log("dropped").read(), "seq") == [(3,)]

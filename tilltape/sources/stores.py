@@ -192,10 +192,6 @@ class KeyedTable(BatchFolder):
         """Current rows of a table with a ``deleted`` flag, without the deleted ones."""
         return self.read(before).where(~F.col("deleted")).drop("deleted")
 
-    def read_versions(self, before: int | None = None) -> DataFrame:
-        """Current rows and some superseded ones. This needs no shuffle, and filters reach the files."""
-        return self._load(self._unfolded(before)).drop("_batch")
-
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store ``changes``, which must hold at most one row per key."""
         rows = changes.withColumn("_batch", F.lit(batch).cast("bigint"))

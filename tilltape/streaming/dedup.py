@@ -9,46 +9,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilltape.functions.times import HOUR, micros, within
-from tilltape.operators.history import History, previous_row
+from tilltape.operators.history import History, next_row, previous_row
 from tilltape.sources import wire
-from tilltape.sources.stores import KeyedTable
+from tilltape.sources.stores import SnapshotTable
 from tilltape.sources.tables import SCHEMAS
 from tilltape.streaming.job import Flow, Order, StreamJob
+from tilltape.workspace import cached
 
 # The time comes first: it tells most trades apart, and a sort compares its first column fastest.
 _CONTENT = ["traded_at", *(field.column for field in wire.TRADE if field.column != "traded_at")]
 
 
+def recent_trades(job: StreamJob) -> SnapshotTable:
+    """A de-duplication job's state: each trade's last copy, if that arrived ``since`` that microsecond."""
+    return SnapshotTable(job.spark, job.path("recent"), f"{SCHEMAS['trades']}, since bigint")
+
+
 def drop_resent_trades(job: StreamJob, horizon: timedelta = HOUR) -> list[StreamingQuery]:
     """Append typed trades to ``kept``, except copies that arrive within ``horizon`` of the one before.
 
-    Copies agree in everything but position and arrival time. A dropped copy counts as "the one
-    before" too, so a steady series of retries stays suppressed. The table ``seen`` remembers earlier
-    trades; a batch reads only its recent end.
+    Copies agree in everything but position and arrival time, and go to ``dropped``. A dropped copy
+    counts as "the one before" too, so a steady series of retries stays suppressed. The table ``recent``
+    remembers two horizons of trades; only if the arrival clock jumps back further are the logs read.
     """
-    seen = KeyedTable(job.spark, job.path("seen"), SCHEMAS["trades"], ["seq"])
-
-    def recently_seen(trades: DataFrame, batch: int) -> DataFrame:
-        """The seen trades from the first one on that is close enough to this batch to suppress anything."""
-        earliest = trades.agg(F.min(F.unix_micros("arrived_at"))).first()[0] - micros(horizon)
-        earlier = seen.read_versions(before=batch)
-        close = earlier.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
-        return earlier.where(F.col("seq") >= F.lit(close.agg(F.min("seq")).first()[0]))
-
-    def write_kept(trades: DataFrame, batch: int) -> None:
-        known = trades.withColumn("is_new", F.lit(True))
-        if seen.batches(before=batch):
-            known = known.unionByName(recently_seen(trades, batch).withColumn("is_new", F.lit(False)))
-        copies = History.of(known, _CONTENT).add(before=previous_row("arrived_at")).rows
-        is_fresh = F.col("before").isNull() | ~within("arrived_at", "before.arrived_at", horizon)
-        job.append(batch, {"kept": copies.where(F.col("is_new") & is_fresh).select(trades.columns)})
+    is_copy = within("arrived_at", "before.arrived_at", horizon)
 
     def handle(trades: DataFrame, batch: int) -> None:
-        job.together(lambda: write_kept(trades, batch), lambda: seen.upsert(trades, batch))
+        arrival = F.unix_micros("arrived_at")
+        earliest, clock = (moment or 0 for moment in trades.agg(F.min(arrival), F.max_by(arrival, "seq")).first())
+        earlier, known_since = _earlier_trades(job, batch, earliest - micros(horizon))
+        since = max(known_since, clock - 2 * micros(horizon))
+
+        pool = trades.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+        linked = History.of(pool, _CONTENT).add(before=previous_row("arrived_at"), after=next_row("seq")).rows
+        is_dropped, is_recent = F.col("is_new") & is_copy, F.col("after").isNull() & (arrival >= since)
+        with cached(linked.where(is_dropped | is_recent)) as notable:
+            remembered = notable.where(is_recent).select(*trades.columns, F.lit(since).cast("bigint").alias("since"))
+            outputs = {"dropped": notable.where(is_dropped).select(trades.columns)}
+            job.append(batch, outputs, lambda: recent_trades(job).replace(remembered, batch))
+        job.append(batch, {"kept": trades.join(job.log("dropped").read_batch(batch), "seq", "left_anti")})
 
     return job.run("trades", Flow("dedup", lambda trades: trades, handle, order=Order.STRICT))
 
 
+def _earlier_trades(job: StreamJob, batch: int, needed_since: int) -> tuple[DataFrame, int]:
+    """Trades of earlier batches, and the microsecond from which on they lack no last copy."""
+    recent = recent_trades(job).read(before=batch)
+    stored = recent.select("since").first()
+    if stored is None or stored.since <= needed_since:
+        return recent.drop("since"), needed_since if stored is None else stored.since
+    logged = job.log("kept").read(before=batch).unionByName(job.log("dropped").read(before=batch))
+    is_needed = F.col("arrived_at") >= F.timestamp_micros(F.lit(needed_since))
+    # A later copy hides a needed one whenever it arrived, so everything from the first needed one on is taken.
+    first_needed = logged.where(is_needed).agg(F.min("seq")).first()[0]
+    return logged.where(F.col("seq") >= F.lit(first_needed)), needed_since
+
+
 def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept trades after all trades have been streamed."""
     job = StreamJob.over_table(spark, data_dir, "trades")
