@@ -9,19 +9,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
-from tilltape import settings
+from tests.support import TINY_LIMITS, configured, new_job
 from tilltape.session import build_session
 from tilltape.streaming.job import StreamJob
 from tilltape.workspace import SHARED_FOLDER_SETTING
 
-# With these, a few hundred rows already have hot keys, oversized lookups and graphs in many shares.
-TINY_LIMITS = {
-    settings.KEY_ROWS.setting: 7,
-    settings.JOIN_KEY_ROWS.setting: 3,
-    settings.BROADCAST_BYTES.setting: 0,
-    settings.TASK_EDGES.setting: 60,
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 20,
-}
+# No result may depend on the session's zone, or on a locale in which "i" is not the lower "I".
+AWKWARD_ZONE = "America/New_York"
+AWKWARD_LOCALE = "-Duser.language=tr -Duser.country=TR"
+
+# The tests plan much and compute little, so the JVM's optimizing compiler would never pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -30,11 +28,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # No result may depend on the session's zone, or on a locale in which "i" is not the lower "I".
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
+        "spark.sql.session.timeZone": AWKWARD_ZONE,
+        "spark.driver.extraJavaOptions": f"{AWKWARD_LOCALE} {QUICK_START}",
     }
-    with build_session("local[4]", overrides) as session:
+    with build_session("local[*]", overrides) as session:
         session.sparkContext.setLogLevel("OFF")
         if not session.conf.get(SHARED_FOLDER_SETTING, None):
             session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -62,11 +59,8 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
     """Make every operator take the path that it takes on very large or skewed input."""
-    for setting, value in TINY_LIMITS.items():
-        spark.conf.set(setting, value)
-    yield
-    for setting in TINY_LIMITS:
-        spark.conf.unset(setting)
+    with configured(spark, TINY_LIMITS):
+        yield
 
 
 @pytest.fixture(params=["default_limits", "tiny_limits"])
@@ -79,5 +73,4 @@ def either_limits(request: pytest.FixtureRequest) -> None:
 @pytest.fixture
 def job(spark: SparkSession, tmp_path) -> StreamJob:
     """A job over an empty log, which the test lets grow."""
-    (tmp_path / "log").mkdir()
-    return StreamJob(spark, *(str(tmp_path / name) for name in ("log", "output", "checkpoint")))
+    return new_job(spark, tmp_path)

@@ -127,7 +127,7 @@ class OddRows:
         for field in fields:
             value = row[field.column]
             if isinstance(value, datetime):
-                spellings = ["%b %-d, %Y, %-I:%M:%S %p", "%b %-d, %Y %-I:%M:%S %p", "%Y-%m-%dT%H:%M:%S.250Z"]
+                spellings = ["%b %-d, %Y, %-I:%M:%S %p", "%b %-d, %Y %-I:%M:%S\u202f%p", "%Y-%m-%dT%H:%M:%S.250Z"]
                 value = value.strftime(self.random.choice([*spellings, "%Y-%m-%dT%H:%M:%S+00:10"]))
             elif field.type in ("int", "double") and value is not None:
                 value = str(value) if self.random.random() < 0.2 or not math.isfinite(value) else value

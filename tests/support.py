@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -14,14 +16,25 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tilltape import settings
 from tilltape.sources.stores import BatchFolder
 from tilltape.sources.tables import SCHEMAS, table_path
 from tilltape.streaming.job import StreamJob
 
 NOON = datetime(2024, 3, 4, 12, tzinfo=UTC)
 
+# With these, a few hundred rows already have hot keys, oversized lookups and graphs in many shares.
+TINY_LIMITS = {
+    settings.KEY_ROWS.setting: 7,
+    settings.JOIN_KEY_ROWS.setting: 3,
+    settings.BROADCAST_BYTES.setting: 0,
+    settings.TASK_EDGES.setting: 60,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 20,
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -66,20 +79,48 @@ def append_file(log: str, table: str, rows: Iterable[dict]) -> None:
 
 
 @contextmanager
-def failing_after(job: StreamJob, writes: int) -> Iterator[list[str]]:
-    """Let the job commit so many outputs and then fail, as if it were killed. Yields where it failed."""
-    commit, attempts, failures = BatchFolder.commit, itertools.count(1), []
+def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give settings that are otherwise unset a value during a block."""
+    for setting, value in values.items():
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        for setting in values:
+            spark.conf.unset(setting)
+
+
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[Callable], DataFrame]) -> dict[Callable, Future]:
+    """The rows that ``run`` gives for the ``query`` of each selected test that uses the requested fixture.
+
+    One small query leaves most cores idle, so this is several times faster than running them in turn.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        queries = [test.callspec.params["query"] for test in tests]
+        return {query: pool.submit(lambda chosen: records(run(chosen)), query) for query in queries}
+
+
+@contextmanager
+def power_cuts() -> Iterator[set[str]]:
+    """Yields a set of output folders. A job that writes to one of them dies right after its first commit."""
+    commit, doomed, attempts = BatchFolder.commit, set(), defaultdict(itertools.count)
 
-    def doomed(folder: BatchFolder, batch: int, write: Callable[[str], object]) -> None:
-        attempt = next(attempts) if folder.path.startswith(job.output) else 0
-        if attempt <= writes:
+    def commit_or_die(folder: BatchFolder, batch: int, write: Callable[[str], object]) -> None:
+        output = next((parent for parent in Path(folder.path).parents if str(parent) in doomed), None)
+        if output is None or next(attempts[output]) == 0:
             commit(folder, batch, write)
-        if attempt >= writes:
-            failures.append(folder.path)
+        if output is not None:
             raise OSError("the test pulled the plug")
 
-    with mock.patch.object(BatchFolder, "commit", doomed):
-        yield failures
+    with mock.patch.object(BatchFolder, "commit", commit_or_die):
+        yield doomed
+
+
+def new_job(spark: SparkSession, folder: Path) -> StreamJob:
+    """A job over an empty log in ``folder``."""
+    (folder / "log").mkdir(parents=True)
+    return StreamJob(spark, *(str(folder / name) for name in ("log", "output", "checkpoint")), state_partitions=3)
 
 
 def name_of(function: Callable) -> str:

@@ -10,8 +10,8 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import append_file, tuples
-from tilltape.settings import BATCH_BYTES, overriding
+from tests.support import append_file, configured, tuples
+from tilltape.settings import BATCH_BYTES
 from tilltape.streaming.job import EARLIEST, LATEST, StreamJob
 from tilltape.streaming.prices import smooth_prices
 from tilltape.streaming.relay import consume_quotes, relay_uppercase
@@ -53,7 +53,7 @@ def test_a_following_job_picks_up_new_files_and_reports_its_rows(job, caplog):
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, job):
     for seq in range(3):
         say(job, seq, "a")
-    with overriding(spark, {BATCH_BYTES.setting: 1}):
+    with configured(spark, {BATCH_BYTES.setting: 1}):
         relay_uppercase(job)
 
     assert job.log("messages").batches() == [0, 1, 2]

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import append_file, assert_same_rows, at, failing_after, load_table, run_sql, tuples
+from tests.support import append_file, assert_same_rows, at, load_table, power_cuts, run_sql, tuples
+from tilltape.operators.balances import BalanceTable
 from tilltape.sources import wire
 from tilltape.statements import statement
 from tilltape.streaming import cross_sell, ingest, loyalty, retail_routing, security, shopping
@@ -92,6 +93,14 @@ def test_namesakes_share_a_balance_that_outlives_the_job(job):
     assert_no_card_is_stored(job)
 
 
+def test_balances_can_be_kept_by_customer_id(job):
+    send(job, *DAY_AT_THE_TILL)
+    loyalty.track_rewards(job, by_customer_id=True)
+
+    balances = BalanceTable(job.spark, job.path("balances")).read()
+    assert tuples(balances, "member", "total_points") == [("C1", 224), ("C2", 15), ("C3", 434)]
+
+
 def test_a_late_coffee_finds_its_waiting_partner_and_old_purchases_are_forgotten(job):
     send(job, purchase(1, "Electronics", 20, price=100.25, quantity=2), purchase(2, "Electronics", 39))
     cross_sell.pair_purchases(job)
@@ -120,7 +129,8 @@ def test_a_cut_stream_misses_only_pairs_with_a_late_record(job, medium_data, run
     for start in range(0, len(log), cut):
         append_file(job.source, table, log[start : start + cut])
         if start == cut:
-            with failing_after(job, writes=1), pytest.raises(StreamingQueryException):
+            with power_cuts() as doomed, pytest.raises(StreamingQueryException, match="pulled the plug"):
+                doomed.add(job.output)
                 run(job)
         run(job)
 

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-import itertools
-from contextlib import suppress
+import threading
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import append_file, assert_same_rows, failing_after, load_table, name_of, run_sql
+from tests.support import (
+    TINY_LIMITS,
+    append_file,
+    assert_same_rows,
+    configured,
+    load_table,
+    name_of,
+    new_job,
+    power_cuts,
+    run_sql,
+    side_by_side,
+)
 from tilltape.statements import statement
 from tilltape.streaming import (
     cross_sell,
@@ -55,23 +66,42 @@ LOGS = {
 }
 
 
-@pytest.mark.parametrize("query", [*LOGS, cross_sell.cross_sell], ids=name_of)
-def test_in_one_run(spark, small_data, query):
-    assert_same_rows(query(spark, small_data), run_sql(statement(name_of(query)), small_data))
+@pytest.fixture(scope="module")
+def uncut_results(request, spark, small_data):
+    return side_by_side(request, lambda query: query(spark, small_data))
 
 
-@pytest.mark.parametrize("query", LOGS, ids=name_of)
-def test_across_restarts_and_a_crash(spark, odd_data, tiny_limits, job, monkeypatch, query):
-    monkeypatch.setattr(StreamJob, "over_table", lambda *arguments: job)
-    log = load_table(odd_data, LOGS[query])
-    first, second, third = (log[start:end] for start, end in itertools.pairwise([0, len(log) * 2 // 5, -25, None]))
-
-    append_file(job.source, LOGS[query], first)
-    query(spark, odd_data)
-    append_file(job.source, LOGS[query], second)
-    with failing_after(job, writes=1) as failures, suppress(StreamingQueryException):
+@pytest.fixture(scope="module")
+def interrupted_results(request, spark, odd_data, tmp_path_factory):
+    """Each query runs three times on one checkpoint while its log grows. The second run dies midway."""
+    folder, current = tmp_path_factory.mktemp("jobs"), threading.local()
+
+    def run(query):
+        current.job = job = new_job(spark, folder / name_of(query))
+        table, log = LOGS[query], load_table(odd_data, LOGS[query])
+        middle = len(log) * 2 // 5
+        append_file(job.source, table, log[:middle])
         query(spark, odd_data)
-    assert failures
-    append_file(job.source, LOGS[query], third)
 
-    assert_same_rows(query(spark, odd_data), run_sql(statement(name_of(query)), odd_data))
+        append_file(job.source, table, log[middle:-25])
+        doomed.add(job.output)
+        with pytest.raises(StreamingQueryException, match="pulled the plug"):
+            query(spark, odd_data)
+        doomed.remove(job.output)
+
+        append_file(job.source, table, log[-25:])
+        return query(spark, odd_data)
+
+    same_job = mock.patch.object(StreamJob, "over_table", lambda *arguments: current.job)
+    with configured(spark, TINY_LIMITS), same_job, power_cuts() as doomed:
+        return side_by_side(request, run)
+
+
+@pytest.mark.parametrize("query", [*LOGS, cross_sell.cross_sell], ids=name_of)
+def test_in_one_run(uncut_results, small_data, query):
+    assert_same_rows(uncut_results[query].result(), run_sql(statement(name_of(query)), small_data))
+
+
+@pytest.mark.parametrize("query", LOGS, ids=name_of)
+def test_across_restarts_and_a_crash(interrupted_results, odd_data, query):
+    assert_same_rows(interrupted_results[query].result(), run_sql(statement(name_of(query)), odd_data))

@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, frame, load_table, records, tuples
+from tests.support import NOON, assert_same_rows, configured, frame, load_table, records, tuples
 from tilltape.sources import wire
 from tilltape.streaming import ingest, publish, ticker
 from tilltape.streaming.job import StreamJob
@@ -79,7 +79,7 @@ def test_every_date_spelling_gives_the_same_instant(spark):
     spellings = [
         "Mar 10, 2024, 2:02:03 AM",
         "Mar 10, 2024 2:02:03 AM",
-        "Mar 10, 2024, 2:02:03 AM",
+        "Mar 10, 2024, 2:02:03\u202fAM",
         "2024-03-10T02:02:03Z",
         "2024-03-10T02:02:03.000Z",
         "2024-03-09T20:32:03-05:30",
@@ -88,6 +88,16 @@ def test_every_date_spelling_gives_the_same_instant(spark):
     assert set(decoded(spark, payloads, "traded_at")) == {datetime(2024, 3, 10, 2, 2, 3, tzinfo=UTC)}
 
 
+def test_dates_without_a_zone_are_in_the_senders_zone(spark):
+    spellings = ["Mar 4, 2024, 9:00:00 PM", "2024-03-04T12:00:00Z"]
+    with configured(spark, {wire.ZONE_SETTING: "Asia/Seoul"}):
+        read = decoded(spark, [json.dumps({"transactionTimestamp": text}) for text in spellings], "traded_at")
+        written = frame(spark, "trades", [{"traded_at": NOON}]).select(wire.encode(wire.TRADE, wire.zone_of(spark)))
+
+    assert read == [NOON, NOON]
+    assert json.loads(written.first()[0]) == {"transactionTimestamp": spellings[0]}
+
+
 def test_a_refused_record_shows_none_of_its_content(spark):
     assert decoded(spark, ['{"symbol":"A","shares":"several"}'], "symbol") == [None]
 

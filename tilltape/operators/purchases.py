@@ -31,11 +31,11 @@ def to_patterns(purchases: DataFrame) -> DataFrame:
     return purchases.select("seq", "zip_code", item, "purchase_date", amount)
 
 
-def to_earned_points(purchases: DataFrame) -> DataFrame:
-    """The member, total and points of each purchase."""
+def to_earned_points(purchases: DataFrame, by_customer_id: bool = False) -> DataFrame:
+    """The member, total and points of each purchase. A member is a name, unless ``by_customer_id``."""
     return purchases.select(
         "seq",
-        retail.member_name().alias("member"),
+        (F.col("customer_id") if by_customer_id else retail.member_name()).alias("member"),
         retail.purchase_total().alias("purchase_total"),
         retail.reward_points().alias("current_points"),
     )

@@ -20,9 +20,9 @@ from tilltape.sources.tables import read_table
 from tilltape.workspace import materialize, new_folder
 
 
-def replay_reward_totals(purchases: DataFrame) -> DataFrame:
+def replay_reward_totals(purchases: DataFrame, by_customer_id: bool = False) -> DataFrame:
     """Every purchase with its points and its member's running total in arrival order."""
-    return with_running_total(to_earned_points(purchases))
+    return with_running_total(to_earned_points(purchases, by_customer_id))
 
 
 def running_reward_points(spark: SparkSession, data_dir: str) -> DataFrame:

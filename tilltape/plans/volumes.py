@@ -18,15 +18,15 @@ def share_volume_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbol_volumes(read_table(spark, data_dir, "trades")).drop("first_seq")
 
 
-def fold_trades(trades: DataFrame) -> DataFrame:
-    """One record per symbol: its first trade, with the shares of all its trades."""
+def fold_trades(trades: DataFrame, key: str = "symbol") -> DataFrame:
+    """One record per value of the column ``key``: its first trade, with the shares of all its trades."""
     totals = (
-        with_symbol(trades)
-        .groupBy("symbol")
+        trades.where(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(share_volume().alias("shares"), F.count("*").alias("trade_count"), F.min("seq").alias("first_seq"))
     )
     # Joining on the unique position has no skew, and spares the aggregate from sorting whole rows.
-    details = trades.drop("arrived_at", "symbol", "shares").withColumnRenamed("seq", "first_seq")
+    details = trades.drop("arrived_at", key, "shares").withColumnRenamed("seq", "first_seq")
     folded = Lookup(totals, ["first_seq"]).attach(details, "inner")
     return folded.select(*totals.columns, *details.drop("first_seq").columns)
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-_OVERRIDE_LOCK = threading.RLock()
+_OVERRIDE_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
-    """Change session settings for one block, and then put back what was there."""
+    """Change session settings for one short block, which threads take in turn, and then put them back."""
     with _OVERRIDE_LOCK:
         before = {name: spark.conf.get(name, None) for name in settings}
         try:

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltape.functions.numbers import finite_or_null
@@ -78,22 +78,29 @@ BAD_VALUE = "bad_value"
 MISSING_FIELD = "missing_field"
 OK = "ok"
 
-# Dates are written in UTC like "Mar 4, 2024, 1:02:03 PM". Some senders leave out the year's comma
-# or put a narrow no-break space before "PM", and some send ISO-8601.
+# Dates are written like "Mar 4, 2024, 1:02:03 PM", in UTC unless this setting names another zone. Some
+# senders leave out the year's comma or put a narrow no-break space before "PM", and some send ISO-8601.
+ZONE_SETTING = "spark.tilltape.wireZone"
 _WRITTEN_DATE = "MMM d, yyyy, h:mm:ss a"
-_READ_DATE = "MMM d, yyyy[,] h:mm:ss a X"
+_READ_DATE = "MMM d, yyyy[,] h:mm:ss a VV"
 _ENGLISH_DATE = r"\A[A-Z][a-z]{2} \d{1,2}, \d{4},? \d{1,2}:\d\d:\d\d[ \u202f][AP]M\z"
 _ISO_DATE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(:?\d\d)?)\z"
 _NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _WHITE_SPACE = " \t\n\r\f\v"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WHEN_MISSING = {"int": 0, "bigint": 0, "double": 0.0, "boolean": False}
+
+
+def zone_of(spark: SparkSession) -> str:
+    """The zone of the dates that do not state one."""
+    return spark.conf.get(ZONE_SETTING, "Z")
 
 
 def _read_double(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))
 
 
-def _read_whole(kind: str, text: Column) -> Column:
+def _read_whole(text: Column, kind: str) -> Column:
     number = text.try_cast("double")
     spelled_as_fraction = F.when(number == F.rint(number), number.try_cast(kind))
     return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast(kind), spelled_as_fraction))
@@ -103,22 +110,24 @@ def _read_boolean(text: Column) -> Column:
     return F.when(text.isin("true", "false"), text == "true")
 
 
-def _read_timestamp(text: Column) -> Column:
-    in_utc = F.concat(F.replace(text, F.lit("\u202f"), F.lit(" ")), F.lit(" Z"))
-    english = F.when(text.rlike(_ENGLISH_DATE), F.try_to_timestamp(in_utc, F.lit(_READ_DATE)))
+def _read_timestamp(text: Column, zone: str) -> Column:
+    zoned = F.concat(F.replace(text, F.lit("\u202f"), F.lit(" ")), F.lit(f" {zone}"))
+    english = F.when(text.rlike(_ENGLISH_DATE), F.try_to_timestamp(zoned, F.lit(_READ_DATE)))
     return english.when(text.rlike(_ISO_DATE), text.try_cast("timestamp"))
 
 
-# Each reader gives null for text that it cannot read.
-_READERS = {
-    "string": lambda text: text,
-    "int": partial(_read_whole, "int"),
-    "bigint": partial(_read_whole, "bigint"),
-    "double": _read_double,
-    "boolean": _read_boolean,
-    "timestamp": _read_timestamp,
-}
-_WHEN_MISSING = {"int": 0, "double": 0.0, "boolean": False}
+def _read(text: Column, kind: str, zone: str) -> Column:
+    """The value of that SQL type which the text spells, or null."""
+    match kind:
+        case "int" | "bigint":
+            return _read_whole(text, kind)
+        case "double":
+            return _read_double(text)
+        case "boolean":
+            return _read_boolean(text)
+        case "timestamp":
+            return _read_timestamp(text, zone)
+    return text
 
 
 def _any(conditions: Sequence[Column]) -> Column:
@@ -151,8 +160,9 @@ def decode(log: DataFrame, fields: Sequence[Field], required: Sequence[str] = ()
     flag false; a record that lacks one of the ``required`` columns is a ``missing_field``.
     """
     texts = {field.column: F.col("_texts")[field.name] for field in fields}
+    zone = zone_of(log.sparkSession)
     typed = _parse(log, fields).withColumns(
-        {field.column: _READERS[field.type](texts[field.column]) for field in fields}
+        {field.column: _read(texts[field.column], field.type, zone) for field in fields}
     )
     checked = [field.column for field in fields if field.type != "string"]
     status = (
@@ -180,10 +190,10 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") != OK).select("seq", F.col("status").alias("reason"))
 
 
-def encode(fields: Sequence[Field]) -> Column:
+def encode(fields: Sequence[Field], zone: str = "Z") -> Column:
     """The JSON object for a row. Null fields are omitted, and dates are cut to whole seconds."""
     record = F.struct(*(F.col(field.column).alias(field.name) for field in fields))
-    options = {"timestampFormat": _WRITTEN_DATE, "timeZone": "UTC", "ignoreNullFields": "true"}
+    options = {"timestampFormat": _WRITTEN_DATE, "timeZone": zone, "ignoreNullFields": "true"}
     return F.to_json(record, options)
 
 

@@ -58,7 +58,8 @@ def to_messages(records: DataFrame, key_column: str = "msg_key", value_column: s
     or else the whole record as a JSON object.
     """
     content = records.drop(key_column, *_NOT_CONTENT)
-    value = F.col(value_column) if value_column else wire.encode(wire.fields_for(content))
+    whole = wire.encode(wire.fields_for(content), wire.zone_of(records.sparkSession))
+    value = F.col(value_column) if value_column else whole
     key = F.col(key_column) if key_column in records.columns else F.lit(None)
     if (key_column, "bigint") in records.dtypes:
         key = F.unhex(F.lpad(F.hex(key), 16, "0"))

@@ -13,12 +13,14 @@ from tilltape.streaming.ingest import decode_purchases
 from tilltape.streaming.job import Flow, Order, StreamJob
 
 
-def track_rewards(job: StreamJob) -> list[StreamingQuery]:
+def track_rewards(job: StreamJob, by_customer_id: bool = False) -> list[StreamingQuery]:
     """Keep each member's reward balance, and log the running total with every purchase.
 
     Writes ``rewards``, ``purchases`` (all of them, masked), ``patterns`` and ``quarantine``, and keeps
     the table ``balances``. The balances live in a table rather than in per-key stream state so that
     one member's purchases, such as the walk-in account's, can be totalled by many tasks at once.
+
+    A member is a name, which namesakes share. With ``by_customer_id`` every id has its own balance.
     """
     balances = BalanceTable(job.spark, job.path("balances"))
 
@@ -27,7 +29,7 @@ def track_rewards(job: StreamJob) -> list[StreamingQuery]:
 
     def handle(records: DataFrame, batch: int) -> None:
         purchases = wire.accepted(records)
-        earned = to_earned_points(purchases)
+        earned = to_earned_points(purchases, by_customer_id)
         outputs = {
             "rewards": balances.continue_totals(earned, batch).withColumn("days_from_last_purchase", F.lit(0)),
             "purchases": purchases,

@@ -76,7 +76,8 @@ def quote_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publishing(job: StreamJob, fields: Sequence[wire.Field], price: str) -> Flow:
     def handle(rows: DataFrame, batch: int) -> None:
         expressible = F.col(price).isNull() | is_finite(price)
-        key, payload = F.lit(None).cast("string").alias("msg_key"), wire.encode(fields).alias("payload")
+        key = F.lit(None).cast("string").alias("msg_key")
+        payload = wire.encode(fields, wire.zone_of(job.spark)).alias("payload")
         outputs = {
             "records": rows.where(expressible).select("seq", "arrived_at", key, payload),
             "rejects": rows.where(~expressible).select("seq", F.lit("non_finite_price").alias("reason")),
