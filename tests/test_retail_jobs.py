@@ -195,6 +195,17 @@ def test_a_visit_is_settled_only_when_no_delayed_purchase_can_join_it_to_another
     assert tuples(job.log("set_aside").read()) == [(4, "too_late")]
 
 
+def test_a_clock_that_jumps_back_corrects_only_the_visit_that_it_changes(job):
+    for load in ([purchase(1, "Toys", 0), purchase(2, "Toys", 60), purchase(3, "Toys", 900)], [purchase(4, "Toys", 5)]):
+        append_file(job.source, "purchases", load)
+        shopping.track_visits(job)
+
+    settled = tuples(job.log("settled").read_numbered(), "batch", "visit_start", "purchase_count")
+    assert settled == [(0, at(0), 1), (0, at(60), 1), (1, at(0), 2)]
+    assert tuples(job.log("withdrawn").read(), "visit_start", "purchase_count") == [(at(0), 1)]
+    assert tuples(shopping.all_visits(job), "visit_start", "purchase_count") == [(at(0), 2), (at(60), 1), (at(900), 1)]
+
+
 def test_a_purchase_is_unmatched_only_when_no_partner_can_still_come(job):
     def unmatched_after(*purchases: dict) -> list[int]:
         append_file(job.source, "purchases", purchases)

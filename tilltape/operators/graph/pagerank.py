@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, toler
     """``node`` and ``score``, adding up to 1. Edges are followed in proportion to their ``weight``.
 
     Random jumps, and nodes without an outgoing edge, lead evenly to all nodes. Iteration stops when
-    the scores, all together, are within ``tolerance`` of the limit that their moves are shrinking toward.
+    the scores, all together, are certain to lie within ``tolerance`` of their limit.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
@@ -32,14 +34,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, toler
 
     node_count = nodes.count()
     scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
-    last_move = 0.0
-    while node_count:
+    # Each stride leaves at most this share of the error, so a move bounds all the moves still to come.
+    share_left = damping**_STEPS_PER_STRIDE
+    error = math.inf if node_count else 0.0
+    while error > tolerance:
         scores = _stride(scores, links, hubs)
         move = scores.agg(F.sum(F.abs(F.col("score") - F.col("old_score")))).first()[0]
-        # Moves that go on shrinking at this rate add up to move**2 / (last_move - move).
-        if move <= tolerance or move**2 <= tolerance * (last_move - move):
-            break
-        last_move = move
+        error = move * share_left / (1 - share_left)
     return scores.drop("old_score")
 
 

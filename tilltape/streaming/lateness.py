@@ -12,7 +12,7 @@ from tilltape.functions.times import LATENESS, micros, micros_between
 from tilltape.operators.changelog import with_keys_of
 from tilltape.sources.stores import SnapshotTable
 from tilltape.streaming.job import StreamJob
-from tilltape.workspace import cached
+from tilltape.workspace import cached, materialize
 
 
 def timing_fault(time: str, tolerance: timedelta = LATENESS) -> Column:
@@ -45,9 +45,9 @@ class Settlement:
     ``tolerance`` of a rising arrival clock, so none comes more than twice that behind the newest.
     Results out of such a record's reach move from the table ``pending`` to the log ``settled``.
 
-    The arrival clock is not guaranteed to rise. If it jumps back, the results within reach of the
-    stragglers are withdrawn through the log ``reopened`` and settled again, so ``results`` is exact
-    in every case.
+    The arrival clock is not guaranteed to rise. If it jumps back, the settled results within reach of
+    the stragglers are worked out again. Those that change go to the log ``withdrawn`` and are settled
+    anew, so ``results`` is exact in every case.
     """
 
     def __init__(
@@ -66,35 +66,37 @@ class Settlement:
         self.held_for = micros(2 * tolerance + reach)
         self.pending = SnapshotTable(job.spark, job.path("pending"), schema)
         self.settled = job.log("settled")
-        self.reopened = job.log("reopened")
+        self.withdrawn = job.log("withdrawn")
 
     def advance(self, arrived: DataFrame, batch: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Take in new records, shaped like results. ``merge`` combines records and results alike."""
         pending = self.pending.read(before=batch)
         oldest, newest = arrived.agg(F.min(self.start), F.max(self.end)).first()
-        pool = arrived.unionByName(pending)
+        pool, revisited = arrived.unionByName(pending), None
         if self.pending.batches(before=batch) and (known := pending.agg(F.max(self.end)).first()[0]) is not None:
             newest = known if newest is None else max(known, newest)
             if oldest is not None and oldest - self.reach < known - self.held_for:
-                pool = pool.unionByName(self._reopen(arrived, oldest - self.reach, batch))
+                within_reach = self._standing(batch).where(self.end >= oldest - self.reach)
+                revisited = materialize(with_keys_of(within_reach, arrived, self.keys))
+                pool = pool.unionByName(revisited)
         is_open = self.end >= (newest or 0) - self.held_for
         with cached(merge(pool).select(pending.columns)) as merged:
             self.job.together(
-                lambda: self.settled.append(merged.where(~is_open), batch),
+                lambda: self._settle(merged.where(~is_open), revisited, batch),
                 lambda: self.pending.replace(merged.where(is_open), batch),
             )
 
     def results(self) -> DataFrame:
         """All results as if the stream ended now: the settled ones and those still pending."""
-        return self._standing(self.pending.next_batch()).drop("settled_in").unionByName(self.pending.read())
+        return self._standing(self.pending.next_batch()).unionByName(self.pending.read())
 
-    def _reopen(self, arrived: DataFrame, since: int, batch: int) -> DataFrame:
-        affected = with_keys_of(self._standing(batch).where(self.end >= since), arrived, self.keys)
-        self.reopened.append(affected, batch)
-        return self.reopened.read_batch(batch).drop("settled_in")
+    def _settle(self, closed: DataFrame, revisited: DataFrame | None, batch: int) -> None:
+        if revisited is not None:
+            self.withdrawn.append(revisited.exceptAll(closed), batch)
+            closed = closed.exceptAll(revisited)
+        self.settled.append(closed, batch)
 
     def _standing(self, before: int) -> DataFrame:
-        """The settled results that have not been withdrawn, with the batch they were ``settled_in``."""
-        settled = self.settled.read_numbered().where(F.col("batch") < before)
-        settled = settled.withColumnRenamed("batch", "settled_in")
-        return settled.exceptAll(self.reopened.read(before)) if self.reopened.batches(before) else settled
+        """The results that were settled before a batch and have not been withdrawn."""
+        settled = self.settled.read(before)
+        return settled.exceptAll(self.withdrawn.read(before)) if self.withdrawn.batches(before) else settled

@@ -170,7 +170,8 @@ def find_unmatched(
     """Report coffee and electronics purchases that found no partner, as missed cross-sell chances.
 
     A purchase waits in ``pending`` while a partner can still come. It then moves to ``settled`` and,
-    if none came, is appended to ``unmatched``.
+    if none came, is appended to ``unmatched``. Should the arrival clock jump back and bring a partner
+    after all, the purchase is listed in ``withdrawn``.
     """
     settlement = partner_settlement(job, window, tolerance)
 
