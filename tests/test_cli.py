@@ -6,10 +6,11 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from tests.support import tuples
+from tests.support import append_file, tuples
 from tilltape import cli
 from tilltape.catalog import BATCH_JOBS, STREAM_JOBS
 from tilltape.sources.tables import table_path
+from tilltape.streaming.ticker import show_ticker
 
 LOCATIONS = ["--source", "in", "--output", "out", "--checkpoint", "state"]
 
@@ -49,3 +50,16 @@ def test_a_batch_job_reads_what_a_stream_job_wrote(spark, parse, small_data, tmp
     cli.run(spark, parse([*ranking, "--size", "2"]))
 
     assert set(tuples(spark.read.parquet(f"{tmp_path}/boards"), "place")) == {(1,), (2,)}
+
+
+def test_a_jobs_table_can_be_exported(spark, parse, job, tmp_path):
+    for load in ([(1, "A", '{"price":1}'), (2, "B", '{"price":2}')], [(3, "A", '{"price":3}'), (4, "B", None)]):
+        quotes = [{"feed": "table", "seq": seq, "msg_key": key, "payload": payload} for seq, key, payload in load]
+        append_file(job.source, "tick_log", quotes)
+        show_ticker(job)
+
+    cli.run(spark, parse(["export-table", "--table", job.path("prices"), "--output", f"{tmp_path}/now"]))
+
+    assert tuples(spark.read.parquet(f"{tmp_path}/now"), "msg_key", "price") == [("A", 3.0)]
+    with pytest.raises(FileNotFoundError, match="no table is kept by key"):
+        cli.run(spark, parse(["export-table", "--table", job.path("ticks")]))

@@ -26,6 +26,7 @@ from tilltape.plans import (
     trading,
     volumes,
 )
+from tilltape.sources import stores
 from tilltape.streaming import (
     cross_sell,
     dedup,
@@ -79,8 +80,9 @@ STREAM_JOBS = (
     kafka.export_log,
 )
 
-# Each takes DataFrames, named after their tables, and returns one.
+# Each takes the session or DataFrames, named after their tables, and returns a DataFrame.
 BATCH_JOBS = (
+    stores.export_table,
     purchases.mask_cards,
     purchases.to_patterns,
     purchases.to_rewards,

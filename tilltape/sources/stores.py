@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tilltape.sources.tables import no_rows
 from tilltape.workspace import cached
 
 _PREFIX = "batch="
+_DESCRIPTION = "_table.json"
 
 
 class BatchFolder:
@@ -199,7 +201,7 @@ class KeyedTable(BatchFolder):
         folded = [number for number in earlier if number > batch - self._span(batch)]
         if folded:
             rows = latest_per_key(rows.unionByName(self._load(folded)), self.keys, self.newest_by)
-        self.commit(batch, rows.write.parquet)
+        self.commit(batch, partial(self._write, rows))
         if folded:
             self.discard_own_except([*earlier, *self._unfolded(None)])
 
@@ -225,6 +227,11 @@ class KeyedTable(BatchFolder):
             raise ValueError(f"{self.path} expects load {due}, not {load}")
         return load == due
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+        description = {"schema": " ".join(self.schema.split()), "keys": self.keys, "newest_by": self.newest_by}
+        Location(self.spark, f"{folder}/{_DESCRIPTION}").write_json(description)
+
     def _span(self, batch: int) -> int:
         """How many batch numbers, ending with its own, a batch stands for."""
         span = 1
@@ -245,3 +252,12 @@ class KeyedTable(BatchFolder):
         if not batches:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self.folder, batches))
+
+
+def export_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of any table that a job keeps by key, such as ``balances`` or ``prices``."""
+    newest = BatchFolder(spark, table).newest_folder()
+    if newest is None or not (description := Location(spark, f"{newest}/{_DESCRIPTION}")).exists():
+        raise FileNotFoundError(f"no table is kept by key at {table}")
+    stored = KeyedTable(spark, table, **description.read_json())
+    return stored.read_live() if "deleted" in stored.read().columns else stored.read()
