@@ -1,14 +1,20 @@
-"""The shapes of records on their way from and to Kafka. No broker is involved."""
+"""Records on their way from and to Kafka. No broker is involved."""
 
 from __future__ import annotations
 
 import json
+import uuid
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
 from tests.support import NOON, frame, records, tuples
 from tilltape.operators.purchases import keyed_by_time, to_rewards
-from tilltape.streaming.kafka import in_sending_order, to_log_records, to_messages
+from tilltape.streaming.job import StreamJob
+from tilltape.streaming.kafka import export_log, import_topic, in_sending_order, to_log_records, to_messages
+from tilltape.streaming.relay import relay_uppercase
 
 MESSAGE = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
@@ -50,3 +56,60 @@ def test_one_task_sends_a_key_and_sends_it_in_order(spark):
 
     assert [row["value"] for row in sent if row["key"] == b"a"] == [b"2", b"4", b"6", b"8"]
     assert len({(row["key"], row["task"]) for row in sent}) == 2
+
+
+@pytest.fixture
+def broker(spark, monkeypatch, tmp_path) -> Path:
+    """Replaces the connector. Every topic holds two messages, and sent ones become files in this folder."""
+
+    class Reader(SimpleDataSourceStreamReader):
+        def __init__(self, topic: str):
+            texts = [f"first of {topic}", "größer"]
+            self.messages = [(b"desk", text.encode(), 0, offset, NOON) for offset, text in enumerate(texts)]
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            return iter(self.messages[start["offset"] :]), {"offset": len(self.messages)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(self.messages[start["offset"] : end["offset"]])
+
+    class Writer(DataSourceWriter):
+        def __init__(self, folder: str, topic: str):
+            self.prefix = f"{folder}/{topic}"
+
+        def write(self, messages):
+            lines = [f"{message.key.decode()}={message.value.decode()}\n" for message in messages]
+            Path(f"{self.prefix}-{uuid.uuid4().hex}").write_text("".join(lines), encoding="utf-8")
+            return WriterCommitMessage()
+
+    class StandIn(DataSource):
+        def schema(self):
+            return MESSAGE
+
+        def simpleStreamReader(self, schema):
+            return Reader(self.options["subscribe"])
+
+        def writer(self, schema, overwrite):
+            return Writer(self.options["kafka.bootstrap.servers"], self.options["topic"])
+
+    spark.dataSource.register(StandIn)
+    monkeypatch.setattr("tilltape.streaming.kafka.CONNECTOR", StandIn.name())
+    return tmp_path
+
+
+def test_a_job_runs_from_topic_to_topic_between_the_two_bridges(spark, broker):
+    def stage(name: str, source: str) -> StreamJob:
+        return StreamJob(spark, source, f"{broker}/{name}/output", f"{broker}/{name}/checkpoint")
+
+    importer = stage("import", "quiet")
+    relay = stage("relay", importer.path("records"))
+    for _ in range(2):
+        import_topic(importer, str(broker), value_column="body")
+        relay_uppercase(relay)
+        export_log(stage("export", relay.path("messages")), str(broker), "loud", value_column="body")
+
+    sent = "".join(path.read_text(encoding="utf-8") for path in broker.glob("loud-*"))
+    assert sent == "desk=FIRST OF QUIET\ndesk=GRÖSSER\n"

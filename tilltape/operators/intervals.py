@@ -102,8 +102,8 @@ def stream_interval_join(
 ) -> DataFrame:
     """The inner ``interval_join`` of two streams, in Spark's own watermarked join state.
 
-    A row that is ``lateness`` or more behind the newest one may miss its partners. Join state cannot
-    be re-cut while a query runs, so every cell is spread over a fixed number of ``salts``.
+    A row that is ``lateness`` or more behind the newest one, or dated before 1970, may miss its partners.
+    Join state cannot be re-cut while a query runs, so every cell is spread over a fixed number of ``salts``.
     """
     left_prefix, right_prefix = prefixes
     left_time, right_time = left_prefix + near.time, right_prefix + near.time

@@ -14,6 +14,8 @@ from tilltape.sources import wire
 from tilltape.sources.stores import Log
 from tilltape.streaming.job import EARLIEST, Flow, StreamJob
 
+CONNECTOR = "kafka"
+
 # The positions that each micro-batch may use.
 _POSITIONS_PER_BATCH = 2**38
 
@@ -47,7 +49,7 @@ def import_topic(
     def handle(messages: DataFrame, batch: int) -> None:
         job.append(batch, {"records": to_log_records(messages, batch, value_column, feed)})
 
-    stream = job.spark.readStream.format("kafka").options(**options).load()
+    stream = job.spark.readStream.format(CONNECTOR).options(**options).load()
     return job.run_on(stream, Flow("import", lambda messages: messages, handle))
 
 
@@ -80,8 +82,8 @@ def export_log(
     """Send the output log that the job names as its source to a topic, at least once."""
 
     def handle(records: DataFrame, batch: int) -> None:
-        writer = in_sending_order(to_messages(records, key_column, value_column)).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        writer = in_sending_order(to_messages(records, key_column, value_column)).write.format(CONNECTOR)
+        writer.option("kafka.bootstrap.servers", servers).option("topic", topic).mode("append").save()
 
     stream = job.open(Log(job.spark, job.source).read_numbered().schema.toDDL())
     return job.run_on(stream, Flow("export", lambda records: records, handle, shared=False))

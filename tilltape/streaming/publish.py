@@ -21,7 +21,7 @@ def publish_purchases(job: StreamJob) -> list[StreamingQuery]:
 
     Writes ``records``, and ``rejects`` for the rows whose price JSON cannot express.
     """
-    return job.run("purchases", _publishing(job, wire.PURCHASE, "price"))
+    return job.run("purchases", *_publishing(job, wire.PURCHASE, "price"))
 
 
 def publish_trades(job: StreamJob) -> list[StreamingQuery]:
@@ -29,7 +29,7 @@ def publish_trades(job: StreamJob) -> list[StreamingQuery]:
 
     Writes ``records``, and ``rejects`` for the rows whose price JSON cannot express.
     """
-    return job.run("trades", _publishing(job, wire.TRADE, "share_price"))
+    return job.run("trades", *_publishing(job, wire.TRADE, "share_price"))
 
 
 def publish_quotes(job: StreamJob) -> list[StreamingQuery]:
@@ -73,19 +73,16 @@ def quote_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_feed.unionByName(stream_feed).select("feed", "seq", "msg_key", price, "payload")
 
 
-def _publishing(job: StreamJob, fields: Sequence[wire.Field], price: str) -> Flow:
-    def handle(rows: DataFrame, batch: int) -> None:
-        expressible = F.col(price).isNull() | is_finite(price)
-        key = F.lit(None).cast("string").alias("msg_key")
-        payload = wire.encode(fields, wire.zone_of(job.spark)).alias("payload")
-        outputs = {
-            "records": rows.where(expressible).select("seq", "arrived_at", key, payload),
-            "rejects": rows.where(~expressible).select("seq", F.lit("non_finite_price").alias("reason")),
-        }
-        job.append(batch, outputs)
-
-    # Reading the typed rows a second time is cheaper than caching them.
-    return Flow("publish", lambda rows: rows, handle, shared=False)
+def _publishing(job: StreamJob, fields: Sequence[wire.Field], price: str) -> list[Flow]:
+    """A flow for each output, so that looking for rejects reads only positions and prices."""
+    expressible = F.col(price).isNull() | is_finite(price)
+    key = F.lit(None).cast("string").alias("msg_key")
+    payload = wire.encode(fields, wire.zone_of(job.spark)).alias("payload")
+    reason = F.lit("non_finite_price").alias("reason")
+    return [
+        job.copying("records", lambda rows: rows.where(expressible).select("seq", "arrived_at", key, payload)),
+        job.copying("rejects", lambda rows: rows.where(~expressible).select("seq", reason)),
+    ]
 
 
 def _inspected(records: DataFrame, date_field: str) -> DataFrame:
