@@ -30,11 +30,11 @@ _SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}
 _LOWER_CASE = {"type": "Lowercase"}
 _SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
-# Below this code point all Unicode versions agree and nothing composes, so a plain pattern can split many chunks at
-# once. Other chunks go through the tokenizer's own normaliser and splitter.
-_LATIN_END = 0x250
+# Below this code point all Unicode versions agree, nothing composes and no letter has its lower case beyond it, so a
+# plain pattern can split many chunks at once. Other chunks go through the tokenizer's own normaliser and splitter.
+_LATIN_END = 0x180
 _LATIN_SPACES = "\t\n\x0b\x0c\r \x85\xa0"
-_CHUNK_END = "￿"
+_CHUNK_END = "\uffff"
 
 # No UTF-8 text has this byte, so it sets special tokens apart from pre-tokens.
 _SPECIAL = b"\xff"
@@ -68,7 +68,7 @@ class Splitter:
 
     def split(self, texts: pa.Array) -> PreTokens:
         in_texts, chunks = _chunks(texts)
-        is_other = np.asarray(pc.match_substring_regex(chunks, rf"[^\x00-\x{{{_LATIN_END - 1:x}}}]|{self._any_special}"))
+        is_other = np.asarray(pc.match_substring_regex(chunks, rf"[^\x00-{chr(_LATIN_END - 1)}]|{self._any_special}"))
         latin_words, latin_counts = self._split_latin(chunks.filter(~is_other))
         others = [self._split_one(chunk) for chunk in chunks.filter(is_other).to_pylist()]
 
