@@ -34,7 +34,7 @@ def is_blank(data: np.ndarray) -> np.ndarray:
 
 def letters_only(texts: pa.Array) -> Ragged:
     """The bytes of each text in lower case, with spaces for all but letters and marks, and one at either end."""
-    cleaned = pc.replace_substring_regex(texts.cast(pa.string()), r"[^\x00-\x7f\pL\pM]+", " ")
+    cleaned = pc.replace_substring_regex(texts.cast(pa.string()).fill_null(""), r"[^\x00-\x7f\pL\pM]+", " ")
     text = Ragged.of_texts(pc.binary_join_element_wise("", pc.utf8_lower(cleaned), "", " "))
     return text.holding(_KEEP_LETTERS.take(text.values))
 
