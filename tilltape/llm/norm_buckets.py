@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltape.llm.frames import shuffled_anew, stored
-from tilltape.llm.tasks import slices
-from tilltape.llm.vectors import BLOCK_ROWS, SHARD_ROWS, Leaders, pieces_for, search_tiles, usable_vectors
+from tilltape.llm.frames import stored
+from tilltape.llm.tasks import share, slices
+from tilltape.llm.vectors import BLOCK_ROWS, SHARD_ROWS, Leaders, each_below, pieces_for, search_tiles, usable_vectors
 
 # Products of shorter vectors than this fit a long.
 MAX_LENGTH = 3e9
@@ -64,17 +64,12 @@ def top_products(
     )
     blocks = pieces_for(queries.count(), block_rows)
     asking = stored(_with_floors(queries, items, k).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))))
+    sharded, bands = _shard_by_length(items, shard_rows)
 
-    # Lengths of integer vectors are 0, or from 1 to MAX_LENGTH, so there are at most 33 bands to pass around.
-    banded = items.withColumn("band", F.coalesce(F.floor(F.log(_SHARD_SPREAD, "length")), F.lit(-1)))
-    bands = banded.groupBy("band").agg(F.ceil(F.count("*") / shard_rows).alias("parts"), F.max("length").alias("longest"))
-    known = F.array(*(F.struct(*map(F.lit, band)) for band in bands.collect())).cast(f"array<{bands.schema.simpleString()}>")
-    parts = F.filter(known, lambda band: band["band"] == F.col("band"))[0]["parts"]
-    sharded = banded.withColumn("shard", F.struct("band", F.pmod(F.xxhash64("id"), parts).alias("part")))
-
-    reaching = asking.select("*", F.inline(known)).where(F.col("length") * F.col("longest") >= F.col("floor"))
-    visits = reaching.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    visited = reaching.groupBy("band").agg(F.collect_set("block").alias("blocks"))
+    # A query is sent only to the bands that can beat its floor, and a band that no query visits is not read.
+    reaching = asking.select("*", F.inline(bands)).where(F.col("length") * F.col("longest") >= F.col("floor"))
+    visits = reaching.withColumn("part", each_below(F.col("parts")))
+    visited = sharded.where(F.col("shard.band").isin(reaching.agg(F.collect_set("band")).first()[0]))
 
     def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
         leaders = Leaders(tile_queries, tile_items.sort_by([("length", "descending")]), k)
@@ -82,18 +77,27 @@ def top_products(
         scan_buckets(leaders)
         return leaders.to_table()
 
-    return search_tiles(
-        visits.select(F.struct("band", "part").alias("shard"), *asking.columns),
-        sharded.join(shuffled_anew(visited), "band").select("shard", F.explode("blocks").alias("block"), *items.columns),
-        search,
-        k,
-        "long",
-    )
+    asking = visits.select(F.struct("band", "part").alias("shard"), *asking.columns)
+    return search_tiles(asking, visited.withColumn("block", each_below(blocks)), search, k, "long")
+
+
+def _shard_by_length(items: DataFrame, shard_rows: int) -> tuple[DataFrame, Column]:
+    """Give each item a ``shard``: its ``band`` of lengths and a ``part`` of that. Also returns the array of all bands.
+
+    Lengths of integer vectors are 0, or from 1 to ``MAX_LENGTH``, so there are at most 33 bands.
+    """
+    banded = items.withColumn("band", F.coalesce(F.floor(F.log(_SHARD_SPREAD, "length")), F.lit(-1)))
+    measured = banded.groupBy("band").agg(F.ceil(F.count("*") / shard_rows), F.max("length")).collect()
+    listed = F.array(*(F.struct(*map(F.lit, band)) for band in measured))
+    bands = listed.cast("array<struct<band: long, parts: long, longest: double>>")
+    parts = F.filter(bands, lambda band: band["band"] == F.col("band"))[0]["parts"]
+    shard = F.struct("band", F.pmod(F.xxhash64("id"), parts).alias("part"))
+    return banded.select(*items.columns, shard.alias("shard")), bands
 
 
 def _with_floors(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Add ``floor``: a score that each query's best ``k`` are known to reach, from the longest items alone."""
-    longest = items.sparkSession.sparkContext.broadcast(items.orderBy(F.desc("length"), "id").limit(_FIRST_ROWS).toArrow())
+    longest = share(items.sparkSession, items.orderBy(F.desc("length"), "id").limit(_FIRST_ROWS).toArrow())
 
     def add_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["vector"])):
@@ -118,7 +122,8 @@ def scan_buckets(leaders: Leaders) -> None:
         least_length = np.divide(floor, query_lengths, out=np.zeros(len(active)), where=floor > 0)
         long_enough = np.searchsorted(-lengths, -least_length, "right")
         max_angle = np.where(floor > 0, _angles(least_length, lengths[0]), np.pi) + _ANGLE_SLACK
-        by_angle, first, near_enough = _coordinate_ranges(bucket, lengths, focus[active], focus_angles[active], max_angle)
+        feasible = focus_angles[active] - max_angle, focus_angles[active] + max_angle
+        by_angle, first, near_enough = _coordinate_ranges(bucket, lengths, focus[active], *feasible)
 
         by_length = near_enough * _SCATTER_COST >= long_enough
         rows, head = active[by_length], long_enough[by_length].max(initial=0)
@@ -134,9 +139,9 @@ def scan_buckets(leaders: Leaders) -> None:
 
 
 def _coordinate_ranges(
-    bucket: np.ndarray, lengths: np.ndarray, focus: np.ndarray, focus_angles: np.ndarray, max_angle: np.ndarray
+    bucket: np.ndarray, lengths: np.ndarray, focus: np.ndarray, least: np.ndarray, greatest: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bucket's order along each focus coordinate, and where in it each query's candidates start and how many they are.
+    """The bucket's order along each focus coordinate, and the start and number of each query's candidates in it.
 
     A vector within some angle of the query differs from it by no more than that in its angle to any axis.
     """
@@ -145,8 +150,8 @@ def _coordinate_ranges(
     for axis in np.unique(focus):
         angles, asking = _angles(bucket[:, axis], lengths), focus == axis
         by_angle[axis] = np.argsort(angles)
-        first[asking] = np.searchsorted(angles, (focus_angles - max_angle)[asking], "left", by_angle[axis])
-        end[asking] = np.searchsorted(angles, (focus_angles + max_angle)[asking], "right", by_angle[axis])
+        first[asking] = np.searchsorted(angles, least[asking], "left", by_angle[axis])
+        end[asking] = np.searchsorted(angles, greatest[asking], "right", by_angle[axis])
     return by_angle, first, end - first
 
 

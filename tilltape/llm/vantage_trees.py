@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltape.llm.frames import stored
-from tilltape.llm.vectors import BLOCK_ROWS, SHARD_ROWS, Leaders, pieces_for, search_tiles, to_matrices, usable_vectors
+from tilltape.llm.vectors import (
+    BLOCK_ROWS,
+    SHARD_ROWS,
+    Leaders,
+    each_below,
+    pieces_for,
+    search_tiles,
+    to_matrices,
+    usable_vectors,
+)
 
 LEAF_ROWS = 64
 
@@ -66,11 +75,11 @@ def search_forest(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` largest inner products found for each query.
 
-    A branch is skipped if ``relaxation`` times the least distance it could hold exceeds the k-th best so far. With 1 the
-    search is exact; more trades ``recall`` for time. Scores are always the products of the original vectors, in double
-    precision. The item with the query's own id is no candidate, ties go to the smaller id, and a query with fewer
-    candidates gets them all. Queries are left out by the rules for items, and a shorter vector is padded with zeros.
-    An empty table on either side gives no rows.
+    A branch is skipped if ``relaxation`` times the least distance it could hold exceeds the k-th best so far. With 1
+    the search is exact; more trades ``recall`` for time. Scores are always the products of the original vectors, in
+    double precision. The item with the query's own id is no candidate, ties go to the smaller id, and a query with
+    fewer candidates gets them all. Queries are left out by the rules for items, and a shorter vector is padded with
+    zeros. An empty table on either side gives no rows.
     """
     if relaxation < 1:
         raise ValueError("the relaxation must be 1 or more")
@@ -84,15 +93,8 @@ def search_forest(
 
     asking = _usable(queries, id_column, vector)
     blocks, last_shard = pieces_for(asking.count(), block_rows), forest.agg(F.max("shard")).first()[0] or 0
-    zero = F.lit(0).cast("long")
-    visits = asking.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    return search_tiles(
-        visits.withColumn("shard", F.explode(F.sequence(zero, F.lit(last_shard)))),
-        forest.withColumn("block", F.explode(F.sequence(zero, F.lit(blocks - 1)))),
-        search,
-        k,
-        "double",
-    )
+    visits = asking.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)), "shard": each_below(last_shard + 1)})
+    return search_tiles(visits, forest.withColumn("block", each_below(blocks)), search, k, "double")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -134,7 +136,7 @@ def _arrange(points: np.ndarray, leaf_rows: int) -> tuple[np.ndarray, np.ndarray
 
 
 def walk_tree(leaders: Leaders, radii: np.ndarray, relaxation: float) -> None:
-    """Take all queries through the tree together: first each to its own leaf, then into the branches it cannot rule out."""
+    """Take all queries through the tree together: each to its own leaf first, then wherever else it has to look."""
     queries, items = leaders.queries, leaders.items
     scale = leaders.query_lengths * leaders.item_lengths.max()
     # For each query at a node: is it on the way to its own leaf, and how near can anything below the node be?

@@ -38,6 +38,11 @@ def pieces_for(rows: int, piece_rows: int) -> int:
     return max(1, -(-rows // piece_rows))
 
 
+def each_below(count: Column | int) -> Column:
+    """Repeats a row for every number from 0 to ``count`` - 1."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count) - 1))
+
+
 def search_tiles(
     queries: DataFrame, items: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], k: int, score_type: str
 ) -> DataFrame:
