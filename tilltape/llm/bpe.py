@@ -32,7 +32,8 @@ class Encoder:
         nodes, edges = np.zeros(len(tokens), np.int64), []
         for depth in range(spellings.lengths.max()):
             longer = spellings.lengths[tokens] > depth
-            taken, new = pd.factorize(nodes[longer] * _SYMBOLS + spellings.values[spellings.starts[tokens[longer]] + depth])
+            symbols = spellings.values[spellings.starts[tokens[longer]] + depth]
+            taken, new = pd.factorize(nodes[longer] * _SYMBOLS + symbols)
             nodes[longer] = 1 + sum(map(len, edges)) + taken
             edges.append(new)
         self._edges = pd.Index(np.concatenate(edges))
@@ -109,7 +110,8 @@ class Decoder:
         pieces = known.holding(self._pieces.take(known.values.astype(np.int32))).to_lists()
         if not self._gives_bytes:
             return pc.binary_join(pieces, b" ").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(pieces, b"").to_pylist()], pa.string())
+        texts = pc.binary_join(pieces, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 class BpeCodec:

@@ -88,7 +88,7 @@ def fit_machine(examples: pa.Table) -> np.ndarray:
 
 
 class LanguageModel:
-    """The ``families`` as groups of languages, and the weights of a machine for each two groups or languages that meet."""
+    """The ``families`` as groups of languages, and a machine's weights for each two contenders that meet."""
 
     def __init__(self, families: Sequence[Contender], machines: Mapping[tuple[Contender, Contender], np.ndarray]):
         self.families, self.machines = families, machines
@@ -105,7 +105,7 @@ class LanguageModel:
                 languages[rows], scores[rows] = np.array(members, object)[winner], family_score[rows] * score
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    def _contest(self, contenders: Sequence[Contender], features: Ragged, values: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    def _contest(self, contenders: Sequence[Contender], features: Ragged, values: Ragged) -> tuple[np.ndarray, ...]:
         """For each text, the contender that does best in its worst duel, and its chance against all the others."""
         margins = np.full((len(contenders), len(contenders), len(features)), np.inf)
         for one, other in combinations(range(len(contenders)), 2):
@@ -165,6 +165,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     empty. The two columns replace any of the same names; others are kept.
     """
     shared, guess = share(documents.sparkSession, model), unused_name(documents, "guess")
-    predicted = sliced_udf(lambda texts: shared.value.predict(texts), text, "lang_pred string, score double", _SLICE_BYTES)
+    fields = "lang_pred string, score double"
+    predicted = sliced_udf(lambda texts: shared.value.predict(texts), text, fields, _SLICE_BYTES)
     guessed = documents.withColumn(guess, predicted)
     return guessed.withColumns({name: F.col(guess)[name] for name in ("lang_pred", "score")}).drop(guess)

@@ -21,8 +21,8 @@ def is_held_out(doc_id: Column) -> Column:
 def balanced_sample(labelled: DataFrame, rows_per_label: int, max_labels: int) -> tuple[DataFrame, dict]:
     """At most ``rows_per_label`` rows, chosen by hash, for each of the most frequent values of ``label``.
 
-    Also returns how many rows these labels have in all. Each row gets its ``lot`` and, by that, its ``place`` within its
-    label. Rows are thinned before the shuffle, so a label with most of the corpus costs no more than any other.
+    Also returns how many rows these labels have in all. Each row gets its ``lot`` and, by that, its ``place`` within
+    its label. Rows are thinned before the shuffle, so a label with most of the corpus costs no more than any other.
     """
     counts = labelled.dropna(subset=["label"]).groupBy("label").count()
     totals = dict(counts.orderBy(F.desc("count"), "label").take(max_labels))

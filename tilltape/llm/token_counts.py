@@ -39,9 +39,9 @@ class TokenCounter:
 def count_tokens(documents: DataFrame, tokenizer: dict, limit: int = CONTEXT_TOKENS, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` in UTF-8, ``n_tokens``, and whether that is ``over_limit``. Nothing is shuffled.
 
-    Counts are those of the ``tokenizers`` library, with no token added and no text cut, however long. A null text counts
-    as empty, and a count equal to the limit is not over it. Each row is counted, repeated or not, and an empty table
-    stays empty. The three columns replace any of the same names; others are kept.
+    Counts are those of the ``tokenizers`` library, with no token added and no text cut, however long. A null text
+    counts as empty, and a count equal to the limit is not over it. Each row is counted, repeated or not, and an empty
+    table stays empty. The three columns replace any of the same names; others are kept.
     """
     counter = share(documents.sparkSession, TokenCounter(tokenizer))
     sizes = {

@@ -113,9 +113,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    The sample holds at most ``sample_rows`` whole texts of either class, and the model at most ``max_features`` weights.
-    Tasks learn from shards of the sample, and their states are averaged after each epoch. A null text counts as empty. An
-    id counts once, and as toxic if any of its labels says so. With no toxic example, every text is judged clean.
+    The sample holds at most ``sample_rows`` whole texts of either class, and the model at most ``max_features``
+    weights. Tasks learn from shards of the sample, and their states are averaged after each epoch. A null text counts
+    as empty. An id counts once, and as toxic if any of its labels says so. With no toxic example, every text is
+    judged clean.
     """
     spark = documents.sparkSession
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
@@ -175,8 +176,9 @@ def _next_state(examples: DataFrame, learner: Ftrl, state: np.ndarray, values: n
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
     """Add a ``score`` from 0 to 1, made from the whole text alone, and ``predicted``: 1 from the threshold on, else 0.
 
-    A null or empty text gets the score of a text without any telling feature. Each row is scored, repeated or not, and an
-    empty table stays empty. The two columns replace any of the same names; others are kept. Nothing is shuffled.
+    A null or empty text gets the score of a text without any telling feature. Each row is scored, repeated or not,
+    and an empty table stays empty. The two columns replace any of the same names; others are kept. Nothing is
+    shuffled.
     """
     shared = share(documents.sparkSession, model)
     scored = documents.withColumn("score", sliced_udf(lambda some: shared.value.score(some), text, "double", _SLICE_BYTES))

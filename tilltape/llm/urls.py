@@ -47,12 +47,12 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = ALLOW) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` (its host and path as one text) and the ``verdict`` to each page.
 
-    ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains, if the page's path starts
-    with the rule's. The longest rule decides; ties go to the longer host and then to ``block``. Where none fits,
-    ``rule`` is null and the verdict is ``default``, as for a URL that is null or has no ``://``. A rule without a host or
-    verdict fits nothing, and one without a path fits every path. Repeated pages are each judged, repeated rules count
-    once, and either table may be empty. The four columns replace any of the same names; others are kept, and pass
-    through one shuffle.
+    ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains, if the page's path
+    starts with the rule's. The longest rule decides; ties go to the longer host and then to ``block``. Where none
+    fits, ``rule`` is null and the verdict is ``default``, as for a URL that is null or has no ``://``. A rule without
+    a host or verdict fits nothing, and one without a path fits every path. Repeated pages are each judged, repeated
+    rules count once, and either table may be empty. The four columns replace any of the same names; others are kept,
+    and pass through one shuffle.
     """
     host, path = host_and_path(url)
     address, decision = unused_name(pages, "address"), unused_name(pages, "decision")
@@ -77,8 +77,8 @@ def _decide(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     rule_hosts = rules.select(_key(_reversed(F.col("host"))), F.col("host").alias("rule")).distinct()
     under_hosts = _sweep(addresses.select(_key(_reversed(host), path), "address"), rule_hosts)
 
-    text = F.concat("host", "path")
-    strength = F.length(text).alias("length"), F.length("host").alias("depth"), (F.col("verdict") == BLOCK).alias("veto")
+    text, blocks = F.concat("host", "path"), F.col("verdict") == BLOCK
+    strength = F.length(text).alias("length"), F.length("host").alias("depth"), blocks.alias("blocks")
     rule = F.max(F.struct(*strength, text.alias("rule"), "verdict")).alias("rule")
     rule_paths = rules.groupBy(_key(F.col("host"), F.col("path"))).agg(rule)
     under_paths = _sweep(under_hosts.select(_key(F.col("rule"), path, host), "address"), rule_paths)
