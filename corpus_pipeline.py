@@ -1,7 +1,7 @@
 """From raw documents to token ids: drop toxic and unreadable texts and near duplicates, mix the sources, encode.
 
-Each stage takes the documents that the one before it kept. Its result is written to the shared folder and read again, so
-a lost executor never costs more than part of one stage.
+Each stage takes the documents that the one before it kept. Its result is written to the shared folder and read again,
+so a lost executor never costs more than part of one stage.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document goes, stays, is cut at a block's edge, or comes up to three times."""
+    """Bring the sources to their weights: a document comes up to three times, and may be cut at a block's edge."""
     return Mix(docs, source_weight()).documents().withColumn("n_chars", F.length("text").cast("long"))
 
 
