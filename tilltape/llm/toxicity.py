@@ -181,5 +181,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     shuffled.
     """
     shared = share(documents.sparkSession, model)
-    scored = documents.withColumn("score", sliced_udf(lambda some: shared.value.score(some), text, "double", _SLICE_BYTES))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    score = sliced_udf(lambda texts: shared.value.score(texts), text, "double", _SLICE_BYTES)
+    return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
