@@ -7,6 +7,7 @@ accepts quoted numbers and both date spellings, and tells an unreadable value fr
 from __future__ import annotations
 
 import operator
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltape.functions.numbers import finite_or_null
+from tilltape.functions.numbers import finite_or_null, or_zero
 
 
 class Field(NamedTuple):
@@ -86,10 +87,17 @@ _READ_DATE = "MMM d, yyyy[,] h:mm:ss a VV"
 _ENGLISH_DATE = r"\A[A-Z][a-z]{2} \d{1,2}, \d{4},? \d{1,2}:\d\d:\d\d[ \u202f][AP]M\z"
 _ISO_DATE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(:?\d\d)?)\z"
 _NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+_NUMBER_PARTS = r"\A[+-]?(\d*)\.?(\d*)(?:[eE](.*))?\z"
 _WHITE_SPACE = " \t\n\r\f\v"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHEN_MISSING = {"int": 0, "bigint": 0, "double": 0.0, "boolean": False}
 
+# The JSON numbers that the parser would hand over in other digits, such as 1.50 as 1.5.
+_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*)(?:(?:\.\d+)?[eE][+-]?\d+|\.\d+)|-0"
+
+# Follows each payload into the parser. No sender can know it.
+_END_MARK = uuid.uuid4().hex[:16]
+
 
 def zone_of(spark: SparkSession) -> str:
     """The zone of the dates that do not state one."""
@@ -101,8 +109,11 @@ def _read_double(text: Column) -> Column:
 
 
 def _read_whole(text: Column, kind: str) -> Column:
-    number = text.try_cast("double")
-    spelled_as_fraction = F.when(number == F.rint(number), number.try_cast(kind))
+    """Also reads 2.0 and 2e3. Whether they are whole is judged by their digits, which a double would round."""
+    before, after, exponent = (F.regexp_extract(text, _NUMBER_PARTS, part) for part in (1, 2, 3))
+    digits = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
+    is_whole = (digits == 0) | (digits <= F.length(before) + or_zero(exponent.try_cast("double")))
+    spelled_as_fraction = F.when(is_whole, text.try_cast("double").try_cast(kind))
     return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast(kind), spelled_as_fraction))
 
 
@@ -138,19 +149,30 @@ def _is_braced(text: Column) -> Column:
     return text.startswith("{") & text.endswith("}")
 
 
+def _with_exact_numbers(body: Column, fields: Sequence[Field]) -> Column:
+    """Quote the numbers that would lose their spelling, unless their field is read as a double anyway.
+
+    A quotation mark after a letter or digit closes a string, and before a colon that string is a name.
+    """
+    other_name = "".join(f'(?<!"{field.name}")' for field in fields if field.type == "double")
+    return F.regexp_replace(body, rf'"(?<=\w"){other_name}(\s*:\s*)({_RESPELLED_NUMBER})(?=\s*[,}}])', '"$1"$2"')
+
+
 def _parse(log: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add ``_empty`` and ``_texts``, the fields as text or null if the payload is no JSON object."""
     payload, body = F.col("payload"), F.col("_body")
     # Trimming is slow, and few payloads need it.
     trimmed = F.when(_is_braced(payload), payload).otherwise(F.btrim(payload, F.lit(_WHITE_SPACE)))
     schema = "array<struct<{}>>".format(", ".join(f"{field.name}: string" for field in fields))
-    # The parser stops after one value. Inside brackets it also has to read whatever trails it.
-    objects = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema, _STRICT_JSON)
+    # The parser stops after one value. Inside an array that ends with our mark, it has to read whatever trails it.
+    marked = F.concat(F.lit("["), _with_exact_numbers(body, fields), F.lit(f',{{"{fields[0].name}":"{_END_MARK}"}}]'))
+    objects = F.from_json(marked, schema, _STRICT_JSON)
     parsed = log.withColumn("_body", trimmed).withColumns(
         {"_empty": F.coalesce(body, F.lit("")).isin("", "null"), "_objects": F.when(_is_braced(body), objects)}
     )
     # Filters cannot pass a generator, so they never make Spark parse a payload a second time.
-    return parsed.withColumn("_texts", F.explode_outer(F.when(F.size("_objects") == 1, F.col("_objects"))))
+    is_one_object = F.get("_objects", 1)[fields[0].name] == _END_MARK
+    return parsed.withColumn("_texts", F.explode_outer(F.when(is_one_object, F.slice("_objects", 1, 1))))
 
 
 def decode(log: DataFrame, fields: Sequence[Field], required: Sequence[str] = ()) -> DataFrame:
