@@ -78,6 +78,12 @@ def append_file(log: str, table: str, rows: Iterable[dict]) -> None:
     Path(log, f"_{name}").rename(Path(log, name))
 
 
+def append_interleaved(log: str, table: str, rows: Sequence[dict]) -> None:
+    """Let a log grow by two files that hold every other record each, the later file written first."""
+    for first in (1, 0):
+        append_file(log, table, rows[first::2])
+
+
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Give settings that are otherwise unset a value during a block."""
@@ -102,15 +108,16 @@ def side_by_side(request: pytest.FixtureRequest, run: Callable[[Callable], DataF
 
 
 @contextmanager
-def power_cuts() -> Iterator[set[str]]:
-    """Yields a set of output folders. A job that writes to one of them dies right after its first commit."""
+def power_cuts(from_batch: int = 0) -> Iterator[set[str]]:
+    """Yields a set of output folders. A job dies right after its first commit to one of them, ``from_batch`` on."""
     commit, doomed, attempts = BatchFolder.commit, set(), defaultdict(itertools.count)
 
     def commit_or_die(folder: BatchFolder, batch: int, write: Callable[[str], object]) -> None:
         output = next((parent for parent in Path(folder.path).parents if str(parent) in doomed), None)
-        if output is None or next(attempts[output]) == 0:
+        is_safe = output is None or batch < from_batch
+        if is_safe or next(attempts[output]) == 0:
             commit(folder, batch, write)
-        if output is not None:
+        if not is_safe:
             raise OSError("the test pulled the plug")
 
     with mock.patch.object(BatchFolder, "commit", commit_or_die):
@@ -147,11 +154,9 @@ def evaluate(spark: SparkSession, expression: Column, schema: str, inputs: Itera
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(table_path(data_dir, table))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 

@@ -52,6 +52,15 @@ def test_a_batch_job_reads_what_a_stream_job_wrote(spark, parse, small_data, tmp
     assert set(tuples(spark.read.parquet(f"{tmp_path}/boards"), "place")) == {(1,), (2,)}
 
 
+def test_a_job_that_reads_a_rerun_output_counts_each_row_once(spark, parse, tmp_path):
+    append_file(f"{tmp_path}/in", "purchases", [{"price": 1.0}, {"price": 2.0}])
+    for _ in range(2):
+        cli.run(spark, parse(["mask-cards", "--purchases", f"{tmp_path}/in", "--output", f"{tmp_path}/masked"]))
+    cli.run(spark, parse(["to-patterns", "--purchases", f"{tmp_path}/masked", "--output", f"{tmp_path}/patterns"]))
+
+    assert tuples(spark.read.parquet(f"{tmp_path}/patterns"), "seq") == [(1,), (2,)]
+
+
 def test_a_jobs_table_can_be_exported(spark, parse, job, tmp_path):
     for load in ([(1, "A", '{"price":1}'), (2, "B", '{"price":2}')], [(3, "A", '{"price":3}'), (4, "B", None)]):
         quotes = [{"feed": "table", "seq": seq, "msg_key": key, "payload": payload} for seq, key, payload in load]

@@ -10,12 +10,14 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import append_file, configured, tuples
-from tilltape.settings import BATCH_BYTES
+from tests.support import append_file, append_interleaved, configured, power_cuts, tuples
+from tilltape.settings import BATCH_BYTES, BATCH_ROWS
 from tilltape.streaming.job import EARLIEST, LATEST, StreamJob
+from tilltape.streaming.leaderboard import publish_leaderboards
 from tilltape.streaming.prices import smooth_prices
 from tilltape.streaming.relay import consume_quotes, relay_uppercase
 from tilltape.streaming.retail_routing import watch_routes
+from tilltape.streaming.ticker import push_live_prices, show_ticker
 from tilltape.workspace import SHARED_FOLDER_SETTING, new_folder
 
 
@@ -74,6 +76,37 @@ def test_a_job_that_needs_arrival_order_takes_a_backlog_in_any_order_but_no_olde
     assert tuples(job.log("smoothed").read(), "seq", "ticks_seen") == [(5, 1), (7, 2)]
 
 
+def test_interleaved_files_are_taken_in_bounded_ranges_that_survive_a_crash_and_a_new_bound(spark, job):
+    ticks = [{"seq": 2**60 + seq, "symbol": "A", "price": 1.0} for seq in range(0, 9000, 1000)]
+    append_interleaved(f"{job.source}/an odd [name], 100%+{{x}}", "ticks", ticks)
+    with configured(spark, {BATCH_ROWS.setting: 2}), power_cuts(from_batch=1) as doomed:
+        doomed.add(job.output)
+        with pytest.raises(StreamingQueryException, match="pulled the plug"):
+            smooth_prices(replace(job, max_files_per_batch=1))
+
+    smooth_prices(job)
+
+    numbered = tuples(job.log("smoothed").read_numbered(), "seq", "ticks_seen", "batch")
+    assert [row[1:] for row in numbered] == list(enumerate([0, 0, 1, 1, 2, 2, 2, 2, 2], 1))
+
+
+def test_an_ordered_job_can_start_at_the_end(job):
+    for seq in (1, 2):
+        append_file(job.source, "ticks", [{"seq": seq, "symbol": "A", "price": 1.0}])
+        smooth_prices(replace(job, start=LATEST))
+
+    assert tuples(job.log("smoothed").read(), "seq", "ticks_seen") == [(2, 1)]
+
+
+@pytest.mark.parametrize(("run", "seconds"), [(publish_leaderboards, 10), (show_ticker, 15), (push_live_prices, 15)])
+def test_a_following_job_flushes_at_its_own_pace(job, run, seconds):
+    (query,) = run(replace(job, follow=True))
+    try:
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 1000 * seconds
+    finally:
+        query.stop()
+
+
 def test_state_partitions_are_the_jobs_own_and_the_session_stays_as_it_was(spark, job):
     append_file(job.source, "purchases", [{}])
     before = spark.conf.getAll

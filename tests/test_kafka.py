@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
-from tests.support import NOON, frame, records, tuples
+from tests.support import NOON, append_interleaved, frame, load_table, power_cuts, records, run_sql, tuples
 from tilltape.operators.purchases import keyed_by_time, to_rewards
+from tilltape.statements import statement
 from tilltape.streaming.job import StreamJob
 from tilltape.streaming.kafka import export_log, import_topic, in_sending_order, to_log_records, to_messages
 from tilltape.streaming.relay import relay_uppercase
+from tilltape.streaming.topic_routing import retail_topic_routing, route_to_topics
 
 MESSAGE = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
@@ -60,12 +66,14 @@ def test_one_task_sends_a_key_and_sends_it_in_order(spark):
 
 @pytest.fixture
 def broker(spark, monkeypatch, tmp_path) -> Path:
-    """Replaces the connector. Every topic holds two messages, and sent ones become files in this folder."""
+    """Replaces the connector. A topic is read from the lines of a file in this folder, and sent ones become files."""
 
     class Reader(SimpleDataSourceStreamReader):
-        def __init__(self, topic: str):
-            texts = [f"first of {topic}", "größer"]
-            self.messages = [(b"desk", text.encode(), 0, offset, NOON) for offset, text in enumerate(texts)]
+        def __init__(self, options: dict):
+            folder = Path(options["kafka.bootstrap.servers"])
+            (folder / "options.json").write_text(json.dumps(dict(options)))
+            texts = (folder / options["subscribe"]).read_bytes().splitlines()
+            self.messages = [(b"desk", text, 0, offset, NOON) for offset, text in enumerate(texts)]
 
         def initialOffset(self):
             return {"offset": 0}
@@ -77,12 +85,12 @@ def broker(spark, monkeypatch, tmp_path) -> Path:
             return iter(self.messages[start["offset"] : end["offset"]])
 
     class Writer(DataSourceWriter):
-        def __init__(self, folder: str, topic: str):
-            self.prefix = f"{folder}/{topic}"
+        def __init__(self, folder: str):
+            self.folder = folder
 
         def write(self, messages):
-            lines = [f"{message.key.decode()}={message.value.decode()}\n" for message in messages]
-            Path(f"{self.prefix}-{uuid.uuid4().hex}").write_text("".join(lines), encoding="utf-8")
+            sent = [(message.topic, message.key and message.key.hex(), message.value.decode()) for message in messages]
+            Path(self.folder, f"sent-{uuid.uuid4().hex}").write_text(json.dumps(sent))
             return WriterCommitMessage()
 
     class StandIn(DataSource):
@@ -90,20 +98,26 @@ def broker(spark, monkeypatch, tmp_path) -> Path:
             return MESSAGE
 
         def simpleStreamReader(self, schema):
-            return Reader(self.options["subscribe"])
+            return Reader(self.options)
 
         def writer(self, schema, overwrite):
-            return Writer(self.options["kafka.bootstrap.servers"], self.options["topic"])
+            return Writer(self.options["kafka.bootstrap.servers"])
 
     spark.dataSource.register(StandIn)
     monkeypatch.setattr("tilltape.streaming.kafka.CONNECTOR", StandIn.name())
     return tmp_path
 
 
+def sent_to(broker: Path) -> list[list]:
+    """Topic, key in hexadecimal and value of every message sent."""
+    return [message for path in broker.glob("sent-*") for message in json.loads(path.read_text())]
+
+
 def test_a_job_runs_from_topic_to_topic_between_the_two_bridges(spark, broker):
     def stage(name: str, source: str) -> StreamJob:
         return StreamJob(spark, source, f"{broker}/{name}/output", f"{broker}/{name}/checkpoint")
 
+    (broker / "quiet").write_text("first\ngrößer", encoding="utf-8")
     importer = stage("import", "quiet")
     relay = stage("relay", importer.path("records"))
     for _ in range(2):
@@ -111,5 +125,52 @@ def test_a_job_runs_from_topic_to_topic_between_the_two_bridges(spark, broker):
         relay_uppercase(relay)
         export_log(stage("export", relay.path("messages")), str(broker), "loud", value_column="body")
 
-    sent = "".join(path.read_text(encoding="utf-8") for path in broker.glob("loud-*"))
-    assert sent == "desk=FIRST OF QUIET\ndesk=GRÖSSER\n"
+    assert sent_to(broker) == [["loud", b"desk".hex(), text] for text in ("FIRST", "GRÖSSER")]
+
+
+def test_one_job_routes_the_purchase_topic_to_all_its_topics(spark, broker):
+    # The purchase and its card are made up for the test.
+    sale = {"creditCardNumber": "0000-1111-2222-3333", "department": "COFFEE", "employeeId": "48971", "price": 5.5}
+    sale |= {"quantity": 2, "purchaseDate": "Mar 4, 2024, 12:00:00 PM"}
+    (broker / "sales").write_text(f"{json.dumps(sale)}\nping")
+    job = StreamJob(spark, "sales", f"{broker}/output", f"{broker}/checkpoint", max_rows_per_batch=500)
+    route = partial(route_to_topics, servers=str(broker), topics=["rewards=points"], options=["client.id=a=b"])
+
+    with pytest.raises(StreamingQueryException, match="first seq 2 as bad_json"):
+        route(replace(job, strict=True))
+    assert not sent_to(broker)
+    route(job)
+
+    sent = {topic: (key, json.loads(value)) for topic, key, value in sent_to(broker)}
+    masked = sale | {"creditCardNumber": "xxxx-xxxx-xxxx-3333"}
+    assert len(sent_to(broker)) == 4 and sent["coffee"] == (None, masked)
+    assert sent["purchases"] == (f"{int(NOON.timestamp()) * 1000:016x}", masked)
+    assert sent["patterns"] == (None, {"date": sale["purchaseDate"], "amount": 11.0})
+    assert sent["points"][1]["totalRewardPoints"] == 11
+    assert (tuples(job.log("audit").read(), "seq"), tuples(job.log("quarantine").read())) == ([(1,)], [(2, "bad_json")])
+    options = json.loads((broker / "options.json").read_text())
+    assert (options["kafka.client.id"], options["maxoffsetspertrigger"]) == ("a=b", "500")
+    with pytest.raises(ValueError, match="renamed as old=new"):
+        route(job, topics=["toys=games"])
+
+
+def test_files_can_stand_in_for_the_topics_and_lose_nothing_in_a_crash(spark, job, odd_data):
+    append_interleaved(job.source, "purchase_log", load_table(odd_data, "purchase_log"))
+    job = replace(job, max_rows_per_batch=400)
+    with power_cuts(from_batch=1) as doomed, pytest.raises(StreamingQueryException, match="pulled the plug"):
+        doomed.add(job.output)
+        route_to_topics(job)
+    with mock.patch.object(StreamJob, "over_table", return_value=job):
+        received = records(retail_topic_routing(spark, odd_data))
+
+    deliveries = [row for row in run_sql(statement("retail_routing"), odd_data) if row["sink"] != "audit"]
+    assert len(received) == len(deliveries)
+    messages = {(row["topic"], row["seq"]): row for row in received}
+    for delivery in deliveries:
+        message = messages[delivery["sink"], delivery["seq"]]
+        value = json.loads(message["payload"])
+        assert message["key_hex"] == (delivery["time_key"] and f"{delivery['time_key']:016X}")
+        assert message["field_count"] == len(value) and None not in value.values()
+        assert value.get("creditCardNumber") == delivery["card"]
+        assert value.get("currentRewardPoints") == delivery["points"]
+        assert value.get("amount", value.get("purchaseTotal")) == delivery["amount"]

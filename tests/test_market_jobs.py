@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from tests.support import append_file, at, run_sql, tuples
 from tilltape.sources.tables import SCHEMAS
 from tilltape.statements import statement
 from tilltape.streaming import dedup, leaderboard, prices, ticker
+from tilltape.streaming.job import EARLIEST
 
 
 def quote(seq: int, key: str | None, price: float | None, feed: str = "table") -> dict:
@@ -52,6 +54,23 @@ def test_printed_lines_show_the_stream_feed(spark, odd_data):
         assert json.loads(lines[row["seq"]].removeprefix(f"[ticker-stream]: {key}, ")) == (value or None)
 
 
+def test_a_job_with_a_console_prints_its_lines(job, capsys):
+    append_file(job.source, "tick_log", [quote(1, "A", 10.0, "stream"), quote(2, "B", 20.0)])
+    ticker.print_ticks(replace(job, console=True), label="live")
+
+    assert capsys.readouterr().out == '[live]: A, {"price":10.0,"symbol":"A"}\n'
+
+
+def test_a_backlog_of_live_prices_is_pushed_as_it_would_have_been_every_15_seconds(job):
+    quotes = [(1, 1.0, 0), (2, 2.0, 14), (3, 3.0, 15), (4, 2.0, 29), (5, 4.0, 30)]
+    timed = [quote(seq, "A", price) | {"arrived_at": at(seconds=second)} for seq, price, second in quotes]
+    append_file(job.source, "tick_log", timed)
+    ticker.push_live_prices(replace(job, start=EARLIEST))
+
+    pushed = tuples(job.log("updates").read(), "flush_at", "old_price", "price")
+    assert pushed == [(at(seconds=15), None, 2.0), (at(seconds=45), 2.0, 4.0)]
+
+
 def test_live_prices_skip_the_backlog_and_push_only_changes(job):
     started = datetime.now(UTC)
     loads = [
@@ -82,6 +101,18 @@ def test_only_changed_boards_are_published_and_a_symbol_can_return(job):
     ]
 
 
+def test_sliding_boards_account_for_the_trades_that_they_leave_out(job):
+    usual = {"symbol": "A", "industry": "Rail", "shares": 5, "traded_at": at(-40)}
+    faults = [{}, {"symbol": None}, {"industry": None}, *({"traded_at": time} for time in (None, at(-41), at(41)))]
+    append_file(job.source, "trades", [usual | fault for fault in faults])
+    leaderboard.keep_sliding_boards(job)
+
+    reasons = ["unnamed", "unnamed", "undated", "too_late", "too_early"]
+    assert tuples(job.log("left_out").read()) == list(enumerate(reasons, 2))
+    boards = tuples(leaderboard.sliding_boards(job).read(), "window_start", "volume")
+    assert boards == [(at(-80), 5), (at(-60), 5), (at(-40), 5)]
+
+
 def test_an_industry_goes_with_its_last_symbol(spark, job):
     listed = [(1, at(), "a", None, None, "Rail", None, None), (2, at(), "B", None, None, "Air", None, None)]
     companies = spark.createDataFrame(listed, SCHEMAS["companies"])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from tests.support import name_of, physical_plan
+from tilltape.operators import intervals
 from tilltape.plans import audits, cross_selling, leaderboards, news, quotes, rewards, trading, views
 from tilltape.sources import wire
 from tilltape.sources.tables import read_table
@@ -40,6 +42,13 @@ def test_the_leaderboard_reads_four_columns_and_shrinks_them_before_each_shuffle
     assert "partial_sum" in plan and re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_the_outer_pairing_reads_the_purchases_once_for_each_side(spark, odd_data):
+    with mock.patch.object(intervals, "materialize", wraps=intervals.materialize) as stored:
+        plan = physical_plan(cross_selling.purchase_pairs_outer(spark, odd_data))
+    assert "FileScan" not in plan
+    assert [physical_plan(call.args[0]).count("FileScan") for call in stored.call_args_list] == [1, 1]
+
+
 @pytest.mark.parametrize(
     "query",
     [rewards.running_reward_points, quotes.tick_changelog, trading.trades_at_latest_quote, news.news_volume_reaction],

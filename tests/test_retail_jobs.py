@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -11,12 +13,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import append_file, assert_same_rows, at, load_table, power_cuts, run_sql, tuples
+from tests.support import (
+    append_file,
+    append_interleaved,
+    assert_same_rows,
+    at,
+    load_table,
+    new_job,
+    power_cuts,
+    run_sql,
+    tuples,
+)
 from tilltape.operators.balances import BalanceTable
 from tilltape.sources import wire
 from tilltape.statements import statement
 from tilltape.streaming import cross_sell, ingest, loyalty, retail_routing, security, shopping
 from tilltape.streaming.job import StreamJob
+from tilltape.streaming.lateness import standing
 
 CARD = "0000-1111-2222-3333"
 
@@ -41,7 +54,7 @@ def positions(job: StreamJob, log: str) -> list[int]:
 
 
 def assert_no_card_is_stored(job: StreamJob) -> None:
-    for path in Path(job.output).rglob("*.parquet"):
+    for path in [*Path(job.output).rglob("*.parquet"), *Path(job.checkpoint).rglob("*.parquet")]:
         assert CARD[:9] not in str(pq.ParquetFile(path).read().to_pylist()), path
 
 
@@ -158,7 +171,7 @@ def test_a_backlog_loses_no_pair(spark, odd_data, tiny_limits, query, all_pairs)
 def test_a_strict_load_writes_nothing_of_a_batch_with_a_reject(job):
     send(job, *DAY_AT_THE_TILL)
     with pytest.raises(StreamingQueryException, match="2 rejected, first seq 6 as missing_field"):
-        ingest.ingest_purchases(job, strict=True)
+        ingest.ingest_purchases(replace(job, strict=True))
     assert not job.log("accepted").batches()
 
     ingest.ingest_purchases(job)
@@ -167,6 +180,51 @@ def test_a_strict_load_writes_nothing_of_a_batch_with_a_reject(job):
     assert_no_card_is_stored(job)
 
 
+@pytest.mark.parametrize("run", [retail_routing.route_purchases, loyalty.track_rewards, cross_sell.pair_purchases])
+def test_a_strict_application_fails_on_a_bad_record_before_it_writes(job, run):
+    send(job, *DAY_AT_THE_TILL)
+    with pytest.raises(StreamingQueryException, match="first seq 6 as missing_field"):
+        run(replace(job, strict=True))
+    assert not list(Path(job.output).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("year", [1969, 2024])
+def test_the_watermarked_join_finds_pairs_of_any_year_in_interleaved_files(job, year):
+    times = [minutes + (year - 2024) * 366 * 24 * 60 for minutes in (0, 1, 500, 501)]
+    sides = ["Coffee", "Electronics"] * 2
+    append_interleaved(job.source, "purchases", list(map(purchase, range(1, 5), sides, times)))
+    cross_sell.pair_typed_purchases(replace(job, max_rows_per_batch=3, max_files_per_batch=1))
+
+    assert tuples(job.log("pairs").read_numbered(), "batch", "coffee_seq", "electronics_seq") == [(0, 1, 2), (1, 3, 4)]
+
+
+def test_pairs_and_totals_are_right_when_interleaved_files_are_cut_into_batches(spark, tmp_path):
+    pairing, totalling = (replace(new_job(spark, tmp_path / name), max_rows_per_batch=2) for name in "ab")
+    for job, run in ((pairing, cross_sell.pair_purchases), (totalling, loyalty.track_rewards)):
+        send(job, purchase(1, "Coffee", 0), purchase(3, "Coffee", 500))
+        send(job, purchase(2, "Electronics", 1), purchase(4, "Electronics", 501))
+        with power_cuts(from_batch=1) as doomed, pytest.raises(StreamingQueryException, match="pulled the plug"):
+            doomed.add(job.output)
+            run(job)
+        run(job)
+
+    assert tuples(pairing.log("pairs").read(), "coffee_seq", "electronics_seq") == [(1, 2), (3, 4)]
+    totals = tuples(totalling.log("rewards").read_numbered(), "batch", "total_points")
+    assert totals == [(0, 4), (0, 8), (1, 12), (1, 16)]
+
+
+def test_every_purchase_is_counted_or_set_aside_however_its_date_jumps(job):
+    days = [0, 100, 0, -366 * 55, 0]
+    for seq, day in enumerate(days):
+        append_file(job.source, "purchases", [purchase(seq, "Toys", day * 24 * 60)])
+    append_file(job.source, "purchases", [purchase(9, "Toys", 0, arrived_at=at(41))])
+    shopping.keep_hourly_sales(replace(job, max_files_per_batch=2))
+
+    hours = tuples(shopping.hourly_sales(job).read(), "hour_start", "purchase_count")
+    assert hours == [(at(days=day), days.count(day)) for day in sorted(set(days))]
+    assert tuples(job.log("set_aside").read()) == [(9, "too_late")]
+
+
 def test_watching_alters_nothing_and_reports_each_batch(spark, job):
     append_file(job.source, "purchases", DAY_AT_THE_TILL[:6])
     passing, _ = retail_routing.watch_routes(job)
@@ -183,38 +241,61 @@ def test_watching_alters_nothing_and_reports_each_batch(spark, job):
     }
 
 
-def test_a_visit_is_settled_only_when_no_delayed_purchase_can_join_it_to_another(job):
-    def settled_after(*purchases: dict) -> list[tuple]:
-        append_file(job.source, "purchases", purchases)
-        shopping.track_visits(job)
-        return tuples(job.log("settled").read(), "visit_start", "visit_end", "purchase_count")
+def newly_published(job: StreamJob, run: Callable, log: str, columns: tuple[str, ...]) -> Callable:
+    """A function that streams some purchases and returns the entries that they add to a log."""
 
-    assert settled_after(purchase(1, "Coffee", 0), purchase(2, "Toys", 40)) == []
-    assert settled_after(purchase(3, "Toys", 20, arrived_at=at(60)), purchase(4, "Toys", 20, arrived_at=at(61))) == []
-    assert settled_after(purchase(5, "Toys", 300)) == [(at(0), at(40), 3)]
-    assert tuples(job.log("set_aside").read()) == [(4, "too_late")]
+    def after(*purchases: dict, final: bool = False) -> list[tuple]:
+        first = job.log(log).next_batch()
+        if purchases:
+            append_file(job.source, "purchases", purchases)
+        run(job, final=final)
+        return tuples(job.log(log).read_numbered().where(f"batch >= {first}"), *columns, "withdrawn")
+
+    return after
+
+
+@pytest.fixture
+def visits_after(job) -> Callable:
+    return newly_published(job, shopping.track_visits, "settled", ("visit_start", "purchase_count"))
 
 
-def test_a_clock_that_jumps_back_corrects_only_the_visit_that_it_changes(job):
-    for load in ([purchase(1, "Toys", 0), purchase(2, "Toys", 60), purchase(3, "Toys", 900)], [purchase(4, "Toys", 5)]):
-        append_file(job.source, "purchases", load)
-        shopping.track_visits(job)
+@pytest.fixture
+def unmatched_after(job) -> Callable:
+    return newly_published(job, shopping.find_unmatched, "unmatched", ("seq",))
 
-    settled = tuples(job.log("settled").read_numbered(), "batch", "visit_start", "purchase_count")
-    assert settled == [(0, at(0), 1), (0, at(60), 1), (1, at(0), 2)]
-    assert tuples(job.log("withdrawn").read(), "visit_start", "purchase_count") == [(at(0), 1)]
-    assert tuples(shopping.all_visits(job), "visit_start", "purchase_count") == [(at(0), 2), (at(60), 1), (at(900), 1)]
 
+def test_a_visit_is_published_only_when_no_delayed_purchase_can_join_it_to_another(job, visits_after):
+    assert visits_after(purchase(1, "Coffee", 0), purchase(2, "Toys", 40)) == []
+    assert visits_after(purchase(3, "Toys", 20, arrived_at=at(60)), purchase(4, "Toys", 20, arrived_at=at(100))) == []
+    assert visits_after(purchase(5, "Toys", 100.01, customer_id=None)) == [(at(0), 3, False)]
+    assert tuples(job.log("set_aside").read()) == [(4, "too_late")]
+
+
+def test_after_a_record_from_the_future_visits_wait_again_and_only_changed_ones_are_withdrawn(job, visits_after):
+    jump = purchase(1, "Toys", 0), purchase(2, "Toys", 60), purchase(3, "Toys", 90_000)
+    assert visits_after(*jump) == [(at(0), 1, False), (at(60), 1, False)]
+    assert visits_after(purchase(4, "Toys", 5), purchase(5, "Toys", 30, customer_id="C2")) == [(at(0), 1, True)]
+    assert visits_after(purchase(6, "Toys", 66, store_id=None)) == [(at(0), 2, False)]
+    assert visits_after(final=True) == [(at(30), 1, False), (at(90_000), 1, False)]
+    assert visits_after(final=True) == []
 
-def test_a_purchase_is_unmatched_only_when_no_partner_can_still_come(job):
-    def unmatched_after(*purchases: dict) -> list[int]:
-        append_file(job.source, "purchases", purchases)
-        shopping.find_unmatched(job)
-        return positions(job, "unmatched")
+    final = tuples(standing(job.log("settled").read()), "visit_start", "purchase_count")
+    assert final == [(at(0), 2), (at(30), 1), (at(60), 1), (at(90_000), 1)]
 
+
+def test_a_purchase_is_unmatched_only_when_it_is_due_or_the_stream_ends(job, unmatched_after):
     assert unmatched_after(purchase(1, "Coffee", 0), purchase(2, "Coffee", 55)) == []
-    assert unmatched_after(purchase(3, "Electronics", 20, arrived_at=at(60)), purchase(4, "Coffee", 300)) == [2]
-    assert tuples(shopping.all_unmatched(job), "seq") == [(2,), (4,)]
+    delayed_partner = purchase(3, "Electronics", 20, arrived_at=at(60))
+    assert unmatched_after(delayed_partner, purchase(4, "Coffee", 300)) == [(2, False)]
+    assert unmatched_after(final=True) == [(4, False)]
+    assert unmatched_after(purchase(5, "Electronics", 310), final=True) == [(4, True)]
+    assert tuples(standing(job.log("unmatched").read()), "seq") == [(2,)]
+
+
+def test_after_a_record_from_the_future_purchases_wait_for_their_partners_again(unmatched_after):
+    assert unmatched_after(purchase(1, "Coffee", 0), purchase(2, "Toys", 90_000)) == [(1, False)]
+    assert unmatched_after(purchase(3, "Coffee", 2, customer_id="C2"), purchase(4, "Electronics", 3)) == [(1, True)]
+    assert unmatched_after(purchase(5, "Electronics", 3, customer_id="C2"), purchase(6, "Toys", 200)) == []
 
 
 def test_a_card_alert_spans_batches_and_tells_cards_with_one_tail_apart(job):
@@ -226,3 +307,6 @@ def test_a_card_alert_spans_batches_and_tells_cards_with_one_tail_apart(job):
 
     assert tuples(job.log("alerts").read()) == [(3, 1, "xxxx-xxxx-xxxx-3333", "C1", "22222", "97666")]
     assert_no_card_is_stored(job)
+    assert [path.name for path in Path(job.output).iterdir()] == ["alerts"]
+    digests = tuples(job.spark.read.parquet(f"{job.checkpoint}/last_use"), "card_digest")
+    assert len(set(digests)) == 2 and (hashlib.sha256(CARD.encode()).hexdigest()[:32],) not in digests

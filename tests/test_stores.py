@@ -4,21 +4,31 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, load_table, tuples
+from tests.support import at, configured, frame, load_table, physical_plan, tuples
 from tilltape.plans import layouts
 from tilltape.plans.quotes import merge_price_load
 from tilltape.plans.rewards import merge_reward_load
-from tilltape.sources.stores import KeyedTable, Log, SnapshotTable, publish
+from tilltape.sources.stores import KeyedTable, Log, ReplaceableTable, SnapshotTable, publish
+from tilltape.sources.tables import read_path
 
 SCHEMA = "key string, value int"
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a query that has run without adaptive execution took from its first table."""
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def test_a_batch_is_written_once(spark, tmp_path):
     log = Log(spark, str(tmp_path))
     for batch, rows in [(0, spark.range(2)), (0, spark.range(9)), (1, spark.range(2, 3))]:
@@ -37,7 +47,7 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
 
 
 def test_old_snapshots_are_removed_only_by_the_run_that_wrote_them(spark, tmp_path):
-    publish(spark.range(1), str(tmp_path))
+    SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), 0)
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     for batch in range(1, 6):
         table.replace(spark.range(batch, batch + 1), batch)
@@ -46,6 +56,30 @@ def test_old_snapshots_are_removed_only_by_the_run_that_wrote_them(spark, tmp_pa
     assert (tuples(table.read()), tuples(table.read(before=5))) == ([(5,)], [(4,)])
 
 
+def test_publishing_again_replaces_the_table_but_keeps_the_old_rows_aside(spark, tmp_path):
+    publish(spark.range(2), str(tmp_path))
+    with mock.patch.object(ReplaceableTable, "_swap_in", side_effect=[None, OSError]), pytest.raises(OSError):
+        publish(spark.range(3), str(tmp_path))
+    assert tuples(spark.read.parquet(str(tmp_path)), "id") == [(0,), (1,)]
+
+    assert tuples(publish(spark.range(7, 8), str(tmp_path))) == [(7,)]
+    assert tuples(spark.read.parquet(str(tmp_path)), "id") == [(7,)]
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("_replaced/**/*.parquet")) == 2 + 3
+
+
+def test_a_few_keys_are_read_from_a_few_pages_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    rows = spark.range(400_000, numPartitions=1).selectExpr("string(id) AS key", "int(id) AS value")
+    table.upsert(rows, 0)
+
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.read(keys_of=rows.where("value < 12"))
+        assert sorted(found.collect()) == sorted((str(number), number) for number in range(12))
+
+    assert "PushedFilters: [Or(Or(" in physical_plan(found)
+    assert 12 <= rows_scanned(found) < 400_000 / 10
+
+
 def test_a_keyed_table_keeps_its_rows_while_it_folds_its_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "FOLD", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
@@ -98,7 +132,9 @@ def test_archiving_one_day_again_replaces_only_that_day(spark, tmp_path):
 
     assert tuples(archive, "seq", "route") == [(1, "coffee"), (2, "other"), (3, "electronics"), (4, "other")]
     assert layouts.archive_quarantine(spark, str(tmp_path)).read().isEmpty()
-    assert list(tmp_path.glob("purchases/*/purchase_day=2024-03-05/route=electronics/*.parquet"))
+    assert list(tmp_path.glob("purchases/purchase_day=2024-03-05/route=electronics/*.parquet"))
+    for plain in (spark.read.parquet(f"{tmp_path}/purchases"), read_path(spark, f"{tmp_path}/purchases", "purchases")):
+        assert tuples(plain, "seq") == [(1,), (2,), (3,), (4,)]
 
 
 def test_a_customer_lies_in_one_bucket_and_the_same_one_in_every_load(spark, odd_data, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from dataclasses import replace
 from unittest import mock
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import (
     TINY_LIMITS,
     append_file,
+    append_interleaved,
     assert_same_rows,
     configured,
     load_table,
@@ -73,7 +75,10 @@ def uncut_results(request, spark, small_data):
 
 @pytest.fixture(scope="module")
 def interrupted_results(request, spark, odd_data, tmp_path_factory):
-    """Each query runs three times on one checkpoint while its log grows. The second run dies midway."""
+    """Each query runs three times on one checkpoint while its log grows.
+
+    The second run finds interleaved files, which an ordered job cuts into two batches, and dies midway.
+    """
     folder, current = tmp_path_factory.mktemp("jobs"), threading.local()
 
     def run(query):
@@ -83,7 +88,8 @@ def interrupted_results(request, spark, odd_data, tmp_path_factory):
         append_file(job.source, table, log[:middle])
         query(spark, odd_data)
 
-        append_file(job.source, table, log[middle:-25])
+        append_interleaved(job.source, table, log[middle:-25])
+        current.job = replace(job, max_rows_per_batch=middle)
         doomed.add(job.output)
         with pytest.raises(StreamingQueryException, match="pulled the plug"):
             query(spark, odd_data)

@@ -36,12 +36,18 @@ def test_the_first_status_that_applies_is_given(spark):
             '{"symbol":"A"} x',
             '{"symbol":"A"}{}',
             '{"symbol":"A"},{}',
+            '{"symbol":"A"}] junk {}',
+            '{"symbol":"A"},{"symbol":"B"}] junk {}',
+            '{"symbol":01.5}',
             '{"symbol":"A",}',
             "{'symbol':'A'}",
             '{"symbol":"A","sharePrice":NaN}',
         ],
         "bad_value": [
             '{"shares":2.5}',
+            '{"shares":2.0000000000000001}',
+            '{"shares":1e-400}',
+            '{"shares":1e400}',
             '{"shares":2147483648}',
             '{"shares":"several"}',
             '{"shares":""}',
@@ -69,6 +75,15 @@ def test_numbers_may_be_quoted_or_missing(spark):
     assert decoded(spark, ['{"purchase":true}', "{}"], "is_purchase") == [True, False]
 
 
+def test_a_number_keeps_its_digits(spark):
+    wholes = [f'{{"shares":{text}}}' for text in ("2.0", "2e3", "-250e-1", "0.0e-400", '"1.5e1"')]
+    assert decoded(spark, wholes, "shares") == [2, 2000, -25, 0, 15]
+    texts = ["1.50", "1E3", "-0", "0.10000000000000000001", "123456789012345678901234567890"]
+    assert decoded(spark, [f'{{"symbol" : {text} }}' for text in texts], "symbol") == texts
+    lookalikes = [": 1.50, a", 'a": 1.50}', "a\\"]
+    assert decoded(spark, [json.dumps({"symbol": text, "x": 1.5}) for text in lookalikes], "symbol") == lookalikes
+
+
 def test_text_is_taken_as_it_stands_and_the_last_of_a_repeated_field_counts(spark):
     payloads = ['{"symbol":" a\\u00e9\\n"}', '{"symbol":48971}', '{"symbol":"A","symbol":"B"}', '{"\\u0073ymbol":"C"}']
     assert decoded(spark, payloads, "symbol") == [" aé\n", "48971", "B", "C"]
@@ -150,8 +165,8 @@ def test_a_published_log_can_be_ingested(spark, odd_data, tmp_path):
     publisher = StreamJob.over_table(spark, odd_data, "trades")
     publish.publish_trades(publisher)
     publish.publish_trades(publisher)
-    loader = StreamJob(spark, publisher.path("records"), f"{tmp_path}/output", f"{tmp_path}/checkpoint")
-    ingest.ingest_trades(loader, strict=True)
+    loader = StreamJob(spark, publisher.path("records"), f"{tmp_path}/output", f"{tmp_path}/checkpoint", strict=True)
+    ingest.ingest_trades(loader)
 
     trades = load_table(odd_data, "trades")
     unwritable = {trade["seq"] for trade in trades if not math.isfinite(trade["share_price"] or 0)}

@@ -72,7 +72,10 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--start", choices=(EARLIEST, LATEST), help="where to begin without a saved position")
     command.add_argument("--follow", action="store_true", help="keep running when the log is drained")
     command.add_argument("--flush-interval", type=duration, help="time between micro-batches while following")
-    command.add_argument("--max-files-per-batch", type=int, help="a bound on the size of a micro-batch")
+    command.add_argument("--max-files-per-batch", type=int, help="bounds a batch of a job that needs no order")
+    command.add_argument("--max-rows-per-batch", type=int, help="bounds a batch of an ordered job or of a topic")
+    command.add_argument("--strict", action="store_true", help="fail on a refused record instead of setting it aside")
+    command.add_argument("--console", action="store_true", help="also print whatever the job writes as lines")
     command.add_argument("--state-partitions", type=int, help="for Spark's state store; default: one per core")
 
 

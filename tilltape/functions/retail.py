@@ -45,9 +45,9 @@ def has_wellformed_card() -> Column:
     return F.col("credit_card_number").rlike(_CARD_PATTERN)
 
 
-def card_digest() -> Column:
-    """128 bits that tell cards apart in stored state without spelling them out. It is no encryption."""
-    return F.left(F.sha2("credit_card_number", 256), F.lit(32))
+def card_digest(secret: str) -> Column:
+    """128 bits that tell cards apart in stored state. Without the secret, a guess at a card cannot be tested."""
+    return F.left(F.sha2(F.concat(F.lit(secret), "credit_card_number"), 256), F.lit(32))
 
 
 def member_name() -> Column:

@@ -15,6 +15,18 @@ def with_running_total(earned: DataFrame) -> DataFrame:
     return History.of(earned, ["member"]).add(total_points=running_sum("current_points")).rows
 
 
+def continue_totals(earned: DataFrame, balances: DataFrame) -> DataFrame:
+    """Running totals for a batch of later purchases, starting from the ``balances`` before it."""
+    opening = balances.select(
+        "member",
+        F.col("last_seq").alias("seq"),
+        F.col("total_points").alias("current_points"),
+        F.lit(True).alias("opening"),
+    )
+    totals = with_running_total(earned.unionByName(opening, allowMissingColumns=True))
+    return totals.where(F.col("opening").isNull()).drop("opening")
+
+
 class BalanceTable(KeyedTable):
     """Each member's ``total_points``, ``purchase_count`` and ``last_seq``."""
 
@@ -22,7 +34,7 @@ class BalanceTable(KeyedTable):
         schema = "member string, total_points bigint, purchase_count bigint, last_seq bigint"
         super().__init__(spark, path, schema, ["member"])
 
-    def credit(self, earned: DataFrame, batch: int) -> None:
+    def credit(self, earned: DataFrame, batch: int, stored: DataFrame | None = None) -> None:
         """Add a batch of earned points. Only the members that it names are written."""
         partials = earned.groupBy("member").agg(
             F.sum(or_zero("current_points")).alias("total_points"),
@@ -30,15 +42,4 @@ class BalanceTable(KeyedTable):
             F.max("seq").alias("last_seq"),
         )
         merges = {"total_points": F.sum, "purchase_count": F.sum, "last_seq": F.max}
-        self.accumulate(partials, batch, {name: merge(name) for name, merge in merges.items()})
-
-    def continue_totals(self, earned: DataFrame, batch: int) -> DataFrame:
-        """Running totals for a batch of later purchases, starting from the balances before it."""
-        opening = self.read(before=batch, keys_of=earned).select(
-            "member",
-            F.col("last_seq").alias("seq"),
-            F.col("total_points").alias("current_points"),
-            F.lit(True).alias("opening"),
-        )
-        totals = with_running_total(earned.unionByName(opening, allowMissingColumns=True))
-        return totals.where(F.col("opening").isNull()).drop("opening")
+        self.accumulate(partials, batch, {name: merge(name) for name, merge in merges.items()}, stored)

@@ -9,22 +9,27 @@ are its result; the other operators work from summaries. Null keys and times mat
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltape.functions.numbers import floor_div
-from tilltape.functions.times import interval_text, micros, within
-from tilltape.operators.joins import many_to_few_join, many_to_many_join
+from tilltape.functions.times import interval_text, micros, shifted, within
+from tilltape.operators.joins import many_to_few_join, salted_join, tiled_join
 from tilltape.operators.search import count_up_to
+from tilltape.operators.skew import HotKeys
+from tilltape.workspace import materialize
 
 JOIN_KINDS = ("inner", "left", "right", "full")
 
 # The most distinct times that one summary row of ``count_partners`` lists.
 _RUN_LENGTH = 1023
 
+# Spark's watermark starts in 1970 and drops whatever is older, so it is given a clock that runs this far ahead.
+_CLOCK_LEAD = timedelta(days=1_000_000)
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -58,6 +63,15 @@ class Nearness:
         cells = F.explode(F.sequence(*map(self.cell_of, self.reach)))
         return rows.dropna(subset=[*self.keys, self.time]).withColumn("_cell", cells)
 
+    def cover(self, among: Column) -> Column:
+        """Aggregate over the rows that reach a cell: the start and the end of it in which they offer a partner."""
+        start, end = (F.when(among & (self.cell_of(bound) == F.col("_cell")), bound) for bound in self.reach)
+        return F.struct(F.max(end).alias("until"), F.min(start).alias("since"))
+
+    def is_covered_by(self, cover: Column) -> Column:
+        moment = F.unix_micros(self.time)
+        return F.coalesce((moment <= cover["until"]) | (moment >= cover["since"]), F.lit(False))
+
     def prefixed(self, rows: DataFrame, prefix: str) -> DataFrame:
         names = [name if name in self.cell_keys else prefix + name for name in rows.columns]
         return rows.toDF(*names)
@@ -77,19 +91,31 @@ def interval_join(
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"how must be one of {JOIN_KINDS}, not {how!r}")
+    if how != "inner":
+        left, right = materialize(left), materialize(right)
     left_prefix, right_prefix = prefixes
-    candidates = many_to_many_join(
-        near.prefixed(near.in_own_cell(left), left_prefix),
-        near.prefixed(near.in_reached_cells(right), right_prefix),
-        near.cell_keys,
-    )
+    dealt = near.prefixed(near.in_own_cell(left), left_prefix)
+    repeated = near.prefixed(near.in_reached_cells(right), right_prefix)
+    hot_left, hot_right = HotKeys.of_join(dealt, repeated, near.cell_keys)
     are_near = within(left_prefix + near.time, right_prefix + near.time, near.window)
-    result = candidates.where(are_near).drop("_cell")
-    for side, rows, others, prefix in (("left", left, right, left_prefix), ("right", right, left, right_prefix)):
-        if how in (side, "full"):
-            alone = mark_partnered(rows, others, near).where(~F.col("partnered")).drop("partnered")
-            result = result.unionByName(near.prefixed(alone, prefix), allowMissingColumns=True)
-    return result
+    pairs = tiled_join(dealt, repeated, hot_left, hot_right).where(are_near).drop("_cell")
+    if how == "inner":
+        return pairs
+
+    def tagged(rows: DataFrame, side: str, prefix: str) -> DataFrame:
+        return near.prefixed(rows, prefix).withColumns({"_side": F.lit(side), "_time": F.col(prefix + near.time)})
+
+    both = tagged(left, "left", left_prefix).unionByName(tagged(right, "right", right_prefix), allowMissingColumns=True)
+    alone = _without_partner(both, replace(near, time="_time"), hot_left | hot_right)
+    return pairs.union((alone if how == "full" else alone.where(F.col("_side") == how)).select(pairs.columns))
+
+
+def _without_partner(both: DataFrame, near: Nearness, hot: HotKeys) -> DataFrame:
+    """The rows of either ``_side`` that have no partner on the other, found in one pass."""
+    covers = (near.cover(F.col("_side") == side).alias(f"_{side}") for side in ("left", "right"))
+    covered = near.in_reached_cells(both).groupBy(near.cell_keys).agg(*covers)
+    opposite = F.when(F.col("_side") == "left", F.col("_right")).otherwise(F.col("_left"))
+    return salted_join(near.in_own_cell(both), covered, hot, "left").where(~near.is_covered_by(opposite))
 
 
 def stream_interval_join(
@@ -102,21 +128,23 @@ def stream_interval_join(
 ) -> DataFrame:
     """The inner ``interval_join`` of two streams, in Spark's own watermarked join state.
 
-    A row that is ``lateness`` or more behind the newest one, or dated before 1970, may miss its partners.
+    A row that is ``lateness`` or more behind the newest one may miss its partners.
     Join state cannot be re-cut while a query runs, so every cell is spread over a fixed number of ``salts``.
     """
-    left_prefix, right_prefix = prefixes
-    left_time, right_time = left_prefix + near.time, right_prefix + near.time
-    delay = interval_text(lateness)
-    dealt = near.prefixed(near.in_own_cell(left), left_prefix).withWatermark(left_time, delay)
-    repeated = near.prefixed(near.in_reached_cells(right), right_prefix).withWatermark(right_time, delay)
+    left_clock, right_clock = (f"{prefix}_clock" for prefix in prefixes)
+
+    def watermarked(rows: DataFrame, prefix: str) -> DataFrame:
+        clocked = near.prefixed(rows.withColumn("_clock", shifted(near.time, _CLOCK_LEAD)), prefix)
+        return clocked.withWatermark(f"{prefix}_clock", interval_text(lateness))
+
+    dealt, repeated = map(watermarked, (near.in_own_cell(left), near.in_reached_cells(right)), prefixes)
     candidates = dealt.withColumn("_salt", F.pmod(F.hash(*dealt.columns), F.lit(salts))).join(
         repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))),
         [*near.cell_keys, "_salt"],
     )
     # Spark derives from a condition of this form when it may forget a row.
-    are_near = F.col(right_time).between(F.col(left_time) - near.window, F.col(left_time) + near.window)
-    return candidates.where(are_near).drop("_cell", "_salt")
+    are_near = F.col(right_clock).between(F.col(left_clock) - near.window, F.col(left_clock) + near.window)
+    return candidates.where(are_near).drop("_cell", "_salt", left_clock, right_clock)
 
 
 def mark_partnered(rows: DataFrame, others: DataFrame, near: Nearness, by: Sequence[str] = ()) -> DataFrame:
@@ -124,19 +152,9 @@ def mark_partnered(rows: DataFrame, others: DataFrame, near: Nearness, by: Seque
 
     With ``by``, columns of ``others``, a row is repeated and answered for each value seen in its cell.
     """
-    start, end = near.reach
-    covered = (
-        near.in_reached_cells(others)
-        .groupBy(*near.cell_keys, *by)
-        .agg(
-            F.min(F.when(near.cell_of(start) == F.col("_cell"), start)).alias("_from"),
-            F.max(F.when(near.cell_of(end) == F.col("_cell"), end)).alias("_until"),
-        )
-    )
-    moment = F.unix_micros(near.time)
-    partnered = F.coalesce((moment >= F.col("_from")) | (moment <= F.col("_until")), F.lit(False))
+    covered = near.in_reached_cells(others).groupBy(*near.cell_keys, *by).agg(near.cover(F.lit(True)).alias("_cover"))
     joined = many_to_few_join(near.in_own_cell(rows), covered, near.cell_keys, "left")
-    return joined.select(*rows.columns, *by, partnered.alias("partnered"))
+    return joined.select(*rows.columns, *by, near.is_covered_by(F.col("_cover")).alias("partnered"))
 
 
 def count_partners(rows: DataFrame, others: DataFrame, near: Nearness, by: Sequence[str]) -> DataFrame:

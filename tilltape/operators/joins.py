@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tilltape.functions.numbers import or_zero
 from tilltape.operators.skew import HotKeys
-from tilltape.settings import BROADCAST_BYTES, JOIN_KEY_ROWS, shuffle_partitions
+from tilltape.settings import BROADCAST_BYTES, shuffle_partitions
 from tilltape.workspace import materialize
 
 
@@ -28,10 +28,12 @@ def salted_join(many: DataFrame, few: DataFrame, hot: HotKeys, how: str = "inner
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which the matches of a crowded key are cut into tiles along both sides."""
-    spark = left.sparkSession
-    limit = JOIN_KEY_ROWS.of(spark)
-    hot_left, hot_right = (HotKeys.larger_than(side, keys, limit) for side in (left, right))
-    salts = []
+    return tiled_join(left, right, *HotKeys.of_join(left, right, keys))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
+    """The same for a caller who already knows each side's hot keys."""
+    spark, keys, salts = left.sparkSession, hot_left.keys, []
     if hot_left:
         left, right = hot_left.deal(left, "_row"), hot_left.repeat(right, "_row")
         salts.append("_row")

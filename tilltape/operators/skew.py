@@ -8,8 +8,10 @@ broadcast here has a fixed bound however large the input is.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltape.operators.search import count_up_to
-from tilltape.settings import KEY_ROWS, shuffle_partitions
+from tilltape.settings import JOIN_KEY_ROWS, KEY_ROWS, shuffle_partitions
 
 MAX_PIECES = 16_384
 
@@ -40,13 +42,18 @@ def _samples_per_piece(piece_rows: int) -> int:
     return min(_SAMPLES_PER_PIECE, piece_rows)
 
 
-def _estimate_sizes(rows: DataFrame, keys: Sequence[str], least: int) -> tuple[float, dict[int, float]]:
-    """The number of rows, and that of the largest keys above ``least``, from one pass over the key columns."""
+def _estimate_sizes(sides: Sequence[DataFrame], keys: Sequence[str], least: int) -> list[dict[int | None, float]]:
+    """For each side, the rows of its largest keys above ``least``, and under ``None`` all its rows.
+
+    One pass over the key columns serves all sides.
+    """
     rate = _samples_per_piece(least) / least
-    sample = rows.select(_key_hash(keys).alias("_hash")).sample(rate, _SEED)
-    estimates = sample.rollup("_hash").agg((F.count("*") / rate).alias("rows"))
-    sizes = dict(estimates.where(F.col("rows") > least).orderBy(F.desc("rows")).take(MAX_PIECES))
-    return sizes.pop(None, 0), sizes
+    hashed = (rows.select(F.lit(side), _key_hash(keys)).toDF("side", "_hash") for side, rows in enumerate(sides))
+    sample = reduce(DataFrame.union, hashed).sample(rate, _SEED)
+    groups = sample.groupingSets([["side", "_hash"], ["side"]], "side", "_hash")
+    estimates = groups.agg((F.count("*") / rate).alias("rows")).where(F.col("rows") > least)
+    largest = estimates.orderBy(F.desc("rows")).take(MAX_PIECES)
+    return [{key: rows for own, key, rows in largest if own == side} for side in range(len(sides))]
 
 
 @dataclass(frozen=True)
@@ -62,16 +69,19 @@ class HotKeys:
         """The keys that would unbalance a shuffle: above ``least`` rows, and large beside a partition."""
         spark = rows.sparkSession
         least = least or KEY_ROWS.of(spark)
-        total, sizes = _estimate_sizes(rows, keys, least)
-        partition_rows = total / shuffle_partitions(spark)
+        (sizes,) = _estimate_sizes([rows], keys, least)
+        partition_rows = sizes.pop(None, 0) / shuffle_partitions(spark)
         hot = {key: size for key, size in sizes.items() if size > _HOT_SHARE * partition_rows}
         return cls._cut(keys, hot, max(least, math.ceil(_PIECE_SHARE * partition_rows)))
 
     @classmethod
-    def larger_than(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int) -> HotKeys:
-        """The keys with more than ``piece_rows`` rows, however small they are beside the whole input."""
-        _, sizes = _estimate_sizes(rows, keys, piece_rows)
-        return cls._cut(keys, sizes, piece_rows)
+    def of_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[HotKeys]:
+        """The keys that are too large for either side of a many-to-many join, however small beside the input."""
+        piece_rows = JOIN_KEY_ROWS.of(left.sparkSession)
+        return [
+            cls._cut(keys, {key: size for key, size in sizes.items() if key is not None}, piece_rows)
+            for sizes in _estimate_sizes([left, right], keys, piece_rows)
+        ]
 
     @classmethod
     def _cut(cls, keys: Sequence[str], sizes: dict[int, float], piece_rows: int) -> HotKeys:
@@ -82,6 +92,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    def __or__(self, other: HotKeys) -> HotKeys:
+        """The hot keys of two tables' rows taken together."""
+        return HotKeys(self.keys, self.piece_rows, Counter(self.pieces) + Counter(other.pieces))
+
     def deal(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts. Its position or else its content decides, so a retry agrees."""
         # A double may be a sum, whose last digits can differ when it is computed again.

@@ -6,6 +6,8 @@ one edge per account instead of one per pair.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tilltape.operators.joins import Lookup
 from tilltape.sources.tables import read_table
 from tilltape.workspace import materialize
 
-# Marks a node as a customer. A card's node is its digest, which never starts like this.
+# Marks a node as a customer. A card's node is its digest under a throwaway secret, which never starts like this.
 _CUSTOMER = "@"
 
 
@@ -32,7 +34,8 @@ def card_links(purchases: DataFrame) -> DataFrame:
     """An edge from each customer to each well-formed card that they share with someone else."""
     usable = purchases.where(F.col("customer_id").isNotNull() & retail.has_wellformed_card())
     held = usable.select("customer_id", "credit_card_number").distinct()
-    edges = materialize(held.select(_customer_node().alias("src"), retail.card_digest().alias("dst")))
+    card = retail.card_digest(secrets.token_hex())
+    edges = materialize(held.select(_customer_node().alias("src"), card.alias("dst")))
     shared = edges.groupBy("dst").count().where(F.col("count") > 1).select("dst")
     return Lookup(shared, ["dst"]).attach(edges, "left_semi").select("src", "dst")
 

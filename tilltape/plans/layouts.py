@@ -12,7 +12,7 @@ from tilltape.functions.times import on_utc_day, utc_day
 from tilltape.operators.purchases import mask_cards
 from tilltape.operators.routing import bucket_of
 from tilltape.sources import wire
-from tilltape.sources.stores import PartitionedTable, publish
+from tilltape.sources.stores import ReplaceableTable, publish
 from tilltape.sources.tables import SCHEMAS, read_table
 from tilltape.workspace import new_folder
 
@@ -38,14 +38,14 @@ def partition_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_by_customer(read_table(spark, data_dir, "purchases"), new_folder(spark, "buckets"))
 
 
-def archive_table(spark: SparkSession, table: str) -> PartitionedTable:
+def archive_table(spark: SparkSession, table: str) -> ReplaceableTable:
     """The purchases of the archive at ``table``."""
-    return PartitionedTable(spark, f"{table}/purchases", f"{SCHEMAS['purchases']}, purchase_day date, route string")
+    return ReplaceableTable(spark, f"{table}/purchases", f"{SCHEMAS['purchases']}, purchase_day date, route string")
 
 
-def archive_quarantine(spark: SparkSession, table: str) -> PartitionedTable:
+def archive_quarantine(spark: SparkSession, table: str) -> ReplaceableTable:
     """The purchases that the archive at ``table`` has refused."""
-    return PartitionedTable(spark, f"{table}/quarantine", "seq bigint, reason string, purchase_day date")
+    return ReplaceableTable(spark, f"{table}/quarantine", "seq bigint, reason string, purchase_day date")
 
 
 def archive_purchases(purchases: DataFrame, table: str, day: date | None = None) -> DataFrame:

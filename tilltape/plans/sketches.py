@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tilltape.functions.times import utc_day
 from tilltape.operators.market import with_symbol
-from tilltape.sources.stores import SnapshotTable, publish
+from tilltape.sources.stores import ReplaceableTable, publish
 from tilltape.sources.tables import read_table
 from tilltape.workspace import new_folder
 
@@ -53,7 +53,7 @@ def reach_from_summaries(summaries: DataFrame, days: int) -> DataFrame:
 def estimate_period_reach(spark: SparkSession, table: str, days: int = 28) -> DataFrame:
     """Estimate each store's customers over any trailing period, from the summaries stored at ``table``."""
     schema = "store_id string, purchase_day date, purchase_count bigint, customers binary"
-    return reach_from_summaries(SnapshotTable(spark, table, schema).read(), days)
+    return reach_from_summaries(ReplaceableTable(spark, table, schema).read(), days)
 
 
 def estimate_store_reach(purchases: DataFrame, table: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies. They never change a result."""
+"""Size limits that choose between execution strategies and bound batches."""
 
 from __future__ import annotations
 
@@ -35,6 +35,9 @@ BROADCAST_BYTES = Limit("spark.tilltape.broadcastBytes", 32 * 1024 * 1024)
 # The most input that one micro-batch takes, in a job that can take the files of its log in any order.
 BATCH_BYTES = Limit("spark.tilltape.batchBytes", 256 * 1024**3)
 
+# About the most records in one batch of a job that takes its log in ``seq`` order.
+BATCH_ROWS = Limit("spark.tilltape.batchRows", 100_000_000)
+
 # About the most edges of a graph that one task holds in memory at a time.
 TASK_EDGES = Limit("spark.tilltape.taskEdges", 1_000_000)
 

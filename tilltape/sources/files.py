@@ -14,7 +14,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._target = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._target.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -26,7 +27,13 @@ class Location:
     def children(self) -> list[str]:
         """Names directly inside the folder; none if it does not exist."""
         entries = self._fs.listStatus(self._target) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        if not entries:
+            return []
+        # Fetched as one text, "{folder/a,folder/b}", since each entry on its own takes three calls into the JVM.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rpartition("/")[0]
+        return f",{listed[1:-1]}".split(f",{folder}/")[1:]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._target)

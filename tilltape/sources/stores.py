@@ -8,9 +8,11 @@ folder must have one writer, on a file system that renames folders atomically.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,11 @@ from tilltape.workspace import cached
 
 _PREFIX = "batch="
 _DESCRIPTION = "_table.json"
+_WHOLE_TABLE = "snapshot=current"
+
+# A keyed table is read in pages of this many rows. A batch with more keys than it may seek reads all pages.
+_PAGE_ROWS = 2048
+_MAX_SOUGHT = 512
 
 
 class BatchFolder:
@@ -90,17 +97,37 @@ class Log(BatchFolder):
 
 
 class LineLog(BatchFolder):
-    """An append-only log of text lines, for people and for line-based tools."""
+    """An append-only log of text lines, for people and for line-based tools. With ``echo`` they are also printed."""
+
+    def __init__(self, spark: SparkSession, path: str, echo: bool = False):
+        super().__init__(spark, path)
+        self.echo = echo
 
     def append(self, lines: DataFrame, batch: int) -> None:
         self.commit(batch, lines.write.text)
+        if self.echo:
+            for (line,) in self.spark.read.text(self.folder(batch)).toLocalIterator():
+                print(f"{line}\n", end="", flush=True)
 
     def read(self) -> DataFrame:
         return self.spark.read.text(self.path).select(F.col("value").alias("line"))
 
 
+class Notes(BatchFolder):
+    """A small value that a job carries from batch to batch."""
+
+    def write(self, value: Any, batch: int) -> None:
+        self.commit(batch, lambda path: Location(self.spark, path).write_json(value))
+        self.discard_own_except(self.batches()[-2:])
+
+    def read(self, before: int | None = None) -> Any:
+        """The newest value, or the newest below ``before``; ``None`` if there is none."""
+        path = self.newest_folder(before)
+        return path and Location(self.spark, path).read_json()
+
+
 class SnapshotTable(BatchFolder):
-    """A table that every write replaces as a whole."""
+    """A stream's state that every batch replaces as a whole."""
 
     KEPT_SNAPSHOTS = 3
 
@@ -108,8 +135,8 @@ class SnapshotTable(BatchFolder):
         super().__init__(spark, path)
         self.schema = schema
 
-    def replace(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
-        self.commit(batch, rows.write.partitionBy(*partition_by).parquet)
+    def replace(self, rows: DataFrame, batch: int) -> None:
+        self.commit(batch, rows.write.parquet)
         self.discard_own_except(self.batches()[-self.KEPT_SNAPSHOTS :])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -120,25 +147,22 @@ class SnapshotTable(BatchFolder):
         return self.spark.read.schema(self.schema).parquet(folder)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as the next snapshot under ``path`` and return what was stored."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema.toDDL())
-    table.replace(rows, table.next_batch(), partition_by)
-    return table.read().select(rows.columns)
-
+class ReplaceableTable:
+    """A plain Parquet table whose top-level folders a rerun replaces, so that any reader sees each row once.
 
-class PartitionedTable(BatchFolder):
-    """A table in folders by column value. A write replaces the top-level folders it has rows for.
-
-    Unlike an overwrite in place, it destroys nothing: a failed run leaves the old folders in force.
+    Unlike an overwrite, a rerun destroys nothing. Its rows are first committed under ``_loads``. Each folder is
+    then swapped in, and the one it replaces is kept under ``_replaced``. The next run finishes an interrupted swap.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path)
+        self.spark = spark
+        self.path = path
         self.schema = schema
+        self._loads = BatchFolder(spark, f"{path}/_loads")
+        self._replaced = BatchFolder(spark, f"{path}/_replaced")
 
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str], only: date | None = None) -> None:
-        """Write ``rows``. If they are those of ``only`` one day, it is replaced even when there are none."""
+        """Replace the folders that ``rows`` fall in. That of ``only`` one day is replaced even without rows."""
 
         def write(folder: str) -> None:
             # Rebalancing gathers a small folder into one file and splits a large one over many tasks.
@@ -146,20 +170,39 @@ class PartitionedTable(BatchFolder):
             if only is not None:
                 Location(self.spark, f"{folder}/{partition_by[0]}={only}").make_folder()
 
-        self.commit(self.next_batch(), write)
+        self._load(write)
+
+    def replace_all(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._load(lambda folder: rows.write.partitionBy(*partition_by).parquet(f"{folder}/{_WHOLE_TABLE}"))
 
     def read(self) -> DataFrame:
-        """Every top-level folder as its latest write left it."""
-        current = {
-            name: f"{self.folder(batch)}/{name}"
-            for batch in self.batches()
-            for name in Location(self.spark, self.folder(batch)).children()
-            if "=" in name
-        }
-        if not current:
+        if not self._folders_in(self.path):
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*current.values()).drop("batch")
+        return self.spark.read.schema(self.schema).parquet(self.path).drop("snapshot")
+
+    def _load(self, write: Callable[[str], object]) -> None:
+        load = self._loads.next_batch()
+        self._swap_in(load - 1)
+        self._loads.commit(load, write)
+        self._swap_in(load)
+
+    def _swap_in(self, load: int) -> None:
+        for name in self._folders_in(self._loads.folder(load)):
+            current = Location(self.spark, f"{self.path}/{name}")
+            if current.exists():
+                Location(self.spark, self._replaced.folder(load)).make_folder()
+                current.rename_to(Location(self.spark, f"{self._replaced.folder(load)}/{name}"))
+            Location(self.spark, f"{self._loads.folder(load)}/{name}").rename_to(current)
+
+    def _folders_in(self, path: str) -> list[str]:
+        return [name for name in Location(self.spark, path).children() if "=" in name]
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the table at ``path``, in place of what an earlier run published, and return what was stored."""
+    table = ReplaceableTable(rows.sparkSession, path, rows.schema.toDDL())
+    table.replace_all(rows, partition_by)
+    return table.read().select(rows.columns)
 
 
 class KeyedTable(BatchFolder):
@@ -167,7 +210,8 @@ class KeyedTable(BatchFolder):
 
     The row of the newest batch wins, or the row with the greatest ``newest_by`` if that is given.
     Every 16th batch also folds in the 15 before it, every 256th the 255 before it, and so on, so a
-    read touches few folders and a row is rewritten only a few times in its life.
+    read touches few folders and a row is rewritten only a few times in its life. Files are sorted by a
+    hash of the first key column, so a small batch reads only the pages that hold its own keys.
     """
 
     FOLD = 16
@@ -179,16 +223,31 @@ class KeyedTable(BatchFolder):
         self.schema = schema
         self.keys = list(keys)
         self.newest_by = newest_by
+        self._key_hash = F.xxhash64(self.keys[0])
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """Current rows, or those before a batch. ``keys_of`` narrows them by the key columns it has."""
+        """Current rows, or those before a batch. ``keys_of`` narrows them by the leading key columns it has."""
         batches = self._unfolded(before)
         rows = self._load(batches)
         if batches and keys_of is not None:
+            sought = [value for (value,) in keys_of.select(self._key_hash).distinct().take(_MAX_SOUGHT + 1)]
+            if len(sought) <= _MAX_SOUGHT:
+                rows = rows.where(_equals_any("_hash", sought))
             rows = with_keys_of(rows, keys_of, [key for key in self.keys if key in keys_of.columns])
         if len(batches) > 1:
             rows = latest_per_key(rows, self.keys, self.newest_by)
-        return rows.drop("_batch")
+        return rows.drop("_batch", "_hash")
+
+    @contextmanager
+    def touched_by(self, rows: DataFrame, batch: int) -> Iterator[DataFrame]:
+        """What was stored before a batch for the keys of ``rows``, read once however often it is used."""
+        stored = self.read(batch, keys_of=rows)
+        if not self.batches(batch):
+            yield stored
+            return
+        with cached(stored):
+            stored.count()
+            yield stored
 
     def read_live(self, before: int | None = None) -> DataFrame:
         """Current rows of a table with a ``deleted`` flag, without the deleted ones."""
@@ -196,7 +255,7 @@ class KeyedTable(BatchFolder):
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store ``changes``, which must hold at most one row per key."""
-        rows = changes.withColumn("_batch", F.lit(batch).cast("bigint"))
+        rows = changes.withColumns({"_batch": F.lit(batch).cast("bigint"), "_hash": self._key_hash})
         earlier = self._unfolded(batch)
         folded = [number for number in earlier if number > batch - self._span(batch)]
         if folded:
@@ -206,18 +265,17 @@ class KeyedTable(BatchFolder):
             self.discard_own_except([*earlier, *self._unfolded(None)])
 
     def accumulate(
-        self, partials: DataFrame, batch: int, merges: Mapping[str, Column], among: Column | None = None
+        self, partials: DataFrame, batch: int, merges: Mapping[str, Column], stored: DataFrame | None = None
     ) -> None:
         """Merge one partial aggregate per key with the key's stored row, and store the outcome.
 
-        ``among`` is a condition that all these keys meet. It lets the scan skip the files of others.
+        A caller who has already read these keys' rows passes them as ``stored``.
         """
         if not self.batches(batch):
             self.upsert(partials, batch)
             return
         with cached(partials):
-            stored = self.read(batch, keys_of=partials)
-            both = partials.unionByName(stored if among is None else stored.where(among))
+            both = partials.unionByName(self.read(batch, keys_of=partials) if stored is None else stored)
             self.upsert(both.groupBy(self.keys).agg(*(merge.alias(name) for name, merge in merges.items())), batch)
 
     def is_new_load(self, load: int) -> bool:
@@ -228,7 +286,7 @@ class KeyedTable(BatchFolder):
         return load == due
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        rows.sortWithinPartitions("_hash").write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(folder)
         description = {"schema": " ".join(self.schema.split()), "keys": self.keys, "newest_by": self.newest_by}
         Location(self.spark, f"{folder}/{_DESCRIPTION}").write_json(description)
 
@@ -248,12 +306,19 @@ class KeyedTable(BatchFolder):
         return needed
 
     def _load(self, batches: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, _batch bigint"
+        schema = f"{self.schema}, _batch bigint, _hash bigint"
         if not batches:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self.folder, batches))
 
 
+def _equals_any(column: str, numbers: Sequence[int]) -> str:
+    """A balanced tree of comparisons. Parquet skips pages by each of them, which it does not for a long IN list."""
+    if len(numbers) < 2:
+        return f"{column} = {numbers[0]}L" if numbers else "false"
+    return f"({_equals_any(column, numbers[::2])} OR {_equals_any(column, numbers[1::2])})"
+
+
 def export_table(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of any table that a job keeps by key, such as ``balances`` or ``prices``."""
     newest = BatchFolder(spark, table).newest_folder()

@@ -33,6 +33,11 @@ def waiting_purchases(job: StreamJob) -> SnapshotTable:
     return SnapshotTable(job.spark, job.path("waiting"), schema)
 
 
+def _pairable(purchases: DataFrame) -> DataFrame:
+    sides = attributable(purchases).where(retail.route() != retail.OTHER_ROUTE)
+    return sides.select("seq", "customer_id", "department", "item_purchased", "price", "purchase_date")
+
+
 def pair_lines(pairs: DataFrame, label: str) -> DataFrame:
     """Each pair as a line ``[label]: customer id, value``, where the value is JSON."""
     value = F.to_json(F.struct(*pairs.drop("customer_id").columns), {"timeZone": "UTC"})
@@ -60,13 +65,10 @@ def pair_purchases(
         return decode_purchases(log, required=["credit_card_number", "department", "purchase_date"])
 
     def write_pairs(known: DataFrame, arrived: DataFrame, batch: int) -> None:
-        old_coffee, old_electronics = pair_sides(known, "item_purchased", "price")
-        coffee, electronics = pair_sides(arrived, "item_purchased", "price")
+        pool = arrived.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
+        joined = interval_join(*pair_sides(pool, "item_purchased", "price", "is_new"), near, prefixes=PAIR_PREFIXES)
         # A pair is made in the batch that brings the later of its two records, and only there.
-        joined = interval_join(coffee, electronics.union(old_electronics), near, prefixes=PAIR_PREFIXES)
-        if waiting.batches(before=batch):
-            joined = joined.union(interval_join(old_coffee, electronics, near, prefixes=PAIR_PREFIXES))
-        pairs.append(describe_pairs(joined), batch)
+        pairs.append(describe_pairs(joined.where("coffee_is_new OR electronics_is_new")), batch)
         lines.append(pair_lines(pairs.read_batch(batch), label), batch)
 
     def keep_recent(candidates: DataFrame, batch: int) -> None:
@@ -76,8 +78,7 @@ def pair_purchases(
 
     def handle(records: DataFrame, batch: int) -> None:
         known = waiting.read(before=batch)
-        pairable = attributable(wire.accepted(records)).where(retail.route() != retail.OTHER_ROUTE)
-        arrived = pairable.select(known.columns)
+        arrived = _pairable(wire.accepted(records))
         job.append(
             batch,
             common_outputs(records, price_limit),
@@ -98,9 +99,9 @@ def cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_typed_purchases(
     job: StreamJob, window: timedelta = retail.PAIR_WINDOW, lateness: timedelta = LATENESS
 ) -> list[StreamingQuery]:
-    """Pair typed purchases with a watermarked stream-stream join, for short trigger intervals.
+    """Pair typed purchases with a watermarked stream-stream join, whose state Spark keeps.
 
-    Writes only ``pairs``. Rows lost to lateness show in the progress as ``numRowsDroppedByWatermark``.
+    Writes only ``pairs``. A pair may be missing if one of its records came ``lateness`` or more behind the newest.
     """
 
     def prepare(purchases: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def pair_typed_purchases(
         near = same_customer_within(window)
         return describe_pairs(stream_interval_join(coffee, electronics, near, lateness, PAIR_PREFIXES))
 
-    return job.run("purchases", Flow("pairs", prepare, job.log("pairs").append, "append", order=Order.ROUGH))
+    return job.run_watermarked("purchases", _pairable, Flow("pairs", prepare, job.log("pairs").append, "append"))
 
 
 def bounded_lateness_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilltape.operators.purchases import mask_cards
 from tilltape.sources import wire
-from tilltape.streaming.job import Flow, StreamJob
-
-
-class RejectedRecords(ValueError):
-    """A strict load met records that it cannot accept."""
+from tilltape.streaming.job import StreamJob
 
 
 def decode_purchases(log: DataFrame, required: Sequence[str] = wire.ROUTABLE) -> DataFrame:
@@ -27,22 +23,22 @@ def decode_trades(log: DataFrame) -> DataFrame:
     return wire.decode(log, wire.TRADE)
 
 
-def ingest_purchases(job: StreamJob, strict: bool = False) -> list[StreamingQuery]:
+def ingest_purchases(job: StreamJob) -> list[StreamingQuery]:
     """Load the purchase log into a typed table with masked cards.
 
-    Writes ``accepted``, and ``rejects`` by position and reason. With ``strict``, a batch that holds a
-    reject fails the job before any of it is written.
+    Writes ``accepted``, and ``rejects`` by position and reason. A strict job fails on a batch that holds
+    a reject, before any of it is written.
     """
-    return job.run("purchase_log", _loading(job, decode_purchases, strict))
+    return job.run("purchase_log", job.fanning_out("ingest", decode_purchases, _sorted_out))
 
 
-def ingest_trades(job: StreamJob, strict: bool = False) -> list[StreamingQuery]:
+def ingest_trades(job: StreamJob) -> list[StreamingQuery]:
     """Load the trade log into a typed table.
 
-    Writes ``accepted``, and ``rejects`` by position and reason. With ``strict``, a batch that holds a
-    reject fails the job before any of it is written.
+    Writes ``accepted``, and ``rejects`` by position and reason. A strict job fails on a batch that holds
+    a reject, before any of it is written.
     """
-    return job.run("trade_log", _loading(job, decode_trades, strict))
+    return job.run("trade_log", job.fanning_out("ingest", decode_trades, _sorted_out))
 
 
 def purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +64,5 @@ def load_account(job: StreamJob) -> DataFrame:
     return loaded.unionByName(rejects, allowMissingColumns=True)
 
 
-def _loading(job: StreamJob, decode: Callable[[DataFrame], DataFrame], strict: bool) -> Flow:
-    def handle(records: DataFrame, batch: int) -> None:
-        rejects = wire.rejected(records)
-        if strict and (first := rejects.orderBy("seq").first()):
-            raise RejectedRecords(f"{rejects.count()} rejected, first seq {first.seq} as {first.reason}")
-        job.append(batch, {"accepted": wire.accepted(records), "rejects": rejects})
-
-    return Flow("ingest", decode, handle)
+def _sorted_out(records: DataFrame) -> dict[str, DataFrame]:
+    return {"accepted": wire.accepted(records), "rejects": wire.rejected(records)}

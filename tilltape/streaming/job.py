@@ -5,21 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum, auto
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilltape.functions.times import interval_text
-from tilltape.settings import BATCH_BYTES, overriding
+from tilltape.settings import BATCH_BYTES, BATCH_ROWS, overriding
 from tilltape.sources.files import Location
-from tilltape.sources.stores import BatchFolder, LineLog, Log
+from tilltape.sources.stores import LineLog, Log, Notes
 from tilltape.sources.tables import SCHEMAS, table_path
+from tilltape.streaming.ranges import SeqRanges, positions
 from tilltape.workspace import cached, new_folder
 
 logger = logging.getLogger(__name__)
@@ -37,19 +38,22 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": False,
 }
 
+# The outputs to which jobs send the records that they refuse.
+_REFUSALS = {"quarantine", "rejects"}
 
-class OutOfOrderBatch(RuntimeError):
-    """A job whose result depends on arrival order was given records behind ones it has processed."""
+
+class RejectedRecords(ValueError):
+    """A strict job met records that it cannot accept."""
 
 
 class Order(Enum):
-    """What a flow needs of the order in which its micro-batches take the log's files."""
+    """What a flow needs of the order in which its batches take the log."""
 
-    # Nothing. A large backlog is worked off in batches of bounded size.
+    # Nothing. A large backlog is worked off in batches of whole files.
     ANY = auto()
-    # Records that come far behind newer ones count as late. A backlog is taken as one batch.
+    # Whatever has arrived is worked off in ascending ranges of ``seq``, however it is spread over files.
     ROUGH = auto()
-    # Likewise, and the job fails if a batch does not lie wholly after the one before it in ``seq``.
+    # Likewise, and the job fails if a record arrives after one of greater ``seq`` has been processed.
     STRICT = auto()
 
 
@@ -58,9 +62,9 @@ class Flow:
     """One streaming query of a job."""
 
     name: str
-    # Applied to the stream. Only what it selects is read from the log.
+    # Applied to the stream, or to each range of an ordered flow. Only what it selects is read from the log.
     prepare: Callable[[DataFrame], DataFrame]
-    # Given each micro-batch and its number. It runs again for a batch that was interrupted.
+    # Given each batch and its number. It runs again for a batch that was interrupted.
     handle: BatchHandler
     # Set only if ``prepare`` keeps state in Spark's own store: "append", "update" or "complete".
     state_output: str | None = None
@@ -84,10 +88,16 @@ class StreamJob:
     follow: bool = False
     # Time between micro-batches while following. Unset, the job's own default applies.
     flush_interval: timedelta | None = None
-    # Bounds a micro-batch. Files are taken in the order in which they were written.
+    # Bounds a batch of a job that needs no order.
     max_files_per_batch: int | None = None
+    # Bounds a batch of a job that reads a topic, or a log in ``seq`` order. Unset, the session's limit applies.
+    max_rows_per_batch: int | None = None
     # For Spark's own state store; the first run fixes it for good. Unset, there is one per core.
     state_partitions: int | None = None
+    # Fail on a batch with a refused record, before any of it is written, instead of setting the record aside.
+    strict: bool = False
+    # Also print to standard output whatever the job writes as lines.
+    console: bool = False
 
     def __post_init__(self) -> None:
         if self.start not in (None, EARLIEST, LATEST):
@@ -99,6 +109,10 @@ class StreamJob:
         folder = new_folder(spark, table)
         return cls(spark, table_path(data_dir, table), f"{folder}/output", f"{folder}/checkpoint", EARLIEST)
 
+    @property
+    def batch_rows(self) -> int:
+        return self.max_rows_per_batch or BATCH_ROWS.of(self.spark)
+
     def path(self, name: str) -> str:
         """Where the output of that name lies."""
         return f"{self.output}/{name}"
@@ -107,10 +121,13 @@ class StreamJob:
         return Log(self.spark, self.path(name))
 
     def lines(self, name: str) -> LineLog:
-        return LineLog(self.spark, self.path(name))
+        return LineLog(self.spark, self.path(name), self.console)
 
     def append(self, batch: int, outputs: Mapping[str, DataFrame], *other_writes: Callable[[], None]) -> None:
         """Append each frame to the log of its name and do any other writes, all side by side."""
+        for name in _REFUSALS.intersection(outputs):
+            if self.strict and (first := outputs[name].orderBy("seq").first()):
+                raise RejectedRecords(f"{outputs[name].count()} rejected, first seq {first.seq} as {first.reason}")
         appends = [partial(self._append, name, rows, batch) for name, rows in outputs.items()]
         self.together(*other_writes, *appends)
 
@@ -135,10 +152,10 @@ class StreamJob:
         return Flow(name, prepare, lambda rows, batch: self.append(batch, outputs(rows)))
 
     def open(self, schema: str, in_any_order: bool = False, **options: object) -> DataFrame:
-        """The source as a stream."""
+        """The source as a stream. Unless files may be taken ``in_any_order``, each trigger takes all new ones."""
         # By default Spark silently skips a new file that was written a week before the newest one.
         reader = self.spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
-        if self.max_files_per_batch:
+        if in_any_order and self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         elif in_any_order:
             reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark))
@@ -158,6 +175,7 @@ class StreamJob:
         self._refuse_foreign_output()
         in_any_order = all(flow.order is Order.ANY for flow in flows)
         source = self.open(SCHEMAS[table], in_any_order, recursiveFileLookup=True)
+        flows = [flow if flow.order is Order.ANY else self._in_ranges(flow, table) for flow in flows]
         positioned = Location(self.spark, f"{self.checkpoint}/positioned")
         if not positioned.exists():
             if (self.start or start) == LATEST:
@@ -166,6 +184,22 @@ class StreamJob:
             positioned.make_folder()
         return self.run_on(source, *flows, flush_interval=flush_interval)
 
+    def run_watermarked(
+        self, table: str, narrow: Callable[[DataFrame], DataFrame], flow: Flow
+    ) -> list[StreamingQuery]:
+        """Like ``run``, for a flow whose state in Spark's own store needs the log in ``seq`` order.
+
+        What ``narrow`` keeps of each range is added to a log in the checkpoint, and the flow takes it from there.
+        """
+        ordered = Log(self.spark, f"{self.checkpoint}/{flow.name}-input")
+        consumer = replace(self, source=ordered.path, follow=False)
+
+        def feed(rows: DataFrame, batch: int) -> None:
+            ordered.append(rows, batch)
+            consumer.run_on(consumer.open(rows.schema.toDDL(), recursiveFileLookup=True), flow)
+
+        return self.run(table, Flow(f"{flow.name}-feed", narrow, feed, shared=False, order=Order.ROUGH))
+
     def run_on(
         self, stream: DataFrame, *flows: Flow, flush_interval: timedelta = timedelta(0)
     ) -> list[StreamingQuery]:
@@ -178,9 +212,23 @@ class StreamJob:
         return queries
 
     def _append(self, name: str, rows: DataFrame, batch: int) -> None:
-        self.log(name).append(rows, batch)
-        if logger.isEnabledFor(logging.INFO):
-            logger.info("batch %d: %d rows to %s", batch, self.log(name).read_batch(batch).count(), name)
+        def write_and_report(folder: str) -> None:
+            written = Observation()
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+            logger.info("batch %d: %d rows to %s", batch, written.get["rows"], name)
+
+        self.log(name).commit(batch, write_and_report if logger.isEnabledFor(logging.INFO) else rows.write.parquet)
+
+    def _in_ranges(self, flow: Flow, table: str) -> Flow:
+        """A flow that only learns from the stream which records are new, and hands them to ``flow`` in order."""
+        progress = Notes(self.spark, f"{self.checkpoint}/{flow.name}-ranges")
+        ranges = SeqRanges(progress, SCHEMAS[table], self.batch_rows, flow.order is Order.STRICT)
+
+        def handle(arrivals: DataFrame, trigger: int) -> None:
+            for batch, records in ranges.batches(arrivals, trigger):
+                _handle(flow, flow.prepare(records), batch)
+
+        return Flow(flow.name, positions, handle, shared=False)
 
     def _refuse_foreign_output(self) -> None:
         """A new checkpoint counts batches from 0, and the sinks would take them for repeats."""
@@ -193,7 +241,7 @@ class StreamJob:
             flow.prepare(stream)
             .writeStream.outputMode(flow.state_output or "append")
             .option("checkpointLocation", f"{self.checkpoint}/{flow.name}")
-            .foreachBatch(self._sharing(flow) if flow.shared or flow.order is Order.STRICT else flow.handle)
+            .foreachBatch(partial(_handle, flow))
             .trigger(**trigger)
         )
         settings = dict(_STREAM_SETTINGS)
@@ -205,30 +253,16 @@ class StreamJob:
         with overriding(self.spark, settings):
             return writer.start()
 
-    def _sharing(self, flow: Flow) -> BatchHandler:
-        last_seqs = BatchFolder(self.spark, f"{self.checkpoint}/{flow.name}-last-seq")
-
-        def handle(rows: DataFrame, batch: int) -> None:
-            with cached(rows):
-                # Either branch fills the cache, before the writers would all compute the batch at once.
-                size = _check_order(rows, batch, last_seqs) if flow.order is Order.STRICT else rows.count()
-                # The first batch is handled even when empty, which creates the outputs.
-                if size or batch == 0:
-                    flow.handle(rows, batch)
-
-        return handle
-
-
-def _check_order(rows: DataFrame, batch: int, last_seqs: BatchFolder) -> int:
-    """Fail if the batch reaches back behind an earlier one. Returns its number of rows."""
-    size, first, last = rows.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-    if size:
-        earlier = last_seqs.newest_folder(before=batch)
-        if earlier and first <= (done := Location(last_seqs.spark, earlier).read_json()):
-            raise OutOfOrderBatch(f"batch {batch} starts at seq {first}, but seq {done} is already done")
-        last_seqs.commit(batch, lambda path: Location(last_seqs.spark, path).write_json(last))
-        last_seqs.discard_own_except(last_seqs.batches()[-2:])
-    return size
+
+def _handle(flow: Flow, rows: DataFrame, batch: int) -> None:
+    if not flow.shared:
+        flow.handle(rows, batch)
+        return
+    with cached(rows):
+        # Counting fills the cache, before the writers would all compute the batch at once. The first batch
+        # is handled even when empty, which creates the outputs.
+        if rows.count() or batch == 0:
+            flow.handle(rows, batch)
 
 
 def _drain(queries: list[StreamingQuery]) -> None:

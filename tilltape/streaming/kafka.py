@@ -5,6 +5,8 @@ They need Spark's Kafka connector, ``org.apache.spark:spark-sql-kafka-0-10_2.13`
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,20 +39,40 @@ def to_log_records(messages: DataFrame, batch: int, value_column: str, feed: str
     return records if feed is None else records.withColumn("feed", F.lit(feed))
 
 
+class Broker:
+    """A Kafka cluster. Each of the ``options`` is a client setting like ``security.protocol=SSL``."""
+
+    def __init__(self, servers: str, options: Sequence[str] = ()):
+        if not all("=" in option for option in options):
+            raise ValueError("a client option must be written as name=value")
+        settings = {"bootstrap.servers": servers} | dict(option.split("=", 1) for option in options)
+        self.settings = {f"kafka.{name}": value for name, value in settings.items()}
+
+    def open(self, job: StreamJob) -> DataFrame:
+        """The messages of the topic that the job names as its source, in batches of bounded size."""
+        position = {"subscribe": job.source, "startingOffsets": job.start or EARLIEST}
+        reader = job.spark.readStream.format(CONNECTOR).options(**self.settings, **position)
+        return reader.option("maxOffsetsPerTrigger", job.batch_rows).load()
+
+    def send(self, messages: DataFrame) -> None:
+        """Send each ``key`` and ``value`` to its ``topic``."""
+        writer = messages.select("topic", "key", "value").write.format(CONNECTOR)
+        writer.options(**self.settings).mode("append").save()
+
+
 def import_topic(
-    job: StreamJob, servers: str, value_column: str = "payload", feed: str | None = None
+    job: StreamJob, servers: str, value_column: str = "payload", feed: str | None = None, options: Sequence[str] = ()
 ) -> list[StreamingQuery]:
     """Copy the topic that the job names as its source to the log ``records``, each message once.
 
-    A text log wants ``body`` as the value column, and a quote log the name of its ``feed``.
+    A text log wants ``body`` as the value column, and a quote log the name of its ``feed``. The ``options`` are
+    client settings, each written as name=value.
     """
-    options = {"kafka.bootstrap.servers": servers, "subscribe": job.source, "startingOffsets": job.start or EARLIEST}
 
     def handle(messages: DataFrame, batch: int) -> None:
         job.append(batch, {"records": to_log_records(messages, batch, value_column, feed)})
 
-    stream = job.spark.readStream.format(CONNECTOR).options(**options).load()
-    return job.run_on(stream, Flow("import", lambda messages: messages, handle))
+    return job.run_on(Broker(servers, options).open(job), Flow("import", lambda messages: messages, handle))
 
 
 def to_messages(records: DataFrame, key_column: str = "msg_key", value_column: str | None = None) -> DataFrame:
@@ -77,13 +99,19 @@ def in_sending_order(messages: DataFrame) -> DataFrame:
 
 
 def export_log(
-    job: StreamJob, servers: str, topic: str, key_column: str = "msg_key", value_column: str | None = None
+    job: StreamJob,
+    servers: str,
+    topic: str,
+    key_column: str = "msg_key",
+    value_column: str | None = None,
+    options: Sequence[str] = (),
 ) -> list[StreamingQuery]:
     """Send the output log that the job names as its source to a topic, at least once."""
+    broker = Broker(servers, options)
 
     def handle(records: DataFrame, batch: int) -> None:
-        writer = in_sending_order(to_messages(records, key_column, value_column)).write.format(CONNECTOR)
-        writer.option("kafka.bootstrap.servers", servers).option("topic", topic).mode("append").save()
+        broker.send(in_sending_order(to_messages(records, key_column, value_column)).withColumn("topic", F.lit(topic)))
 
-    stream = job.open(Log(job.spark, job.source).read_numbered().schema.toDDL())
+    schema = Log(job.spark, job.source).read_numbered().schema.toDDL()
+    stream = job.open(schema, in_any_order=job.max_files_per_batch is not None)
     return job.run_on(stream, Flow("export", lambda records: records, handle, shared=False))

@@ -1,4 +1,4 @@
-"""Event time on a stream: which records are on time, and when a result can no longer change."""
+"""Event time on a stream: which records are on time, and when a result is due."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tilltape.functions.times import LATENESS, micros, micros_between
 from tilltape.operators.changelog import with_keys_of
-from tilltape.sources.stores import SnapshotTable
+from tilltape.sources.stores import Notes, SnapshotTable
 from tilltape.streaming.job import StreamJob
 from tilltape.workspace import cached, materialize
 
@@ -38,16 +38,23 @@ def counted(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNull()).drop("reason")
 
 
+def standing(log: DataFrame) -> DataFrame:
+    """The entries of a log that no later one has ``withdrawn``."""
+    content = log.drop("withdrawn").columns
+    balance = F.sum(F.when(F.col("withdrawn"), -1).otherwise(1)).alias("_balance")
+    return log.groupBy(content).agg(balance).where(F.col("_balance") > 0).select(content)
+
+
 class Settlement:
-    """Results that later records can still change, held back until they cannot.
+    """Results that later records can still change, held back until they are due.
 
-    A result can absorb records of its key up to ``reach`` after its ``end``. On-time records lie within
-    ``tolerance`` of a rising arrival clock, so none comes more than twice that behind the newest.
-    Results out of such a record's reach move from the table ``pending`` to the log ``settled``.
+    The clock is the arrival time of the highest ``seq`` read. A result can absorb records of its key up to ``reach``
+    after its end, and on-time records lie within ``tolerance`` of the clock. So a result is due while the clock is more
+    than both past its end. It then moves from the table ``pending`` to the log ``settled``.
 
-    The arrival clock is not guaranteed to rise. If it jumps back, the settled results within reach of
-    the stragglers are worked out again. Those that change go to the log ``withdrawn`` and are settled
-    anew, so ``results`` is exact in every case.
+    The clock can fall, as it does after one record from the far future. New results then wait as before. The settled
+    ones within reach of new records are worked out again, and those that change are entered in the log once more, as
+    ``withdrawn``. A batch writes under twice its number, which leaves the odd numbers to ``close``.
     """
 
     def __init__(
@@ -61,42 +68,63 @@ class Settlement:
     ):
         self.job = job
         self.keys = keys
-        self.start, self.end = (F.unix_micros(column) for column in span)
-        self.reach = micros(reach)
-        self.held_for = micros(2 * tolerance + reach)
+        self.start, self.end = span
+        self.reach, self.tolerance = micros(reach), micros(tolerance)
         self.pending = SnapshotTable(job.spark, job.path("pending"), schema)
         self.settled = job.log("settled")
-        self.withdrawn = job.log("withdrawn")
-
-    def advance(self, arrived: DataFrame, batch: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Take in new records, shaped like results. ``merge`` combines records and results alike."""
-        pending = self.pending.read(before=batch)
-        oldest, newest = arrived.agg(F.min(self.start), F.max(self.end)).first()
-        pool, revisited = arrived.unionByName(pending), None
-        if self.pending.batches(before=batch) and (known := pending.agg(F.max(self.end)).first()[0]) is not None:
-            newest = known if newest is None else max(known, newest)
-            if oldest is not None and oldest - self.reach < known - self.held_for:
-                within_reach = self._standing(batch).where(self.end >= oldest - self.reach)
-                revisited = materialize(with_keys_of(within_reach, arrived, self.keys))
-                pool = pool.unionByName(revisited)
-        is_open = self.end >= (newest or 0) - self.held_for
-        with cached(merge(pool).select(pending.columns)) as merged:
-            self.job.together(
-                lambda: self._settle(merged.where(~is_open), revisited, batch),
-                lambda: self.pending.replace(merged.where(is_open), batch),
-            )
+        self._progress = Notes(job.spark, f"{job.checkpoint}/clock")
 
-    def results(self) -> DataFrame:
-        """All results as if the stream ended now: the settled ones and those still pending."""
-        return self._standing(self.pending.next_batch()).unionByName(self.pending.read())
+    def advance(self, read: DataFrame, arrived: DataFrame, batch: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Take in a batch. All records ``read`` move the clock; those that count have ``arrived``, shaped like results.
 
-    def _settle(self, closed: DataFrame, revisited: DataFrame | None, batch: int) -> None:
-        if revisited is not None:
-            self.withdrawn.append(revisited.exceptAll(closed), batch)
-            closed = closed.exceptAll(revisited)
-        self.settled.append(closed, batch)
+        ``merge`` combines records and results alike.
+        """
+        number = 2 * batch
+        newest = list(read.agg(F.max("seq"), F.max_by(F.unix_micros("arrived_at"), "seq")).first())
+        before = self._progress.read(before=number) or {"newest": newest, "settled_until": None}
+        seq, clock = max(newest, before["newest"])
+        is_due = F.unix_micros(self.end) + self.reach + self.tolerance < F.lit(clock)
 
-    def _standing(self, before: int) -> DataFrame:
-        """The results that were settled before a batch and have not been withdrawn."""
-        settled = self.settled.read(before)
-        return settled.exceptAll(self.withdrawn.read(before)) if self.withdrawn.batches(before) else settled
+        pending, revisited = self._pending(number), self._within_reach(arrived, number, before["settled_until"])
+        pool = arrived.select(pending.columns).union(pending).union(revisited)
+        with cached(merge(pool).select(pending.columns)) as merged:
+            fresh, outdated = _except(merged, revisited), _except(revisited, merged)
+            due_until = F.max(F.when(is_due, F.unix_micros(self.end)))
+            settled_until = merged.agg(F.greatest(due_until, F.lit(before["settled_until"]))).first()[0]
+            self.job.together(
+                lambda: self.settled.append(_entries(fresh.where(is_due)).union(_entries(outdated, True)), number),
+                lambda: self.pending.replace(fresh.where(~is_due), number),
+            )
+        if seq is not None:
+            self._progress.write({"newest": [seq, clock], "settled_until": settled_until}, number)
+
+    def close(self) -> None:
+        """The stream has ended: settle all pending results. If it goes on after all, they can be withdrawn."""
+        for number in self.pending.batches()[-1:]:
+            self.settled.append(_entries(self.pending.read()), number + 1)
+
+    def _pending(self, number: int) -> DataFrame:
+        was_closed = any(last % 2 for last in self.settled.batches(before=number)[-1:])
+        return self.pending.read(before=0 if was_closed else number)
+
+    def _within_reach(self, arrived: DataFrame, number: int, settled_until: int | None) -> DataFrame:
+        """The settled results that the new records may change. While the clock rises there are none to look for."""
+        nothing, numbers = self.pending.read(before=0), self.settled.batches(before=number)
+        oldest = arrived.agg(F.min(F.unix_micros(self.start))).first()[0] if numbers else None
+        if oldest is None:
+            return nothing
+        reaches_back = settled_until is not None and oldest - self.reach <= settled_until
+        if not reaches_back and not any(earlier % 2 for earlier in numbers):
+            return nothing
+        recent = self.settled.read(number).where(F.col(self.end) >= F.timestamp_micros(F.lit(oldest - self.reach)))
+        return materialize(standing(with_keys_of(recent, arrived, self.keys)))
+
+
+def _entries(results: DataFrame, withdrawn: bool = False) -> DataFrame:
+    return results.withColumn("withdrawn", F.lit(withdrawn))
+
+
+def _except(results: DataFrame, others: DataFrame) -> DataFrame:
+    """An anti-join on all columns, which the optimizer drops if either side is known to be empty."""
+    unwanted = others.select(F.struct(*results.columns).alias("_other"))
+    return results.join(unwanted, F.struct(*results.columns) == F.col("_other"), "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilltape.functions.times import HOUR, LATENESS, MINUTE, interval_text
-from tilltape.operators.changelog import latest_per_key, with_keys_of
+from tilltape.operators.changelog import latest_per_key
 from tilltape.operators.market import (
     board_texts,
     by_volume,
@@ -99,11 +99,9 @@ def keep_sliding_boards(
         window = F.window("traded_at", interval_text(length), interval_text(slide))
         windowed = trades.withColumn("window_start", window["start"])
         with cached(windowed.groupBy(volumes.keys).agg(share_volume().alias("volume"))) as added:
-            earliest = added.agg(F.min(F.unix_micros("window_start"))).first()[0]
-            is_recent = F.col("window_start") >= F.timestamp_micros(F.lit(earliest))
-            volumes.accumulate(added, batch, {"volume": F.sum("volume")}, among=is_recent)
-            recent = volumes.read(before=batch + 1).where(is_recent)
-            boards.upsert(top_n(with_keys_of(recent, added, board_keys), board_keys, by_volume(), size), batch)
+            volumes.accumulate(added, batch, {"volume": F.sum("volume")})
+            touched = volumes.read(before=batch + 1, keys_of=added.select(board_keys))
+            boards.upsert(top_n(touched, board_keys, by_volume(), size), batch)
 
     def handle(trades: DataFrame, batch: int) -> None:
         job.append(batch, {"left_out": set_aside(trades)}, lambda: update_boards(counted(trades), batch))

@@ -70,9 +70,8 @@ def track_name_history(job: StreamJob) -> list[StreamingQuery]:
     """
     versions = name_history(job)
 
-    def handle(records: DataFrame, batch: int) -> None:
+    def continued(records: DataFrame, stored: DataFrame) -> DataFrame:
         names = records.toDF("first_seq", "valid_from", "customer_id", "display_name").withColumn("step", F.lit(1))
-        stored = versions.read(before=batch, keys_of=names.select("customer_id"))
         # An open version steps the count by its own number, so new versions count on from there.
         still_open = stored.where(F.col("valid_to").isNull()).withColumnRenamed("version", "step")
         runs = (
@@ -82,7 +81,11 @@ def track_name_history(job: StreamJob) -> list[StreamingQuery]:
             .add(number=running_sum("step"), after=next_row("valid_from"))
             .rows.withColumns({"version": F.col("number").cast("int"), "valid_to": F.col("after.valid_from")})
         )
-        versions.upsert(runs.select(stored.columns), batch)
+        return runs.select(stored.columns)
+
+    def handle(records: DataFrame, batch: int) -> None:
+        with versions.touched_by(records, batch) as stored:
+            versions.upsert(continued(records, stored), batch)
 
     return job.run("account_holders", Flow("name_history", client_names, handle, order=Order.STRICT))
 

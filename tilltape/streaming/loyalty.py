@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilltape.operators.balances import BalanceTable
+from tilltape.operators.balances import BalanceTable, continue_totals
 from tilltape.operators.purchases import to_earned_points, to_patterns
 from tilltape.sources import wire
 from tilltape.streaming.ingest import decode_purchases
@@ -30,13 +30,14 @@ def track_rewards(job: StreamJob, by_customer_id: bool = False) -> list[Streamin
     def handle(records: DataFrame, batch: int) -> None:
         purchases = wire.accepted(records)
         earned = to_earned_points(purchases, by_customer_id)
-        outputs = {
-            "rewards": balances.continue_totals(earned, batch).withColumn("days_from_last_purchase", F.lit(0)),
-            "purchases": purchases,
-            "patterns": to_patterns(purchases),
-            "quarantine": wire.rejected(records),
-        }
-        job.append(batch, outputs, lambda: balances.credit(earned, batch))
+        with balances.touched_by(earned, batch) as opening:
+            outputs = {
+                "rewards": continue_totals(earned, opening).withColumn("days_from_last_purchase", F.lit(0)),
+                "purchases": purchases,
+                "patterns": to_patterns(purchases),
+                "quarantine": wire.rejected(records),
+            }
+            job.append(batch, outputs, lambda: balances.credit(earned, batch, opening))
 
     return job.run("purchase_log", Flow("loyalty", prepare, handle, order=Order.STRICT))
 

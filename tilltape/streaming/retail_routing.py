@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,18 @@ def common_outputs(records: DataFrame, price_limit: float) -> dict[str, DataFram
     }
 
 
+def routed_outputs(
+    records: DataFrame, departments: Sequence[str], price_limit: float, employee_id: str
+) -> dict[str, DataFrame]:
+    """Everything that routing makes of decoded purchase records, by the name of its output."""
+    purchases = wire.accepted(records)
+    return {
+        **split_by_department(purchases, departments),
+        **common_outputs(records, price_limit),
+        "audit": to_audit_records(purchases, employee_id),
+    }
+
+
 def route_purchases(
     job: StreamJob,
     departments: Sequence[str] = retail.ROUTED_DEPARTMENTS,
@@ -52,14 +64,7 @@ def route_purchases(
     if clashes := _FIXED_OUTPUTS.intersection(departments):
         raise ValueError(f"a department cannot be named like another output: {sorted(clashes)}")
 
-    def outputs(records: DataFrame) -> dict[str, DataFrame]:
-        purchases = wire.accepted(records)
-        return {
-            **split_by_department(purchases, departments),
-            **common_outputs(records, price_limit),
-            "audit": to_audit_records(purchases, employee_id),
-        }
-
+    outputs = partial(routed_outputs, departments=departments, price_limit=price_limit, employee_id=employee_id)
     return job.run("purchase_log", job.fanning_out("routing", decode_purchases, outputs))
 
 

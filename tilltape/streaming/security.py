@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tilltape.functions.times import MINUTE, within
 from tilltape.operators.history import History, next_row, previous_row
 from tilltape.operators.joins import Lookup
 from tilltape.operators.purchases import roster, to_audit_records
+from tilltape.sources.files import Location
 from tilltape.sources.stores import KeyedTable
 from tilltape.sources.tables import read_table
 from tilltape.streaming.job import Flow, Order, StreamJob
@@ -65,30 +67,42 @@ def off_roster_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.log("audit").read()
 
 
-def alert_on_card_travel(job: StreamJob, window: timedelta = 20 * MINUTE) -> list[StreamingQuery]:
+def _read_or_make_secret(file: Location) -> str:
+    if not file.exists():
+        file.write_json(secrets.token_hex())
+    return file.read_json()
+
+
+def alert_on_card_travel(
+    job: StreamJob, window: timedelta = 20 * MINUTE, secret_file: str | None = None
+) -> list[StreamingQuery]:
     """Append to ``alerts`` each use of a card in another zip code within ``window`` of its last use.
 
-    "Last" means last to arrive. Alerts show the card masked, and the table ``last_use``, which carries
-    each card's latest purchase from batch to batch, knows it only by a digest.
+    "Last" means last to arrive. Alerts show the card masked. Each card's latest purchase is kept in the
+    checkpoint, under a digest that is keyed by the JSON string in ``secret_file``. A missing file is made with
+    a random secret. It lies in the checkpoint too, unless you name a place that fewer people can read.
     """
     schema = "card_digest string, seq bigint, zip_code string, purchase_date timestamp"
-    last_use = KeyedTable(job.spark, job.path("last_use"), schema, ["card_digest"])
+    last_use = KeyedTable(job.spark, f"{job.checkpoint}/last_use", schema, ["card_digest"])
+    secret = Location(job.spark, secret_file or f"{job.checkpoint}/card_secret.json")
 
     def prepare(purchases: DataFrame) -> DataFrame:
         traceable = retail.has_wellformed_card() & (F.col("zip_code") != "") & F.col("purchase_date").isNotNull()
-        card = retail.card_digest().alias("card_digest"), retail.masked_card().alias("card")
+        card = retail.card_digest(_read_or_make_secret(secret)).alias("card_digest"), retail.masked_card().alias("card")
         return purchases.where(traceable).select("seq", "zip_code", "purchase_date", "customer_id", *card)
 
     is_alert = (F.col("zip_code") != F.col("last.zip_code")) & within("purchase_date", "last.purchase_date", window)
     is_latest = F.col("next").isNull()
     previous_seq, previous_zip_code = (F.col(f"last.{name}").alias(f"previous_{name}") for name in ("seq", "zip_code"))
 
-    def handle(uses: DataFrame, batch: int) -> None:
+    def notable_uses(uses: DataFrame, stored: DataFrame) -> DataFrame:
         # A stored use comes first and has a new one after it, so it is neither an alert nor the latest.
-        stored = last_use.read(before=batch, keys_of=uses)
         history = History.of(uses.unionByName(stored, allowMissingColumns=True), last_use.keys)
         linked = history.add(last=previous_row("seq", "zip_code", "purchase_date"), next=next_row("seq")).rows
-        with cached(linked.where(is_alert | is_latest)) as notable:
+        return linked.where(is_alert | is_latest)
+
+    def handle(uses: DataFrame, batch: int) -> None:
+        with last_use.touched_by(uses, batch) as stored, cached(notable_uses(uses, stored)) as notable:
             alerts = notable.where(is_alert)
             job.append(
                 batch,

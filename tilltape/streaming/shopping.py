@@ -6,6 +6,7 @@ own date; the others go to the log ``set_aside`` by position and reason.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,15 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilltape.functions import retail
-from tilltape.functions.times import DAY, LATENESS, MINUTE, interval_text, micros, micros_between, period_number
+from tilltape.functions.times import HOUR, LATENESS, MINUTE, micros, micros_between, period_number, period_start
 from tilltape.operators.intervals import Nearness, mark_partnered
 from tilltape.operators.purchases import attributable, sales_totals
 from tilltape.sources.stores import KeyedTable
 from tilltape.streaming.job import Flow, Order, StreamJob
-from tilltape.streaming.lateness import Settlement, counted, set_aside, timing_fault
+from tilltape.streaming.lateness import Settlement, counted, set_aside, standing, timing_fault
 
 VISIT_GAP = 20 * MINUTE
 
+_VISIT = """customer_id string, store_id string, visit_start timestamp, visit_end timestamp, purchase_count bigint,
+    amount double, has_coffee boolean, has_electronics boolean, cross_sell boolean"""
+_SIDE = "seq bigint, side string, customer_id string, item_purchased string, purchase_date timestamp, matched boolean"
+
 
 def _judged(purchases: DataFrame, tolerance: timedelta) -> DataFrame:
     return purchases.withColumn("reason", timing_fault("purchase_date", tolerance))
@@ -31,34 +36,27 @@ def hourly_sales(job: StreamJob) -> KeyedTable:
     """The table in which an hourly-sales job keeps its totals."""
     schema = """store_id string, route string, hour_start timestamp, purchase_count bigint, units bigint,
         amount double"""
-    return KeyedTable(job.spark, job.path("hourly_sales"), schema, ["store_id", "route", "hour_start"])
+    return KeyedTable(job.spark, job.path("hourly_sales"), schema, ["hour_start", "store_id", "route"])
 
 
-def keep_hourly_sales(
-    job: StreamJob, tolerance: timedelta = LATENESS, keep_open: timedelta = 90 * DAY
-) -> list[StreamingQuery]:
+def keep_hourly_sales(job: StreamJob, tolerance: timedelta = LATENESS) -> list[StreamingQuery]:
     """Keep sales per store, route and hour of purchase current in the table ``hourly_sales``.
 
-    An hour leaves the stream's state ``keep_open`` after it ends. On-time purchases need only twice
-    the tolerance; the generous default, at three rows per store and hour, also covers an arrival
-    clock that jumps.
+    Each batch adds its sums to the stored hours that it touches. No hour is ever closed, so every purchase is
+    either counted or set aside, in whatever order the log is read.
     """
+    sales = hourly_sales(job)
+    merges = {total: F.sum(total) for total in ("purchase_count", "units", "amount")}
 
-    def per_hour(purchases: DataFrame) -> DataFrame:
-        return (
-            counted(_judged(purchases, tolerance))
-            .withWatermark("purchase_date", interval_text(keep_open))
-            .groupBy("store_id", retail.route().alias("route"), F.window("purchase_date", "1 hour"))
-            .agg(*sales_totals())
-            .withColumn("hour_start", F.col("window.start"))
-            .drop("window")
-        )
+    def prepare(purchases: DataFrame) -> DataFrame:
+        place = "store_id", retail.route().alias("route"), period_start("purchase_date", HOUR).alias("hour_start")
+        return _judged(purchases, tolerance).select("seq", "reason", *place, "quantity", "price")
 
-    return job.run(
-        "purchases",
-        Flow("hourly_sales", per_hour, hourly_sales(job).upsert, "update", order=Order.ROUGH),
-        job.copying("set_aside", lambda purchases: set_aside(_judged(purchases, tolerance))),
-    )
+    def handle(purchases: DataFrame, batch: int) -> None:
+        added = counted(purchases).groupBy(sales.keys).agg(*sales_totals())
+        job.append(batch, {"set_aside": set_aside(purchases)}, lambda: sales.accumulate(added, batch, merges))
+
+    return job.run("purchases", Flow("hourly_sales", prepare, handle))
 
 
 def stream_department_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +66,6 @@ def stream_department_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_sales(job).read()
 
 
-def visit_settlement(job: StreamJob, gap: timedelta = VISIT_GAP, tolerance: timedelta = LATENESS) -> Settlement:
-    """The pending and settled visits of a visit job."""
-    schema = """customer_id string, store_id string, visit_start timestamp, visit_end timestamp,
-        purchase_count bigint, amount double, has_coffee boolean, has_electronics boolean"""
-    return Settlement(job, schema, ["customer_id", "store_id"], ("visit_start", "visit_end"), gap, tolerance)
-
-
 def merge_visits(visits: DataFrame, gap: timedelta) -> DataFrame:
     """Join a customer's visits to a store that overlap or are at most ``gap`` apart.
 
@@ -93,20 +84,26 @@ def merge_visits(visits: DataFrame, gap: timedelta) -> DataFrame:
     quiet_since = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("is_new", micros_between(quiet_since, "visit_start") > micros(gap))
     number = F.count_if("is_new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return marked.withColumn("visit", number).groupBy(*place, "visit").agg(*totals).drop("visit")
+    merged = marked.withColumn("visit", number).groupBy(*place, "visit").agg(*totals).drop("visit")
+    return merged.withColumn("cross_sell", F.col("has_coffee") & F.col("has_electronics"))
 
 
-def track_visits(job: StreamJob, gap: timedelta = VISIT_GAP, tolerance: timedelta = LATENESS) -> list[StreamingQuery]:
+def track_visits(
+    job: StreamJob, gap: timedelta = VISIT_GAP, tolerance: timedelta = LATENESS, final: bool = False
+) -> list[StreamingQuery]:
     """Group each customer's purchases at a store into visits that end after a quiet ``gap``.
 
-    Appends each visit to ``settled`` once no purchase can extend it, and keeps the others in
-    ``pending``. A delayed purchase can join two visits into one.
+    Appends each visit to ``settled`` once the arrival clock is more than gap and tolerance past its end, and keeps
+    the others in ``pending``. ``cross_sell`` marks visits with both coffee and electronics. If the clock falls and a
+    purchase changes a published visit, the same log lists it again as ``withdrawn``. With ``final``, the drained log
+    is the end of the stream, and all pending visits are published.
     """
-    settlement = visit_settlement(job, gap, tolerance)
+    settlement = Settlement(job, _VISIT, ["customer_id", "store_id"], ("visit_start", "visit_end"), gap, tolerance)
 
     def prepare(purchases: DataFrame) -> DataFrame:
-        return _judged(purchases.dropna(subset=["customer_id", "store_id"]), tolerance).select(
+        return _judged(purchases, tolerance).select(
             "seq",
+            "arrived_at",
             "reason",
             "customer_id",
             "store_id",
@@ -116,40 +113,34 @@ def track_visits(job: StreamJob, gap: timedelta = VISIT_GAP, tolerance: timedelt
             retail.purchase_total().alias("amount"),
             (retail.route() == retail.COFFEE).alias("has_coffee"),
             (retail.route() == retail.ELECTRONICS).alias("has_electronics"),
+            F.lit(False).alias("cross_sell"),
         )
 
     def handle(purchases: DataFrame, batch: int) -> None:
-        arrived = counted(purchases).drop("seq")
+        placed = purchases.dropna(subset=settlement.keys)
         job.append(
             batch,
-            {"set_aside": set_aside(purchases)},
-            lambda: settlement.advance(arrived, batch, lambda visits: merge_visits(visits, gap)),
+            {"set_aside": set_aside(placed)},
+            lambda: settlement.advance(purchases, counted(placed), batch, lambda visits: merge_visits(visits, gap)),
         )
 
-    return job.run("purchases", Flow("visits", prepare, handle, order=Order.ROUGH))
+    return _run_settling(job, Flow("visits", prepare, handle, order=Order.ROUGH), settlement.close if final else None)
 
 
-def all_visits(job: StreamJob) -> DataFrame:
-    """A visit job's visits as if its stream ended now; ``cross_sell`` marks those with both sides."""
-    visits = visit_settlement(job).results()
-    both = F.col("has_coffee") & F.col("has_electronics")
-    return visits.withColumn("cross_sell", both).drop("has_coffee", "has_electronics")
+def _run_settling(job: StreamJob, flow: Flow, at_end: Callable[[], None] | None) -> list[StreamingQuery]:
+    if at_end and job.follow:
+        raise ValueError("a job that follows its log has no end, so it cannot be final")
+    queries = job.run("purchases", flow)
+    if at_end:
+        at_end()
+    return queries
 
 
 def stream_shopping_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit after all purchases have been streamed."""
+    """The published visits, less the withdrawn ones, after all purchases have been streamed to the end."""
     job = StreamJob.over_table(spark, data_dir, "purchases")
-    track_visits(job)
-    return all_visits(job)
-
-
-def partner_settlement(
-    job: StreamJob, window: timedelta = retail.PAIR_WINDOW, tolerance: timedelta = LATENESS
-) -> Settlement:
-    """The pending and settled purchases of a job that looks for unmatched ones."""
-    schema = """seq bigint, side string, customer_id string, item_purchased string, purchase_date timestamp,
-        matched boolean"""
-    return Settlement(job, schema, ["customer_id"], ("purchase_date", "purchase_date"), window, tolerance)
+    track_visits(job, final=True)
+    return standing(job.log("settled").read()).drop("has_coffee", "has_electronics")
 
 
 def mark_matches(purchases: DataFrame, window: timedelta) -> DataFrame:
@@ -160,43 +151,45 @@ def mark_matches(purchases: DataFrame, window: timedelta) -> DataFrame:
     return marked.withColumn("matched", F.col("matched") | F.col("partnered")).drop("partnered")
 
 
-def _without_match(purchases: DataFrame) -> DataFrame:
-    return purchases.where(~F.col("matched")).drop("matched")
-
-
 def find_unmatched(
-    job: StreamJob, window: timedelta = retail.PAIR_WINDOW, tolerance: timedelta = LATENESS
+    job: StreamJob, window: timedelta = retail.PAIR_WINDOW, tolerance: timedelta = LATENESS, final: bool = False
 ) -> list[StreamingQuery]:
     """Report coffee and electronics purchases that found no partner, as missed cross-sell chances.
 
-    A purchase waits in ``pending`` while a partner can still come. It then moves to ``settled`` and,
-    if none came, is appended to ``unmatched``. Should the arrival clock jump back and bring a partner
-    after all, the purchase is listed in ``withdrawn``.
+    A purchase waits in ``pending`` until the arrival clock is more than window and tolerance past its date. It then
+    moves to ``settled`` and, if no partner came, is appended to ``unmatched``. If the clock falls and brings a partner
+    after all, the same log lists the purchase again as ``withdrawn``. With ``final``, the drained log is the end of the
+    stream, and no purchase waits any longer.
     """
-    settlement = partner_settlement(job, window, tolerance)
+    settlement = Settlement(job, _SIDE, ["customer_id"], ("purchase_date", "purchase_date"), window, tolerance)
 
     def prepare(purchases: DataFrame) -> DataFrame:
-        sides = attributable(purchases).withColumns({"side": retail.route(), "matched": F.lit(False)})
-        judged = _judged(sides.where(F.col("side") != retail.OTHER_ROUTE), tolerance)
-        return judged.select("reason", "seq", "side", "customer_id", "item_purchased", "purchase_date", "matched")
+        copied = "seq", "arrived_at", "reason", "customer_id", "item_purchased", "purchase_date"
+        return _judged(purchases, tolerance).select(*copied, retail.route().alias("side"))
 
-    def settle(arrived: DataFrame, batch: int) -> None:
-        settlement.advance(arrived, batch, lambda purchases: mark_matches(purchases, window))
-        job.append(batch, {"unmatched": _without_match(settlement.settled.read_batch(batch))})
+    def publish() -> None:
+        for number in sorted(set(settlement.settled.batches()) - set(job.log("unmatched").batches())):
+            entries = settlement.settled.read_batch(number)
+            job.append(number, {"unmatched": entries.where(~F.col("matched")).drop("matched")})
 
     def handle(purchases: DataFrame, batch: int) -> None:
-        job.append(batch, {"set_aside": set_aside(purchases)}, lambda: settle(counted(purchases), batch))
-
-    return job.run("purchases", Flow("unmatched", prepare, handle, order=Order.ROUGH))
+        sides = attributable(purchases).where(F.col("side") != retail.OTHER_ROUTE).withColumn("matched", F.lit(False))
+        job.append(
+            batch,
+            {"set_aside": set_aside(sides)},
+            lambda: settlement.advance(purchases, counted(sides), batch, lambda pool: mark_matches(pool, window)),
+        )
+        publish()
 
+    def close() -> None:
+        settlement.close()
+        publish()
 
-def all_unmatched(job: StreamJob) -> DataFrame:
-    """The purchases without a partner, as if the job's stream ended now and closed every window."""
-    return _without_match(partner_settlement(job).results())
+    return _run_settling(job, Flow("unmatched", prepare, handle, order=Order.ROUGH), close if final else None)
 
 
 def stream_unmatched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase left without a partner after all purchases have been streamed."""
+    """The purchases published as unmatched, less the withdrawn ones, after all have been streamed to the end."""
     job = StreamJob.over_table(spark, data_dir, "purchases")
-    find_unmatched(job)
-    return all_unmatched(job)
+    find_unmatched(job, final=True)
+    return standing(job.log("unmatched").read())

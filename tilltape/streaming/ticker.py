@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilltape.functions.text import labelled_line
+from tilltape.functions.times import period_end
 from tilltape.operators.changelog import latest_per_key
+from tilltape.operators.history import History, key_total, previous_row
 from tilltape.sources import wire
 from tilltape.sources.stores import KeyedTable
-from tilltape.sources.tables import QUOTE_FEEDS, STREAM_FEED, TABLE_FEED, read_table
+from tilltape.sources.tables import QUOTE_FEEDS, STREAM_FEED, TABLE_FEED
 from tilltape.streaming.job import LATEST, Flow, StreamJob
 
 FLUSH_INTERVAL = timedelta(seconds=15)
@@ -22,12 +24,12 @@ TABLE_LABEL = "ticker-table"
 _QUOTE = "msg_key string, seq bigint, symbol string, price double, deleted boolean"
 
 
-def decode_quotes(log: DataFrame) -> DataFrame:
+def decode_quotes(log: DataFrame, *copied: str) -> DataFrame:
     """Decode the two quote feeds. An empty payload is no error here: it marks its key ``deleted``."""
     records = wire.decode(log.where(F.col("feed").isin(*QUOTE_FEEDS)), wire.QUOTE)
     deleted = F.col("status") == wire.EMPTY
     status = F.when(deleted, wire.OK).otherwise(F.col("status")).alias("status")
-    return records.select("feed", status, "msg_key", "seq", "symbol", "price", deleted.alias("deleted"))
+    return records.select("feed", status, "msg_key", "seq", "symbol", "price", deleted.alias("deleted"), *copied)
 
 
 def stream_ticks(records: DataFrame) -> DataFrame:
@@ -88,36 +90,61 @@ def ticker_table_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_views(job)
 
 
+def print_ticks(job: StreamJob, label: str = STREAM_LABEL) -> list[StreamingQuery]:
+    """Show every readable record of the stream feed as a line ``[label]: key, value``.
+
+    Writes ``lines`` as text, which a job with a console also prints, the same by position in ``printed``, and
+    ``quarantine``.
+    """
+
+    def prepare(log: DataFrame) -> DataFrame:
+        return decode_quotes(log.where(F.col("feed") == STREAM_FEED))
+
+    def handle(records: DataFrame, batch: int) -> None:
+        printed = quote_lines(stream_ticks(records), label)
+        outputs = {"printed": printed, "quarantine": wire.rejected(records)}
+        job.append(batch, outputs, lambda: job.lines("lines").append(printed.drop("seq"), batch))
+
+    return job.run("tick_log", Flow("print", prepare, handle))
+
+
 def labelled_print(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The printed line for every readable record of the stream feed."""
-    return quote_lines(stream_ticks(decode_quotes(read_table(spark, data_dir, "tick_log"))), STREAM_LABEL)
+    """The printed lines after the whole quote log has been streamed."""
+    job = StreamJob.over_table(spark, data_dir, "tick_log")
+    print_ticks(job)
+    return job.log("printed").read()
 
 
-def push_live_prices(job: StreamJob) -> list[StreamingQuery]:
-    """Follow the table feed from its end, and push the prices that have changed.
+def push_live_prices(job: StreamJob, period: timedelta = FLUSH_INTERVAL) -> list[StreamingQuery]:
+    """Follow the table feed from its end, and push the prices that have changed in each ``period``.
 
-    Writes ``updates``, at most one per key and flush, with the price it replaces and the wall-clock
-    time at which it was read. A repeated price, or the delete of an absent key, is not pushed. Also
-    writes ``quarantine`` and keeps ``prices``. Flushes every 15 seconds unless told otherwise.
+    Writes ``updates``, with the price that each replaces and the wall-clock time at which it was read. A key
+    has at most one per batch and period of arrival, which ends at ``flush_at``, so a job that has fallen behind
+    pushes what it would have pushed live. A repeated price, or the delete of an absent key, is not pushed.
+    Also writes ``quarantine`` and keeps ``prices``. A batch starts every period unless told otherwise.
     """
     prices = latest_quotes(job)
 
     def prepare(log: DataFrame) -> DataFrame:
+        due = log.where(F.col("feed") == TABLE_FEED).withColumn("flush_at", period_end("arrived_at", period))
         # Spark saves the clock reading with each batch, so a repeated batch gets the same stamp.
-        return decode_quotes(log.where(F.col("feed") == TABLE_FEED)).withColumn("read_at", F.current_timestamp())
+        return decode_quotes(due, "flush_at").withColumn("read_at", F.current_timestamp())
 
-    def handle(records: DataFrame, batch: int) -> None:
-        changes = table_changes(records)
-        shown = prices.read(before=batch, keys_of=changes).select(
-            "msg_key", F.col("seq").alias("old_seq"), F.col("price").alias("old_price")
-        )
-        is_newer = F.col("old_seq").isNull() | (F.col("seq") > F.col("old_seq"))
-        differs = ~F.col("price").eqNullSafe(F.col("old_price"))
-        updates = changes.join(shown, "msg_key", "left").where(is_newer & differs).drop("old_seq")
-        job.append(
-            batch,
-            {"updates": updates, "quarantine": wire.rejected(records)},
-            lambda: prices.upsert(changes.drop("read_at"), batch),
-        )
+    def updates(quotes: DataFrame, shown: DataFrame) -> DataFrame:
+        timeline = latest_per_key(quotes, ["msg_key", "flush_at"]).unionByName(shown, allowMissingColumns=True)
+        shown_seq = key_total(F.when(F.col("flush_at").isNull(), F.col("seq")))
+        linked = History.of(timeline, ["msg_key"]).add(old=previous_row("price"), shown_seq=shown_seq).rows
+        is_newer = F.col("shown_seq").isNull() | (F.col("seq") > F.col("shown_seq"))
+        changed = linked.where(is_newer & ~F.col("price").eqNullSafe(F.col("old.price")))
+        return changed.select(*quotes.columns, F.col("old.price").alias("old_price"))
 
-    return job.run("tick_log", Flow("live_prices", prepare, handle), start=LATEST, flush_interval=FLUSH_INTERVAL)
+    def handle(records: DataFrame, batch: int) -> None:
+        quotes = wire.accepted(records).dropna(subset="msg_key").drop("feed")
+        with prices.touched_by(quotes, batch) as shown:
+            job.append(
+                batch,
+                {"updates": updates(quotes, shown), "quarantine": wire.rejected(records)},
+                lambda: prices.upsert(table_changes(records).select(shown.columns), batch),
+            )
+
+    return job.run("tick_log", Flow("live_prices", prepare, handle), start=LATEST, flush_interval=period)
