@@ -6,11 +6,13 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from tests.support import load_table, records, tuples
+from tests.support import load_table, physical_plan, records, tuples
+from tilltape.operators.graph import distances, following
 from tilltape.operators.graph.components import connected_components
 from tilltape.operators.graph.distances import nearest_sources
 from tilltape.operators.graph.pagerank import pagerank
@@ -60,12 +62,23 @@ def test_nodes_that_differ_only_after_a_zero_byte_stay_apart(spark):
     assert len(set(tuples(connected_components(edges), "component"))) == 2
 
 
-def test_a_search_follows_a_long_chain_to_its_end(spark):
-    reached = nearest_sources(spark.createDataFrame(CHAIN, EDGES), spark.createDataFrame([(0,)], "node bigint"))
-    assert tuples(reached) == [(node, node, 0) for node in range(300)]
+def test_a_search_crosses_a_long_chain_and_a_hub_in_few_steps(spark):
+    edges = CHAIN + HUB + [(299, 1000)] + OTHERS
+    with mock.patch.object(distances, "write_and_reload", wraps=distances.write_and_reload) as step:
+        reached = nearest_sources(spark.createDataFrame(edges, EDGES), spark.createDataFrame([(0,)], "node bigint"))
 
+    assert tuples(reached) == sorted((node, *best) for node, best in search(edges, [0]).items())
+    assert step.call_count < 20
 
-def test_a_search_spans_large_and_small_components(spark, tiny_limits):
+
+def test_arcs_are_shuffled_once_for_all_steps(spark, either_limits):
+    with following(spark.createDataFrame(CHAIN + HUB, EDGES)) as follow:
+        step = follow(spark.range(2000).toDF("src"))
+        assert len(step.collect()) == len(CHAIN + HUB)
+        assert "Exchange" not in physical_plan(step).partition("InMemoryTableScan")[0]
+
+
+def test_a_search_spans_tangles_tails_and_rings(spark, tiny_limits):
     draw = random.Random(4)
     tangle = [(draw.randrange(5000, 5040), draw.randrange(5000, 5040)) for _ in range(60)]
     tail = list(itertools.pairwise([tangle[0][0], *range(6000, 6020)]))

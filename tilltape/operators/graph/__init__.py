@@ -5,11 +5,32 @@ They iterate with shuffles and cut lineage with tables written to the shared fol
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilltape.operators.skew import HotKeys
+from tilltape.settings import shuffle_partitions
+from tilltape.workspace import cached
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each undirected edge once in either direction."""
     back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     return edges.select(F.inline(F.array(F.struct("src", "dst"), back)))
+
+
+@contextmanager
+def following(arcs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function that joins the arcs to a table with one row per ``src``.
+
+    The arcs are shuffled once and stay where they are for all joins. Those of a hub are spread over several tasks.
+    """
+    hubs, partitions = HotKeys.find(arcs, ["src"]), shuffle_partitions(arcs.sparkSession)
+    keys = ["src", "_salt"] if hubs else ["src"]
+    with cached((hubs.deal(arcs, "_salt") if hubs else arcs).repartition(partitions, *keys)) as placed:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        placed.count()
+        yield lambda nodes: placed.join((hubs.repeat(nodes, "_salt") if hubs else nodes).hint("shuffle_hash"), keys)

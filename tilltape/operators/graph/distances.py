@@ -1,63 +1,73 @@
-"""Breadth-first search from many sources at once."""
+"""Shortest distances from many sources at once."""
 
 from __future__ import annotations
 
-import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltape.operators.graph import both_ways, in_task
-from tilltape.operators.graph.components import connected_components
-from tilltape.operators.joins import Lookup, many_to_few_join
-from tilltape.operators.routing import bucket_of
-from tilltape.settings import TASK_EDGES, shuffle_partitions
+from tilltape.operators.graph import both_ways, following
+from tilltape.operators.joins import many_to_few_join
 from tilltape.workspace import write_and_reload
 
-_STEPS_BETWEEN_SPLITS = 6
-
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and nearest ``source`` for every node connected to one of ``sources``.
 
-    Edges are undirected, and ties go to the least source. Small components are spread over tasks and
-    searched there, so a long chain costs no shuffle per link. In large ones the frontier advances by
-    joins, and they fall into small ones as the arcs into reached nodes are dropped.
+    Edges are undirected, and ties go to the least source. A node that has exactly two neighbours and is no
+    source lies on a chain; all others are junctions. Each chain is contracted to one weighted arc, in a number of
+    steps logarithmic in its length. The search then takes a step per junction, and joins only its frontier.
+    """
+    starts = write_and_reload(sources.select("node").distinct())
+    walks = _walks_to_junctions(write_and_reload(both_ways(edges).where("src != dst").distinct()), starts)
+    junctions = _search(walks.where("NOT on_chain").select("src", "dst", "length"), starts)
+    ends = many_to_few_join(walks.where("on_chain"), junctions.withColumnRenamed("node", "dst"), ["dst"])
+    on_chains = _offers(ends, "src").groupBy("node").agg(F.min("best").alias("best"))
+    return junctions.union(on_chains).select("node", "best.hops", "best.source")
+
+
+def _walks_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each arc, continued along its chain to the junction ``dst``, which is ``length`` hops from ``src``.
+
+    A walk that ends on a chain knows its ``onward`` node. It doubles by adding the walk that sets out that way.
     """
-    frontier = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    arcs = both_ways(edges)
-    found = []
-    for hops in itertools.count():
-        frontier = write_and_reload(frontier)
-        found.append(frontier)
-        if hops % _STEPS_BETWEEN_SPLITS == 0:
-            small, arcs = _split_by_component_size(arcs)
-            found.append(_search_in_tasks(small, frontier, hops))
-        if arcs.isEmpty() or frontier.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        reached = frontier.select(F.col("node").alias("dst"))
-        arcs = write_and_reload(many_to_few_join(arcs, reached, ["dst"], "left_anti"))
-        offers = many_to_few_join(arcs, frontier.withColumnRenamed("node", "src"), ["src"])
-        frontier = offers.groupBy("dst").agg(F.lit(hops + 1), F.min("source")).toDF(*frontier.columns)
-
-
-def _split_by_component_size(arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The arcs of the components that fit a task, dealt into numbered parts, and all other arcs."""
-    limit = TASK_EDGES.of(arcs.sparkSession)
-    components = connected_components(arcs).withColumnRenamed("node", "src")
-    labelled = write_and_reload(many_to_few_join(arcs, components, ["src"]))
-    large = Lookup(labelled.groupBy("component").count().where(F.col("count") > limit), ["component"])
-    part = bucket_of("component", max(shuffle_partitions(arcs.sparkSession), labelled.count() // limit))
-    small = large.attach(labelled, "left_anti").select("src", "dst", part.alias("part"))
-    return small, large.attach(labelled, "left_semi").drop("component")
-
-
-def _search_in_tasks(arcs: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
-    """Search each ``part`` to its end, starting from a frontier that is ``hops`` out."""
-    starts = frontier.select(F.col("node").alias("src"), "source")
-    marked = many_to_few_join(arcs, starts, ["src"], "left").withColumns(
-        {"is_start": F.col("source").isNotNull(), "source": F.coalesce("source", "src")}
-    )
-    beyond = marked.groupBy("part").applyInPandas(in_task.search_outward, frontier.schema)
-    return beyond.withColumn("hops", F.col("hops") + hops)
+    neighbours = arcs.groupBy("src").agg(F.count("*").alias("degree"), F.min("dst"), F.max("dst")).where("degree = 2")
+    links = neighbours.drop("degree").toDF("node", "one", "other").join(sources, "node", "left_anti")
+    passages = links.select("node", F.stack(F.lit(2), "one", "other", "other", "one")).toDF("dst", "src", "onward")
+    departures = passages.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("on_chain"))
+    marked = arcs.join(passages, ["src", "dst"], "left").join(departures, ["src", "dst"], "left")
+    first_steps = marked.fillna({"on_chain": False}).withColumns({"first": F.col("dst"), "length": F.lit(1)})
+    walks = write_and_reload(first_steps)
+
+    finished, previously_open = [], None
+    while True:
+        finished.append(walks.where("onward IS NULL"))
+        unfinished = walks.where("onward IS NOT NULL")
+        # On any chain some walk finishes in each step. What stays open are rings that no source can reach.
+        if (still_open := unfinished.count()) in (0, previously_open):
+            return reduce(DataFrame.union, finished)
+        sequels = reduce(DataFrame.union, [*finished[:-1], walks]).where("on_chain").alias("b")
+        doubled = unfinished.alias("a").join(sequels, F.expr("a.dst = b.src AND a.onward = b.first"))
+        length = (F.col("a.length") + F.col("b.length")).alias("length")
+        walks = write_and_reload(doubled.select("a.src", "b.dst", "b.onward", "a.on_chain", "a.first", length))
+        previously_open = still_open
+
+
+def _search(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ``best`` hops and source of each ``node``. Nodes whose best has just improved pass it on."""
+    itself = F.struct(F.lit(0).alias("hops"), F.col("node").alias("source"))
+    known = frontier = sources.withColumn("best", itself)
+    with following(arcs) as follow:
+        while not frontier.isEmpty():
+            offers = _offers(follow(frontier.withColumnRenamed("node", "src")), "dst")
+            both = known.withColumn("old", F.col("best")).unionByName(offers, allowMissingColumns=True)
+            merged = write_and_reload(both.groupBy("node").agg(*(F.min(name).alias(name) for name in ("best", "old"))))
+            known, frontier = merged.drop("old"), merged.where("NOT best <=> old").drop("old")
+    return known
+
+
+def _offers(arcs: DataFrame, receiver: str) -> DataFrame:
+    """The ``best`` of one end of each arc, as it reaches the other."""
+    further = F.col("best").withField("hops", F.col("best.hops") + F.col("length"))
+    return arcs.select(F.col(receiver).alias("node"), further.alias("best"))

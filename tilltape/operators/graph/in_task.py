@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -41,23 +39,3 @@ def _roots(arcs: pa.RecordBatch) -> pa.RecordBatch:
         trees = root[trees]
         trees = trees[:, trees[0] != trees[1]]
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})
-
-
-def search_outward(arcs: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from the arcs that carry a ``source``; ``hops`` counts from there."""
-    successors = defaultdict(list)
-    for node, successor in zip(arcs["src"], arcs["dst"]):
-        successors[node].append(successor)
-    starts = arcs[arcs["is_start"]]
-    frontier = dict(zip(starts["src"], starts["source"]))
-    reached, found, hops = set(), [], 0
-    while frontier:
-        reached.update(frontier)
-        offers = {}
-        for node, source in frontier.items():
-            for successor in successors[node]:
-                if successor not in reached:
-                    offers[successor] = min(source, offers.get(successor, source))
-        frontier, hops = offers, hops + 1
-        found += [(node, hops, source) for node, source in frontier.items()]
-    return pd.DataFrame(found, columns=["node", "hops", "source"])

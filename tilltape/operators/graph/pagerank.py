@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltape.operators.joins import many_to_few_join, salted_join
-from tilltape.operators.skew import HotKeys
+from tilltape.operators.graph import following
+from tilltape.operators.joins import many_to_few_join
 from tilltape.workspace import write_and_reload
 
 DAMPING = 0.85
@@ -30,21 +31,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, toler
     followed = many_to_few_join(edges, totals, ["src"]).select("src", "dst", chance.alias("chance"))
     # A loop that is never taken keeps every node in the table, with or without edges.
     links = write_and_reload(followed.union(nodes.select("node", "node", F.lit(0.0))))
-    hubs = HotKeys.find(links, ["src"])
 
     node_count = nodes.count()
     scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
     # Each stride leaves at most this share of the error, so a move bounds all the moves still to come.
     share_left = damping**_STEPS_PER_STRIDE
     error = math.inf if node_count else 0.0
-    while error > tolerance:
-        scores = _stride(scores, links, hubs)
-        move = scores.agg(F.sum(F.abs(F.col("score") - F.col("old_score")))).first()[0]
-        error = move * share_left / (1 - share_left)
+    with following(links) as follow:
+        while error > tolerance:
+            scores = _stride(scores, follow)
+            move = scores.agg(F.sum(F.abs(F.col("score") - F.col("old_score")))).first()[0]
+            error = move * share_left / (1 - share_left)
     return scores.drop("old_score")
 
 
-def _stride(scores: DataFrame, links: DataFrame, hubs: HotKeys) -> DataFrame:
+def _stride(scores: DataFrame, follow: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Take several steps without a global sum between them.
 
     ``walked`` is the score that followed an edge at every step. What it lacks of 1 has jumped at some
@@ -58,8 +59,7 @@ def _stride(scores: DataFrame, links: DataFrame, hubs: HotKeys) -> DataFrame:
         F.sum(F.col("landed") * F.col("chance")) + 1,
     ]
     for _ in range(_STEPS_PER_STRIDE):
-        # Joining by hash keeps the partitioning of the step before, so a step costs one shuffle.
-        state = salted_join(links, state.hint("shuffle_hash"), hubs).groupBy("dst").agg(*received).toDF(*columns)
+        state = follow(state).groupBy("dst").agg(*received).toDF(*columns)
     state = write_and_reload(state)
     walked, landed = state.agg(F.sum("walked"), F.sum("landed")).first()
     score = F.col("walked") + F.col("landed") * ((1 - walked) / landed)
