@@ -1,47 +1,30 @@
-"""Pairs of similar sets, found by MinHash banding and then checked exactly."""
+"""All pairs of similar sets, found exactly by prefix filtering (after Xiao et al., WWW 2008)."""
 
 from __future__ import annotations
 
-import math
+from fractions import Fraction
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltape.operators.joins import many_to_few_join, many_to_many_join
-from tilltape.workspace import materialize, write_and_reload
-
-# The chance of missing a pair that is exactly at the threshold. Closer pairs are missed far less.
-MISS_RATE = 0.005
-
-# About how often two unrelated sets share one MinHash value.
-_CHANCE_AGREEMENT = 0.125
-
-_SEED = 11
-
-
-def band_shape(sets: int, threshold: float, miss_rate: float = MISS_RATE) -> tuple[int, int]:
-    """Number of bands and hashes per band. Bands lengthen with the input to keep chance matches rare."""
-    hashes = max(3, math.ceil(math.log(max(sets, 1), 1 / _CHANCE_AGREEMENT)))
-    found_by_one = threshold**hashes
-    return (math.ceil(math.log(miss_rate, 1 - found_by_one)) if found_by_one < 1 else 1), hashes
+from tilltape.operators.joins import Lookup, many_to_few_join, many_to_many_join
+from tilltape.workspace import materialize
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Owners whose sets have a Jaccard similarity of at least ``threshold``.
 
     ``sets`` has one row per ``owner``, with its distinct, sorted ``members``. The result has
-    ``owner_a`` < ``owner_b`` and the exact ``shared`` and ``similarity``. Equal sets are compared as
-    one, so many owners of the same set cost no more than the pairs they make in the result.
+    ``owner_a`` < ``owner_b``, ``shared`` and ``similarity``. Equal sets are compared as one, so many
+    owners of the same set cost no more than the pairs they make in the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     sets = materialize(sets.withColumn("set_id", F.unhex(F.sha1(F.to_json("members")))))
-    distinct = materialize(sets.select("set_id", "members").distinct())
-    alike = _verified(materialize(_candidates(distinct, threshold)), distinct, threshold)
+    distinct = materialize(_rare_first(sets.select("set_id", "members").distinct()))
+    candidates = materialize(_candidates(distinct, Fraction(threshold).limit_denominator(1_000_000)))
     itself = distinct.select("set_id", "set_id", F.size("members"), F.lit(1.0))
-    pairs = materialize(alike.union(itself))
+    pairs = materialize(_verified(candidates, distinct, threshold).union(itself))
     for side in ("a", "b"):
         owners = sets.select(F.col("set_id").alias(f"set_{side}"), F.col("owner").alias(side))
         pairs = many_to_many_join(pairs, owners, [f"set_{side}"])
@@ -50,26 +33,30 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _buckets(members: Column, bands: int, hashes: int) -> Column:
-    """One number per band, which two sets share if they agree on all of the band's MinHash values."""
-    multipliers = np.random.default_rng(_SEED).integers(2**63, size=(bands, hashes)) | 1
-
-    @F.pandas_udf("array<bigint>")
-    def of_codes(sets: pd.Series) -> pd.Series:
-        return sets.map(lambda codes: np.multiply.outer(codes, multipliers).min(axis=0).sum(axis=1))
+def _rare_first(sets: DataFrame) -> DataFrame:
+    """The sets with their members in one common order, in which those that the fewest sets hold come first."""
+    held = sets.select("set_id", F.explode("members").alias("member"))
+    counted = Lookup(held.groupBy("member").count(), ["member"]).attach(held)
+    in_order = F.sort_array(F.collect_list(F.struct("count", "member")))["member"]
+    return counted.groupBy("set_id").agg(in_order.alias("members"))
 
-    return of_codes(F.transform(members, lambda member: F.xxhash64(member)))
 
+def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs that share a member so early in both sets that what follows it could still make them similar.
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different sets that agree on a whole band and whose sizes allow the threshold."""
-    bucket = F.explode(_buckets(F.col("members"), *band_shape(sets.count(), threshold))).alias("bucket")
-    buckets = write_and_reload(sets.select(bucket, "set_id", F.size("members").alias("size")))
-    met = many_to_many_join(
-        buckets.toDF("bucket", "set_a", "size_a"), buckets.toDF("bucket", "set_b", "size_b"), ["bucket"]
-    )
-    sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    return met.where((F.col("set_a") < F.col("set_b")) & sizes_allow).select("set_a", "set_b").distinct()
+    Sets of sizes a <= b need an overlap of (a + b) t / (1 + t), and have at most what is ``left`` of either from
+    their first common member on. So only a prefix of each set is joined, a shorter one of the smaller set.
+    """
+    part, whole = threshold.as_integer_ratio()
+    placed = sets.select("set_id", F.size("members").cast("bigint").alias("size"), F.posexplode("members"))
+    postings = placed.select("col", "set_id", "size", (F.col("size") - F.col("pos")).alias("left"))
+    smaller = postings.where(F.col("left") * (part + whole) >= F.col("size") * 2 * part)
+    larger = postings.where(F.col("left") * whole >= F.col("size") * part)
+    sides = smaller.toDF("member", "set_a", "size_a", "left_a"), larger.toDF("member", "set_b", "size_b", "left_b")
+    met = many_to_many_join(*sides, ["member"])
+    could_do = F.least("left_a", "left_b") * (part + whole) >= (F.col("size_a") + F.col("size_b")) * part
+    in_order = F.expr("size_a < size_b OR size_a = size_b AND set_a < set_b")
+    return met.where(could_do & in_order).select("set_a", "set_b").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
