@@ -51,6 +51,13 @@ def test_cross_sell_scores_rank_coffees_without_seeing_what_follows(purchases, r
     assert_same_rows(rescored, [{**row, "converted": False} for row in scored])
 
 
+def test_cross_sell_learns_from_all_history_even_if_the_last_two_weeks_are_missing(purchases, runs):
+    date = F.col("purchase_date")
+    propensity.train_cross_sell(purchases.where((date < CUTOFF - timedelta(days=14)) | (date >= CUTOFF)), runs.path)
+
+    assert runs.report()["area_under_roc"] >= 0.62 and runs.report()["training_rows"] > 500
+
+
 def test_cross_sell_outcomes_on_odd_rows(spark, odd_data):
     expected = {}
     for timeline in by_customer(odd_data).values():
@@ -84,6 +91,13 @@ def test_return_scores_rank_customers_without_seeing_what_follows(purchases, med
     assert_same_rows(retention.score_returns(purchases, runs.path), scored)
 
 
+def test_two_weeks_of_history_are_enough_to_learn_who_returns(purchases, runs):
+    retention.train_return_model(purchases.where(F.col("purchase_date") >= CUTOFF - timedelta(days=14)), runs.path)
+
+    report = runs.report()
+    assert report["training_rows"] > 300 and 5 < report["training_horizon_days"] < 9 and report["area_under_roc"] >= 0.7
+
+
 def test_return_scores_on_odd_rows(spark, odd_data):
     scores = tuples(retention.customer_return_forecast(spark, odd_data), "score")
     assert scores and all(0 <= score <= 1 for (score,) in scores)
@@ -172,10 +186,18 @@ def test_the_volume_forecast_beats_repeating_the_last_week(spark, medium_data, r
     last_week = [volumes[symbol, (day - CUTOFF.date()).days % 7 - 7] for symbol, day, *_ in forecast]
     *_, actual, predicted = zip(*forecast)
     error, baseline = (np.sqrt(np.mean((np.log1p(guess) - np.log1p(actual)) ** 2)) for guess in (predicted, last_week))
-    assert runs.report() == pytest.approx({"error": error, "baseline_error": baseline})
+    assert (runs.report()["error"], runs.report()["baseline_error"]) == pytest.approx((error, baseline))
     assert error < baseline
 
 
+def test_the_volume_forecast_is_fitted_on_all_history(spark, runs):
+    ages = [*range(1, 141), 7 * 5000]
+    trades = [{"symbol": "A", "shares": 100, "traded_at": CUTOFF - timedelta(days=age)} for age in ages]
+    volume_forecast.forecast_volumes(frame(spark, "trades", trades), runs.path)
+
+    assert runs.report()["training_rows"] == 140 + 7
+
+
 def test_the_volume_forecast_on_odd_rows(spark, odd_data):
     forecast = tuples(volume_forecast.symbol_volume_forecast(spark, odd_data))
 
@@ -211,14 +233,14 @@ def test_every_odd_row_gets_a_department(spark, odd_data):
     assert predicted and (None,) not in predicted
 
 
-def test_planted_misconduct_tops_the_audit_list(spark):
+def test_planted_misconduct_outranks_a_busy_shift_at_another_store(spark):
     def sales(employee: str, count: int, **odd: object) -> list[dict]:
         # The card number is made up for the test.
         usual = {"store_id": "S", "item_purchased": "Kite", "credit_card_number": "0000-1111-2222-3333"}
         return [{**usual, "employee_id": employee, "price": 10.0, "quantity": 1, "purchase_date": at(), **odd}] * count
 
     honest = [row for number in range(20) for row in sales(f"e{number}", 10)]
-    planted = sales("E3", 8, price=1.0) + sales("e7", 4, quantity=-1) + sales("stranger", 1)
+    planted = sales("E3", 8, price=1.0) + sales("e7", 4, quantity=-1) + sales("stranger", 150)
     roster = frame(spark, "store_staff", [{"store_id": "S", "employee_id": f"E{number}"} for number in range(20)])
 
     ranked = rank_employee_days(frame(spark, "purchases", honest + planted), roster)

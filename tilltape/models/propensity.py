@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -11,17 +10,14 @@ from pyspark.sql import functions as F
 
 from tilltape.functions import retail
 from tilltape.functions.numbers import or_zero
-from tilltape.functions.times import DAY, shifted, utc_hour
+from tilltape.functions.times import DAY, period_start, shifted, utc_hour
 from tilltape.models.training import TrainingRuns, fit_chance, ranking_quality, with_chance
-from tilltape.operators.joins import Lookup
+from tilltape.operators.asof import totals_before
 from tilltape.operators.purchases import attributable, wait_for_electronics
 from tilltape.periods import CUTOFF
 from tilltape.sources.tables import read_table
 from tilltape.workspace import materialize, new_folder, write_and_reload
 
-# The model learns on the coffees of this last stretch of history, from rates measured before it.
-_TRAINING_PERIOD = 14 * DAY
-
 # A rate starts out as if it had seen this many cases, with one in five a success.
 _PRIOR_CASES, _PRIOR_RATE = 5, 0.2
 
@@ -50,28 +46,26 @@ def _outcomes(purchases: DataFrame, window: timedelta) -> DataFrame:
     return write_and_reload(coffees.withColumns(decided).drop("wait_seconds"))
 
 
-def _describe_coffees(purchases: DataFrame, window: timedelta, moments: Sequence[datetime]) -> DataFrame:
-    """Each coffee from the first of ``moments`` on, with the track records as of the last one before it."""
+def _describe_coffees(purchases: DataFrame, window: timedelta, cutoff: datetime, chosen: Column) -> DataFrame:
+    """The ``chosen`` coffees with the track records as of the start of their day, or from the cutoff on as of that."""
+    outcomes = _outcomes(purchases, window)
+    date, converted = F.col("purchase_date"), F.col("converted")
+    as_of = F.when(date < cutoff, period_start(date, DAY)).otherwise(cutoff)
+    coffees = outcomes.where(chosen).withColumn("as_of", as_of)
+
+    def daily(rows: DataFrame, key: str, time: str, **counted: Column) -> DataFrame:
+        per_day = rows.where(F.col(time) < cutoff).groupBy(key, period_start(time, DAY).alias("as_of"))
+        return per_day.agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
 
-    def known_from(time: str) -> Column:
-        return F.explode(F.array(*(F.when(F.col(time) < moment, moment) for moment in moments))).alias("as_of")
+    def with_record(rows: DataFrame, key: str, days: DataFrame) -> DataFrame:
+        return materialize(totals_before(rows, materialize(days), [key], "as_of", days.drop(key, "as_of").columns))
 
-    outcomes = _outcomes(purchases, window)
-    past = attributable(purchases).select(known_from("purchase_date"), "customer_id", retail.route().alias("route"))
-    settled = outcomes.select(known_from("decided_at"), "customer_id", "item_purchased", "converted")
-    by_customer, by_item = ["customer_id", "as_of"], ["item_purchased", "as_of"]
-    events = past.unionByName(settled, allowMissingColumns=True).dropna(subset=by_customer)
-    customers = events.groupBy(by_customer).agg(
-        F.count("route").alias("customer_purchases"),
-        F.count_if(F.col("route") == retail.ELECTRONICS).alias("customer_electronics"),
-        F.count("converted").alias("customer_coffees"),
-        F.count_if("converted").alias("customer_converted"),
-    )
-    drinks = settled.dropna(subset=by_item).groupBy(by_item)
-    items = drinks.agg(F.count("*").alias("item_coffees"), F.count_if("converted").alias("item_converted"))
-    as_of = F.array_max(F.array(*(F.when(F.col("purchase_date") >= moment, moment) for moment in moments)))
-    coffees = outcomes.withColumn("as_of", as_of).dropna(subset="as_of")
-    return materialize(Lookup(items, by_item).attach(Lookup(customers, by_customer).attach(coffees)))
+    known, every, electronics = attributable(purchases), F.lit(True), retail.route() == retail.ELECTRONICS
+    bought = daily(known, "customer_id", "purchase_date", customer_purchases=every, customer_electronics=electronics)
+    drunk = daily(outcomes, "customer_id", "decided_at", customer_coffees=every, customer_converted=converted)
+    drinks = daily(outcomes, "item_purchased", "decided_at", item_coffees=every, item_converted=converted)
+    by_customer = with_record(coffees, "customer_id", bought.unionByName(drunk, allowMissingColumns=True))
+    return with_record(by_customer, "item_purchased", drinks)
 
 
 def _score(coffees: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -81,15 +75,17 @@ def _score(coffees: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 def train_cross_sell(
     purchases: DataFrame, runs: str, cutoff: datetime = CUTOFF, window: timedelta = retail.PAIR_WINDOW
 ) -> DataFrame:
-    """Learn from purchases before ``cutoff`` which coffees convert, and score the coffees from then on.
+    """Learn from all purchases before ``cutoff`` which coffees convert, and score the coffees from then on.
 
     A score rests on the customer's and the drink's track record and on the time of day. The model and
     its quality on the scored coffees are saved under ``runs``.
     """
-    coffees = _describe_coffees(purchases, window, [cutoff - _TRAINING_PERIOD, cutoff])
-    model = fit_chance(coffees.where(F.col("decided_at") < cutoff), _features(), F.col("converted"))
+    coffees = _describe_coffees(purchases, window, cutoff, F.lit(True))
+    examples = coffees.where(F.col("decided_at") < cutoff)
+    model = fit_chance(examples, _features(), F.col("converted"))
     scored = _score(coffees.where(F.col("purchase_date") >= cutoff), model)
-    TrainingRuns(purchases.sparkSession, runs).save(model, ranking_quality(scored, "converted"))
+    report = ranking_quality(scored, "converted") | {"training_rows": examples.count()}
+    TrainingRuns(purchases.sparkSession, runs).save(model, report)
     return scored
 
 
@@ -98,7 +94,7 @@ def score_cross_sell(
 ) -> DataFrame:
     """Score the coffees from ``cutoff`` on with the model last saved under ``runs``."""
     model = LogisticRegressionModel.load(TrainingRuns(purchases.sparkSession, runs).model_path())
-    return _score(_describe_coffees(purchases, window, [cutoff]), model)
+    return _score(_describe_coffees(purchases, window, cutoff, F.col("purchase_date") >= cutoff), model)
 
 
 def cross_sell_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from bisect import bisect_left
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltape.functions.times import DAY, micros, micros_between
+from tilltape.functions.times import DAY, HOUR, micros, micros_between, period_number
 from tilltape.models.training import TrainingRuns, fit_chance, ranking_quality, with_chance
 from tilltape.operators.purchases import attributable
 from tilltape.periods import CUTOFF
@@ -17,36 +20,64 @@ from tilltape.workspace import materialize, new_folder
 
 HORIZON = 14 * DAY
 
+# The model learns at the moments by which these shares of the history's purchases had been made.
+_HISTORY_SHARES = (0.2, 0.35, 0.5, 0.65, 0.8)
 
-def _customers_at(purchases: DataFrame, moment: datetime, horizon: timedelta) -> DataFrame:
-    """The customers known at ``moment``, their activity until then, and whether they ``returned``."""
-    date = F.col("purchase_date")
-    age = F.when(date < moment, micros_between(date, F.lit(moment)) / micros(DAY))
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
+
+def _customers_at(purchases: DataFrame, moments: Sequence[datetime], horizon: timedelta) -> DataFrame:
+    """The customers known at each moment, their activity until then, and whether they ``returned``."""
+    lead = micros_between("purchase_date", "moment")
+    age = F.when(lead > 0, lead / micros(DAY))
     return (
         attributable(purchases)
-        .where(date < moment + horizon)
-        .groupBy("customer_id")
+        .withColumn("moment", F.explode(F.lit(list(moments))))
+        .where(lead > -micros(horizon))
+        .groupBy("customer_id", "moment")
         .agg(
             F.count(age).alias("past_purchases"),
-            F.count_if(age <= horizon / DAY).alias("recent_purchases"),
+            F.count_distinct(F.when(lead > 0, period_number("purchase_date", DAY))).alias("days_active"),
             F.min(age).alias("days_silent"),
             F.max(age).alias("days_known"),
-            F.bool_or(date >= moment).alias("returned"),
+            F.bool_or(lead <= 0).alias("returned"),
         )
         .where(F.col("past_purchases") > 0)
     )
 
 
+def _rehearsals(history: DataFrame, cutoff: datetime, horizon: timedelta) -> tuple[list[datetime], timedelta]:
+    """Past moments at which to ask who returns, and the horizon for which ``history`` can answer that.
+
+    The moments follow the purchases rather than the calendar, so neither a gap nor a stray date leaves one
+    without customers. The horizon shrinks if the later half of the history is shorter.
+    """
+    per_hour = sorted(history.groupBy(period_number("purchase_date", HOUR)).count().collect())
+    if not per_hour:
+        return [cutoff - horizon], horizon
+    hours, so_far = [_EPOCH + hour * HOUR for hour, _ in per_hour], list(accumulate(count for _, count in per_hour))
+    marks = [hours[bisect_left(so_far, share * so_far[-1])] for share in _HISTORY_SHARES]
+    end = min(hours[-1] + HOUR, cutoff)
+    horizon = min(horizon, end - marks[len(marks) // 2])
+    return sorted({min(mark, end - horizon) for mark in [*marks, end]}), horizon
+
+
 def _features() -> list[Column]:
-    silent, known = F.col("days_silent"), F.col("days_known")
-    pace = F.col("past_purchases") / (known - silent + 7)
-    # The last is how many purchases the customer has missed, going by their own pace.
-    return [F.log1p(silent), F.log1p(known), F.log1p("recent_purchases"), F.log1p(pace), F.log1p(pace * silent)]
+    """How long a customer has been known is left out: it grows with the history, so it would not carry over."""
+    silent = F.col("days_silent")
+    pace = F.col("days_active") / (F.col("days_known") - silent + 7)
+    # Silence beyond a year says no more. The last is how many visits the customer has missed, by their own pace.
+    silence = F.least(silent, F.lit(365))
+    return [silence, F.log1p("days_active"), F.log1p(pace), pace * silence]
 
 
-def _score(purchases: DataFrame, model: LogisticRegressionModel, cutoff: datetime, horizon: timedelta) -> DataFrame:
-    scored = with_chance(_customers_at(purchases, cutoff, horizon), _features(), model)
-    return scored.select("customer_id", "past_purchases", "returned", "score")
+def _score(
+    purchases: DataFrame, model: LogisticRegressionModel, learned: timedelta, cutoff: datetime, horizon: timedelta
+) -> DataFrame:
+    """A model that has ``learned`` a shorter horizon gives the chance of any return in several such periods."""
+    scored = with_chance(_customers_at(purchases, [cutoff], horizon), _features(), model)
+    score = 1 - F.pow(1 - F.col("score"), horizon / learned)
+    return scored.select("customer_id", "past_purchases", "returned", score.alias("score"))
 
 
 def train_return_model(
@@ -54,13 +85,16 @@ def train_return_model(
 ) -> DataFrame:
     """Give each customer known at ``cutoff`` a chance of buying again within ``horizon``.
 
-    The model learns from the same question asked one horizon earlier, whose answers all lie before the
-    cutoff. It is saved under ``runs`` with its quality on what really followed.
+    The model learns from the same question asked at several earlier moments, whose answers all lie before
+    the cutoff. It is saved under ``runs`` with what it learned from, and its quality on what really followed.
     """
-    examples = materialize(_customers_at(purchases, cutoff - horizon, horizon))
+    history = attributable(purchases).where(F.col("purchase_date") < cutoff)
+    moments, learned = _rehearsals(history, cutoff, horizon)
+    examples = materialize(_customers_at(history, moments, learned))
     model = fit_chance(examples, _features(), F.col("returned"))
-    scored = materialize(_score(purchases, model, cutoff, horizon))
-    TrainingRuns(purchases.sparkSession, runs).save(model, ranking_quality(scored, "returned"))
+    scored = materialize(_score(purchases, model, learned, cutoff, horizon))
+    training = {"training_rows": examples.count(), "training_horizon_days": learned / DAY}
+    TrainingRuns(purchases.sparkSession, runs).save(model, ranking_quality(scored, "returned") | training)
     return scored
 
 
@@ -68,8 +102,9 @@ def score_returns(
     purchases: DataFrame, runs: str, cutoff: datetime = CUTOFF, horizon: timedelta = HORIZON
 ) -> DataFrame:
     """Score the customers known at ``cutoff`` with the model last saved under ``runs``."""
-    model = LogisticRegressionModel.load(TrainingRuns(purchases.sparkSession, runs).model_path())
-    return _score(purchases, model, cutoff, horizon)
+    saved = TrainingRuns(purchases.sparkSession, runs)
+    model = LogisticRegressionModel.load(saved.model_path())
+    return _score(purchases, model, saved.report()["training_horizon_days"] * DAY, cutoff, horizon)
 
 
 def customer_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

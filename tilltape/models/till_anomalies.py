@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,11 @@ _QUIET_HOUR = 0.2
 def rank_employee_days(purchases: DataFrame, store_staff: DataFrame) -> DataFrame:
     """Every employee's working day, most unusual first, as an audit list that follows the data.
 
-    Five kinds of sale are counted: far below the item's usual price, returns, in a quiet hour, with a
-    missing or malformed card, and at a store whose roster lacks the employee. Usual prices, quiet hours
-    and each kind's normal rate are learned from all purchases. ``score`` adds up how improbable the day's
-    excess of each kind is, and ``main_reason`` names the kind that adds most.
+    Four kinds of sale are counted: far below the item's usual price, returns, in a quiet hour, and with a
+    missing or malformed card. Usual prices, quiet hours and each kind's normal rate are learned from all
+    purchases. ``score`` adds up how improbable the day's excess of each kind is, and ``main_reason`` names
+    the kind that adds most. Working at a store whose roster lacks the employee is a fifth kind. It is one
+    fact about the day, so it counts once, however many sales were ``off_roster``.
     """
     sales = purchases.dropna(subset=["employee_id", "purchase_date"]).withColumn("employee", lower("employee_id"))
     signals = _signals(_quiet_hours(sales))
@@ -38,8 +41,12 @@ def rank_employee_days(purchases: DataFrame, store_staff: DataFrame) -> DataFram
         .agg(F.count("*").alias("sale_count"), *(F.count_if(test).alias(name) for name, test in signals.items()))
     )
 
-    normal = days.agg(*((F.sum(name) + 1) / (F.sum("sale_count") + 2) for name in signals)).first()
-    surprises = {f"_{name}": _surprise(name, F.lit(rate)) for name, rate in zip(signals, normal)}
+    is_away = F.col("off_roster") > 0
+    per_sale = [name for name in signals if name != "off_roster"]
+    rates = ((F.sum(name) + 1) / (F.sum("sale_count") + 2) for name in per_sale)
+    away_rate, *normal = days.agg((F.count_if(is_away) + 1) / (F.count("*") + 2), *rates).first()
+    surprises = {f"_{name}": _surprise(name, F.lit(rate)) for name, rate in zip(per_sale, normal)}
+    surprises["_off_roster"] = F.when(is_away, -math.log(away_rate)).otherwise(0.0)
     score, strongest = sum(map(F.col, surprises)), F.greatest(*surprises)
     reason = first_match({name: (F.col(f"_{name}") == strongest) & (strongest > 0) for name in signals})
     verdict = {"score": score, "main_reason": reason, "negated": -score}

@@ -17,9 +17,6 @@ from tilltape.workspace import materialize, new_folder
 
 _WEEK = 7
 
-# The regression is fitted on at most this many days before the first forecast one.
-_FITTED_DAYS = 8 * _WEEK
-
 # In a symbol's pace, a day counts half as much as one this many days later.
 _HALF_LIFE_DAYS = 4 * _WEEK
 
@@ -47,7 +44,8 @@ def forecast_volumes(trades: DataFrame, runs: str, first_day: date = CUTOFF.date
     forecast = model.transform(described.where(F.col("day") >= 0))
     forecast = forecast.withColumn("forecast_volume", F.expm1(F.greatest("prediction", F.lit(0.0))))
     errors = forecast.agg(_error("forecast_volume").alias("error"), _error("last_week").alias("baseline_error"))
-    TrainingRuns(trades.sparkSession, runs).save(model, errors.first().asDict())
+    report = errors.first().asDict() | {"training_rows": grid.where(F.col("day") < 0).count()}
+    TrainingRuns(trades.sparkSession, runs).save(model, report)
     trade_day = F.date_add(F.lit(first_day), "day").alias("trade_day")
     return forecast.select("symbol", trade_day, F.col("volume").alias("actual_volume"), "forecast_volume")
 
@@ -58,11 +56,15 @@ def symbol_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _symbol_days(daily: DataFrame, days: int) -> DataFrame:
-    """Every known symbol on every fitted and forecast ``day``, with the ``expected_trades`` of that day."""
+    """Every known symbol on every fitted and forecast ``day``, with the ``expected_trades`` of that day.
+
+    All history is fitted: every day of every week in which anything was traded.
+    """
     day, weekday = F.col("day"), F.pmod("day", F.lit(_WEEK))
     history = daily.where(day < 0)
     weekday_trades = [or_zero(F.sum(F.when(weekday == index, F.col("trades")))) for index in range(_WEEK)]
-    start, *weekly = history.agg(F.least(F.min(day), F.lit(-1)), *weekday_trades).first()
+    extent = F.least(F.min(day), F.lit(-1)), F.collect_set(day - weekday)
+    start, weeks, *weekly = history.agg(*extent, *weekday_trades).first()
     rhythm = F.lit([_WEEK * (count + 1) / (sum(weekly) + _WEEK) for count in weekly])
     decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
     weighted_days = (1 - decay**-start) / (1 - decay)
@@ -74,7 +76,9 @@ def _symbol_days(daily: DataFrame, days: int) -> DataFrame:
         F.array(*last_week).alias("last_week"),
     )
     return (
-        symbols.withColumn("day", F.explode(F.sequence(F.lit(max(start, -_FITTED_DAYS)), F.lit(days - 1))))
+        symbols.withColumn("week", F.explode(F.lit([*sorted(weeks), *range(0, days, _WEEK)])))
+        .withColumn("day", F.explode(F.sequence("week", F.col("week") + _WEEK - 1)))
+        .where(day.between(start, days - 1))
         .join(daily, ["symbol", "day"], "left")
         .select(
             "symbol",
