@@ -42,6 +42,7 @@ from tilltape.streaming import (
     security,
     shopping,
     ticker,
+    topic_routing,
 )
 
 # Each takes a StreamJob first.
@@ -50,10 +51,12 @@ STREAM_JOBS = (
     relay.consume_quotes,
     retail_routing.route_purchases,
     retail_routing.watch_routes,
+    topic_routing.route_to_topics,
     loyalty.track_rewards,
     cross_sell.pair_purchases,
     cross_sell.pair_typed_purchases,
     ticker.show_ticker,
+    ticker.print_ticks,
     ticker.push_live_prices,
     leaderboard.publish_leaderboards,
     leaderboard.keep_sliding_boards,
@@ -129,6 +132,7 @@ BATCH_JOBS = (
     trading.value_positions,
     trading.build_price_bars,
     trading.find_quick_resales,
+    trading.match_lots,
     trading.find_similar_traders,
     news.publish_headlines,
     news.measure_news_reaction,

@@ -9,9 +9,11 @@ from tilltape.functions import retail
 from tilltape.functions.numbers import finite_or_null, is_finite, or_zero
 from tilltape.functions.text import lower
 from tilltape.operators.asof import with_nearest_event
+from tilltape.operators.history import History, running_sum
 from tilltape.operators.joins import Lookup
 from tilltape.operators.purchases import usual_prices
 from tilltape.sources.tables import read_table
+from tilltape.workspace import materialize
 
 _CARD_DIGITS = r"\A[0-9]{13,}\z"
 
@@ -64,7 +66,7 @@ def trace_returns(purchases: DataFrame) -> DataFrame:
     """Match each return with its customer's latest purchase of that item, and say what is wrong with it.
 
     The ``finding`` is the first that applies: ``untraceable`` (no customer, item or date), ``never_bought``,
-    ``more_units`` or ``higher_price`` than that purchase, else null.
+    ``more_units`` than that purchase, counting its earlier returns too, or a ``higher_price``; else null.
     """
     keys = ["customer_id", "item_purchased"]
     is_traceable = F.col("customer_id").isNotNull() & F.col("item_purchased").isNotNull()
@@ -77,12 +79,13 @@ def trace_returns(purchases: DataFrame) -> DataFrame:
     finding = (
         F.when(~is_traceable, "untraceable")
         .when(F.col("sale").isNull(), "never_bought")
-        .when(F.col("quantity") + F.col("sale.quantity") < 0, "more_units")
+        .when(F.col("returned") + F.col("sale.quantity") < 0, "more_units")
         .when(F.col("price") > F.col("sale.price"), "higher_price")
     )
-    return with_nearest_event(timeline, keys, "purchase_date", "sale").select(
-        "seq", F.col("sale.seq").alias("sale_seq"), "customer_id", "employee_id", finding.alias("finding")
-    )
+    returns = with_nearest_event(timeline, keys, "purchase_date", "sale").withColumn("sale_seq", F.col("sale.seq"))
+    per_sale = History.of(materialize(returns), ["sale_seq"], ["purchase_date", "seq"])
+    totalled = per_sale.add(returned=running_sum("quantity")).rows
+    return totalled.select("seq", "sale_seq", "customer_id", "employee_id", finding.alias("finding"))
 
 
 def return_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tilltape.functions.numbers import finite_or_null, floor_div, is_finite, or_zero
 from tilltape.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, period_start
 from tilltape.operators.asof import as_of_join, with_nearest_event
+from tilltape.operators.history import History, last_known, next_row, running_sum
 from tilltape.operators.joins import Lookup
 from tilltape.operators.market import last_ticks
 from tilltape.operators.similarity import similar_sets
 from tilltape.sources.tables import read_table
+from tilltape.workspace import materialize
 
 
 def _is_buy() -> Column:
@@ -113,8 +115,43 @@ def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_quick_resales(read_table(spark, data_dir, "trades"))
 
 
+def match_lots(trades: DataFrame) -> DataFrame:
+    """Match each customer's buys and sells of a symbol first in, first out, in trade time.
+
+    The nth share bought meets the nth share sold, whichever came first. A buy and a sell with shares in common are
+    a ``closed`` lot with its ``gain``; what is left of a buy is ``long``, and of a sell ``short``.
+
+    Each trade is a stretch of its side's running share count. The ends of all stretches cut that count into the
+    lots, so the trades are never paired, and a holding with very many trades is spread over tasks.
+    """
+    holding = ["customer_id", "symbol"]
+    real = trades.dropna(subset=[*holding, "traded_at"]).where((F.col("shares") > 0) & is_finite("share_price"))
+    sided = real.select(*holding, "seq", "traded_at", "shares", "share_price", _is_buy().alias("is_buy"))
+    counted = History.of(sided, [*holding, "is_buy"], ["traded_at", "seq"]).add(end=running_sum("shares")).rows
+    ends = materialize(counted.withColumn("backwards", -F.col("end")).drop("traded_at", "shares"))
+
+    trade, is_buy = F.struct("seq", "share_price"), F.col("is_buy")
+    covering = {"buy": last_known(F.when(is_buy, trade)), "sell": last_known(F.when(~is_buy, trade))}
+    lots = History.of(ends, holding, ["backwards", "is_buy"]).add(**covering, start=next_row("end")).rows
+    shares = F.col("end") - or_zero("start.end")
+    kind = F.when(F.col("sell").isNull(), "long").when(F.col("buy").isNull(), "short").otherwise("closed")
+    return lots.where(shares > 0).select(
+        F.col("buy.seq").alias("buy_seq"),
+        F.col("sell.seq").alias("sell_seq"),
+        kind.alias("kind"),
+        *holding,
+        shares.alias("shares"),
+        (shares * (F.col("sell.share_price") - F.col("buy.share_price"))).alias("gain"),
+    )
+
+
+def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every realised gain and every lot that is still open."""
+    return match_lots(read_table(spark, data_dir, "trades"))
+
+
 def find_similar_traders(trades: DataFrame, threshold: float = 0.6, min_symbols: int = 8) -> DataFrame:
-    """Pairs of customers who trade nearly the same symbols. Figures are exact; few pairs are missed.
+    """Pairs of customers who trade nearly the same symbols: all that reach the threshold.
 
     A customer's set holds each symbol once, so the market bounds it, not the customer's activity.
     """
