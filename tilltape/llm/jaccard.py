@@ -25,7 +25,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
 # Each pass of the grouping probes with this many times more sets per prefix shingle than the one before.
-_PROBE_GROWTH = 512
+_PROBE_GROWTH = 16
 
 # The suffix filter cuts a suffix into this many parts, as three levels of halving do.
 _SUFFIX_PARTS = 8
@@ -106,7 +106,7 @@ class JaccardJoin:
         postings, probes_per_token = self._postings(), 1
         while not (contested := stored(_contested(postings))).isEmpty():
             outsiders = contested.where(F.col("group") != F.col("main_group"))
-            probes = stored(top_n(outsiders, ["token"], ["position", "set_id"], probes_per_token))
+            probes = stored(top_n(outsiders, ["token"], ["is_misfit", "position", "set_id"], probes_per_token))
             pairs = _candidates(probes, contested).join(judged, ["src", "dst"], "left_anti")
             verdicts = stored(self._verify(pairs))
             judged = judged.union(verdicts)
@@ -169,22 +169,26 @@ def _candidates(probes: DataFrame, postings: DataFrame) -> DataFrame:
 def _contested(postings: DataFrame) -> DataFrame:
     """The postings that may still join two groups, each with its token's largest group as ``main_group``.
 
-    Any pair from two groups has an end outside the main one, so the main group's sets need never probe.
+    Any pair from two groups has an end outside the main one, so the main group's sets need never probe. A posting
+    that would fail the filters against its token's average one ``is_misfit``, and makes a poor first probe.
     """
     tokens = postings.groupBy("token").agg(
         (F.min("group") != F.max("group")).alias("is_mixed"),
         F.max_by("group", F.col("group_size") - 1 / (F.col("position") + 1)).alias("main_group"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
+        F.avg("size").alias("mean_size"),
+        F.avg("reach").alias("mean_reach"),
     )
     joined = postings.join(shuffled_anew(tokens.where("is_mixed")), "token")
-    return joined.where("least_size <= reach AND size <= most_reach").select(*postings.columns, "main_group")
+    is_misfit = F.expr("mean_size > reach OR size > mean_reach").alias("is_misfit")
+    return joined.where("least_size <= reach AND size <= most_reach").select(*postings.columns, "main_group", is_misfit)
 
 
 def _regrouped(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """The postings with the group that each set is now in, and that group's size."""
     sized = groups.join(shuffled_anew(groups.groupBy("group").agg(F.count("*").alias("group_size"))), "group")
-    joined = postings.drop("group", "group_size", "main_group").join(sized, "set_id", "left")
+    joined = postings.drop("group", "group_size", "main_group", "is_misfit").join(sized, "set_id", "left")
     return joined.withColumns({"group": F.coalesce("group", "set_id"), "group_size": F.ifnull("group_size", F.lit(1))})
 
 
