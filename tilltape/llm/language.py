@@ -129,11 +129,11 @@ def train_language_model(
     a machine sees about that many on either side. A machine has 256 KiB of weights, so the default bounds the model at
     124 MiB. Rows without a language or without a letter are not learned from, and repeated rows count once.
     """
-    usable = labelled.where(F.col("text").rlike(r"\p{L}")).select(F.col("lang").alias("label"), "text")
-    sample, totals = balanced_sample(usable, sample_rows, max_languages)
+    drawn, _ = balanced_sample(labelled.select(F.col("lang").alias("label"), "text"), sample_rows, max_languages)
+    sample = drawn.where(F.col("text").rlike(r"\p{L}"))
     family_of = {language: (family,) for family, members in families.items() for language in members}
     grouped = defaultdict(tuple)
-    for language in sorted(totals):
+    for (language,) in sorted(sample.select("label").distinct().collect()):
         grouped[family_of.get(language, language)] += (language,)
     found = list(grouped.values())
     contests = [found, *([(member,) for member in members] for members in found)]
@@ -152,6 +152,7 @@ def _fit_machines(sample: DataFrame, duels: Sequence[tuple[Contender, Contender]
         for language in side
     ]
     cast = sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))), "label")
+    # A stated count keeps Spark from merging these small but laborious groups into one task.
     examples = cast.where(F.col("place") <= F.col("quota")).repartition(4 * len(duels), "duel")
     fitted = dict(examples.groupBy("duel").applyInArrow(fit, "duel long, weights binary").collect())
     return [np.frombuffer(fitted.get(number, bytes(4 << _FEATURE_BITS)), np.float32) for number in range(len(duels))]
