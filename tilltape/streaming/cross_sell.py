@@ -97,17 +97,18 @@ def cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_typed_purchases(
-    job: StreamJob, window: timedelta = retail.PAIR_WINDOW, lateness: timedelta = LATENESS
+    job: StreamJob, window: timedelta = retail.PAIR_WINDOW, lateness: timedelta = LATENESS, salts: int = 4
 ) -> list[StreamingQuery]:
     """Pair typed purchases with a watermarked stream-stream join, whose state Spark keeps.
 
     Writes only ``pairs``. A pair may be missing if one of its records came ``lateness`` or more behind the newest.
+    One customer's purchases of one moment are shared by ``salts`` tasks, each of which stores all the electronics.
     """
 
     def prepare(purchases: DataFrame) -> DataFrame:
         coffee, electronics = pair_sides(purchases, "item_purchased", "price")
         near = same_customer_within(window)
-        return describe_pairs(stream_interval_join(coffee, electronics, near, lateness, PAIR_PREFIXES))
+        return describe_pairs(stream_interval_join(coffee, electronics, near, lateness, PAIR_PREFIXES, salts))
 
     return job.run_watermarked("purchases", _pairable, Flow("pairs", prepare, job.log("pairs").append, "append"))
 
