@@ -62,13 +62,15 @@ def test_nodes_that_differ_only_after_a_zero_byte_stay_apart(spark):
     assert len(set(tuples(connected_components(edges), "component"))) == 2
 
 
-def test_a_search_crosses_a_long_chain_and_a_hub_in_few_steps(spark):
-    edges = CHAIN + HUB + [(299, 1000)] + OTHERS
+def test_a_search_crosses_a_hub_and_a_long_chain_with_spurs_and_detours_in_few_steps(spark):
+    spurs = [(node, node + 5000) for node in range(10, 200)]
+    detours = [(end, node + 5000) for node in range(200, 299) for end in (node, node + 1)]
+    edges = CHAIN + spurs + detours + HUB + [(299, 1000)] + OTHERS
     with mock.patch.object(distances, "write_and_reload", wraps=distances.write_and_reload) as step:
         reached = nearest_sources(spark.createDataFrame(edges, EDGES), spark.createDataFrame([(0,)], "node bigint"))
 
     assert tuples(reached) == sorted((node, *best) for node, best in search(edges, [0]).items())
-    assert step.call_count < 20
+    assert step.call_count < 30
 
 
 def test_arcs_are_shuffled_once_for_all_steps(spark, either_limits):

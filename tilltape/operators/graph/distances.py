@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,46 +12,71 @@ from tilltape.operators.graph import both_ways, following
 from tilltape.operators.joins import many_to_few_join
 from tilltape.workspace import write_and_reload
 
+# So few nodes on chains are searched sooner than contracted.
+_FEW_LINKS = 8
+
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and nearest ``source`` for every node connected to one of ``sources``.
 
-    Edges are undirected, and ties go to the least source. A node that has exactly two neighbours and is no
-    source lies on a chain; all others are junctions. Each chain is contracted to one weighted arc, in a number of
-    steps logarithmic in its length. The search then takes a step per junction, and joins only its frontier.
+    Edges are undirected, and ties go to the least source. A node that is no source and has at most two neighbours
+    lies on a chain; all others are junctions. Each chain is contracted to one weighted arc, in a number of steps
+    logarithmic in its length, and dead ends go. That can turn junctions into chains, so it is repeated. What is left
+    is searched with a step per junction, and the chains then take their distances from their ends.
     """
     starts = write_and_reload(sources.select("node").distinct())
-    walks = _walks_to_junctions(write_and_reload(both_ways(edges).where("src != dst").distinct()), starts)
-    junctions = _search(walks.where("NOT on_chain").select("src", "dst", "length"), starts)
-    ends = many_to_few_join(walks.where("on_chain"), junctions.withColumnRenamed("node", "dst"), ["dst"])
-    on_chains = _offers(ends, "src").groupBy("node").agg(F.min("best").alias("best"))
-    return junctions.union(on_chains).select("node", "best.hops", "best.source")
+    arcs, contracted, earlier_links = _shortest(both_ways(edges).withColumn("length", F.lit(1))), [], math.inf
+    while True:
+        nodes = _describe_nodes(arcs, starts)
+        links, total = nodes.agg(F.count_if("is_link"), F.count("*")).first()
+        # Going on only while the links halve or the graph shrinks by a fifth keeps the number of passes logarithmic.
+        if links <= _FEW_LINKS or earlier_links / 2 < links < total / 5:
+            break
+        walks, earlier_links = _walks_to_junctions(arcs, nodes.where("is_link")), links
+        contracted.append(walks.where("on_chain"))
+        arcs = _shortest(walks.where("NOT on_chain"))
+
+    known = _search(arcs, starts)
+    for walks in reversed(contracted):
+        offers = _offers(many_to_few_join(walks, known.withColumnRenamed("node", "dst"), ["dst"]), "src")
+        known = known.union(write_and_reload(offers.groupBy("node").agg(F.min("best").alias("best"))))
+    return known.select("node", "best.hops", "best.source")
+
+
+def _shortest(arcs: DataFrame) -> DataFrame:
+    """Without loops, and with only the shortest of parallel arcs."""
+    return write_and_reload(arcs.where("src != dst").groupBy("src", "dst").agg(F.min("length").alias("length")))
+
+
+def _describe_nodes(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Whether each ``node`` ``is_link`` of a chain, between ``one`` and the ``other`` (the same at a dead end)."""
+    nodes = arcs.groupBy("src").agg(F.min("dst"), F.max("dst"), F.count("*")).toDF("node", "one", "other", "degree")
+    marked = nodes.join(sources.withColumn("is_source", F.lit(True)), "node", "left")
+    return marked.withColumn("is_link", F.expr("degree <= 2 AND is_source IS NULL"))
 
 
-def _walks_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+def _walks_to_junctions(arcs: DataFrame, links: DataFrame) -> DataFrame:
     """Each arc, continued along its chain to the junction ``dst``, which is ``length`` hops from ``src``.
 
-    A walk that ends on a chain knows its ``onward`` node. It doubles by adding the walk that sets out that way.
+    A walk that ends on a chain knows its ``onward`` node. It doubles by adding the walk that sets out that way, and
+    is given up if that would only lead it back.
     """
-    neighbours = arcs.groupBy("src").agg(F.count("*").alias("degree"), F.min("dst"), F.max("dst")).where("degree = 2")
-    links = neighbours.drop("degree").toDF("node", "one", "other").join(sources, "node", "left_anti")
-    passages = links.select("node", F.stack(F.lit(2), "one", "other", "other", "one")).toDF("dst", "src", "onward")
-    departures = passages.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("on_chain"))
-    marked = arcs.join(passages, ["src", "dst"], "left").join(departures, ["src", "dst"], "left")
-    first_steps = marked.fillna({"on_chain": False}).withColumns({"first": F.col("dst"), "length": F.lit(1)})
-    walks = write_and_reload(first_steps)
-
-    finished, previously_open = [], None
+    through = F.stack(F.lit(2), "one", "other", "other", "one")
+    ways = links.select("node", through).toDF("dst", "src", "onward").distinct()
+    departures = ways.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("on_chain"))
+    marked = arcs.join(ways, ["src", "dst"], "left").join(departures, ["src", "dst"], "left")
+    first_steps = marked.where("NOT onward <=> src").fillna({"on_chain": False}).withColumn("first", F.col("dst"))
+    walks, finished, previously_open = write_and_reload(first_steps), [], None
     while True:
         finished.append(walks.where("onward IS NULL"))
         unfinished = walks.where("onward IS NOT NULL")
-        # On any chain some walk finishes in each step. What stays open are rings that no source can reach.
+        # On any chain some walk ends in each step. What stays open are rings that no source can reach.
         if (still_open := unfinished.count()) in (0, previously_open):
             return reduce(DataFrame.union, finished)
         sequels = reduce(DataFrame.union, [*finished[:-1], walks]).where("on_chain").alias("b")
         doubled = unfinished.alias("a").join(sequels, F.expr("a.dst = b.src AND a.onward = b.first"))
         length = (F.col("a.length") + F.col("b.length")).alias("length")
-        walks = write_and_reload(doubled.select("a.src", "b.dst", "b.onward", "a.on_chain", "a.first", length))
+        walks = write_and_reload(doubled.select("a.src", "b.dst", length, "b.onward", "a.on_chain", "a.first"))
         previously_open = still_open
 
 
