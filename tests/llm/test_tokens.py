@@ -121,6 +121,12 @@ def test_texts_survive_a_round_trip_on_spark(spark):
     assert documents.where("doc_id < 0").select(codec.round_trip("text")).isEmpty()
 
 
+def test_bytes_that_are_no_text_count_as_the_replacement_character(spark):
+    # The broken text is made up for the test.
+    texts = table(spark, "raw binary", [(b"a\xffb",), ("a\ufffdb".encode(),)]).selectExpr("string(raw) AS text")
+    assert len(set(tuples(count_tokens(texts, read_tokenizer(TOKENIZER)), "n_tokens"))) == 1
+
+
 def test_counts_on_spark_with_a_tie_at_the_limit_and_clashing_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "a b é"), (None, None)]
     documents = with_extras(table(spark, DOCUMENTS, rows), "n_tokens", "over_limit", "other")

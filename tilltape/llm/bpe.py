@@ -15,7 +15,7 @@ from pyspark.sql import Column, SparkSession
 
 from tilltape.llm.pretokens import SLICE_BYTES, Splitter
 from tilltape.llm.ragged import Ragged
-from tilltape.llm.tasks import share, sliced_udf
+from tilltape.llm.tasks import share, sliced_udf, text_udf
 from tilltape.llm.vocabulary import NO_MERGE, Vocabulary, raw_bytes
 
 _SYMBOLS = 512
@@ -126,7 +126,7 @@ class BpeCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The array of token ids."""
-        return sliced_udf(lambda texts: self._encoder.value.encode(texts).to_lists(), text, "array<int>", SLICE_BYTES)
+        return text_udf(lambda texts: self._encoder.value.encode(texts).to_lists(), text, "array<int>", SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -139,4 +139,4 @@ class BpeCodec:
             ids = self._encoder.value.encode(texts)
             return pa.StructArray.from_arrays([ids.to_binary(), self._decoder.value.decode(ids)], ["ids", "decoded"])
 
-        return sliced_udf(there_and_back, text, "struct<ids: binary, decoded: string>", SLICE_BYTES)
+        return text_udf(there_and_back, text, "struct<ids: binary, decoded: string>", SLICE_BYTES)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tilltape.llm.frames import unused_name
 from tilltape.llm.ragged import Ragged
 from tilltape.llm.sampling import balanced_sample
-from tilltape.llm.tasks import share, sliced_udf, slices
+from tilltape.llm.tasks import share, slices, text_udf
 from tilltape.llm.words import letters_only
 
 UNDETERMINED = "und"
@@ -167,6 +167,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     """
     shared, guess = share(documents.sparkSession, model), unused_name(documents, "guess")
     fields = "lang_pred string, score double"
-    predicted = sliced_udf(lambda texts: shared.value.predict(texts), text, fields, _SLICE_BYTES)
+    predicted = text_udf(lambda texts: shared.value.predict(texts), text, fields, _SLICE_BYTES)
     guessed = documents.withColumn(guess, predicted)
     return guessed.withColumns({name: F.col(guess)[name] for name in ("lang_pred", "score")}).drop(guess)

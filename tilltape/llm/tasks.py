@@ -54,3 +54,8 @@ def sliced_udf(
 
     # The mark keeps the optimizer from computing the column once more for a filter on it.
     return F.arrow_udf(over_slices, returns).asNondeterministic()(column)
+
+
+def text_udf(compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str, size: int) -> Column:
+    """The same for texts, in which any bytes that are not UTF-8 first become U+FFFD."""
+    return sliced_udf(compute, F.make_valid_utf8(text), returns, size)

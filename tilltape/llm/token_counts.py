@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltape.llm.pretokens import SLICE_BYTES, Splitter
-from tilltape.llm.tasks import share, sliced_udf
+from tilltape.llm.tasks import share, text_udf
 from tilltape.llm.vocabulary import Vocabulary
 
 CONTEXT_TOKENS = 2048
@@ -46,6 +46,6 @@ def count_tokens(documents: DataFrame, tokenizer: dict, limit: int = CONTEXT_TOK
     counter = share(documents.sparkSession, TokenCounter(tokenizer))
     sizes = {
         "n_bytes": F.coalesce(F.octet_length(text), F.lit(0)).cast("long"),
-        "n_tokens": sliced_udf(lambda texts: counter.value.count(texts), text, "long", SLICE_BYTES),
+        "n_tokens": text_udf(lambda texts: counter.value.count(texts), text, "long", SLICE_BYTES),
     }
     return documents.withColumns(sizes).withColumn("over_limit", F.col("n_tokens") > limit)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tilltape.llm.frames import stored
 from tilltape.llm.ragged import Ragged
 from tilltape.llm.sampling import balanced_sample
-from tilltape.llm.tasks import share, sliced_udf
+from tilltape.llm.tasks import share, text_udf
 from tilltape.llm.words import Words, gram_hashes, letters_only
 from tilltape.operators.ranking import top_n
 from tilltape.settings import shuffle_partitions
@@ -128,7 +128,7 @@ def train_toxicity_model(
     admitted = _telling_features(sample, clean, toxic).orderBy(F.desc("value"), "feature").limit(max_features).toArrow()
     features, values = pd.Index(np.asarray(admitted["feature"])), np.append(admitted["value"], 1.0)
     known = share(spark, features)
-    present = sliced_udf(lambda some: _present(some, known.value).to_lists(), "text", "array<long>", _SLICE_BYTES)
+    present = text_udf(lambda some: _present(some, known.value).to_lists(), "text", "array<long>", _SLICE_BYTES)
     shard = F.col("lot") % ((clean + toxic) // _SHARD_ROWS + 1)
     examples = stored(sample.select(shard.alias("shard"), "lot", "label", present.alias("features")))
 
@@ -151,7 +151,7 @@ def _telling_features(sample: DataFrame, clean: int, toxic: int) -> DataFrame:
         having, lacking = count + 0.5, total - count + 0.5
         return F.log(having / lacking), 1 / having + 1 / lacking
 
-    features = sliced_udf(lambda texts: _pooled(text_features(texts)).to_lists(), "text", "array<long>", _SLICE_BYTES)
+    features = text_udf(lambda texts: _pooled(text_features(texts)).to_lists(), "text", "array<long>", _SLICE_BYTES)
     listed = sample.select("label", features.alias("features")).select("label", F.explode("features").alias("feature"))
     toxic_odds, toxic_variance = log_odds_and_variance(F.sum("label"), toxic)
     clean_odds, clean_variance = log_odds_and_variance(F.sum(1 - F.col("label")), clean)
@@ -181,5 +181,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     shuffled.
     """
     shared = share(documents.sparkSession, model)
-    score = sliced_udf(lambda texts: shared.value.score(texts), text, "double", _SLICE_BYTES)
+    score = text_udf(lambda texts: shared.value.score(texts), text, "double", _SLICE_BYTES)
     return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
