@@ -36,6 +36,8 @@ _STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
     # No flow emits rows when only its watermark has moved, so old state can wait for the next data.
     "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    # A batch's folder appears only when it is complete, so a marker in each would say nothing.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
 
 # The outputs to which jobs send the records that they refuse.
