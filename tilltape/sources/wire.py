@@ -154,8 +154,10 @@ def _with_exact_numbers(body: Column, fields: Sequence[Field]) -> Column:
 
     A quotation mark after a letter or digit closes a string, and before a colon that string is a name.
     """
-    other_name = "".join(f'(?<!"{field.name}")' for field in fields if field.type == "double")
-    return F.regexp_replace(body, rf'"(?<=\w"){other_name}(\s*:\s*)({_RESPELLED_NUMBER})(?=\s*[,}}])', '"$1"$2"')
+    doubles = "|".join(f'"{field.name}"' for field in fields if field.type == "double") or "(?!)"
+    quoted = F.regexp_replace(body, rf'"(?<=\w")(?<!{doubles})(\s*:\s*)({_RESPELLED_NUMBER})(?=\s*[,}}])', '"$1"$2"')
+    # Few payloads have such a number, and this rough test for one costs half as much.
+    return F.when(body.rlike(rf":(?<!(?:\d|{doubles}):)\s*+(?:-0|-?\d++[.eE])"), quoted).otherwise(body)
 
 
 def _parse(log: DataFrame, fields: Sequence[Field]) -> DataFrame:
