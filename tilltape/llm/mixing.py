@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tilltape.llm.frames import row_key, stored, unused_name, whole_quotient
+from tilltape.llm.frames import row_key, shuffled_anew, stored, unused_name, whole_quotient
+from tilltape.settings import shuffle_partitions
 
 BLOCK_WORDS = 2048
 SHARD_BLOCKS = 1024
@@ -21,7 +22,7 @@ MAX_EPOCHS = 3
 # A source is laid out in this many parts, so that even one with most of the corpus is spread over all tasks.
 _LAYOUT_PARTS = 4096
 
-_SHUFFLE_ROUNDS = 32
+_SHUFFLE_STEPS = 32
 _BLANKS = r"\x20\x09-\x0D"
 
 
@@ -42,18 +43,19 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     This is the swap-or-not shuffle (Hoang et al., CRYPTO 2012), which suits any size and needs no table.
     """
 
-    def swap_or_not(current: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - current, size)
-        return F.when(F.xxhash64(key, step, F.greatest(current, partner)) < 0, partner).otherwise(current)
+    def swap_or_not(current: Column, step_key: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(step_key), size) - current, size)
+        return F.when(F.xxhash64(step_key, F.greatest(current, partner)) < 0, partner).otherwise(current)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    first_key = F.shiftright(F.xxhash64(key), 1)
+    return F.aggregate(F.sequence(first_key, first_key + _SHUFFLE_STEPS - 1), index.cast("long"), swap_or_not)
 
 
 def _ceil_quotient(dividend: Column, divisor: int) -> Column:
     return whole_quotient(dividend + divisor - 1, divisor)
 
 
-def _sum_before(value: str, window: Window) -> Column:
+def _sum_before(value: str, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
 
 
@@ -84,6 +86,8 @@ class Mix:
             raise ValueError("the volume must not be negative; epochs, blocks and shards need a size of 1 at least")
         self._documents = documents
         self._block_words, self._shard_blocks, self._seed = block_words, shard_blocks, F.lit(seed)
+        # Counts are few rows that explode into many. Stating the partitions keeps Spark from merging them into one.
+        self._partitions = shuffle_partitions(documents.sparkSession)
         # A struct is never null, so a null source joins like any other.
         sized = documents.select(
             F.struct("source").alias("pool"), row_key("source", "text").alias("row"), word_count("text").alias("size")
@@ -103,7 +107,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """For every row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` and ``source``."""
         taken = self._spans().groupBy("pool", "offset", "size").agg(F.sum("words").alias("taken"))
-        rows = self._layout.join(taken, ["pool", "offset", "size"], "left").join(self._pools, "pool")
+        rows = self._layout.join(shuffled_anew(taken), ["pool", "offset", "size"], "left").join(self._pools, "pool")
         return rows.fillna({"taken": 0}).select("row.doc_id", "size", "source_size", "target", "taken", "pool.source")
 
     def blocks(self) -> DataFrame:
@@ -164,17 +168,18 @@ class Mix:
         """
         last = F.col("first_ticket") + F.col("tickets") - 1
         run = F.explode(F.sequence("first_ticket", last, F.lit(self._shard_blocks))).alias("run")
-        runs = self._pools.where("tickets > 0").select("pool", "slots", last.alias("last"), run).repartition("run")
+        runs = self._pools.where("tickets > 0").select("pool", "slots", last.alias("last"), run)
         ticket = F.explode(F.sequence("run", F.least("last", F.col("run") + self._shard_blocks - 1))).alias("ticket")
         shard = whole_quotient(permuted(F.col("ticket"), F.col("slots"), self._seed), self._shard_blocks)
-        return runs.select("pool", "slots", ticket).groupBy("pool", shard.alias("shard")).count()
+        tickets = runs.repartition(self._partitions, "run").select("pool", "slots", ticket)
+        return tickets.groupBy("pool", shard.alias("shard")).count()
 
     def _draws(self) -> DataFrame:
         """The ``block`` in each slot, its ``epoch`` and the ``length`` that is used of it."""
         by_shard = Window.partitionBy("pool").orderBy("shard")
         counts = self._shard_counts().withColumn("first_draw", _sum_before("count", by_shard))
         draw = F.explode(F.sequence("first_draw", F.col("first_draw") + F.col("count") - 1))
-        draws = counts.join(self._pools, "pool").repartition("shard").withColumn("draw", draw)
+        draws = counts.join(self._pools, "pool").repartition(self._partitions, "shard").withColumn("draw", draw)
 
         epoch, turn = whole_quotient(F.col("draw"), F.col("blocks")), F.col("draw") % F.col("blocks")
         # A source's short last block keeps the last turn, so an epoch that is cut off uses full blocks only.
@@ -182,12 +187,12 @@ class Mix:
         block = F.when(turn < full_blocks, permuted(turn, full_blocks, F.xxhash64(self._seed, "pool", epoch)))
         left = F.least("source_size", F.col("words") - epoch * F.col("source_size")) - turn * self._block_words
         interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(self._seed, "pool", "draw"), "pool", "draw")
-        return draws.select(
+        return draws.withColumn("slot", F.row_number().over(interleaved) - 1).select(
             "shard",
-            (F.row_number().over(interleaved) - 1).alias("slot"),
+            "slot",
             "pool",
             epoch.alias("epoch"),
-            block.otherwise(turn).alias("block"),
+            _once(block.otherwise(turn)).alias("block"),
             F.least(left, F.lit(self._block_words)).alias("length"),
         )
 
@@ -203,7 +208,8 @@ class Mix:
             "first_word": first - start,
             "words": F.least(end, block_start + F.col("length")) - first,
         }
-        joined = packed.join(self._draws(), ["pool", "block"])
+        # The optimizer takes the draws to be as few as the counts that they come from, and would broadcast them.
+        joined = packed.join(self._draws().hint("merge"), ["pool", "block"])
         return joined.withColumns({name: value.cast("int") for name, value in span.items()}).where("words > 0")
 
 
