@@ -61,7 +61,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         "verdict", _lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
     )
     decisions = stored(_decide(addressed.select(F.col(address).alias("address")).distinct(), rules))
-    judged = addressed.join(decisions.toDF(address, decision), address, "left")
+    # Addresses compress so well that the optimizer, going by their files, would broadcast far too many.
+    judged = addressed.join(decisions.toDF(address, decision).hint("merge"), address, "left")
     results = {
         "host": F.col(address)["host"],
         "path": F.col(address)["path"],
