@@ -13,6 +13,10 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     # A hot key of a join is split even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+    # An Arrow batch is held outside the heap, several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+    # A row may hold a whole book, or all its shingles.
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
 }
 
 
