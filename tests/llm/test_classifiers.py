@@ -127,9 +127,10 @@ def test_odd_texts_are_scored_and_one_insult_counts_at_the_end_of_a_long_text(sp
     assert score_toxicity(documents.limit(0), toxicity_model).isEmpty()
 
 
-def test_without_a_toxic_example_everything_is_clean(spark):
-    model = train_toxicity_model(table(spark, DOCUMENTS, [(1, "la")]), table(spark, LABELS, []))
-    assert all(0 <= score < 0.5 for score in model.score(pa.array(["la", None])).to_pylist())
+@pytest.mark.parametrize("labels", [[], [(1, 1)]])
+def test_without_examples_of_both_classes_everything_is_clean(spark, labels):
+    model = train_toxicity_model(table(spark, DOCUMENTS, [(1, "la")]), table(spark, LABELS, labels))
+    assert model.score(pa.array(["la", None])).to_pylist() == [0, 0]
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltape.llm.frames import unused_name
@@ -54,6 +54,10 @@ _MARGIN_ODDS = 4.0
 Contender = tuple[str, ...]
 
 
+def has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
 def text_features(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """The features that each text has and their values: roots of n-gram frequencies, so each row has length 1."""
     text = letters_only(texts)
@@ -95,12 +99,12 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         features, values = text_features(texts)
-        has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+        is_readable = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.families:
             family, family_score = self._contest(self.families, features, values)
             for number, members in enumerate(self.families):
-                rows = np.flatnonzero(has_letter & (family == number))
+                rows = np.flatnonzero(is_readable & (family == number))
                 winner, score = self._contest([(member,) for member in members], features.take(rows), values.take(rows))
                 languages[rows], scores[rows] = np.array(members, object)[winner], family_score[rows] * score
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang_pred", "score"])
@@ -130,7 +134,7 @@ def train_language_model(
     124 MiB. Rows without a language or without a letter are not learned from, and repeated rows count once.
     """
     drawn, _ = balanced_sample(labelled.select(F.col("lang").alias("label"), "text"), sample_rows, max_languages)
-    sample = drawn.where(F.col("text").rlike(r"\p{L}"))
+    sample = drawn.where(has_letter("text"))
     family_of = {language: (family,) for family, members in families.items() for language in members}
     grouped = defaultdict(tuple)
     for (language,) in sorted(sample.select("label").distinct().collect()):

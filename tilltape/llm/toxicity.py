@@ -115,15 +115,17 @@ def train_toxicity_model(
 
     The sample holds at most ``sample_rows`` whole texts of either class, and the model at most ``max_features``
     weights. Tasks learn from shards of the sample, and their states are averaged after each epoch. A null text counts
-    as empty. An id counts once, and as toxic if any of its labels says so. With no toxic example, every text is
-    judged clean.
+    as empty. An id counts once, and as toxic if any of its labels says so. Without examples of both classes, every
+    text scores 0.
     """
     spark = documents.sparkSession
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     chosen, totals = balanced_sample(marked.join(documents.select("doc_id"), "doc_id", "left_semi"), sample_rows, 2)
+    clean, toxic = (min(totals.get(label, 0), sample_rows) for label in (0, 1))
+    if not clean or not toxic:
+        return ToxicityModel(pd.Index([], np.int64), np.zeros(0), -np.inf)
     texts = top_n(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"], 1)
     sample = stored(texts.select("lot", "label", "text").repartition(shuffle_partitions(spark), "lot"))
-    clean, toxic = (min(totals.get(label, 0), sample_rows) for label in (0, 1))
 
     admitted = _telling_features(sample, clean, toxic).orderBy(F.desc("value"), "feature").limit(max_features).toArrow()
     features, values = pd.Index(np.asarray(admitted["feature"])), np.append(admitted["value"], 1.0)
@@ -137,7 +139,7 @@ def train_toxicity_model(
         state = _next_state(examples, learner, state, values)
     weights = learner.weights(state)
     used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(features[used], (weights * values)[used], weights[-1] if toxic else -np.log(clean + 2))
+    return ToxicityModel(features[used], (weights * values)[used], weights[-1])
 
 
 def _telling_features(sample: DataFrame, clean: int, toxic: int) -> DataFrame:
@@ -170,7 +172,7 @@ def _next_state(examples: DataFrame, learner: Ftrl, state: np.ndarray, values: n
         return pa.table({"shard": shard["shard"][:1], "state": [own.tobytes()]})
 
     learned = sorted(examples.groupBy("shard").applyInArrow(learn, "shard long, state binary").collect())
-    return np.mean([np.frombuffer(row.state).reshape(state.shape) for row in learned] or [state], axis=0)
+    return np.mean([np.frombuffer(row.state).reshape(state.shape) for row in learned], axis=0)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
