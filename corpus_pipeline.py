@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared folder and read again,
 so a lost executor never costs more than part of one stage.
+
+Every stage reads whole texts and turns an empty table into an empty one. All but the last pass further columns on
+unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tilltape.llm.frames import stored
 from tilltape.llm.jaccard import JaccardJoin
-from tilltape.llm.language import identify_languages, train_language_model
+from tilltape.llm.language import has_letter, identify_languages, train_language_model
 from tilltape.llm.mixing import Mix
 from tilltape.llm.queries import encode_documents, read_corpus_table, source_weight
 from tilltape.llm.toxicity import score_toxicity, train_toxicity_model
@@ -26,29 +29,47 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model, trained on the labelled ones, does not judge toxic."""
+    """Keep the documents that a model, trained on the labelled ones, does not judge toxic.
+
+    Null and empty texts are scored like any text without a telling word. Without labels of both kinds, all stay.
+    """
     model = train_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return score_toxicity(_set_aside(docs), model).where(F.col("predicted") == 0).select("document.*")
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are in one of the corpus's languages. Null texts and those without letters go."""
-    identified = identify_languages(_set_aside(docs), train_language_model(docs))
+    """Keep the documents that are in one of the corpus's languages.
+
+    Null texts and those without letters go. If no document names its language, they are the only ones.
+    """
+    model = train_language_model(docs)
+    if not model.families:
+        return docs.where(has_letter("text"))
+    identified = identify_languages(_set_aside(docs), model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles, once."""
+    """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
+
+    Exactly 80% is enough. A repeated row stays once, a null id loses to any other, and a text without words is no copy.
+    """
     return JaccardJoin(docs).without_duplicates()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes up to three times, and may be cut at a block's edge."""
+    """Bring the sources to their weights: a document comes up to three times, and may be cut at a block's edge.
+
+    Null is a source of its own, a repeated row counts each time, and a text without words goes.
+    """
     return Mix(docs, source_weight()).documents().withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of token ids for each row of the mix, with digests of the ids and of the text decoded from them."""
+    """One row of token ids for each row of the mix, with digests of the ids and of the text decoded from them.
+
+    A null text is encoded as an empty one.
+    """
     return encode_documents(docs)
 
 
