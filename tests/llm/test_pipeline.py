@@ -6,8 +6,8 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, prose, table, with_extras, words_of
-from tests.support import records
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table, with_extras, words_of
+from tests.support import records, tuples
 from tilltape.llm.frames import stored
 
 LABELS = "doc_id long, toxic int"
@@ -45,6 +45,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids[4] == ids[3] and all(len(row["ids"]) == 4 * row["n_tokens"] > 0 for row in outputs[4])
 
 
+def test_odd_texts_without_language_source_or_label_pass_once_if_they_have_letters(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "no id"), (None, None)]
+    table(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, LABELS, [(None, None)]).write.parquet(str(tmp_path / "labels.parquet"))
+
+    kept = tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")
+
+    assert kept == [(doc_id,) for doc_id in (None, *range(4, len(ODD_TEXTS)))]
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         table(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))
