@@ -157,7 +157,7 @@ def _fit_machines(sample: DataFrame, duels: Sequence[tuple[Contender, Contender]
     ]
     cast = sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))), "label")
     # A stated count keeps Spark from merging these small but laborious groups into one task.
-    examples = cast.where(F.col("place") <= F.col("quota")).repartition(4 * len(duels), "duel")
+    examples = cast.where(F.col("place") < F.col("quota")).repartition(4 * len(duels), "duel")
     fitted = dict(examples.groupBy("duel").applyInArrow(fit, "duel long, weights binary").collect())
     return [np.frombuffer(fitted.get(number, bytes(4 << _FEATURE_BITS)), np.float32) for number in range(len(duels))]
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltape.llm.frames import stored
-from tilltape.operators.ranking import top_n
 
 FOLDS = 5
 
@@ -22,11 +21,15 @@ def balanced_sample(labelled: DataFrame, rows_per_label: int, max_labels: int) -
     """At most ``rows_per_label`` rows, chosen by hash, for each of the most frequent values of ``label``.
 
     Also returns how many rows these labels have in all. Each row gets its ``lot`` and, by that, its ``place`` within
-    its label. Rows are thinned before the shuffle, so a label with most of the corpus costs no more than any other.
+    its label, from 0. Rows are thinned before the shuffle, so a label with most of the corpus costs no more than any
+    other.
     """
     counts = labelled.dropna(subset=["label"]).groupBy("label").count()
     totals = dict(counts.orderBy(F.desc("count"), "label").take(max_labels))
     limits = [F.when(F.col("label") == label, 2.0 * _LOTS * rows_per_label / total) for label, total in totals.items()]
     drawn = labelled.withColumn("lot", F.pmod(F.xxhash64(*labelled.columns), F.lit(_LOTS)))
-    thinned = drawn.where(F.col("lot") < F.coalesce(*limits, F.lit(0.0))).distinct()
-    return stored(top_n(thinned, ["label"], ["lot"], rows_per_label)), totals
+    thinned = stored(drawn.where(F.col("lot") < F.coalesce(*limits, F.lit(0.0))).distinct())
+    # Only the lots of a label are ranked together, about twice as many as are wanted. Its rows stay where they are.
+    least = thinned.groupBy("label").agg(F.slice(F.sort_array(F.collect_set("lot")), 1, rows_per_label).alias("lots"))
+    places = least.select("label", F.posexplode("lots").alias("place", "lot"))
+    return thinned.join(F.broadcast(places), ["label", "lot"]), totals
