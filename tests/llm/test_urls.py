@@ -62,6 +62,15 @@ def test_deeply_nested_rules_against_trying_them_all(spark):
     assert tuples(judge_urls(pages, table(spark, RULES, rules + odd_rules), default="review"), *JUDGED) == expected
 
 
+def test_a_stack_of_two_thousand_rules(spark):
+    rules = [(("allow", "block")[depth % 2], "example.com", "/" + "x" * depth) for depth in range(2000)]
+    depths = [0, 1, 998, 1999, 2500]
+    pages = table(spark, PAGES, [(depth, "http://www.example.com/" + "x" * depth + "y") for depth in depths])
+    deciding = [rules[min(depth, 1999)] for depth in depths]
+    expected = [(depth, host + path, verdict) for depth, (verdict, host, path) in zip(depths, deciding)]
+    assert tuples(judge_urls(pages, table(spark, RULES, rules)), "page_id", "rule", "verdict") == expected
+
+
 def test_either_table_may_be_empty(spark):
     pages = table(spark, PAGES, [(1, "http://a.net/")])
     assert tuples(judge_urls(pages, rule_table(spark, [])), "rule", "verdict") == [(None, "allow")]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tilltape.llm.frames import stored, unused_name
@@ -82,12 +82,13 @@ def _decide(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     strength = F.length(text).alias("length"), F.length("host").alias("depth"), blocks.alias("blocks")
     rule = F.max(F.struct(*strength, text.alias("rule"), "verdict")).alias("rule")
     rule_paths = rules.groupBy(_key(F.col("host"), F.col("path"))).agg(rule)
-    under_paths = _sweep(under_hosts.select(_key(F.col("rule"), path, host), "address"), rule_paths)
+    # Of one host's rules, only the one with the longest path can decide.
+    under_paths = _sweep(under_hosts.select(_key(F.col("rule"), path, host), "address"), rule_paths, top_only=True)
     return under_paths.groupBy("address").agg(F.max("rule").alias("rule"))
 
 
-def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Pair each point's ``address`` with the ``rule`` of every prefix that its key starts with.
+def _sweep(points: DataFrame, prefixes: DataFrame, top_only: bool = False) -> DataFrame:
+    """Pair each point's ``address`` with the ``rule`` of every prefix that its key starts with, or of the longest.
 
     On either side the keys are all different. A prefix opens an interval at its key and closes it beyond all keys that
     continue it, so intervals nest. Going through the sorted events, the running sum of openings and closings is the
@@ -106,14 +107,20 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     repeated = spanning.withColumn("stretch", F.explode(F.sequence("first", "last")))
     borders = repeated.select("stretch", "rule", F.inline(edges))
 
-    so_far = Window.partitionBy("stretch").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    height = F.sum("step").over(so_far)
-    tallest = borders.select(height.alias("height")).agg(F.max("height")).first()[0] or 1
     events = with_stretch(points, F.col("key"), "stretch").unionByName(borders, allowMissingColumns=True)
-    pushed = [F.when((F.col("step") == 1) & (F.col("height") == level + 1), F.col("rule")) for level in range(tallest)]
-    stack = F.array(*(F.last(rule, ignorenulls=True).over(so_far) for rule in pushed))
-    swept = events.withColumn("height", height).withColumn("stack", stack).where("step IS NULL AND height > 0")
-    return swept.select("address", F.explode(F.slice("stack", 1, F.col("height").cast("int"))).alias("rule"))
+    stacked = events.withColumn("height", F.sum("step").over(_so_far("stretch")))
+
+    # A rule is pushed at one level, and a point reads the levels up to its own. Going level by level takes a second
+    # sort of the stretch but no shuffle, and the plan stays the same however deeply the rules nest.
+    is_point, height = F.col("step").isNull(), F.col("height")
+    level = height if top_only else F.explode(F.sequence(F.when(is_point, 1).otherwise(height), height))
+    levelled = stacked.where((height > 0) & (is_point | (F.col("step") == 1))).withColumn("level", level)
+    read = levelled.withColumn("rule", F.last("rule", ignorenulls=True).over(_so_far("stretch", "level")))
+    return read.where(is_point).select("address", "rule")
+
+
+def _so_far(*parts: str) -> WindowSpec:
+    return Window.partitionBy(*parts).orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _cuts(keys: DataFrame) -> list[bytes]:
