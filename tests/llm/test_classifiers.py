@@ -58,6 +58,23 @@ def test_machines_separate_families_and_then_their_members(language_model):
     assert min(predicted.field("score").to_pylist()) > 0.5
 
 
+def test_many_unrelated_languages_are_all_learned_with_one_machine_each(spark):
+    rng, syllables = random.Random(3), [onset + vowel for onset in "bdfgklmnprstvz" for vowel in "aeiou"]
+    made_up = {f"x{number:02}": " ".join(rng.sample(syllables, 8)) for number in range(40)}
+    rows = [(None, prose(rng, 30, own), lang) for lang, own in made_up.items() for _ in range(12)]
+    model = train_language_model(table(spark, DOCUMENTS, rows), sample_rows=12)
+    assert len(model.machines) == len(made_up)
+    predicted = model.predict(pa.array([prose(rng, 25, own) for own in made_up.values()]))
+    assert predicted.field("lang_pred").to_pylist() == list(made_up)
+    assert min(predicted.field("score").to_pylist()) > 0.5 > model.predict(pa.array(["κα το ος"]))[0]["score"].as_py()
+
+
+def test_reaching_the_bound_on_languages_is_reported(spark, caplog):
+    documents = table(spark, DOCUMENTS, [(1, "la", "es"), (2, "de", "es"), (3, "og", "da")])
+    assert train_language_model(documents, max_languages=1).families == [("es",)]
+    assert "max_languages" in caplog.text
+
+
 def test_a_language_is_judged_on_the_whole_text_and_not_on_its_neighbours(language_model):
     rng = random.Random(2)
     texts = pa.array([f"{prose(rng, 3000, SYLLABLES['da'])} {prose(rng, 30_000, SYLLABLES['pt'])}", "ñ", None, "ei"])

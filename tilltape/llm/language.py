@@ -1,11 +1,13 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Each step is a contest of linear support vector machines, one for every two contenders, over hashed byte n-grams of the
-whole text. A machine that has seen only two close languages can spend all its weight on what sets them apart.
+Both use linear support vector machines over hashed byte n-grams of the whole text. Families lie far apart, so one
+machine for each, against all the rest, is enough, and the cost of that step is linear in their number. Within a family
+every two languages have a machine, which can spend all its weight on what sets them apart.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import combinations
@@ -22,6 +24,8 @@ from tilltape.llm.sampling import balanced_sample
 from tilltape.llm.tasks import share, slices, text_udf
 from tilltape.llm.words import letters_only
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # ISO 639-1 codes of related languages. A language that is not listed is a family of its own.
@@ -37,7 +41,10 @@ FAMILIES = {
 }
 
 SAMPLE_ROWS = 1000
-MAX_LANGUAGES = 32
+MAX_LANGUAGES = 400
+
+# A machine sees this many texts of each language at least, however many languages share a side.
+_LEAST_QUOTA = 8
 
 _FEATURE_BITS = 16
 _GRAM_BYTES = (2, 3, 4)
@@ -96,31 +103,53 @@ class LanguageModel:
 
     def __init__(self, families: Sequence[Contender], machines: Mapping[tuple[Contender, Contender], np.ndarray]):
         self.families, self.machines = families, machines
+        self._family_machines = [machines[duel] for duel in _each_against_the_rest(families)]
 
     def predict(self, texts: pa.Array) -> pa.Array:
         features, values = text_features(texts)
         is_readable = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.families:
-            family, family_score = self._contest(self.families, features, values)
-            for number, members in enumerate(self.families):
-                rows = np.flatnonzero(is_readable & (family == number))
+            family, family_score = self._likeliest_family(features, values)
+            for number in np.unique(family[is_readable]):
+                members, rows = self.families[number], np.flatnonzero(is_readable & (family == number))
                 winner, score = self._contest([(member,) for member in members], features.take(rows), values.take(rows))
                 languages[rows], scores[rows] = np.array(members, object)[winner], family_score[rows] * score
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
+    def _likeliest_family(self, features: Ragged, values: Ragged) -> tuple[np.ndarray, ...]:
+        """For each text, the family whose machine gives it the widest margin, and its chance against all the others."""
+        margins = np.zeros((len(self.families), len(features)))
+        for number, weights in enumerate(self._family_machines):
+            margins[number] = _margins(weights, features, values)
+        # Each machine puts its own texts at 1 and all others at -1, so half a difference is the margin of a duel.
+        # A text on that margin has the same odds against all rivals together, however many they are.
+        margin_odds = _MARGIN_ODDS + np.log(max(len(self.families) - 1, 1))
+        odds = np.exp(margin_odds * (margins - margins.max(axis=0)) / 2)
+        return margins.argmax(axis=0), 1 / odds.sum(axis=0)
+
     def _contest(self, contenders: Sequence[Contender], features: Ragged, values: Ragged) -> tuple[np.ndarray, ...]:
         """For each text, the contender that does best in its worst duel, and its chance against all the others."""
         margins = np.full((len(contenders), len(contenders), len(features)), np.inf)
         for one, other in combinations(range(len(contenders)), 2):
-            weights = self.machines[contenders[one], contenders[other]]
-            margins[one, other] = features.holding(weights.take(features.values) * values.values).sums()
+            margins[one, other] = _margins(self.machines[contenders[one], contenders[other]], features, values)
             margins[other, one] = -margins[one, other]
         winner = margins.min(axis=1).argmax(axis=0)
         odds_against = np.exp(-_MARGIN_ODDS * margins[winner, :, np.arange(len(features))]).sum(axis=1)
         return winner, 1 / (1 + odds_against)
 
 
+def _margins(weights: np.ndarray, features: Ragged, values: Ragged) -> np.ndarray:
+    return features.holding(weights.take(features.values) * values.values).sums()
+
+
+def _each_against_the_rest(families: Sequence[Contender]) -> list[tuple[Contender, Contender]]:
+    """The duels of the first step. A lone family needs none."""
+    languages = [language for members in families for language in members]
+    duels = [(members, tuple(other for other in languages if other not in members)) for members in families]
+    return duels if len(families) > 1 else []
+
+
 def train_language_model(
     labelled: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
@@ -130,18 +159,21 @@ def train_language_model(
     """Learn from ``text`` and ``lang``, with each machine in a task of its own.
 
     The sample holds at most ``sample_rows`` whole texts for each of the ``max_languages`` most frequent languages, and
-    a machine sees about that many on either side. A machine has 256 KiB of weights, so the default bounds the model at
-    124 MiB. Rows without a language or without a letter are not learned from, and repeated rows count once.
+    a machine sees about that many on either side. A machine has 256 KiB of weights, so the defaults bound the model at
+    125 MiB. A warning is logged if the languages reach their bound. Rows without a language or without a letter are not
+    learned from, and repeated rows count once.
     """
-    drawn, _ = balanced_sample(labelled.select(F.col("lang").alias("label"), "text"), sample_rows, max_languages)
+    drawn, totals = balanced_sample(labelled.select(F.col("lang").alias("label"), "text"), sample_rows, max_languages)
+    if len(totals) == max_languages:
+        logger.warning("any language beyond the %d most frequent is not learned; see max_languages", max_languages)
     sample = drawn.where(has_letter("text"))
     family_of = {language: (family,) for family, members in families.items() for language in members}
     grouped = defaultdict(tuple)
     for (language,) in sorted(sample.select("label").distinct().collect()):
         grouped[family_of.get(language, language)] += (language,)
     found = list(grouped.values())
-    contests = [found, *([(member,) for member in members] for members in found)]
-    duels = [duel for contenders in contests for duel in combinations(contenders, 2)]
+    within = [((one,), (other,)) for members in found for one, other in combinations(members, 2)]
+    duels = _each_against_the_rest(found) + within
     return LanguageModel(found, dict(zip(duels, _fit_machines(sample, duels, sample_rows))) if duels else {})
 
 
@@ -150,7 +182,7 @@ def _fit_machines(sample: DataFrame, duels: Sequence[tuple[Contender, Contender]
         return pa.table({"duel": examples["duel"][:1], "weights": [fit_machine(examples).tobytes()]})
 
     roles = [
-        {"duel": number, "label": language, "sign": sign, "quota": -(-rows // len(side))}
+        {"duel": number, "label": language, "sign": sign, "quota": max(-(-rows // len(side)), _LEAST_QUOTA)}
         for number, duel in enumerate(duels)
         for side, sign in zip(duel, (1, -1))
         for language in side
