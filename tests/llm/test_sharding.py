@@ -54,3 +54,9 @@ def test_the_query_broadcasts_the_table_and_shuffles_nothing(spark, small_data):
     plan = physical_plan(placed)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Python" not in plan
     assert placed.where(F.col("shard").between(0, SHARDS - 1)).count() == 200
+
+
+def test_tables_with_narrow_and_wide_ids_are_placed_alike(spark):
+    shards, ids = ShardTable(7, size=101), spark.range(-100, 100)
+    narrow, wide = (shards.place(ids.selectExpr(f"CAST(id AS {kind}) AS doc_id")) for kind in ("int", "long"))
+    assert tuples(narrow) == tuples(wide)

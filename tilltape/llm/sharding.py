@@ -14,6 +14,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tilltape.llm.frames import unused_name
 
@@ -40,9 +41,13 @@ class ShardTable:
     def place(self, rows: DataFrame, key: Column | str = "doc_id", output: str = "shard") -> DataFrame:
         """Add each row's shard as ``output``, without a shuffle. Streams can be placed too.
 
-        Equal keys get one shard, so repeated rows stay together; null is a key like any other. A column named
-        ``output`` is replaced and all others are kept as they are. An empty table stays empty.
+        Equal keys get one shard, so repeated rows stay together; null is a key like any other, and the width of an
+        integer key does not matter. A column named ``output`` is replaced and all others are kept as they are. An empty
+        table stays empty.
         """
+        key = F.col(key) if isinstance(key, str) else key
+        if isinstance(rows.select(key).schema[0].dataType, IntegralType):
+            key = key.cast("long")
         slot = unused_name(rows, f"{output}_slot")
         owners = F.split(F.lit(",".join(map(str, self.owners))), ",").cast("array<int>")
         table = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners).alias(slot, output))
