@@ -213,6 +213,15 @@ def test_pairs_and_totals_are_right_when_interleaved_files_are_cut_into_batches(
     assert totals == [(0, 4), (0, 8), (1, 12), (1, 16)]
 
 
+def test_purchases_still_wait_for_a_partner_after_one_was_dated_far_ahead(job):
+    far_ahead = purchase(1, "Coffee", 100 * 24 * 60)
+    for record in (far_ahead, purchase(2, "Coffee", 0), purchase(3, "Toys", 1), purchase(4, "Electronics", 2)):
+        send(job, record)
+        cross_sell.pair_purchases(job)
+
+    assert tuples(job.log("pairs").read(), "coffee_seq", "electronics_seq") == [(2, 4)]
+
+
 def test_every_purchase_is_counted_or_set_aside_however_its_date_jumps(job):
     days = [0, 100, 0, -366 * 55, 0]
     for seq, day in enumerate(days):

@@ -55,8 +55,9 @@ def pair_purchases(
 
     Writes ``pairs``, the same as text in ``pair_lines``, and ``purchases``, ``patterns``, ``rewards``
     and ``quarantine``. A purchase stays in the table ``waiting`` until only a record more than
-    ``lateness`` behind the newest could still pair with it. Every batch is joined anew, so the
-    pairs of a customer who is suddenly busy are spread over as many tasks as they need.
+    ``lateness`` behind the newest of a batch could still pair with it. Earlier batches have no say in that, so the
+    job recovers from a till that dates one purchase far ahead. Every batch is joined anew, so the pairs of a customer
+    who is suddenly busy are spread over as many tasks as they need.
     """
     near = same_customer_within(window)
     waiting, pairs, lines = waiting_purchases(job), job.log("pairs"), job.lines("pair_lines")
@@ -71,10 +72,10 @@ def pair_purchases(
         pairs.append(describe_pairs(joined.where("coffee_is_new OR electronics_is_new")), batch)
         lines.append(pair_lines(pairs.read_batch(batch), label), batch)
 
-    def keep_recent(candidates: DataFrame, batch: int) -> None:
-        moment = F.unix_micros("purchase_date")
-        newest = candidates.agg(F.max(moment)).first()[0] or 0
-        waiting.replace(candidates.where(moment >= newest - micros(lateness + window)), batch)
+    def keep_recent(known: DataFrame, arrived: DataFrame, batch: int) -> None:
+        moment, pool = F.unix_micros("purchase_date"), arrived.union(known)
+        newest = arrived.agg(F.max(moment)).first()[0]
+        waiting.replace(pool if newest is None else pool.where(moment >= newest - micros(lateness + window)), batch)
 
     def handle(records: DataFrame, batch: int) -> None:
         known = waiting.read(before=batch)
@@ -83,7 +84,7 @@ def pair_purchases(
             batch,
             common_outputs(records, price_limit),
             lambda: write_pairs(known, arrived, batch),
-            lambda: keep_recent(arrived.union(known), batch),
+            lambda: keep_recent(known, arrived, batch),
         )
 
     return job.run("purchase_log", Flow("cross_sell", prepare, handle, order=Order.ROUGH))
