@@ -6,13 +6,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import table, with_extras
 from tests.support import assert_same_rows, run_sql, tuples
 from tilltape.llm import vectors
 from tilltape.llm.norm_buckets import quantized, scan_buckets, top_products
-from tilltape.llm.queries import approximate_neighbours, exact_neighbours, read_corpus_table
+from tilltape.llm.queries import RELAXATION, approximate_neighbours, exact_neighbours, read_corpus_table
 from tilltape.llm.vantage_trees import build_forest, recall, search_forest, walk_tree
 from tilltape.statements import statement
 
@@ -111,6 +112,38 @@ def test_relaxing_a_tree_saves_products(spark):
     assert 1.5 * relaxed.products < exact.products < 0.25 * 40 * len(matrix)
 
 
+def unit_vectors(rows: int, width: int) -> np.ndarray:
+    matrix = np.random.default_rng(width).normal(size=(rows, width))
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def share_of_top_twenty(found: list[tuple], matrix: np.ndarray) -> float:
+    """The recall of (query, item) pairs, where every twentieth row is a query."""
+    scores = matrix @ matrix.T
+    np.fill_diagonal(scores, -np.inf)
+    exact = {(query, item) for query in range(0, len(matrix), 20) for item in np.argsort(-scores[query])[:20].tolist()}
+    return len(exact.intersection(found)) / len(exact)
+
+
+@pytest.mark.parametrize(
+    "lengths",
+    [np.r_[np.ones(1999), 1.5], np.random.default_rng(4).lognormal(0, 0.3, 2000)],
+    ids=["one_long", "lognormal"],
+)
+def test_uneven_lengths_cost_a_relaxed_search_no_recall(spark, lengths):
+    matrix = unit_vectors(2000, 64) * lengths[:, None]
+    items = table(spark, REALS, enumerate(matrix.tolist()))
+    found = search_forest(build_forest(items), items.where("vec_id % 20 = 0"), 20, RELAXATION)
+    assert share_of_top_twenty(tuples(found, "query_id", "vec_id"), matrix) >= 0.99
+
+
+def test_the_approximate_query_relaxes_less_where_it_would_lose_neighbours(spark, tmp_path):
+    matrix = unit_vectors(3000, 8)
+    pq.write_table(tile(matrix).rename_columns(["vec_id", "embedding", "length"]), tmp_path / "embeddings.parquet")
+    found = approximate_neighbours(spark, str(tmp_path))
+    assert share_of_top_twenty(tuples(found, "query_id", "vec_id"), matrix) >= 0.9
+
+
 def test_few_candidates_are_all_returned_and_empty_tables_give_none(spark):
     items = table(spark, REALS, [(1, [1.0]), (2, [-2.0])])
     forest = build_forest(items)

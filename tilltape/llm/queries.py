@@ -22,6 +22,8 @@ from tilltape.sources.tables import table_path
 TOKENIZER = "word_bpe_49k.json"
 SHARDS = 256
 RELAXATION = 4.0
+# Nine in ten neighbours are promised. Recall is measured on a sample, so more is asked of it.
+MIN_RECALL = 0.95
 URL_RULES = (
     (BLOCK, "net", "/"),
     (ALLOW, "example.net", "/en/"),
@@ -81,7 +83,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 20, the twenty largest inner products that the trees find."""
     items = read_corpus_table(spark, data_dir, "embeddings")
-    return search_forest(build_forest(items), items.where(F.col("vec_id") % 20 == 0), k=20, relaxation=RELAXATION)
+    queries = items.where(F.col("vec_id") % 20 == 0)
+    return search_forest(build_forest(items), queries, k=20, relaxation=RELAXATION, min_recall=MIN_RECALL)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ node is a run that starts with its vantage point, followed by the nearer half of
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +34,9 @@ MAX_LENGTH = 1e150
 # Allows for rounding in a distance, which is large where the distance is near 0.
 _DISTANCE_SLACK = 1e-6
 
+# So many queries of a tile are also searched exactly, to measure what a relaxation loses there.
+_PROBE_ROWS = 64
+
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     vectors = usable_vectors(rows, id_column, F.col(vector).cast("array<double>"), MAX_LENGTH)
@@ -72,6 +77,7 @@ def search_forest(
     id_column: str = "vec_id",
     vector: str = "embedding",
     block_rows: int = BLOCK_ROWS,
+    min_recall: float = 0.0,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` largest inner products found for each query.
 
@@ -80,6 +86,10 @@ def search_forest(
     double precision. The item with the query's own id is no candidate, ties go to the smaller id, and a query with
     fewer candidates gets them all. Queries are left out by the rules for items, and a shorter vector is padded with
     zeros. An empty table on either side gives no rows.
+
+    The part of a distance that comes from uneven lengths is never relaxed. What is lost still depends on the vectors,
+    so with ``min_recall`` the relaxation is lowered for each shard and block, to 1 if need be, until a sample of the
+    block's queries finds that share of its exact neighbours in the shard.
     """
     if relaxation < 1:
         raise ValueError("the relaxation must be 1 or more")
@@ -88,7 +98,8 @@ def search_forest(
         tree = shard.sort_by("position")
         leaders = Leaders(tile_queries, tree, k)
         if len(tree) and len(tile_queries):
-            walk_tree(leaders, np.asarray(tree["radius"].fill_null(np.nan)), relaxation)
+            radii = np.asarray(tree["radius"].fill_null(np.nan))
+            walk_tree(leaders, radii, _safe_relaxation(tile_queries, tree, radii, k, relaxation, min_recall))
         return leaders.to_table()
 
     asking = _usable(queries, id_column, vector)
@@ -104,6 +115,33 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
+def _safe_relaxation(
+    queries: pa.Table, tree: pa.Table, radii: np.ndarray, k: int, relaxation: float, min_recall: float
+) -> float:
+    """The first of ``relaxation``, its square root, its fourth root and 1 at which the probes reach ``min_recall``."""
+    if relaxation == 1 or min_recall <= 0:
+        return relaxation
+    if len(queries) <= _PROBE_ROWS:
+        return 1.0
+    probes = queries.sort_by("id").take(np.random.default_rng(0).choice(len(queries), _PROBE_ROWS, replace=False))
+
+    def pairs_at(factor: float) -> list[tuple[int, int]]:
+        leaders = Leaders(probes, tree, k)
+        walk_tree(leaders, radii, factor)
+        best = leaders.to_table()
+        return list(zip(best["query_id"].to_pylist(), best["vec_id"].to_pylist()))
+
+    exact = pairs_at(1.0)
+    ranks = [rank for _, own in groupby(query for query, _ in exact) for rank, _ in enumerate(own)]
+    for factor in (relaxation, relaxation**0.5, relaxation**0.25):
+        found = set(pairs_at(factor))
+        hits = np.bincount(ranks, [pair in found for pair in exact])
+        # Only a shard's first few may survive the merge with other shards, so the share must hold down to every rank.
+        if np.all(hits.cumsum() >= min_recall * np.bincount(ranks).cumsum()):
+            return factor
+    return 1.0
+
+
 def _lifted(items: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     longest = lengths.max()
     return np.column_stack([items / longest, np.sqrt(1 - (lengths / longest) ** 2)])
@@ -135,17 +173,28 @@ def _arrange(points: np.ndarray, leaf_rows: int) -> tuple[np.ndarray, np.ndarray
     return order, radii
 
 
+def _relaxed(nearest: np.ndarray, relaxation: float, share: float) -> np.ndarray:
+    """Stretch a branch's least distances, where its longest vector has that ``share`` of the shard's longest.
+
+    The lift puts a short vector far even from a query of its own direction. That gap says nothing against the vector,
+    so only what a distance has beyond it is stretched.
+    """
+    return nearest + (relaxation - 1) * np.maximum(nearest - _distances(share), 0)
+
+
 def walk_tree(leaders: Leaders, radii: np.ndarray, relaxation: float) -> None:
     """Take all queries through the tree together: each to its own leaf first, then wherever else it has to look."""
     queries, items = leaders.queries, leaders.items
-    scale = leaders.query_lengths * leaders.item_lengths.max()
+    longest = leaders.item_lengths.max()
+    scale, shares = leaders.query_lengths * longest, leaders.item_lengths / longest
     # For each query at a node: is it on the way to its own leaf, and how near can anything below the node be?
     everyone = np.arange(len(queries)), np.ones(len(queries), bool), np.zeros(len(queries))
     for homeward in (True, False):
         nodes = [((0, len(items)), *everyone)]
         while nodes:
             (start, end), rows, is_home, nearest = nodes.pop()
-            goes_on = is_home if homeward else relaxation * nearest <= _distances(leaders.floor[rows] / scale[rows])
+            bound = _relaxed(nearest, relaxation, shares[start:end].max(initial=0))
+            goes_on = is_home if homeward else bound <= _distances(leaders.floor[rows] / scale[rows])
             rows, is_home, nearest = rows[goes_on], is_home[goes_on], nearest[goes_on]
             if start == end or not len(rows):
                 continue
