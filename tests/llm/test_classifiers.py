@@ -69,6 +69,24 @@ def test_many_unrelated_languages_are_all_learned_with_one_machine_each(spark):
     assert min(predicted.field("score").to_pylist()) > 0.5 > model.predict(pa.array(["κα το ος"]))[0]["score"].as_py()
 
 
+def test_the_last_of_hundreds_of_languages_is_learned_like_the_first(spark):
+    # Languages made up for the test, each with three letters of its own.
+    rng = random.Random(4)
+    alphabet = [chr(code) for code in rng.sample(range(0x4E00, 0x9FA0), 3 * 410)]
+    letters = {f"x{number:03}": " ".join(alphabet[number::410]) for number in range(410)}
+    rows = [(None, prose(rng, 20, own), lang) for lang, own in letters.items() for _ in range(3)]
+    model = train_language_model(table(spark, DOCUMENTS, rows))
+    predicted = model.predict(pa.array([prose(rng, 20, own) for own in letters.values()])).to_pylist()
+    right = sum(guess["lang_pred"] == lang for guess, lang in zip(predicted, letters))
+    assert (right, sum(guess["score"] >= 0.5 for guess in predicted)) == (410, 410)
+
+
+def test_a_lone_family_has_machines_only_for_its_pairs(spark):
+    model = train_language_model(table(spark, DOCUMENTS, [(1, "ción", "es"), (2, "zion", "it"), (3, "ção", "pt")]))
+    assert len(model.machines) == 3
+    assert model.predict(pa.array(["ción", "zion", "ção"])).field("lang_pred").to_pylist() == ["es", "it", "pt"]
+
+
 def test_reaching_the_bound_on_languages_is_reported(spark, caplog):
     documents = table(spark, DOCUMENTS, [(1, "la", "es"), (2, "de", "es"), (3, "og", "da")])
     assert train_language_model(documents, max_languages=1).families == [("es",)]

@@ -41,7 +41,6 @@ FAMILIES = {
 }
 
 SAMPLE_ROWS = 1000
-MAX_LANGUAGES = 400
 
 # A machine sees this many texts of each language at least, however many languages share a side.
 _LEAST_QUOTA = 8
@@ -154,14 +153,14 @@ def train_language_model(
     labelled: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     sample_rows: int = SAMPLE_ROWS,
-    max_languages: int = MAX_LANGUAGES,
+    max_languages: int | None = None,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, with each machine in a task of its own.
 
-    The sample holds at most ``sample_rows`` whole texts for each of the ``max_languages`` most frequent languages, and
-    a machine sees about that many on either side. A machine has 256 KiB of weights, so the defaults bound the model at
-    125 MiB. A warning is logged if the languages reach their bound. Rows without a language or without a letter are not
-    learned from, and repeated rows count once.
+    Every language is learned, however many there are. The sample holds at most ``sample_rows`` whole texts of each, and
+    a machine sees about that many on either side, but a few of every language at least. The model grows by 256 KiB for
+    each machine. A caller may ask for only the ``max_languages`` most frequent, and reaching that bound is logged. Rows
+    without a language or without a letter are not learned from, and repeated rows count once.
     """
     drawn, totals = balanced_sample(labelled.select(F.col("lang").alias("label"), "text"), sample_rows, max_languages)
     if len(totals) == max_languages:
@@ -181,13 +180,25 @@ def _fit_machines(sample: DataFrame, duels: Sequence[tuple[Contender, Contender]
     def fit(examples: pa.Table) -> pa.Table:
         return pa.table({"duel": examples["duel"][:1], "weights": [fit_machine(examples).tobytes()]})
 
-    roles = [
-        {"duel": number, "label": language, "sign": sign, "quota": max(-(-rows // len(side)), _LEAST_QUOTA)}
-        for number, duel in enumerate(duels)
-        for side, sign in zip(duel, (1, -1))
-        for language in side
-    ]
-    cast = sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))), "label")
+    def quota(side: Contender) -> int:
+        return max(-(-rows // len(side)), _LEAST_QUOTA)
+
+    def cast_by(roles: list[dict], on: Column | str) -> DataFrame:
+        return sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))), on)
+
+    # A side of all other languages is named by those it leaves out, or the roles would grow with their square.
+    languages, named, rests = {language for duel in duels for side in duel for language in side}, [], []
+    for number, (own, others) in enumerate(duels):
+        named += [{"duel": number, "label": language, "sign": 1, "quota": quota(own)} for language in own]
+        opposed = {"duel": number, "sign": -1, "quota": quota(others)}
+        if len(own) + len(others) == len(languages):
+            rests.append({**opposed, "left_out": own})
+        else:
+            named += [{**opposed, "label": language} for language in others]
+    cast = cast_by(named, "label")
+    if rests:
+        is_of_rest = (F.col("place") < F.col("quota")) & ~F.array_contains("left_out", F.col("label"))
+        cast = cast.unionByName(cast_by(rests, is_of_rest).drop("left_out"))
     # A stated count keeps Spark from merging these small but laborious groups into one task.
     examples = cast.where(F.col("place") < F.col("quota")).repartition(4 * len(duels), "duel")
     fitted = dict(examples.groupBy("duel").applyInArrow(fit, "duel long, weights binary").collect())

@@ -17,15 +17,15 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % FOLDS == 0
 
 
-def balanced_sample(labelled: DataFrame, rows_per_label: int, max_labels: int) -> tuple[DataFrame, dict]:
-    """At most ``rows_per_label`` rows, chosen by hash, for each of the most frequent values of ``label``.
+def balanced_sample(labelled: DataFrame, rows_per_label: int, max_labels: int | None) -> tuple[DataFrame, dict]:
+    """At most ``rows_per_label`` rows, chosen by hash, for each ``label`` or only the ``max_labels`` most frequent.
 
     Also returns how many rows these labels have in all. Each row gets its ``lot`` and, by that, its ``place`` within
     its label, from 0. Rows are thinned before the shuffle, so a label with most of the corpus costs no more than any
     other.
     """
-    counts = labelled.dropna(subset=["label"]).groupBy("label").count()
-    totals = dict(counts.orderBy(F.desc("count"), "label").take(max_labels))
+    counts = labelled.dropna(subset=["label"]).groupBy("label").count().orderBy(F.desc("count"), "label")
+    totals = dict(counts.collect() if max_labels is None else counts.take(max_labels))
     limits = [F.when(F.col("label") == label, 2.0 * _LOTS * rows_per_label / total) for label, total in totals.items()]
     drawn = labelled.withColumn("lot", F.pmod(F.xxhash64(*labelled.columns), F.lit(_LOTS)))
     thinned = stored(drawn.where(F.col("lot") < F.coalesce(*limits, F.lit(0.0))).distinct())
