@@ -104,6 +104,28 @@ def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, mon
     assert len(set(compared)) == len(compared) < 2 * 600
 
 
+def test_later_passes_leave_the_settled_sets_behind(spark, monkeypatch):
+    verify, joined = JaccardJoin._verify, []
+
+    def recorded(join, pairs):
+        joined.append(join._sets.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", recorded)
+    twins = [(number, " ".join(f"t{number // 2}w{word}" for word in range(9 + number % 2))) for number in range(60)]
+    # Any two of these share too little to link, which only comparing them shows.
+    rivals = [(100 + number, " ".join(words)) for number, words in enumerate(combinations("abcdefg", 5))]
+    odd = [twins[0], (None, twins[2][1]), (200, None), (201, "")]
+    groups = JaccardJoin(table(spark, DOCUMENTS, twins + rivals + odd), width=1, threshold=0.8).groups()
+
+    assert tuples(groups, "doc_id", "component_id") == [
+        *[(None, 2), (0, 0)],
+        *[(number, number - number % 2) for number, _ in twins],
+        *[(number, number) for number, _ in rivals + odd[2:]],
+    ]
+    assert joined[0] == len(twins + rivals) and max(joined[1:]) <= len(rivals)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert JaccardJoin(table(spark, DOCUMENTS, [])).groups().isEmpty()
 
