@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -13,10 +14,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table, with_extras, words_of
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests.support import assert_same_rows, configured, records, run_sql, tuples
 from tilltape.llm.jaccard import JaccardJoin, similarity
 from tilltape.llm.queries import near_duplicate_groups
-from tilltape.llm.shingles import prefix_length, shingle_sets
+from tilltape.llm.shingles import _private_counts, prefix_length, shingle_sets
 from tilltape.statements import statement
 
 
@@ -56,6 +57,32 @@ def test_the_suffix_filter_loses_no_pair(one, other, threshold):
         assert np.intersect1d(*(side[: prefix_length(len(side), threshold)] for side in sides)).size
 
 
+@pytest.mark.parametrize("lot_rows", [1, 7, 1000])
+def test_private_shingles_are_counted_alike_however_the_texts_are_cut_into_lots(spark, lot_rows):
+    odd = [(None, "no id"), (None, "nor here"), (500, "one id"), (500, "two texts"), (501, "twice"), (501, "twice")]
+    rows = [*enumerate(edited_families(2) + ODD_TEXTS), *odd, (-1, "below zero"), (2**62, "far above no id")]
+    holders = Counter(shingle for _, text in rows for shingle in shingles_of(text, 2))
+    private = [(doc_id, sum(holders[shingle] == 1 for shingle in shingles_of(text, 2))) for doc_id, text in rows]
+
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": lot_rows}):
+        counts = tuples(_private_counts(table(spark, DOCUMENTS, rows), 2))
+    assert counts == sorted((doc_id, count) for doc_id, count in private if count and doc_id not in (None, 500))
+
+
+def test_a_shingle_travels_in_under_seven_bytes_even_if_each_has_another_owner(spark, monkeypatch):
+    texts = table(spark, DOCUMENTS, [(number << 40, f"w{number}") for number in range(3000)])
+    group_by, sent = type(texts).groupBy, []
+
+    def recorded(rows, *keys):
+        if keys == ("bucket",):
+            sent.append(rows.drop("ids").toArrow().nbytes)
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(texts), "groupBy", recorded)
+    assert _private_counts(texts, 1).count() == 3000
+    assert max(sent) < 7 * 3000
+
+
 @pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (1, 0.5)])
 def test_groups_and_links_are_those_of_all_pairs(spark, width, threshold):
     texts = edited_families(width) + ODD_TEXTS * 2

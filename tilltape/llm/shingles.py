Jaccard join (op5): number the owners of shingles within their lot

Symptom: near_duplicate_groups shuffled 284 MB for 0.10 GB of documents and 1,691 MB for 0.51 GB, a growth power of 1.11.
Evidence: counting private shingles sent a document's 64-bit id to and from every bucket it touches, and buckets grow with the corpus: 109 MB became 723 MB.
Fix: shingles carry a 16-bit number within their lot of texts, the lot's ids travel once, and counts are added up by lot; the counts are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 588 -> 523 s, shuffle 2.24 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.89 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 185 -> 134 MB; at 6 GB of input CPU 3278 -> 2610 s, shuffle 35.57 -> 25.62 GB, spill 3.15 -> 0.00 GB, read 33.63 -> 30.55 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 1074 -> 268 MB; with hot keys, at 0.6 GB of input CPU 391 -> 381 s, shuffle 0.61 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.88 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tilltape.llm.frames import row_key, stored
 from tilltape.llm.ragged import Ragged
 from tilltape.llm.tasks import slices
-from tilltape.llm.words import Words, gram_hashes, scramble
+from tilltape.llm.words import Words, gram_hashes
 from tilltape.operators.joins import Lookup
 from tilltape.settings import shuffle_partitions
 
@@ -29,7 +29,7 @@ from tilltape.settings import shuffle_partitions
 _COUNTED_BYTES = 8 << 20
 
 # The owner of a shingle that several documents have.
-_NOBODY = np.iinfo(np.int64).min
+_NOBODY = -1
 
 # A token is a shingle's hash below a frequency grade, so that ascending order is rare-first order.
 _HASH_BITS = 56
@@ -84,47 +84,66 @@ def rare_first(shingled: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _private_counts(texts: DataFrame, width: int) -> DataFrame:
     """For each ``doc_id``, a lower bound on the number of its shingles that are ``private`` to it.
 
+    Texts are taken in lots. A lot claims each of its shingles from that shingle's bucket, which hands back the
+    owners of the claims that no other lot opposes. The more buckets there are, the more often an owner travels, so
+    it is only a small number within its lot. The ids that the numbers stand for travel once.
+
     Within a bucket, shingles are told apart by 32 bits. A collision makes a private shingle look shared, which
     costs some work and no link. An id that is null or repeated gets no count.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(texts.sparkSession), text_bytes // _COUNTED_BYTES)
+    partitions = shuffle_partitions(texts.sparkSession)
+    buckets = max(partitions, text_bytes // _COUNTED_BYTES)
 
     def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _COUNTED_BYTES)):
-            sets = [shingle_sets(part["text"][rows], width) for rows in slices(part["text"])]
+        for lot in (batch[rows] for batch in batches for rows in slices(batch["text"], _COUNTED_BYTES)):
+            sets = [shingle_sets(lot["text"][rows], width) for rows in slices(lot["text"])]
             codes, shingles = pd.factorize(np.concatenate([some.values for some in sets]))
             sizes = np.concatenate([some.lengths for some in sets])
-            owners = np.empty(len(shingles), np.int64)
-            owners[codes] = np.repeat(np.asarray(part["doc_id"].fill_null(_NOBODY)), sizes)
+            numbered = lot["doc_id"].dictionary_encode()
+            owners = np.empty(len(shingles), np.int16)
+            owners[codes] = np.repeat(np.asarray(numbered.indices.cast(pa.int16()).fill_null(_NOBODY)), sizes)
             owners[np.bincount(codes) > 1] = _NOBODY
-            yield _parcels((shingles >> 32) % buckets, owners, shingles)
+            yield _parcels((shingles >> 32) % buckets, owners, shingles, np.asarray(numbered.dictionary))
 
     def count_unopposed(parcels: pa.Table) -> pa.Table:
         owners, shingles = _unpack(parcels)
-        ids, counts = np.unique(owners[~pd.Index(shingles).duplicated(keep=False)], return_counts=True)
-        return pa.table(_parcels(scramble(ids.view(np.uint64)) % buckets, ids, counts))
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        owners, counts = _unpack(parcels)
-        codes, ids = pd.factorize(owners)
-        return pa.table({"doc_id": ids, "private": np.bincount(codes, counts).astype(np.int64)}).filter(ids != _NOBODY)
-
-    parcel = "bucket long, owners binary, values binary"
-    partial_counts = texts.mapInArrow(claim, parcel).groupBy("bucket").applyInArrow(count_unopposed, parcel)
-    counts = partial_counts.groupBy("bucket").applyInArrow(add_up, "doc_id long, private long")
+        is_private = ~pd.Index(shingles).duplicated(keep=False) & (owners.values != _NOBODY)
+        return parcels.select(["lot", "ids"]).append_column("owners", owners.where(is_private).to_lists())
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        ids = pc.list_flatten(answers["ids"])
+        counts = np.bincount(Ragged.of_lists(answers["owners"]).values, minlength=len(ids))
+        return pa.table({"doc_id": ids, "private": counts}).filter(counts > 0)
+
+    answer = "lot long, ids array<long>, owners array<short>"
+    claims = texts.mapInArrow(claim, f"bucket long, {answer}, shingles binary")
+    answers = claims.groupBy("bucket").applyInArrow(count_unopposed, answer)
+    # Answers are small only while compressed. A stated count keeps Spark from merging their partitions.
+    counts = answers.repartition(partitions, "lot").groupBy("lot").applyInArrow(add_up, "doc_id long, private long")
     repeated = texts.groupBy("doc_id").count().where(F.col("count") > 1)
     return stored(counts.join(repeated, "doc_id", "left_anti"))
 
 
-def _parcels(buckets: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket with its entries packed, which shuffles in a fraction of the bytes of a row each."""
+def _parcels(buckets: np.ndarray, owners: np.ndarray, shingles: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """A lot's claims as one row per bucket, which shuffles in a fraction of the bytes of a row each.
+
+    The first row carries the ``ids``. The ``lot`` is a hash of its content, so numbers keep their meaning even if
+    a retried task cuts its lots otherwise.
+    """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     numbers, counts = np.unique(buckets, return_counts=True)
-    packed = [Ragged.of_lengths(column[order], counts).to_binary() for column in (owners, values.astype(np.uint32))]
-    return pa.record_batch([pa.array(numbers, pa.int64()), *packed], ["bucket", "owners", "values"])
-
-
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    owners, values = (b"".join(parcels[name].to_pylist()) for name in ("owners", "values"))
-    return np.frombuffer(owners, np.int64), np.frombuffer(values, np.uint32)
+    lot = hashlib.blake2b(f"{ids.tolist()} {shingles.sum()}".encode(), digest_size=8).digest()
+    return pa.record_batch(
+        {
+            "bucket": pa.array(numbers, pa.int64()),
+            "lot": np.full(len(numbers), int.from_bytes(lot, signed=True), np.int64),
+            "ids": pa.array([None if row else ids for row in range(len(numbers))], pa.list_(pa.int64())),
+            "owners": Ragged.of_lengths(owners[order], counts).to_lists(),
+            "shingles": Ragged.of_lengths(shingles.astype(np.uint32)[order], counts).to_binary(),
+        }
+    )
+
+
+def _unpack(parcels: pa.Table) -> tuple[Ragged, np.ndarray]:
+    return Ragged.of_lists(parcels["owners"]), np.frombuffer(b"".join(parcels["shingles"].to_pylist()), np.uint32)
