@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -106,6 +107,43 @@ def test_namesakes_share_a_balance_that_outlives_the_job(job):
     assert_no_card_is_stored(job)
 
 
+def run_without_counting(job: StreamJob, run: Callable) -> None:
+    """Run a job that must not spend a pass on counting, and must still have its batch cached before it writes."""
+    append = StreamJob.append
+
+    def full_caches() -> set[int]:
+        caches = job.spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {cache.id() for cache in caches if cache.numCachedPartitions() == cache.numPartitions()}
+
+    def append_from_cache(*arguments: object) -> None:
+        job.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        assert full_caches() - before
+        append(*arguments)
+
+    before = full_caches()
+    with mock.patch.object(type(job.spark.range(0)), "count") as count:
+        with mock.patch.object(StreamJob, "append", append_from_cache):
+            run(job)
+    count.assert_not_called()
+
+
+def test_rewards_take_no_pass_only_to_fill_the_cache(job):
+    nameless = purchase(3, "Toys", 2, first_name=None, last_name=None, customer_id=None)
+    odd = nameless, {**nameless, "seq": 4}, purchase(5, "Toys", 3, price=None)
+    send(job, purchase(1, "Coffee", 0), purchase(2, "Toys", 1, credit_card_number=None), *odd)
+    run_without_counting(job, loyalty.track_rewards)
+
+    totals = tuples(job.log("rewards").read(), "seq", "member", "total_points")
+    assert totals == [(1, "Doe,Ada", 4), (3, "null,null", 4), (4, "null,null", 8), (5, "Doe,Ada", 4)]
+    assert positions(job, "quarantine") == [2]
+
+
+def test_a_file_without_records_gives_empty_rewards(job):
+    send(job)
+    loyalty.track_rewards(job)
+    assert [positions(job, log) for log in ("rewards", "purchases", "patterns", "quarantine")] == [[]] * 4
+
+
 def test_balances_can_be_kept_by_customer_id(job):
     send(job, *DAY_AT_THE_TILL)
     loyalty.track_rewards(job, by_customer_id=True)

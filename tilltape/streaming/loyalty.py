@@ -11,6 +11,7 @@ from tilltape.operators.purchases import to_earned_points, to_patterns
 from tilltape.sources import wire
 from tilltape.streaming.ingest import decode_purchases
 from tilltape.streaming.job import Flow, Order, StreamJob
+from tilltape.workspace import cached
 
 
 def track_rewards(job: StreamJob, by_customer_id: bool = False) -> list[StreamingQuery]:
@@ -30,16 +31,18 @@ def track_rewards(job: StreamJob, by_customer_id: bool = False) -> list[Streamin
     def handle(records: DataFrame, batch: int) -> None:
         purchases = wire.accepted(records)
         earned = to_earned_points(purchases, by_customer_id)
-        with balances.touched_by(earned, batch) as opening:
+        with cached(records), balances.touched_by(earned, batch) as opening:
+            # This looks for hot members at once, so the cache is full before the writers share it.
+            totals = continue_totals(earned, opening)
             outputs = {
-                "rewards": continue_totals(earned, opening).withColumn("days_from_last_purchase", F.lit(0)),
+                "rewards": totals.withColumn("days_from_last_purchase", F.lit(0)),
                 "purchases": purchases,
                 "patterns": to_patterns(purchases),
                 "quarantine": wire.rejected(records),
             }
             job.append(batch, outputs, lambda: balances.credit(earned, batch, opening))
 
-    return job.run("purchase_log", Flow("loyalty", prepare, handle, order=Order.STRICT))
+    return job.run("purchase_log", Flow("loyalty", prepare, handle, shared=False, order=Order.STRICT))
 
 
 def loyalty_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
