@@ -27,6 +27,7 @@ from tests.support import (
 )
 from tilltape.operators.balances import BalanceTable
 from tilltape.sources import wire
+from tilltape.sources.stores import Log
 from tilltape.statements import statement
 from tilltape.streaming import cross_sell, ingest, loyalty, retail_routing, security, shopping
 from tilltape.streaming.job import StreamJob
@@ -345,6 +346,30 @@ def test_after_a_record_from_the_future_purchases_wait_for_their_partners_again(
     assert unmatched_after(purchase(5, "Electronics", 3, customer_id="C2"), purchase(6, "Toys", 200)) == []
 
 
+def test_unmatched_purchases_are_published_without_reading_the_settled_ones_back(job, unmatched_after):
+    pair = purchase(1, "Coffee", 0, customer_id="C2"), purchase(2, "Electronics", 20, customer_id="C2")
+    resent = purchase(3, "Coffee", 0, item_purchased=None), purchase(4, "Coffee", 0, item_purchased=None)
+    odd = purchase(5, "Electronics", 0, customer_id=None), purchase(6, "Electronics", 0, purchase_date=None)
+    late, last = purchase(7, "Electronics", 0, arrived_at=at(41)), purchase(8, "Coffee", 300)
+    with mock.patch.object(Log, "read_batch", autospec=True, side_effect=Log.read_batch) as read_back:
+        assert unmatched_after(*pair, *resent, *odd, late, last, final=True) == [(3, False), (4, False), (8, False)]
+
+    read_back.assert_not_called()
+    assert (positions(job, "settled"), positions(job, "set_aside")) == ([1, 2, 3, 4, 8], [7])
+
+
+def test_what_a_crash_left_unpublished_comes_before_its_withdrawal(job, unmatched_after):
+    assert unmatched_after(purchase(1, "Coffee", 0)) == []
+    with power_cuts() as doomed, pytest.raises(OSError, match="pulled the plug"):
+        doomed.add(job.output)
+        unmatched_after(final=True)
+    assert (positions(job, "settled"), positions(job, "unmatched")) == ([1], [])
+
+    with mock.patch.object(Log, "commit", autospec=True, side_effect=Log.commit) as commit:
+        assert unmatched_after(purchase(2, "Electronics", 5)) == [(1, False), (1, True)]
+    assert [call.args[1] for call in commit.call_args_list if call.args[0].path == job.path("unmatched")] == [1, 2]
+
+
 def test_a_card_alert_spans_batches_and_tells_cards_with_one_tail_apart(job):
     twin = purchase(2, "Toys", 5, zip_code="11111", credit_card_number="9999-9999-9999-3333")
     append_file(job.source, "purchases", [purchase(1, "Toys", 0), twin])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tilltape.functions.times import LATENESS, micros, micros_between
 from tilltape.operators.changelog import with_keys_of
 from tilltape.sources.stores import Notes, SnapshotTable
-from tilltape.streaming.job import StreamJob
+from tilltape.streaming.job import BatchHandler, StreamJob
 from tilltape.workspace import cached, materialize
 
 
@@ -55,6 +55,8 @@ class Settlement:
     The clock can fall, as it does after one record from the far future. New results then wait as before. The settled
     ones within reach of new records are worked out again, and those that change are entered in the log once more, as
     ``withdrawn``. A batch writes under twice its number, which leaves the odd numbers to ``close``.
+
+    Once entries are in the log, ``on_settled`` gets them with their number, so it need not read them back.
     """
 
     def __init__(
@@ -65,6 +67,7 @@ class Settlement:
         span: tuple[str, str],
         reach: timedelta,
         tolerance: timedelta,
+        on_settled: BatchHandler | None = None,
     ):
         self.job = job
         self.keys = keys
@@ -72,6 +75,7 @@ class Settlement:
         self.reach, self.tolerance = micros(reach), micros(tolerance)
         self.pending = SnapshotTable(job.spark, job.path("pending"), schema)
         self.settled = job.log("settled")
+        self.on_settled = on_settled
         self._progress = Notes(job.spark, f"{job.checkpoint}/clock")
 
     def advance(self, read: DataFrame, arrived: DataFrame, batch: int, merge: Callable[[DataFrame], DataFrame]) -> None:
@@ -92,7 +96,7 @@ class Settlement:
             due_until = F.max(F.when(is_due, F.unix_micros(self.end)))
             settled_until = merged.agg(F.greatest(due_until, F.lit(before["settled_until"]))).first()[0]
             self.job.together(
-                lambda: self.settled.append(_entries(fresh.where(is_due)).union(_entries(outdated, True)), number),
+                lambda: self._settle(_entries(fresh.where(is_due)).union(_entries(outdated, True)), number),
                 lambda: self.pending.replace(fresh.where(~is_due), number),
             )
         if seq is not None:
@@ -101,7 +105,12 @@ class Settlement:
     def close(self) -> None:
         """The stream has ended: settle all pending results. If it goes on after all, they can be withdrawn."""
         for number in self.pending.batches()[-1:]:
-            self.settled.append(_entries(self.pending.read()), number + 1)
+            self._settle(_entries(self.pending.read()), number + 1)
+
+    def _settle(self, entries: DataFrame, number: int) -> None:
+        self.settled.append(entries, number)
+        if self.on_settled:
+            self.on_settled(entries, number)
 
     def _pending(self, number: int) -> DataFrame:
         was_closed = any(last % 2 for last in self.settled.batches(before=number)[-1:])

@@ -161,29 +161,33 @@ def find_unmatched(
     after all, the same log lists the purchase again as ``withdrawn``. With ``final``, the drained log is the end of the
     stream, and no purchase waits any longer.
     """
-    settlement = Settlement(job, _SIDE, ["customer_id"], ("purchase_date", "purchase_date"), window, tolerance)
+
+    def publish(entries: DataFrame, number: int) -> None:
+        job.append(number, {"unmatched": entries.where(~F.col("matched")).drop("matched")})
+
+    settlement = Settlement(job, _SIDE, ["customer_id"], ("purchase_date", "purchase_date"), window, tolerance, publish)
 
     def prepare(purchases: DataFrame) -> DataFrame:
         copied = "seq", "arrived_at", "reason", "customer_id", "item_purchased", "purchase_date"
         return _judged(purchases, tolerance).select(*copied, retail.route().alias("side"))
 
-    def publish() -> None:
+    def catch_up() -> None:
+        """Publish what an interrupted run had only settled."""
         for number in sorted(set(settlement.settled.batches()) - set(job.log("unmatched").batches())):
-            entries = settlement.settled.read_batch(number)
-            job.append(number, {"unmatched": entries.where(~F.col("matched")).drop("matched")})
+            publish(settlement.settled.read_batch(number), number)
 
     def handle(purchases: DataFrame, batch: int) -> None:
+        catch_up()
         sides = attributable(purchases).where(F.col("side") != retail.OTHER_ROUTE).withColumn("matched", F.lit(False))
         job.append(
             batch,
             {"set_aside": set_aside(sides)},
             lambda: settlement.advance(purchases, counted(sides), batch, lambda pool: mark_matches(pool, window)),
         )
-        publish()
 
     def close() -> None:
+        catch_up()
         settlement.close()
-        publish()
 
     return _run_settling(job, Flow("unmatched", prepare, handle, order=Order.ROUGH), close if final else None)
 
