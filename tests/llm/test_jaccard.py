@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table, with_extras, words_of
-from tests.support import assert_same_rows, configured, records, run_sql, tuples
+from tests.support import assert_same_rows, configured, physical_plan, records, run_sql, tuples
+from tilltape.llm.frames import stored
 from tilltape.llm.jaccard import JaccardJoin, similarity
 from tilltape.llm.queries import near_duplicate_groups
-from tilltape.llm.shingles import _private_counts, prefix_length, shingle_sets
+from tilltape.llm.shingles import _private_counts, prefix_length, rare_first, shingle_sets
 from tilltape.statements import statement
 
 
@@ -83,6 +86,26 @@ def test_a_shingle_travels_in_under_seven_bytes_even_if_each_has_another_owner(s
     assert max(sent) < 7 * 3000
 
 
+def plans_of_ordering(spark) -> str:
+    """Order sets with one shingle that all hold, one that two hold and one of their own, beside a copy and a blank."""
+    rows = [(bytes([number]), [0, (1 + number // 2) << 8, (100 + number) << 8]) for number in range(40)]
+    with mock.patch("tilltape.llm.shingles.stored", wraps=stored) as steps:
+        numbers, sets = rare_first(table(spark, "digest binary, shingles array<long>", [*rows, rows[0], (None, [])]))
+
+    expected = [(bytes([number]), 3, [(3 << 56) + 1 + number // 2, 15 << 56]) for number in range(40)]
+    assert tuples(numbers.join(sets, "set_id"), "digest", "size", "tokens") == expected
+    return "".join(physical_plan(call.args[0]) for call in steps.call_args_list)
+
+
+def test_sets_are_ordered_with_one_shuffle_by_shingle(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert plans_of_ordering(spark).count("hashpartitioning(shingle#") == 1
+
+
+def test_a_shingle_that_every_set_holds_is_counted_in_slices(spark, tiny_limits):
+    assert re.search(r"hashpartitioning\(shingle#\w+, _slice", plans_of_ordering(spark))
+
+
 @pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (1, 0.5)])
 def test_groups_and_links_are_those_of_all_pairs(spark, width, threshold):
     texts = edited_families(width) + ODD_TEXTS * 2

@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltape.llm.frames import row_key, stored
+from tilltape.llm.frames import row_key, step_settings, stored
 from tilltape.llm.ragged import Ragged
 from tilltape.llm.tasks import slices
 from tilltape.llm.words import Words, gram_hashes
+from tilltape.operators.history import History, key_total
 from tilltape.operators.joins import Lookup
 from tilltape.settings import shuffle_partitions
 
@@ -74,10 +75,12 @@ def rare_first(shingled: DataFrame) -> tuple[DataFrame, DataFrame]:
     different = shingled.where(F.col("digest").isNotNull()).select("digest", "shingles").dropDuplicates(["digest"])
     sets = stored(different.withColumn("set_id", F.monotonically_increasing_id()))
     held = sets.select("set_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = stored(held.groupBy("shingle").count().where(F.col("count") > 1))
+    with step_settings(shingled.sparkSession):
+        holders = History.of(held, ["shingle"], ["set_id"])
+    shared = holders.add(count=key_total(F.lit(1))).rows.where(F.col("count") > 1)
     grade = F.floor(_GRADES_PER_DOUBLING * F.log2("count"))
     token = F.shiftleft(grade, _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
-    ordered = held.join(shared, "shingle").groupBy("set_id", "size").agg(F.sort_array(F.collect_list(token)))
+    ordered = shared.groupBy("set_id", "size").agg(F.sort_array(F.collect_list(token)))
     return sets.select("digest", "set_id"), stored(ordered.toDF("set_id", "size", "tokens"))
 
 
